@@ -27,11 +27,16 @@ def utc_day(instant: Column | str) -> Column:
 
 def local_clock(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """What the clock in ``zone`` showed at an instant, as a timestamp without zone."""
-    midnight = F.lit("1970-01-01").cast("timestamp_ntz")
-    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), midnight)
+    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_clock())
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock)
 
 
+def instant_at(clock: Column | str, zone: str = LOCAL_ZONE) -> Column:
+    """The instant at which the clock in ``zone`` showed a timestamp without zone."""
+    utc_clock = F.convert_timezone(F.lit(zone), F.lit("UTC"), clock)
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_clock(), utc_clock))
+
+
 def local_day(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """The date in ``zone`` at an instant."""
     return local_clock(instant, zone).cast("date")
@@ -47,3 +52,7 @@ def in_utc(instant: datetime) -> datetime:
     if instant.tzinfo is None:
         return instant.replace(tzinfo=timezone.utc)
     return instant.astimezone(timezone.utc)
+
+
+def _epoch_clock() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def all_present(*names: str) -> Column:
+    """Whether none of the named columns is null."""
+    return reduce(and_, [F.isnotnull(name) for name in names])
+
+
 def smallest(value: Column | str) -> list[Column]:
     """A step of an order for :func:`first_by`: ascending, nulls last."""
     value = as_column(value)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,14 @@ def number(text: Column | str) -> Column:
 
     A plain cast would also accept ``nan``, ``inf``, ``12.5d`` and hexadecimal floats.
     """
-    value = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
-    # Infinity times zero is NaN, which catches an overflow without parsing the text again.
-    return F.nanvl(value + value * 0, F.lit(None))
+    text = as_column(text)
+    # Text that starts and ends like a decimal is none of those, and can skip the slower pattern.
+    starts_plainly = text.between("1", "9~") | text.startswith("0.")
+    ends_plainly = F.substring(text, -1, 1).between("0", "9")
+    matched = F.get(F.regexp_extract_all(text, F.lit(_DECIMAL)), 0)
+    value = F.when(starts_plainly & ends_plainly, text).otherwise(matched).try_cast("double")
+    # The remainder by infinity leaves a finite value as it is and turns an overflow into NaN.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def is_unreadable(text: Column | str) -> Column:
@@ -38,12 +45,10 @@ def gain(sell_price: Column | str, buy_price: Column | str) -> Column:
     return F.try_divide(as_column(sell_price), as_column(buy_price)) - 1
 
 
-def middle(sorted_values: Column | str) -> Column:
-    """The median of a sorted array; null if it is empty."""
-    size = F.size(sorted_values)
-    lower = F.get(sorted_values, F.shiftright(size - 1, 1))
-    upper = F.get(sorted_values, F.shiftright(size, 1))
-    return mean_of_two(lower, upper)
+def strict_least(first: Column | str, second: Column | str) -> Column:
+    """The smaller of two values, null if either is; Spark's ``least`` would skip the null."""
+    first, second = as_column(first), as_column(second)
+    return F.when(first <= second, first).when(second < first, second)
 
 
 def mean_of_two(first: Column, second: Column) -> Column:

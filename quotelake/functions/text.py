@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +19,7 @@ WHITE_SPACE = (
 NULL_MARKERS = ("None", "nan")
 
 # A word starts after white space and after ASCII punctuation other than these three marks.
-_INSIDE_WORDS = "'=`"
-_WORD_BREAKS = WHITE_SPACE + "".join(c for c in string.punctuation if c not in _INSIDE_WORDS)
-_WORD_START = "(?<=[" + "".join(f"\\x{{{ord(c):x}}}" for c in _WORD_BREAKS) + "])"
+_WORD_BREAK = r"[\p{IsWhite_Space}\p{Punct}&&[^'=`]]"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -50,15 +46,18 @@ def is_missing(text: Column | str) -> Column:
 
 
 def title_case(text: Column | str) -> Column:
-    """Capitalise each word and lower the rest, so that ``gate.io`` reads ``Gate.Io``.
-
-    Spark's ``initcap`` would start words only after a space.
-    """
+    """Capitalise each word and lower the rest, so that ``gate.io`` reads ``Gate.Io``."""
+    text = as_column(text)
+    # Spark's initcap starts a word only after a space, so each break is lent one for the call.
+    spaced = F.regexp_replace(text, _WORD_BREAK, "$0 ")
+    by_initcap = F.regexp_replace(F.initcap(spaced), f"({_WORD_BREAK}) ", "$1")
+    # Beyond ASCII, initcap's title-case letters are not always the upper-case ones.
     words = F.transform(
-        F.split(text, _WORD_START),
+        F.split(text, f"(?<={_WORD_BREAK})"),
         lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2)))),
     )
-    return F.array_join(words, "")
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, by_initcap).otherwise(F.array_join(words, ""))
 
 
 def name_from_id(identifier: Column | str) -> Column:

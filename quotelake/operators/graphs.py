@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import first_by
 from quotelake.operators.joins import lookup
 from quotelake.operators.ranking import first_per_key
 from quotelake.operators.shaping import stack
@@ -67,7 +66,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node moves to whichever
     of itself and its neighbours has the lowest hash, and the edges move along. The graph shrinks by
     a constant share each time, so even one long chain takes logarithmically many iterations.
-    Nodes whose only edges are loops are left out. Returns ``node`` and ``component``.
+    Nodes whose only edges are loops are left out. Returns ``node``, ``component`` and
+    ``component_size``.
     """
     moves = []
     edges, edge_count = materialize_counted(_simple(edges))
@@ -76,16 +76,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, edge_count = materialize_counted(
             _simple(_follow(_follow(edges, "a", moves[-1]), "b", moves[-1]))
         )
-    if not moves:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
     # A node that has no move in the next iteration is where its component ended up.
-    ends = moves.pop()
+    ends = moves.pop() if moves else edges.toDF("node", "target")
     for earlier in reversed(moves):
         ends = _follow(earlier, "target", ends)
     ends = materialize(ends)
-    names = ends.groupBy("target").agg(F.min("node").alias("component"))
-    return lookup(ends, names, ["target"]).select("node", "component")
+    components = ends.groupBy("target").agg(
+        F.min("node").alias("component"), F.count("*").alias("component_size")
+    )
+    return lookup(ends, components, ["target"]).drop("target")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
     lower_end = F.least(rank("a"), rank("b")).alias("lower_end")
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
-    return ends.groupBy("node").agg(first_by("lower_end.node", [F.col("lower_end")]).alias("target"))
+    return ends.groupBy("node").agg(F.min("lower_end")["node"].alias("target"))
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

@@ -1,15 +1,19 @@
-"""Joins of many facts to few dimension rows, in shapes that survive hot keys."""
+"""Joins of many facts to few dimension rows per key, in shapes that survive hot keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
     """Equi-join facts to a dimension so that Spark can split a hot key over many tasks.
 
@@ -19,33 +23,41 @@ def lookup(
     later grouping by them, would silently switch the splitting off. Leading the join key with a
     hash of ``keys`` rules out both, and lets the merge sort on one long.
 
-    A null key matches nothing. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A key has the same type on both sides, and a null key matches nothing. ``how`` is ``inner``,
+    ``left``, ``left_semi`` or ``left_anti``. ``condition`` narrows the matches further.
     """
     theirs = [f"_dimension_{key}" for key in keys]
     dimension = dimension.dropna(subset=list(keys)).withColumnsRenamed(dict(zip(keys, theirs)))
     # Null-safe equality keeps Spark from adding a null test that would clean each id twice.
-    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in zip(keys, theirs)]
+    same_keys = [F.equal_null(key, other) for key, other in zip(keys, theirs)]
     same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs)
-    return facts.join(dimension, [same_hash, *same_keys], how).drop(*theirs)
+    narrowing = [] if condition is None else [condition]
+    return facts.join(dimension, [same_hash, *same_keys, *narrowing], how).drop(*theirs)
 
 
 def lookup_as_of(
-    facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str
+    facts: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    max_age_seconds: int | None = None,
 ) -> DataFrame:
-    """Give each fact the columns of its key's newest version at or before ``time``, else nulls.
+    """Give each fact the columns of its key's newest version at or before its batch, else nulls.
 
-    ``versions`` holds at most one row per key and time. Only the distinct times of a key are
-    sorted together, never its facts, and no fact is paired with more than one version.
+    ``versions`` holds at most one row per key and ``batch``. Only versions are sorted, to learn how
+    long each one holds, and the facts look up the span they fall in. With a maximum age, time is
+    cut into periods of that length, and a fact meets only the versions that reach into its period.
     """
-    moment = [*keys, time]
-    values = [name for name in versions.columns if name not in moment]
-    timeline = (
-        versions.select(*moment, F.struct(*values).alias("_version"))
-        .unionByName(facts.select(*moment).distinct(), allowMissingColumns=True)
-        .withColumn(
-            "_in_force",
-            F.last("_version", ignorenulls=True).over(Window.partitionBy(*keys).orderBy(time)),
-        )
-    )
-    answers = timeline.where(F.col("_version").isNull()).select(*moment, "_in_force.*")
-    return lookup(facts, answers, moment, "left")
+    second = F.unix_seconds("batch")
+    superseded = F.lead(second).over(Window.partitionBy(*keys).orderBy("batch"))
+    spans = versions.withColumns({"_from": second, "_to": superseded - 1}).drop("batch")
+    if max_age_seconds is not None:
+
+        def period(seconds: Column) -> Column:
+            return F.floor(seconds / (max_age_seconds + 1))
+
+        periods = F.sequence(period(F.col("_from")), period(F.col("_to")))
+        spans = spans.withColumn("_to", F.least("_to", F.col("_from") + max_age_seconds))
+        spans = spans.withColumn("_period", F.explode(periods))
+        facts, keys = facts.withColumn("_period", period(second)), [*keys, "_period"]
+    in_force = second.between(F.col("_from"), F.coalesce("_to", second))
+    return lookup(facts, spans, keys, "left", in_force).drop("_from", "_to", "_period")

@@ -1,17 +1,18 @@
 """Exact medians and sigma clipping for groups of any size.
 
-Both operators count their groups first. A group known to be small is worked on as one array. The
-others are never gathered: they take a fully distributed path to the same answer.
+These operators count their groups first. A group known to be small is worked on in one task. The
+others are never gathered: they take a fully distributed path to the same answer. Neither keys nor
+values may be null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.numbers import mean_of_two, middle
+from quotelake.functions.numbers import mean_of_two
 from quotelake.operators.joins import lookup
 from quotelake.operators.ranking import running_total
 from quotelake.operators.shaping import stack
@@ -21,13 +22,35 @@ from quotelake.workspace import materialize, materialize_counted
 GROUP_LIMIT = 250_000
 
 
-def group_medians(
+def with_group_median(
     rows: DataFrame, keys: Sequence[str], value: str, name: str, group_limit: int = GROUP_LIMIT
 ) -> DataFrame:
-    """One row per group with the exact median of ``value`` as ``name``. No input may be null."""
-    small, large = _split_by_size(rows, keys, value, group_limit)
-    medians = small.select(*keys, middle("_values").alias(name))
-    return medians if large is None else medians.unionByName(_sorted_medians(large, keys, name))
+    """Add to each row its ``group_size`` and, as ``name``, the group's exact median ``value``."""
+    small, large = _split_by_size(rows, keys, group_limit)
+    group = Window.partitionBy(*keys)
+    result = small.withColumns(
+        {name: F.median(value).over(group), "group_size": F.count("*").over(group)}
+    )
+    if large is None:
+        return result
+    return result.unionByName(lookup(large, _sorted_medians(large, keys, value, name), keys))
+
+
+def aggregate_with_median(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str,
+    measures: Sequence[Column],
+    group_limit: int = GROUP_LIMIT,
+) -> DataFrame:
+    """One row per group with ``measures`` and the exact median of ``value`` as ``name``."""
+    small, large = _split_by_size(rows, keys, group_limit)
+    result = small.groupBy(*keys).agg(*measures, F.median(value).alias(name))
+    if large is None:
+        return result
+    medians = _sorted_medians(large, keys, value, name).drop("group_size")
+    return result.unionByName(large.groupBy(*keys).agg(*measures).join(medians, list(keys)))
 
 
 def sigma_clip(
@@ -37,109 +60,125 @@ def sigma_clip(
     deviations: float,
     group_limit: int = GROUP_LIMIT,
 ) -> DataFrame:
-    """Discard values more than ``deviations`` from their group's mean until none is left to discard.
+    """Discard values more than ``deviations`` from their group's mean until none is left to go.
 
     Returns ``keys``, ``value_count`` at the start, and the ``kept_count``, ``mean``, ``low`` and
-    ``high`` of the values that remain. No input may be null.
+    ``high`` of the values that remain.
     """
     if deviations <= 1:
         raise ValueError("clipping at one deviation or less can discard every value")
-    small, large = _split_by_size(rows, keys, value, group_limit)
-    clipped = small.withColumn("_kept", _clip_array(F.col("_values"), deviations)).select(
-        *keys,
-        F.size("_values").cast("long").alias("value_count"),
-        F.size("_kept").cast("long").alias("kept_count"),
-        F.try_divide(_sum(F.col("_kept")), F.size("_kept")).alias("mean"),
-        F.array_min("_kept").alias("low"),
-        F.array_max("_kept").alias("high"),
+    values = rows.select(*keys, F.col(value).alias("_value"))
+    small, large = _split_by_size(values, keys, group_limit)
+    clipped = (
+        small.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_value")).alias("_values"))
+        .select(
+            *keys,
+            F.size("_values").cast("long").alias("value_count"),
+            F.inline(F.array(_clip_array(F.col("_values"), deviations))),
+        )
     )
-    return clipped if large is None else clipped.unionByName(_clip_rows(large, keys, deviations))
+    if large is not None:
+        clipped = clipped.unionByName(_clip_rows(large, keys, deviations))
+    return clipped.drop("squares")
 
 
 def _split_by_size(
-    rows: DataFrame, keys: Sequence[str], value: str, limit: int
+    rows: DataFrame, keys: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Small groups as sorted ``_values`` arrays, and the ``_value`` rows of any large groups."""
-    small, large = rows.select(*keys, F.col(value).alias("_value")), None
-    sizes = small.groupBy(*keys).count()
+    """The rows of the groups within the limit, and those of the larger ones if there are any."""
+    sizes = rows.groupBy(*keys).count()
     large_keys, found = materialize_counted(sizes.where(F.col("count") > limit).select(*keys))
-    if found:
-        large = materialize(lookup(small, large_keys, keys, "left_semi"))
-        small = lookup(small, large_keys, keys, "left_anti")
-    return small.groupBy(*keys).agg(F.sort_array(F.collect_list("_value")).alias("_values")), large
+    if not found:
+        return rows, None
+    large = materialize(lookup(rows, large_keys, keys, "left_semi"))
+    return lookup(rows, large_keys, keys, "left_anti"), large
 
 
-def _sorted_medians(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def _sorted_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Sort all groups' distinct values across the cluster and pick the middle positions."""
-    order = [*keys, "_value"]
+    order = [*keys, value]
     placed = running_total(rows.groupBy(*order).count(), order, F.col("count"), "_last").withColumn(
         "_first", F.col("_last") - F.col("count") + 1
     )
     ends = F.min("_first") + F.max("_last")
     middles = placed.groupBy(*keys).agg(
-        F.shiftright(ends, 1).alias("_lower"), F.shiftright(ends + 1, 1).alias("_upper")
+        F.sum("count").alias("group_size"),
+        F.shiftright(ends, 1).alias("_lower"),
+        F.shiftright(ends + 1, 1).alias("_upper"),
     )
+    in_middle = (F.col("_last") >= F.col("_lower")) & (F.col("_first") <= F.col("_upper"))
     return (
-        lookup(placed, middles, keys)
-        .where((F.col("_last") >= F.col("_lower")) & (F.col("_first") <= F.col("_upper")))
-        .groupBy(*keys)
-        .agg(mean_of_two(F.min("_value"), F.max("_value")).alias(name))
+        lookup(placed, middles, keys, condition=in_middle)
+        .groupBy(*keys, "group_size")
+        .agg(mean_of_two(F.min(value), F.max(value)).alias(name))
     )
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+# What clipping keeps is always an interval, so a summary of fixed size describes a group:
+# kept_count, mean, squares (the summed squared distances to the mean), low and high.
 
 
-def _clip_array(values: Column, deviations: float) -> Column:
-    """Clip a sorted array. A pass that changes it shrinks it, so its length bounds the passes."""
+def _survives(value: Column, summary: Column, deviations: float) -> Column:
+    reach = deviations * F.sqrt(summary["squares"] / summary["kept_count"])
+    was_kept = value.between(summary["low"], summary["high"])
+    return was_kept & (F.abs(value - summary["mean"]) <= reach)
+
 
-    def one_pass(kept: Column) -> Column:
-        def around(mean: Column) -> Column:
-            return F.aggregate(
-                kept,
-                F.lit(0.0),
-                lambda squares, value: squares + (value - mean) * (value - mean),
-                lambda squares: F.filter(
-                    kept,
-                    lambda value: F.abs(value - mean) <= deviations * F.sqrt(squares / F.size(kept)),
-                ),
-            )
+def _is_settled(summary: Column, deviations: float) -> Column:
+    low, high = summary["low"], summary["high"]
+    ends_survive = _survives(low, summary, deviations) & _survives(high, summary, deviations)
+    return (low == high) | ends_survive
 
-        return F.transform(F.array(_sum(kept) / F.size(kept)), around)[0]
 
-    def advance(state: Column, _: Column) -> Column:
-        kept, size = state["kept"], F.size(state["kept"])
-        unsettled = (size != state["before"]) & (F.get(kept, 0) != F.get(kept, size - 1))
-        following = F.struct(one_pass(kept).alias("kept"), size.alias("before"))
-        return F.when(unsettled, following).otherwise(state)
+def _summary(count: Column, mean: Column, squares: Column, low: Column, high: Column) -> Column:
+    return F.struct(
+        count.cast("long").alias("kept_count"),
+        mean.alias("mean"),
+        squares.alias("squares"),
+        low.alias("low"),
+        high.alias("high"),
+    )
+
+
+def _summarise_array(values: Column) -> Column:
+    """Summarise a sorted array in one pass, by Welford's update."""
 
-    start = F.struct(values.alias("kept"), F.lit(-1).alias("before"))
-    return F.aggregate(values, start, advance, lambda state: state["kept"])
+    def add(summary: Column, value: Column) -> Column:
+        count, distance = summary["kept_count"] + 1, value - summary["mean"]
+        mean = summary["mean"] + distance / count
+        squares = summary["squares"] + distance * (value - mean)
+        return _summary(count, mean, squares, F.coalesce(summary["low"], value), value)
+
+    zero, unknown = F.lit(0.0), F.lit(None).cast("double")
+    return F.aggregate(values, _summary(zero, zero, zero, unknown, unknown), add)
+
+
+def _clip_array(values: Column, deviations: float) -> Column:
+    """Clip a sorted array. Every pass but the last discards a value, so its length bounds them."""
+
+    def one_pass(summary: Column, _: Column) -> Column:
+        kept = F.filter(values, lambda value: _survives(value, summary, deviations))
+        return F.when(_is_settled(summary, deviations), summary).otherwise(_summarise_array(kept))
+
+    return F.aggregate(values, _summarise_array(values), one_pass)
 
 
 def _clip_rows(rows: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    """Clip by repeated aggregation. What is kept is an interval, so one row describes a group."""
+    """Clip by repeated aggregation, each time over the groups that have not settled yet."""
+    count = F.count("*")
+    summary = _summary(
+        count, F.avg("_value"), F.var_pop("_value") * count, F.min("_value"), F.max("_value")
+    )
 
     def summarise(values: DataFrame, value_count: Column) -> DataFrame:
-        summary = values.groupBy(*keys).agg(
-            value_count.alias("value_count"),
-            F.count("*").alias("kept_count"),
-            F.avg("_value").alias("mean"),
-            F.min("_value").alias("low"),
-            F.max("_value").alias("high"),
-            (deviations * F.stddev_pop("_value")).alias("_reach"),
-        )
-        return materialize(summary)
-
-    def within_reach(name: str) -> Column:
-        return F.abs(F.col(name) - F.col("mean")) <= F.col("_reach")
-
-    is_settled = (within_reach("low") & within_reach("high")) | (F.col("low") == F.col("high"))
-    still_kept = F.col("_value").between(F.col("low"), F.col("high")) & within_reach("_value")
-    groups = summarise(rows, F.count("*"))
-    settled = [groups.where(is_settled)]
-    while not (unsettled := groups.where(~is_settled)).isEmpty():
-        groups = summarise(lookup(rows, unsettled, keys).where(still_kept), F.max("value_count"))
-        settled.append(groups.where(is_settled))
-    return stack(settled).drop("_reach")
+        measures = value_count.alias("value_count"), summary.alias("_summary")
+        return materialize(values.groupBy(*keys).agg(*measures))
+
+    is_settled = _is_settled(F.col("_summary"), deviations)
+    survives = _survives(F.col("_value"), F.col("_summary"), deviations)
+    passes = [summarise(rows, count)]
+    while not (unsettled := passes[-1].where(~is_settled)).isEmpty():
+        kept = lookup(rows, unsettled, keys, condition=survives)
+        passes.append(summarise(kept, F.max("value_count")))
+    return stack(passes).where(is_settled).select(*keys, "value_count", "_summary.*")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A frame with a single row of literal values."""
+    literals = [F.lit(value).alias(name) for name, value in values.items()]
+    return spark.range(1, numPartitions=1).select(*literals)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return conform(spark.range(1).select().limit(0), schema)
+    return conform(one_row(spark).limit(0), schema)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,7 +40,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
+def filter_computed(rows: DataFrame, *conditions: Column) -> DataFrame:
     """Filter on columns that were costly to compute, without computing them again.
 
     Spark moves an ordinary filter below the projection by copying the projection's expressions
@@ -41,4 +48,7 @@ def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
     array keeps the same rows and stays above the projection. Column pruning and filters on stored
     columns still reach the scan.
     """
-    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(1))))).drop("_kept")
+    if not conditions:
+        return rows
+    one_if_kept = F.when(reduce(and_, conditions), F.array(F.lit(1)))
+    return rows.withColumn("_kept", F.explode(one_if_kept)).drop("_kept")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import datetime, timedelta
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.clock import batch_of, in_utc, instant_from_micros
+from quotelake.functions.clock import batch_of, in_utc, instant_from_micros, utc_day
 
 # The partition column of tables that are stored by UTC day.
 INGEST_DATE = "ingest_date"
@@ -27,14 +27,28 @@ def batches(raw: DataFrame, *others: DataFrame) -> DataFrame:
 
 
 def numbered_batches(raw: DataFrame, *others: DataFrame) -> DataFrame:
-    """The calendar of :func:`batches` with ``step`` counting from 1 in time order."""
-    return batches(raw, *others).withColumn("step", F.row_number().over(Window.orderBy("batch")))
+    """The calendar of :func:`batches` with each one's ``step`` from 1 and its ``next_batch``."""
+    in_time = Window.orderBy("batch")
+    return batches(raw, *others).withColumns(
+        {"step": F.row_number().over(in_time), "next_batch": F.lead("batch").over(in_time)}
+    )
+
+
+def days_of(raw: DataFrame) -> list[date]:
+    """The UTC days that a raw table has rows on."""
+    return sorted(row[0] for row in raw.select(utc_day("batch_ts")).distinct().collect())
+
+
+def newest_run(rows: DataFrame, instant: str = "batch_ts") -> datetime | None:
+    """The greatest exact instant among the rows; ``None`` if there are no rows."""
+    micros = rows.select(F.unix_micros(F.max(instant))).first()[0]
+    return None if micros is None else instant_from_micros(micros)
 
 
 def newest_batch(rows: DataFrame, instant: str = "batch_ts") -> datetime | None:
     """The newest batch among the rows; ``None`` if there are no rows."""
-    micros = rows.select(F.unix_micros(batch_of(F.max(instant)))).first()[0]
-    return None if micros is None else instant_from_micros(micros)
+    run = newest_run(rows, instant)
+    return None if run is None else run.replace(microsecond=0)
 
 
 def newest_pair(calendar: DataFrame) -> tuple[datetime, datetime] | tuple[None, None]:
@@ -65,6 +79,20 @@ def in_runs(rows: DataFrame, runs: Iterable[datetime]) -> DataFrame:
     return _on_days_of(rows, instants).where(F.col("batch_ts").isin(instants))
 
 
+def side_by_side(
+    rows: DataFrame, keys: Sequence[str], state: Column, newer: datetime | None
+) -> DataFrame:
+    """Compare the rows of two batches in one aggregation.
+
+    Returns each key's greatest ``state`` struct in the older batch as ``old`` and in the ``newer``
+    one as ``new``, or null where the key is absent.
+    """
+    is_new = F.col("batch") == F.lit(newer)
+    return rows.groupBy(*keys).agg(
+        F.max(F.when(~is_new, state)).alias("old"), F.max(F.when(is_new, state)).alias("new")
+    )
+
+
 def _on_days_of(rows: DataFrame, instants: list[datetime]) -> DataFrame:
     if INGEST_DATE not in rows.columns:
         return rows

@@ -47,3 +47,7 @@ class Folder:
             stream.write(text.encode())
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
+
+    def remove_on_exit(self) -> None:
+        """Have scratch data that this application has just written removed when it ends."""
+        self._files.deleteOnExit(self._path)

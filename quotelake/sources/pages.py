@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,13 +87,17 @@ MARKET_FEED = Feed(
 )
 FEEDS = (ASSET_FEED, VENUE_FEED, MARKET_FEED)
 
-# An entry type for callers that only judge pages or count entries.
+# An entry type for callers that only check pages or count entries.
 ANY_ENTRY = StructType([StructField("id", TEXT)])
 
 # Text that no response contains, to recognise what was added to a body before parsing it.
-_MARK = f"m{uuid4().hex[:16]}m"
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?=\s*+[,}}\]])'
+_MARK = "mark-c41e7b09d2f6:"
+# A field's value that is a number but not a plain integer. A quote after a letter or digit can only
+# close a string, so this never matches inside one.
+_FRACTIONAL_VALUE = (
+    r':(?<=\w"\s{0,16}:)\s*+(?=-0|-?\d++[.eE])'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
+)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -144,10 +147,10 @@ def pages_of(pages: DataFrame, *feeds: Feed) -> DataFrame:
 def raw_rows(pages: DataFrame, feed: Feed) -> DataFrame:
     """One row of the feed's raw table per entry of its unfailed pages, stamped with their run.
 
-    Strings stay as they are and other values become their JSON text. Spark would respell numbers,
-    ``0.00001230`` as ``1.23E-5``, so they travel through the parser as marked strings.
+    Strings stay as they are and other values become their JSON text. Spark would respell a price
+    sent as ``0.00001230`` as ``1.23E-5``, so fractions travel through the parser as marked strings.
     """
-    marked = F.regexp_replace("body", _UP_TO_NUMBER, f'$1"{_MARK}$2"')
+    marked = F.regexp_replace("body", _FRACTIONAL_VALUE, f':"{_MARK}$1"')
     entries = parse_pages(pages_of(pages, feed), feed.entry_type, marked).select(
         "batch_ts", F.explode("entries").alias("entry")
     )
@@ -156,7 +159,7 @@ def raw_rows(pages: DataFrame, feed: Feed) -> DataFrame:
         value = F.col("entry")[feed.fields[column]]
         if column in feed.former_fields:
             value = F.coalesce(value, F.col("entry")[feed.former_fields[column]])
-        unmarked = F.regexp_replace(value, f'"?{_MARK}({_NUMBER})"?', "$1")
+        unmarked = F.regexp_replace(value, f'"?{_MARK}([^"]+)"?', "$1")
         return F.when(value.contains(_MARK), unmarked).otherwise(value).alias(column)
 
     return entries.select(*map(text, feed.fields), "batch_ts")

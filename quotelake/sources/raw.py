@@ -53,6 +53,12 @@ def read_table(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(f"{source}/{spec.name}.parquet")
 
 
+def read_last_day(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
+    """Rows that include a table's newest ones: in a dataset, just those of its last day."""
+    table = Dataset(spark, source).table(spec)
+    return table.scan(table.days[-1:]) if table.exists else read_table(spark, source, spec)
+
+
 def read_assets(spark: SparkSession, source: str) -> DataFrame:
     """The raw asset history."""
     return read_table(spark, source, RAW_ASSETS)

@@ -5,7 +5,7 @@ numbered JSON file that lists the table's folders appears. Readers therefore see
 the one before it, whenever a job stops::
 
     <location>/<table>/versions/0000000007.json
-    <location>/<table>/data/write=<id>/[ingest_date=<day>/]part-*.parquet
+    <location>/<table>/data/write=<id>/[part=<n>/ingest_date=<day>/]*.parquet
 
 Nothing is overwritten or deleted; :meth:`Table.unused_folders` tells what may be. A table takes one
 writer at a time, and a writer that finds a version newer than the one it opened fails.
@@ -14,21 +14,24 @@ writer at a time, and a writer that finds a version newer than the one it opened
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DateType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, LongType, StringType, StructField, StructType
 
 from quotelake.functions.clock import utc_day
-from quotelake.operators.shaping import conform, no_rows
 from quotelake.operators.snapshots import INGEST_DATE
 from quotelake.sources.files import Folder, write_parquet
 from quotelake.workspace import fresh_folder
 
+logger = logging.getLogger(__name__)
+
 
 def columns(*declared: tuple[str, DataType, str]) -> StructType:
     """A schema from each column's name, type and description."""
@@ -54,11 +57,20 @@ class TableSpec:
 
     @property
     def day_column(self) -> str | None:
-        """The name of the partition column, if there is one."""
+        """The name of the column that holds a row's day, in a table stored by day."""
         if self.by_day_of is None or self.schema[self.by_day_of].dataType == DateType():
             return self.by_day_of
         return INGEST_DATE
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The columns inside the files, followed by those that the folder names carry."""
+        stored = StructType([field for field in self.schema if field.name != self.day_column])
+        stored.add("write", StringType())
+        if self.day_column:
+            stored.add("part", LongType()).add(self.day_column, DateType())
+        return stored
+
 
 class Delivery(NamedTuple):
     """Names a piece of input, so that a table can tell that it has taken it before.
@@ -73,8 +85,8 @@ class Delivery(NamedTuple):
 class Staged(NamedTuple):
     """Rows that are written but not live yet."""
 
-    folders: list[str]
-    row_count: int
+    folders: Sequence[str] = ()
+    row_count: int = 0
 
     @property
     def days(self) -> list[date]:
@@ -87,7 +99,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
         self.spark, self.spec = spark, spec
-        self._data = f"{location}/{spec.name}/data"
+        self.data_path = f"{location}/{spec.name}/data"
         self._versions = Folder(spark, f"{location}/{spec.name}/versions")
         stored = self._versions.names()
         self.version = int(stored[-1].removesuffix(".json")) if stored else 0
@@ -98,10 +110,15 @@ class Table:
         """Whether the table has been created or written."""
         return self.version > 0
 
+    @property
+    def folders(self) -> list[str]:
+        """The folders under ``data_path`` that hold the live rows."""
+        return self.details["folders"]
+
     @property
     def days(self) -> list[date]:
         """The days that hold rows, known without reading any."""
-        return _days(self.details["folders"]) if self.spec.day_column else []
+        return _days(self.folders) if self.spec.day_column else []
 
     def progress(self, source: str) -> int:
         """The highest sequence taken from a source; -1 if none."""
@@ -111,19 +128,27 @@ class Table:
         """Whether a delivery is already part of the table."""
         return self.progress(delivery.source) >= delivery.sequence
 
-    def read(self, days: Collection[date] | None = None, staged: Staged | None = None) -> DataFrame:
-        """The declared columns of the live or of some staged rows, on all or on some days."""
-        return self.scan(days, staged).select(*self.spec.schema.names)
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The declared columns of the live rows, on all or on some days."""
+        return self.scan(days).select(*self.spec.schema.names)
 
-    def scan(self, days: Collection[date] | None = None, staged: Staged | None = None) -> DataFrame:
-        """Like :meth:`read`, with the partition column for later filters to prune by."""
-        folders = self.details["folders"] if staged is None else staged.folders
-        return self._load([folder for folder in folders if days is None or _day(folder) in days])
+    def scan(self, days: Collection[date] | None = None) -> DataFrame:
+        """Like :meth:`read`, with the day column for later filters to prune by."""
+        wanted = [folder for folder in self.folders if days is None or _day(folder) in days]
+        return self._load(wanted).drop("write", "part")
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """The declared columns of staged rows, whether or not they have gone live."""
+        return self._load(staged.folders).select(*self.spec.schema.names)
 
     def appended_since(self, version: int) -> DataFrame | None:
         """The rows added after a version; ``None`` if any of its rows were replaced since."""
-        earlier, live = set(self._details(version)["folders"]), set(self.details["folders"])
-        return self._load(sorted(live - earlier)) if earlier <= live else None
+        earlier, live = set(self._details(version)["folders"]), set(self.folders)
+        return self.read_staged(Staged(sorted(live - earlier))) if earlier <= live else None
+
+    def days_changed_since(self, version: int) -> list[date]:
+        """The days on which rows were added or retired after a version."""
+        return _days(set(self._details(version)["folders"]) ^ set(self.folders))
 
     def stage(self, rows: DataFrame, shuffle: bool = True) -> Staged:
         """Write rows, matched by column name, in the table's layout without making them live.
@@ -131,20 +156,15 @@ class Table:
         Rows are regrouped by day, with large days split over many tasks. Pass ``shuffle=False``
         for rows that come straight from files in time order and so need no regrouping.
         """
-        spec, day = self.spec, self.spec.day_column
-        rows = conform(rows.select(*spec.schema.names), spec.schema)
-        if day != spec.by_day_of:
-            rows = rows.withColumn(day, utc_day(spec.by_day_of))
-        if spec.cluster_keys:
-            rows = rows.orderBy(*spec.cluster_keys)
-        elif day and shuffle:
-            rows = rows.hint("rebalance", day)
-        folder = f"write={uuid4().hex}"
-        path = f"{self._data}/{folder}"
-        row_count = write_parquet(rows, path, [day] if day else [])
-        if day:
-            return Staged([f"{folder}/{name}" for name in self._list(folder)], row_count)
-        return Staged([folder] if row_count else [], row_count)
+        return self._write(rows, F.lit(0), shuffle)
+
+    def stage_parts(self, rows: DataFrame, part: Column) -> dict[int, Staged]:
+        """Stage rows of a table stored by day in one pass, as numbered parts to go live singly."""
+        folders = self._write(rows, part, shuffle=False).folders
+        return {
+            number: Staged([folder for folder in folders if f"/part={number}/" in folder], count)
+            for number, count in self._load(folders).groupBy("part").count().collect()
+        }
 
     def create(self) -> None:
         """Store the table's declaration, unless the table exists."""
@@ -153,42 +173,51 @@ class Table:
 
     def append(self, staged: Staged, *deliveries: Delivery) -> None:
         """Add staged rows to the live ones."""
-        self._go_live(self.details["folders"] + staged.folders, deliveries)
+        self._go_live([*self.folders, *staged.folders], deliveries)
 
     def replace(self, staged: Staged, *deliveries: Delivery) -> None:
         """Make staged rows the only live ones."""
-        self._go_live(staged.folders, deliveries)
+        self._go_live([*staged.folders], deliveries)
 
     def replace_days(self, days: Collection[date], staged: Staged, *deliveries: Delivery) -> None:
         """Retire the live rows of ``days`` and add staged rows. Other days keep their files."""
-        kept = [folder for folder in self.details["folders"] if _day(folder) not in days]
-        self._go_live(kept + staged.folders, deliveries)
+        kept = [folder for folder in self.folders if _day(folder) not in days]
+        self._go_live([*kept, *staged.folders], deliveries)
 
     def unused_folders(self) -> list[str]:
         """Folders that this version does not read: retired rows and writes that never went live.
 
         They can be removed once no job is writing the table or reading an older version.
         """
-        live = set(self.details["folders"])
-        partly_live = {folder.split("/")[0] for folder in live} - live
-        unused = []
-        for write in self._list():
-            parts = [f"{write}/{day}" for day in self._list(write)] if write in partly_live else []
-            unused += [f"{self._data}/{part}" for part in parts or [write] if part not in live]
-        return unused
+        live = set(self.folders)
+        above_live = {folder.rsplit("/", up)[0] for folder in live for up in (1, 2)} - live
+        beside_live = self._list() + [entry for above in above_live for entry in self._list(above)]
+        return sorted(f"{self.data_path}/{entry}" for entry in set(beside_live) - above_live - live)
+
+    def _write(self, rows: DataFrame, part: Column, shuffle: bool) -> Staged:
+        spec, day = self.spec, self.spec.day_column
+        rows = rows.select(*spec.schema.names).to(spec.schema)
+        folder = f"write={uuid4().hex}"
+        path = f"{self.data_path}/{folder}"
+        if not day:
+            rows = rows.orderBy(*spec.cluster_keys) if spec.cluster_keys else rows
+            row_count = write_parquet(rows, path)
+            return Staged([folder] if row_count else [], row_count)
+        if day != spec.by_day_of:
+            rows = rows.withColumn(day, utc_day(spec.by_day_of))
+        rows = rows.hint("rebalance", day) if shuffle else rows
+        row_count = write_parquet(rows.withColumn("part", part), path, ["part", day])
+        return Staged([leaf for inner in self._list(folder) for leaf in self._list(inner)], row_count)
 
     def _list(self, folder: str = "") -> list[str]:
-        return Folder(self.spark, f"{self._data}/{folder}").names()
+        prefix = f"{folder}/" if folder else ""
+        return [prefix + name for name in Folder(self.spark, f"{self.data_path}/{folder}").names()]
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        fields = list(self.spec.schema)
-        if self.spec.day_column != self.spec.by_day_of:
-            fields.append(StructField(self.spec.day_column, DateType()))
-        if not folders:
-            return no_rows(self.spark, StructType(fields))
-        reader = self.spark.read.schema(StructType(fields).add("write", "string"))
-        paths = [f"{self._data}/{folder}" for folder in folders]
-        return reader.option("basePath", self._data).parquet(*paths).drop("write")
+        reader = self.spark.read.schema(self.spec.stored_schema)
+        if folders:
+            reader = reader.option("basePath", self.data_path)
+        return reader.parquet(*[f"{self.data_path}/{folder}" for folder in folders])
 
     def _details(self, version: int) -> dict[str, Any]:
         if version <= 0:
@@ -213,8 +242,10 @@ class Dataset:
     """The tables under one location. Without a location, a new one in the shared folder."""
 
     def __init__(self, spark: SparkSession, location: str | None = None):
-        self.spark = spark
-        self.location = (location or fresh_folder(spark, "dataset")).rstrip("/")
+        if location is None:
+            location = fresh_folder(spark, "datasets")
+            logger.info("No location given; storing tables under %s", location)
+        self.spark, self.location = spark, location.rstrip("/")
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table at its newest version. One that was never written reads as empty."""

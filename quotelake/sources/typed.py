@@ -1,6 +1,7 @@
 """The raw tables read as cleaned ids, numbers and batches: the views that jobs start from.
 
-Spark computes only the columns that a job goes on to use.
+Spark computes only the columns that a job goes on to use. Conditions on those columns are best
+passed to the view, which applies them without parsing any text twice.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import batch_of
+from quotelake.functions.columns import all_present
 from quotelake.functions.market import is_dollar
 from quotelake.functions.numbers import number
 from quotelake.functions.text import clean_id
@@ -18,15 +20,7 @@ MARKET_KEY = ["venue_id", "base_id", "quote_id"]
 ASSET_IN_BATCH = ["batch", "asset_id"]
 
 
-def all_present(*names: str) -> Column:
-    """Whether none of the named columns is null."""
-    present = F.lit(True)
-    for name in names:
-        present &= F.col(name).isNotNull()
-    return present
-
-
-def typed_markets(raw_markets: DataFrame, where: Column | None = None) -> DataFrame:
+def typed_markets(raw_markets: DataFrame, *conditions: Column) -> DataFrame:
     """Market rows with cleaned ids, ``price`` and ``volume``, and the ids as they were spelled."""
     rows = raw_markets.select(
         batch_of().alias("batch"),
@@ -37,28 +31,28 @@ def typed_markets(raw_markets: DataFrame, where: Column | None = None) -> DataFr
         F.col("venue_id").alias("raw_venue_id"),
         F.col("base_id").alias("raw_base_id"),
     )
-    return rows if where is None else filter_computed(rows, where)
+    return filter_computed(rows, *conditions)
 
 
-def identified_markets(raw_markets: DataFrame) -> DataFrame:
+def identified_markets(raw_markets: DataFrame, *conditions: Column) -> DataFrame:
     """Typed market rows that name their venue, base and quote."""
-    return typed_markets(raw_markets, all_present(*MARKET_KEY))
+    return typed_markets(raw_markets.where(all_present(*MARKET_KEY)), *conditions)
 
 
-def priced_markets(raw_markets: DataFrame) -> DataFrame:
+def priced_markets(raw_markets: DataFrame, *conditions: Column) -> DataFrame:
     """Identified market rows with a positive price."""
-    return typed_markets(raw_markets, all_present(*MARKET_KEY) & (F.col("price") > 0))
+    return identified_markets(raw_markets, F.col("price") > 0, *conditions)
 
 
-def dollar_quotes(raw_markets: DataFrame) -> DataFrame:
+def dollar_quotes(raw_markets: DataFrame, *conditions: Column) -> DataFrame:
     """Priced market rows that are paid in dollars, with the base as ``asset_id``."""
-    usable = is_dollar("quote_id") & all_present("venue_id", "base_id") & (F.col("price") > 0)
-    return typed_markets(raw_markets, usable).withColumnRenamed("base_id", "asset_id")
+    quotes = priced_markets(raw_markets, is_dollar("quote_id"), *conditions)
+    return quotes.withColumnRenamed("base_id", "asset_id")
 
 
-def typed_assets(raw_assets: DataFrame, where: Column | None = None) -> DataFrame:
-    """Asset rows that have an id, with ``price``, ``cap``, ``supply``, ``volume`` and ``change``."""
-    rows = raw_assets.select(
+def typed_assets(raw_assets: DataFrame, *conditions: Column) -> DataFrame:
+    """Asset rows with an id, and ``price``, ``cap``, ``supply``, ``volume`` and ``change``."""
+    rows = raw_assets.where(all_present("asset_id")).select(
         batch_of().alias("batch"),
         clean_id("asset_id").alias("asset_id"),
         "asset_name",
@@ -69,29 +63,25 @@ def typed_assets(raw_assets: DataFrame, where: Column | None = None) -> DataFram
         number("volume_usd_24h").alias("volume"),
         number("change_percent_24h").alias("change"),
     )
-    identified = F.col("asset_id").isNotNull()
-    return filter_computed(rows, identified if where is None else identified & where)
+    return filter_computed(rows, *conditions)
 
 
-def listed_assets(raw_assets: DataFrame) -> DataFrame:
-    """Each batch's distinct asset ids."""
-    return typed_assets(raw_assets).select(*ASSET_IN_BATCH).distinct()
+def listed_assets(raw_assets: DataFrame, *raw_columns: str) -> DataFrame:
+    """Each batch's distinct asset ids, or their distinct combinations with some raw columns."""
+    return (
+        raw_assets.where(all_present("asset_id"))
+        .select(batch_of().alias("batch"), clean_id("asset_id").alias("asset_id"), *raw_columns)
+        .distinct()
+    )
 
 
 def listed_prices(raw_assets: DataFrame, name: str = "price") -> DataFrame:
     """Each asset's highest positive listed price in each batch."""
-    priced = typed_assets(raw_assets, F.col("price") > 0)
-    return priced.groupBy(*ASSET_IN_BATCH).agg(F.max("price").alias(name))
+    highest = typed_assets(raw_assets).groupBy(*ASSET_IN_BATCH).agg(F.max("price").alias(name))
+    return highest.where(F.col(name) > 0)
 
 
 def typed_venues(raw_venues: DataFrame) -> DataFrame:
-    """Venue rows that have an id, with their raw name and site and their ``volume``."""
-    rows = raw_venues.select(
-        batch_of().alias("batch"),
-        "batch_ts",
-        clean_id("venue_id").alias("venue_id"),
-        "venue_name",
-        "venue_url",
-        number("volume_usd").alias("volume"),
-    )
-    return filter_computed(rows, F.col("venue_id").isNotNull())
+    """Venue rows that have an id, with that id cleaned and their ``batch``."""
+    identified = raw_venues.where(all_present("venue_id"))
+    return identified.withColumns({"venue_id": clean_id("venue_id"), "batch": batch_of()})

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import atexit
-import shutil
 import tempfile
 import threading
 from collections.abc import Callable, Iterable
@@ -14,7 +12,7 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.sources.files import write_parquet
+from quotelake.sources.files import Folder, write_parquet
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,36 +23,35 @@ _CHOOSING_FOLDER = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
-    A local session without the setting gets a temporary folder that lasts as long as the process.
+    Only a local session may go without the setting. It then gets a temporary folder.
     """
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
         named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if named:
             return named.rstrip("/")
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        temporary = tempfile.mkdtemp(prefix="quotelake-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="quotelake-"))
         return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/quotelake-{application}/{purpose}-{uuid4().hex}"
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark)}/quotelake/{purpose}/{uuid4().hex}"
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write rows to the shared folder; return them as read back, and their number.
 
     This cuts lineage in a way that outlives executors. It also gives the optimizer the true size
-    of the rows, so that it broadcasts them only if they really are small.
+    of the rows, so that it broadcasts them only if they really are small. The folder that this
+    call makes is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = fresh_folder(spark, "step")
+    path = fresh_folder(spark, "steps")
     row_count = write_parquet(rows, path)
+    Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path), row_count
 
 
@@ -66,7 +63,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run a Spark action for each of a few items at once, and return the results in order."""
+    """Run a Spark action for each of a few items at once, and return the results in order.
+
+    All actions run to their end. If any failed, the first item's error is raised.
+    """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [step.result() for step in running]
