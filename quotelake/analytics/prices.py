@@ -51,9 +51,8 @@ def cross_quote_prices(
     A market without one stays, unpriced.
     """
     assets, _, markets = read_history(spark, source)
-    crosses = typed_markets(
-        markets, ~is_dollar("quote_id") & all_present("base_id") & (F.col("price") > 0)
-    )
+    with_base = markets.where(all_present("base_id"))
+    crosses = typed_markets(with_base, ~is_dollar("quote_id"), F.col("price") > 0)
     rates = listed_prices(assets, "rate").select(
         F.col("asset_id").alias("quote_id"), "batch", F.col("batch").alias("rate_batch"), "rate"
     )
@@ -132,7 +131,7 @@ def cross_venue_price(spark: SparkSession, source: str) -> DataFrame:
         F.sum(F.col("busiest.price") * F.col("busiest.volume")).alias("weighted"),
     )
     total = F.sum("volume")
-    return venues.groupBy(*ASSET_IN_BATCH).agg(
+    return venues.groupBy("batch", "asset_id").agg(
         F.count("*").alias("venue_count"),
         total.alias("total_volume"),
         (F.sum("weighted") / total).alias("weighted_price"),

@@ -17,31 +17,28 @@ from quotelake.sources.typed import (
     typed_venues,
 )
 
+# How many assets, venues and markets per asset a collector on a request budget asks for.
+TRACKED_ASSETS = 20
+TRACKED_VENUES = 150
+TRACKED_MARKETS = 10
 
-def top_assets_by_market_cap(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
+
+def top_assets_by_market_cap(
+    spark: SparkSession, source: str, k: int = TRACKED_ASSETS
+) -> DataFrame:
     """Each batch's ``k`` largest assets by market cap, whatever rank the source states."""
-    assets = typed_assets(read_assets(spark, source)).withColumnRenamed("cap", "market_cap_usd")
-    return _leaders(assets, "asset_id", "market_cap_usd", k)
+    return largest_assets(read_assets(spark, source), k)
 
 
-def top_venues_by_volume(spark: SparkSession, source: str, k: int = 150) -> DataFrame:
+def top_venues_by_volume(spark: SparkSession, source: str, k: int = TRACKED_VENUES) -> DataFrame:
     """Each batch's ``k`` busiest venues by traded dollars, whatever rank the source states."""
     venues = typed_venues(read_venues(spark, source)).withColumn("volume_usd", number("volume_usd"))
     return _leaders(venues, "venue_id", "volume_usd", k)
 
 
-def top_markets_per_asset(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+def top_markets_per_asset(spark: SparkSession, source: str, k: int = TRACKED_MARKETS) -> DataFrame:
     """The ``k`` most traded markets of every asset in every batch, in any quote currency."""
-    markets = (
-        identified_markets(read_markets(spark, source))
-        .groupBy("batch", *MARKET_KEY)
-        .agg(F.max(F.struct("volume", "price")).alias("busiest"))
-        .select("batch", F.col("base_id").alias("asset_id"), "venue_id", "quote_id", "busiest.*")
-    )
-    order = [F.desc("volume"), "venue_id", "quote_id"]
-    return top_k_per_group(markets, ASSET_IN_BATCH, order, k).select(
-        *ASSET_IN_BATCH, "position", "venue_id", "quote_id", "volume", "price"
-    )
+    return busiest_markets(read_markets(spark, source), k)
 
 
 def top_movers(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
@@ -59,6 +56,26 @@ def top_movers(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     )
 
 
+def largest_assets(raw_assets: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` assets of each batch by market cap; ties go to the smaller id."""
+    assets = typed_assets(raw_assets).withColumnRenamed("cap", "market_cap_usd")
+    return _leaders(assets, "asset_id", "market_cap_usd", k)
+
+
+def busiest_markets(raw_markets: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` markets of each batch and asset by volume; ties go to the smaller ids."""
+    markets = (
+        identified_markets(raw_markets)
+        .groupBy(*MARKET_KEY, "batch")
+        .agg(F.max(F.struct("volume", "price")).alias("busiest"))
+        .select("batch", F.col("base_id").alias("asset_id"), "venue_id", "quote_id", "busiest.*")
+    )
+    order = [F.desc("volume"), "venue_id", "quote_id"]
+    return top_k_per_group(markets, ASSET_IN_BATCH, order, k).select(
+        "batch", "asset_id", "position", "venue_id", "quote_id", "volume", "price"
+    )
+
+
 def _leaders(rows: DataFrame, identifier: str, measure: str, k: int) -> DataFrame:
     sizes = rows.groupBy("batch", identifier).agg(F.max(measure).alias(measure)).dropna()
     ranked = top_k_per_group(sizes, ["batch"], [F.desc(measure), identifier], k)

@@ -9,6 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotelake.analytics.rankings import (
+    TRACKED_ASSETS,
+    TRACKED_MARKETS,
+    busiest_markets,
+    largest_assets,
+)
+from quotelake.functions.market import is_dollar
 from quotelake.functions.numbers import gain
 from quotelake.operators.joins import lookup
 from quotelake.operators.robust import aggregate_with_median
@@ -23,7 +30,7 @@ WIDE_SPREAD = 0.01
 
 
 def asset_spreads(quotes: DataFrame) -> DataFrame:
-    """Highest dollar price over lowest, minus one, for each batch and coin on two or more venues."""
+    """Highest dollar price over lowest, minus one, per batch and coin on two or more venues."""
     return (
         quotes.groupBy(*ASSET_IN_BATCH)
         .agg(
@@ -79,17 +86,19 @@ def venue_corridors(spark: SparkSession, source: str) -> DataFrame:
 def route_next_batch_margin(spark: SparkSession, source: str) -> DataFrame:
     """What each best route was still worth one batch later, when the coins could be sold."""
     history = read_history(spark, source)
+    sale = ["asset_id", "sell_venue_id", "next_batch"]
     later_prices = (
         dollar_quotes(history.markets)
         .withColumnsRenamed({"batch": "next_batch", "venue_id": "sell_venue_id"})
-        .groupBy("next_batch", "asset_id", "sell_venue_id")
+        .groupBy(*sale)
         .agg(F.max("price").alias("next_sell_price"))
     )
     return (
         _routes_by_id(history)
-        .join(later_prices, ["next_batch", "asset_id", "sell_venue_id"], "left")
+        .join(later_prices, sale, "left")
         .select(
-            *ASSET_IN_BATCH,
+            "batch",
+            "asset_id",
             "buy_venue_id",
             "sell_venue_id",
             "buy_price",
@@ -100,6 +109,33 @@ def route_next_batch_margin(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def request_limit_impact(
+    spark: SparkSession, source: str, assets: int = TRACKED_ASSETS, markets: int = TRACKED_MARKETS
+) -> DataFrame:
+    """What a collector would miss in each batch by fetching only the top assets and markets.
+
+    Of the coins with a wide spread, ``tracked_count`` are among the largest ``assets``, and
+    ``visible_count`` of those still show a wide spread on their busiest ``markets`` alone.
+    """
+    history = read_history(spark, source)
+    fetched = busiest_markets(history.markets, markets).where(
+        is_dollar("quote_id") & (F.col("price") > 0)
+    )
+    seen = asset_spreads(fetched).select(*ASSET_IN_BATCH, F.col("spread").alias("visible_spread"))
+    tracked = largest_assets(history.assets, assets).join(seen, ASSET_IN_BATCH, "left")
+    return (
+        asset_spreads(dollar_quotes(history.markets))
+        .where(F.col("spread") >= WIDE_SPREAD)
+        .join(tracked, ASSET_IN_BATCH, "left")
+        .groupBy("batch")
+        .agg(
+            F.count("*").alias("wide_count"),
+            F.count("position").alias("tracked_count"),
+            F.count_if(F.col("visible_spread") >= WIDE_SPREAD).alias("visible_count"),
+        )
+    )
+
+
 def _routes_by_id(history: RawTables) -> DataFrame:
     """Each coin's best route in each complete batch, from sound quotes and between venue ids."""
     ends = route_ends(dollar_quotes(history.markets), venue="venue_id")

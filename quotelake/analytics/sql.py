@@ -290,3 +290,15 @@ SELECT asset_id, quote_count, len(kept) AS kept_count, list_avg(kept) AS consens
        list_min(kept) AS low_price, list_max(kept) AS high_price
 FROM settled
 """
+
+REQUEST_LIMIT_IMPACT = f"""
+WITH {SPREADS}, tracked AS ({TOP_ASSETS_BY_MARKET_CAP}), visible AS (
+    SELECT batch, asset_id, true AS is_visible FROM ({TOP_MARKETS_PER_ASSET})
+    WHERE quote_id IN {DOLLARS} AND price > 0
+    GROUP BY ALL HAVING count(DISTINCT venue_id) > 1 AND max(price) / min(price) - 1 >= 0.01
+)
+SELECT batch, count(*) AS wide_count, count(position) AS tracked_count,
+       count(position) FILTER (is_visible) AS visible_count
+FROM spreads LEFT JOIN tracked USING (batch, asset_id) LEFT JOIN visible USING (batch, asset_id)
+WHERE spread >= 0.01 GROUP BY ALL
+"""

@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import lru_cache, reduce, wraps
 from operator import and_
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def reused(build: Callable[[Column | str], Column]) -> Callable[[Column | str], Column]:
+    """Build a long expression once per column name, as each of its steps is a call into the JVM."""
+
+    @lru_cache(maxsize=128)
+    def by_name(_: SparkContext, name: str) -> Column:
+        return build(name)
+
+    @wraps(build)
+    def expression(text: Column | str) -> Column:
+        return by_name(SparkContext.getOrCreate(), text) if isinstance(text, str) else build(text)
+
+    return expression
+
+
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
     return F.col(value) if isinstance(value, str) else value

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import as_column
+from quotelake.functions.columns import as_column, reused
 
 # Quote ids taken to be worth one US dollar: the currency itself and its stablecoins.
 DOLLAR_QUOTES = (
@@ -37,6 +37,7 @@ class TrendLabels(NamedTuple):
 TRENDS = TrendLabels(up="Alta", down="Baixa", neutral="Neutro")
 
 
+@reused
 def is_dollar(cleaned_id: Column | str) -> Column:
     """Whether a cleaned id is a dollar quote."""
     return as_column(cleaned_id).isin(*DOLLAR_QUOTES)

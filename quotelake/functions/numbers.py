@@ -7,12 +7,13 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import as_column
+from quotelake.functions.columns import as_column, reused
 
 _DECIMAL = r"(?U)^\s*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\s*+\z"
 _NOT_FINITE = r"(?i)^\p{IsWhite_Space}*+[+-]?(?:nan|inf|infinity)\p{IsWhite_Space}*+\z"
 
 
+@reused
 def number(text: Column | str) -> Column:
     """The finite double that text spells in decimal or exponent notation, else null.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import as_column
+from quotelake.functions.columns import as_column, reused
 
 # The code points with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -22,6 +22,7 @@ NULL_MARKERS = ("None", "nan")
 _WORD_BREAK = r"[\p{IsWhite_Space}\p{Punct}&&[^'=`]]"
 
 
+@reused
 def trimmed(text: Column | str) -> Column:
     """Text without Unicode white space at either end; Spark's ``trim`` removes only spaces."""
     text = as_column(text)
@@ -45,6 +46,7 @@ def is_missing(text: Column | str) -> Column:
     return F.coalesce(trimmed(text).isin("", *NULL_MARKERS), F.lit(True))
 
 
+@reused
 def title_case(text: Column | str) -> Column:
     """Capitalise each word and lower the rest, so that ``gate.io`` reads ``Gate.Io``."""
     text = as_column(text)
@@ -60,6 +62,7 @@ def title_case(text: Column | str) -> Column:
     return F.when(is_ascii, by_initcap).otherwise(F.array_join(words, ""))
 
 
+@reused
 def name_from_id(identifier: Column | str) -> Column:
     """A display name for something known only by id: ``my-venue_x`` reads ``My Venue X``."""
     return title_case(F.translate(identifier, "-_", "  "))

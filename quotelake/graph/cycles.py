@@ -51,7 +51,7 @@ def profitable_cycles(markets: DataFrame, min_payout: float) -> DataFrame:
     pairs = materialize(_best_trades(markets))
     ways = _spanning_forest(pairs)
     starts = ways.select(F.col("node").alias("parent"), F.col("state").alias("way_out"))
-    ends = ways.select("node", F.col("parent").alias("hangs_from"), F.col("state").alias("way_home"))
+    ends = ways.withColumnsRenamed({"parent": "hangs_from", "state": "way_home"})
     # Down a tree edge and up again is the same cycle as up and down again, which is kept.
     closes_a_cycle = ~F.equal_null("parent", "hangs_from")
     closing = lookup(lookup(pairs, starts, ["parent"]), ends, ["node"], condition=closes_a_cycle)

@@ -54,7 +54,7 @@ TYPED_MARKETS = TableSpec(
     description="The raw market rows whose numbers could be converted.",
     schema=StructType(
         [
-            StructField(raw.name, NUMBER, metadata=raw.metadata) if raw.name in MARKET_NUMBERS else raw
+            StructField(raw.name, NUMBER, True, raw.metadata) if raw.name in MARKET_NUMBERS else raw
             for raw in RAW_MARKETS.schema
         ]
     ),

@@ -60,7 +60,8 @@ WITH {ASSETS}, labelled AS (
     SELECT asset_id, batch, min([{trimmed("asset_name")}, upper({trimmed("symbol")})]) AS pair
     FROM assets WHERE NOT {is_missing("asset_name")} AND NOT {is_missing("symbol")} GROUP BY ALL
 ), starts AS (
-    FROM labelled QUALIFY pair IS DISTINCT FROM lag(pair) OVER (PARTITION BY asset_id ORDER BY batch)
+    FROM labelled
+    QUALIFY pair IS DISTINCT FROM lag(pair) OVER (PARTITION BY asset_id ORDER BY batch)
 )
 SELECT asset_id, (row_number() OVER w)::INT AS version, pair[1] AS asset_name, pair[2] AS symbol,
        batch AS valid_from, lead(batch) OVER w AS valid_to

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.sources.raw import read_assets
 from quotelake.sources.typed import typed_assets
-from quotelake.workspace import concurrently, materialize_counted
+from quotelake.workspace import concurrently, materialize
 
 _FEATURES = ("log_cap", "log_turnover", "abs_change")
 # The search ends when no centre moves by more than this many standard deviations.
@@ -27,7 +27,7 @@ def segment_assets(
     and its segments are numbered from the smallest coins to the largest.
     """
     usable = (F.col("cap") > 0, F.col("volume") > 0, F.isnotnull("change"))
-    assets, asset_count = materialize_counted(
+    assets = materialize(
         typed_assets(read_assets(spark, source), *usable)
         .groupBy("asset_id")
         .agg(
@@ -36,25 +36,27 @@ def segment_assets(
             F.avg(F.abs("change")).alias("abs_change"),
         )
     )
-    if min(asset_count, segments) < 2:
+    features = _standardised(assets)
+    if not features or segments < 2:
         return assets.withColumn("segment", F.lit(0))
-    points = assets.withColumn("features", _standardised(assets))
+    points = assets.withColumn("features", array_to_vector(F.array(*features)))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=100, tol=_TOLERANCE).fit(points)
 
-    model = min(concurrently(spark, fit, range(starts)), key=lambda fit: fit.summary.trainingCost)
+    candidates = concurrently(spark, fit, range(starts))
+    model = min(candidates, key=lambda candidate: candidate.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     segment = F.get(numbers, "prediction").alias("segment")
     return model.transform(points).select(*assets.columns, segment)
 
 
-def _standardised(assets: DataFrame) -> Column:
-    """The features as a vector in which each has mean 0 and variance 1, or is 0 if constant."""
-    moments = assets.select([F.array(F.avg(name), F.stddev_pop(name)) for name in _FEATURES]).first()
-    scaled = [
-        (F.col(name) - mean) / deviation if deviation > _NO_DEVIATION else F.lit(0.0)
-        for name, (mean, deviation) in zip(_FEATURES, moments)
+def _standardised(assets: DataFrame) -> list[Column]:
+    """The features that tell coins apart at all, each scaled to mean 0 and variance 1."""
+    moments = assets.select([F.array(F.avg(name), F.stddev_pop(name)) for name in _FEATURES])
+    return [
+        (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in zip(_FEATURES, moments.first())
+        if deviation is not None and deviation > _NO_DEVIATION
     ]
-    return array_to_vector(F.array(*scaled))

@@ -75,7 +75,7 @@ def score_suspect_quotes(
 
 
 def _gaps(history: RawTables) -> DataFrame:
-    """Each quote's gap to the median of its coin's quotes and listed price, any of which may err."""
+    """Each quote's gap to the median of its coin's quotes and listed price, as any may be off."""
     quotes = dollar_quotes(history.markets).select("batch", *_MARKET, "price", "volume")
     opinions = stack([quotes, listed_prices(history.assets)])
     return (
@@ -99,7 +99,8 @@ def _habits(gaps: DataFrame) -> DataFrame:
 def _compare(gaps: DataFrame, habits: DataFrame, typical_scatter: float) -> DataFrame:
     """Add ``evidence``: how much likelier a quote's gap is as an error than as a genuine one."""
     count = F.col("history_count")
-    blended = (count * F.col("scatter") + _TRUSTED_COUNT * typical_scatter) / (count + _TRUSTED_COUNT)
+    trust = count / (count + _TRUSTED_COUNT)
+    blended = trust * F.col("scatter") + (1 - trust) * typical_scatter
     scatter = F.greatest(blended, F.lit(_LEAST_SCATTER))
     deviation = F.col("gap") - F.col("usual_gap")
     surprise = deviation / scatter

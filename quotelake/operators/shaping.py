@@ -32,7 +32,7 @@ def one_row(spark: SparkSession, **values: object) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return conform(one_row(spark).limit(0), schema)
+    return one_row(spark).to(schema).limit(0)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators.shaping import stack
-from quotelake.sources.raw import read_table
+from quotelake.sources.raw import lacks_table, read_table
 from quotelake.sources.schemas import RAW_TABLES, REFINED_TABLES
 from quotelake.sources.tables import Dataset, Table, TableSpec
 from quotelake.workspace import concurrently
@@ -19,7 +19,8 @@ logger = logging.getLogger(__name__)
 def create_tables(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Create the three raw and two refined tables, and import the source's raw history.
 
-    A table that exists is left as it is. Returns each table's layer, size and layout as stored.
+    A table that exists is left as it is, and one without a history starts empty. Returns each
+    table's layer, size and layout as stored.
     """
     return stack(_describe(table) for table in ensure_tables(source, Dataset(spark, location)))
 
@@ -37,7 +38,9 @@ def import_history(source: str, dataset: Dataset) -> list[Table]:
 
     def import_table(spec: TableSpec) -> Table:
         table = dataset.table(spec)
-        if not table.exists:
+        if lacks_table(dataset.spark, source, spec):
+            table.create()
+        elif not table.exists:
             staged = table.stage(read_table(dataset.spark, source, spec), shuffle=False)
             table.append(staged)
             logger.info("Imported %d rows into %s", staged.row_count, spec.name)

@@ -113,7 +113,7 @@ def load_feed(pages: DataFrame, feed: Feed, dataset: Dataset) -> DataFrame:
     staged = table.stage(rows_to_load(pages, feed, pending), shuffle=False) if pending else Staged()
     if staged.row_count:
         table.append(staged, *[run.delivery for run in pending])
-    logger.info("Appended %d rows of %d runs to %s", staged.row_count, len(pending), feed.table.name)
+    logger.info("Appended %d rows to %s", staged.row_count, feed.table.name)
     return table.read_staged(staged)
 
 

@@ -77,7 +77,10 @@ def batch_volume_gate(
 
 
 def missed_runs(
-    spark: SparkSession, source: str, max_delay_seconds: int = 1800, hours: Sequence[int] = RUN_HOURS
+    spark: SparkSession,
+    source: str,
+    max_delay_seconds: int = 1800,
+    hours: Sequence[int] = RUN_HOURS,
 ) -> DataFrame:
     """Compare the batches of assets with the schedule: each slot is missed, late or on time.
 

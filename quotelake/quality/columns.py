@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import batch_of
 from quotelake.functions.numbers import is_unreadable, number
 from quotelake.functions.text import is_missing
-from quotelake.operators.shaping import conform, one_row, stack
+from quotelake.operators.shaping import one_row, stack
 from quotelake.plans.overview import OVERVIEW_NUMBERS
 from quotelake.plans.publishing import ROUTE_NUMBERS
 from quotelake.sources.raw import read_assets, read_history, read_markets
@@ -32,8 +32,7 @@ def profile_raw_columns(spark: SparkSession, source: str) -> DataFrame:
     )
     # A null that occurs no times gives the columns of an empty table their rows too.
     declared = stack(
-        _cells(spec, conform(one_row(spark), spec.schema), text_columns(spec))
-        for spec in RAW_TABLES
+        _cells(spec, one_row(spark).to(spec.schema), text_columns(spec)) for spec in RAW_TABLES
     ).select(*_COLUMN_KEY, "text", F.lit(0).alias("count"))
     values = cells.groupBy(*_COLUMN_KEY, "text").count().unionByName(declared)
 
@@ -76,7 +75,7 @@ def strict_number_gate(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _cells(spec: TableSpec, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def _cells(spec: TableSpec, rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """One row per raw row and named column, with the value as ``text``."""
     ids = [F.lit(spec.name).alias("table_name"), batch_of().alias("batch")]
     return rows.unpivot(ids, list(names), "column_name", "text")

@@ -1,4 +1,4 @@
-"""Reports on ids: keys that repeat within a snapshot, and venues that nobody has named."""
+"""Reports on ids: keys that repeat, venues that nobody has named, tickers that coins share."""
 
 from __future__ import annotations
 
@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import batch_of
-from quotelake.functions.columns import all_present
-from quotelake.functions.text import clean_id, name_from_id
+from quotelake.functions.columns import all_present, first_by, largest, smallest
+from quotelake.functions.text import clean_id, clean_symbol, is_missing, name_from_id
+from quotelake.operators.joins import lookup
 from quotelake.operators.shaping import stack
 from quotelake.plans.venues import newest_names
-from quotelake.sources.raw import read_history, read_markets, read_venues
+from quotelake.sources.raw import read_history, read_markets, read_snapshot, read_venues
 from quotelake.sources.schemas import RAW_ASSETS, RAW_MARKETS, RAW_VENUES, text_columns
 from quotelake.sources.tables import TableSpec
-from quotelake.sources.typed import typed_markets
+from quotelake.sources.typed import typed_assets, typed_markets
 
 # The ids that should be unique in a batch of each raw table, and the raw columns that hold them.
 _KEYS = {
@@ -70,6 +71,23 @@ def unknown_venues(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def ticker_collisions(spark: SparkSession, source: str) -> DataFrame:
+    """The coins of the newest batch that share a ticker, and which of them is the largest.
+
+    An order placed by ticker is likely to buy that largest coin, whichever one the route was for.
+    """
+    holders = (
+        typed_assets(read_snapshot(spark, source).assets, ~is_missing("symbol"))
+        .groupBy(clean_symbol("symbol").alias("symbol"), "asset_id")
+        .agg(F.max("cap").alias("market_cap_usd"))
+    )
+    leader = first_by("asset_id", largest("market_cap_usd"), smallest("asset_id"))
+    tickers = holders.groupBy("symbol").agg(
+        F.count("*").alias("holder_count"), leader.alias("largest_holder_id")
+    )
+    return lookup(holders, tickers.where(F.col("holder_count") > 1), ["symbol"])
+
+
 def _repeated_keys(spec: TableSpec, rows: DataFrame, key: Mapping[str, str]) -> DataFrame:
     values = [name for name in text_columns(spec) if name not in key.values()]
     ids = [clean_id(raw).alias(name) for name, raw in key.items()]

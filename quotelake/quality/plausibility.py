@@ -5,26 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators.robust import with_group_median
+from quotelake.functions.numbers import if_positive, number
+from quotelake.operators.joins import lookup
+from quotelake.operators.robust import aggregate_with_median, with_group_median
 from quotelake.operators.stretches import stretches
-from quotelake.sources.raw import read_assets, read_markets
+from quotelake.sources.raw import read_assets, read_history, read_markets
 from quotelake.sources.typed import (
     ASSET_IN_BATCH,
     MARKET_KEY,
     dollar_quotes,
+    identified_markets,
+    listed_prices,
     priced_markets,
     typed_assets,
+    typed_venues,
 )
+from quotelake.workspace import materialize
 
 
 def market_cap_check(
     spark: SparkSession, source: str, low: float = 0.99, high: float = 1.01
 ) -> DataFrame:
-    """Asset rows whose stated market cap is not within ``low`` to ``high`` of price times supply."""
+    """Asset rows whose market cap over price times supply is below ``low`` or above ``high``."""
     checkable = (F.col("cap") > 0) & (F.col("price") > 0) & (F.col("supply") > 0)
     ratio = F.try_divide("cap", F.col("price") * F.col("supply"))
     return typed_assets(read_assets(spark, source), checkable & ~ratio.between(low, high)).select(
-        *ASSET_IN_BATCH,
+        "batch",
+        "asset_id",
         F.col("cap").alias("market_cap_usd"),
         F.col("price").alias("price_usd"),
         "supply",
@@ -40,7 +47,7 @@ def price_outliers(
     With fewer than ``min_quotes`` quotes there is no telling which one is off.
     """
     quotes = dollar_quotes(read_markets(spark, source)).select(
-        *ASSET_IN_BATCH, "venue_id", "quote_id", "price"
+        "batch", "asset_id", "venue_id", "quote_id", "price"
     )
     return (
         with_group_median(quotes, ASSET_IN_BATCH, "price", "median_price")
@@ -66,3 +73,49 @@ def frozen_quotes(spark: SparkSession, source: str, min_observations: int = 4) -
         .where(F.col("observation_count") >= min_observations)
         .select(*MARKET_KEY, "first_batch", "last_batch", "observation_count", "price")
     )
+
+
+def dollar_peg_check(spark: SparkSession, source: str, tolerance: float = 0.005) -> DataFrame:
+    """What each dollar quote was really worth in each batch, going by the prices paid in it.
+
+    Routes take every dollar quote to be worth one dollar, so a stablecoin that has lost its peg
+    fakes a spread on all coins that trade against it. ``implied_value`` is the median of listed
+    price over quoted price.
+    """
+    assets, _, markets = read_history(spark, source)
+    compared = lookup(dollar_quotes(markets), listed_prices(assets, "listed"), ASSET_IN_BATCH)
+    keys, count = ["batch", "quote_id"], F.count("*").alias("quote_count")
+    values = materialize(compared.select(*keys, (F.col("listed") / F.col("price")).alias("value")))
+    return aggregate_with_median(values, keys, "value", "implied_value", [count]).withColumn(
+        "holds_peg", F.abs(F.col("implied_value") - 1) <= tolerance
+    )
+
+
+def venue_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each listed venue's stated pairs and volume the batch's markets account for.
+
+    A low ``volume_share`` means that routes through the venue are being missed; one above 1 means
+    that the source contradicts itself.
+    """
+    _, venues, markets = read_history(spark, source)
+    keys = ["batch", "venue_id"]
+    stated = (
+        typed_venues(venues)
+        .groupBy(*keys)
+        .agg(
+            F.max(number("trading_pairs")).alias("stated_pairs"),
+            F.max(number("volume_usd")).alias("stated_volume"),
+        )
+    )
+    fetched = (
+        identified_markets(markets)
+        .groupBy(*MARKET_KEY, "batch")
+        .agg(if_positive(F.max("volume")).alias("volume"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("fetched_pairs"), F.sum("volume").alias("fetched_volume"))
+    )
+    return (
+        stated.join(fetched, keys, "left")
+        .fillna(0, ["fetched_pairs", "fetched_volume"])
+        .withColumn("volume_share", F.col("fetched_volume") / if_positive("stated_volume"))
+    )

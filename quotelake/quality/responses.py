@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -88,6 +88,22 @@ def market_fetch_gaps(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def response_outcomes(spark: SparkSession, source: str) -> DataFrame:
+    """How each run's requests were answered, per endpoint and status.
+
+    The ``outcome`` is ``http_error``, ``malformed_body``, ``empty`` or ``entries``. It tells a rate
+    limit from an outage, and both from a source that has nothing to say.
+    """
+    content = F.when(F.size("entries") > 0, "entries").otherwise("empty")
+    counts = (
+        parse_pages(read_pages(spark, source))
+        .groupBy(*_ENDPOINT_IN_RUN, "http_status", F.coalesce("failure", content).alias("outcome"))
+        .agg(F.count("*").alias("page_count"))
+    )
+    total = F.sum("page_count").over(Window.partitionBy(*_ENDPOINT_IN_RUN))
+    return counts.withColumn("share", F.col("page_count") / total)
+
+
 def _expected_fields() -> Column:
     per_feed = [
         F.when(F.col("endpoint") == feed.endpoint, F.lit(list(feed.fields.values())))

@@ -74,7 +74,7 @@ def route_rejection_reasons(spark: SparkSession, source: str) -> DataFrame:
 
 
 def replay_publish_gates(spark: SparkSession, source: str) -> DataFrame:
-    """For every past batch: whether its routes passed the gate, and which batch was live after it."""
+    """For each past batch: whether its routes passed the gate, and which batch was then live."""
     history = read_history(spark, source)
     counts = past_routes(history).groupBy("batch").agg(F.count("*").alias("route_count"))
     passed = F.col("route_count") > 0

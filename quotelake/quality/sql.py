@@ -9,6 +9,7 @@ from quotelake.sources.sql import (
     CALENDARS,
     CELLS,
     DOLLARS,
+    LISTED_PRICES,
     MARKETS,
     PAGES,
     RAW_ROWS,
@@ -186,7 +187,8 @@ WITH {PAGES}, expected AS (
         'priceQuote', 'percentExchangeVolume'
     ])
 ), fields AS (
-    SELECT batch_ts, endpoint, unnest(json_keys(entry)) AS field FROM entries
+    SELECT batch_ts, endpoint, unnest(json_keys(entry)) AS field
+    FROM entries SEMI JOIN expected USING (endpoint)
     UNION SELECT batch_ts, endpoint, field FROM entries JOIN expected USING (endpoint)
 ), counts AS (
     SELECT batch_ts, endpoint, field, count(*) AS entry_count,
@@ -240,3 +242,45 @@ SELECT venue_id, base_id, quote_id, min(batch) AS first_batch, max(batch) AS las
        count(*) AS observation_count, price
 FROM numbered GROUP BY venue_id, base_id, quote_id, price, stretch HAVING count(*) >= 4
 """
+
+DOLLAR_PEG_CHECK = f"""
+WITH {MARKETS}, {LISTED_PRICES}
+SELECT batch, quote_id, count(*) AS quote_count, median(l.price / q.price) AS implied_value,
+       abs(implied_value - 1) <= 0.005 AS holds_peg
+FROM quotes q JOIN listed_prices l USING (batch, asset_id) GROUP BY batch, quote_id
+"""
+
+VENUE_COVERAGE = f"""
+WITH {VENUES}, {MARKETS}, stated AS (
+    SELECT batch, venue_id, max({number("trading_pairs")}) AS stated_pairs,
+           max({number("volume_usd")}) AS stated_volume
+    FROM venues GROUP BY ALL
+), pairs AS (
+    SELECT batch, venue_id, base_id, quote_id, max(volume) AS volume FROM identified GROUP BY ALL
+)
+SELECT stated.*, count(base_id) AS fetched_pairs, sum(greatest(volume, 0)) AS fetched_volume,
+       if(stated_volume > 0, fetched_volume / stated_volume, NULL) AS volume_share
+FROM stated LEFT JOIN pairs USING (batch, venue_id)
+GROUP BY stated.batch, stated.venue_id, stated_pairs, stated_volume
+"""
+
+TICKER_COLLISIONS = f"""
+WITH {ASSETS}, {CALENDARS}, holders AS (
+    SELECT upper({trimmed("symbol")}) AS symbol, asset_id, max(cap) AS market_cap_usd
+    FROM assets JOIN newest USING (batch) WHERE NOT {is_missing("symbol")} GROUP BY ALL
+)
+SELECT *, count(*) OVER (PARTITION BY symbol) AS holder_count,
+       first(asset_id) OVER (PARTITION BY symbol ORDER BY market_cap_usd DESC, asset_id)
+           AS largest_holder_id
+FROM holders QUALIFY holder_count > 1
+"""
+
+RESPONSE_OUTCOMES = f"""
+WITH {PAGES}
+SELECT batch_ts, endpoint, http_status,
+       CASE WHEN http_status <> 200 THEN 'http_error' WHEN failed THEN 'malformed_body'
+            WHEN len(items) > 0 THEN 'entries' ELSE 'empty' END AS outcome,
+       count(*) AS page_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY batch_ts, endpoint) AS share
+FROM checked GROUP BY batch_ts, endpoint, http_status, outcome
+"""

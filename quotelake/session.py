@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method; past it, separate operators are the faster plan.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A backlog of runs repeats the same plans, which then need compiling only once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -9,18 +9,34 @@ One run's folder holds the body of each successful request::
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import in_utc
 from quotelake.operators.shaping import conform
+from quotelake.operators.snapshots import in_runs
 from quotelake.sources.schemas import API_PAGES
+from quotelake.sources.tables import Dataset, Delivery
+from quotelake.sources.updates import Arrival, append_once
 
 _LAYOUT = r"/(?:(markets)/([^/]+)|(assets|exchanges))/[^/]+$"
 
 
+def land_responses(
+    spark: SparkSession, source: str, location: str | None = None, run: datetime | None = None
+) -> DataFrame:
+    """Append one run's folder of response files to ``api_pages``, and return that run's pages.
+
+    The run's instant is the present one unless given. A folder is only ever taken once.
+    """
+    run, table = run or datetime.now(timezone.utc), Dataset(spark, location).table(API_PAGES)
+    pages = read_response_files(spark, source, run)
+    append_once(table, Arrival(pages, Delivery(source.rstrip("/"))))
+    return in_runs(table.read(), [run])
+
+
 def read_response_files(spark: SparkSession, folder: str, run: datetime) -> DataFrame:
     """The files of one run as landed pages, all stamped with the run's instant."""
     files = spark.read.text(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructField, StructType
 
+from quotelake.functions.columns import as_column, reused
 from quotelake.sources.schemas import RAW_ASSETS, RAW_MARKETS, RAW_VENUES, TEXT
 from quotelake.sources.tables import TableSpec
 
@@ -147,19 +148,21 @@ def pages_of(pages: DataFrame, *feeds: Feed) -> DataFrame:
 def raw_rows(pages: DataFrame, feed: Feed) -> DataFrame:
     """One row of the feed's raw table per entry of its unfailed pages, stamped with their run.
 
-    Strings stay as they are and other values become their JSON text. Spark would respell a price
-    sent as ``0.00001230`` as ``1.23E-5``, so fractions travel through the parser as marked strings.
+    Strings stay as they are and other values become their JSON text. Spark would respell the number
+    ``0.00001230`` as ``1.23E-5``, so fractions travel through the parser as marked strings.
     """
     marked = F.regexp_replace("body", _FRACTIONAL_VALUE, f':"{_MARK}$1"')
     entries = parse_pages(pages_of(pages, feed), feed.entry_type, marked).select(
-        "batch_ts", F.explode("entries").alias("entry")
+        "batch_ts", F.inline("entries")
     )
+    for column, former in feed.former_fields.items():
+        entries = entries.withColumn(feed.fields[column], F.coalesce(feed.fields[column], former))
+    texts = [_unmarked(name).alias(column) for column, name in feed.fields.items()]
+    return entries.select(*texts, "batch_ts")
 
-    def text(column: str) -> Column:
-        value = F.col("entry")[feed.fields[column]]
-        if column in feed.former_fields:
-            value = F.coalesce(value, F.col("entry")[feed.former_fields[column]])
-        unmarked = F.regexp_replace(value, f'"?{_MARK}([^"]+)"?', "$1")
-        return F.when(value.contains(_MARK), unmarked).otherwise(value).alias(column)
 
-    return entries.select(*map(text, feed.fields), "batch_ts")
+@reused
+def _unmarked(text: Column | str) -> Column:
+    text = as_column(text)
+    restored = F.regexp_replace(text, f'"?{_MARK}([^"]+)"?', "$1")
+    return F.when(text.contains(_MARK), restored).otherwise(text)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import in_utc
 from quotelake.operators.snapshots import in_batches, newest_batch
+from quotelake.sources.files import Folder
 from quotelake.sources.schemas import API_PAGES, RAW_ASSETS, RAW_MARKETS, RAW_TABLES, RAW_VENUES
 from quotelake.sources.tables import Dataset, TableSpec
 
@@ -53,6 +54,12 @@ def read_table(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(f"{source}/{spec.name}.parquet")
 
 
+def lacks_table(spark: SparkSession, source: str, spec: TableSpec) -> bool:
+    """Whether a source is there, but without this table."""
+    entries = Folder(spark, source).names()
+    return bool(entries) and not {spec.name, f"{spec.name}.parquet"} & set(entries)
+
+
 def read_last_day(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
     """Rows that include a table's newest ones: in a dataset, just those of its last day."""
     table = Dataset(spark, source).table(spec)

@@ -17,7 +17,7 @@ import json
 import logging
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, LongType, StringType, StructField, StructType
 
 from quotelake.functions.clock import utc_day
+from quotelake.operators.shaping import no_rows
 from quotelake.operators.snapshots import INGEST_DATE
 from quotelake.sources.files import Folder, write_parquet
 from quotelake.workspace import fresh_folder
@@ -197,7 +198,7 @@ class Table:
     def _write(self, rows: DataFrame, part: Column, shuffle: bool) -> Staged:
         spec, day = self.spec, self.spec.day_column
         rows = rows.select(*spec.schema.names).to(spec.schema)
-        folder = f"write={uuid4().hex}"
+        folder = f"write={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         path = f"{self.data_path}/{folder}"
         if not day:
             rows = rows.orderBy(*spec.cluster_keys) if spec.cluster_keys else rows
@@ -207,16 +208,17 @@ class Table:
             rows = rows.withColumn(day, utc_day(spec.by_day_of))
         rows = rows.hint("rebalance", day) if shuffle else rows
         row_count = write_parquet(rows.withColumn("part", part), path, ["part", day])
-        return Staged([leaf for inner in self._list(folder) for leaf in self._list(inner)], row_count)
+        days = [leaf for numbered in self._list(folder) for leaf in self._list(numbered)]
+        return Staged(days, row_count)
 
     def _list(self, folder: str = "") -> list[str]:
         prefix = f"{folder}/" if folder else ""
         return [prefix + name for name in Folder(self.spark, f"{self.data_path}/{folder}").names()]
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.spec.stored_schema)
-        if folders:
-            reader = reader.option("basePath", self.data_path)
+        if not folders:
+            return no_rows(self.spark, self.spec.stored_schema)
+        reader = self.spark.read.schema(self.spec.stored_schema).option("basePath", self.data_path)
         return reader.parquet(*[f"{self.data_path}/{folder}" for folder in folders])
 
     def _details(self, version: int) -> dict[str, Any]:

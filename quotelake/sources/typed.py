@@ -17,7 +17,8 @@ from quotelake.functions.text import clean_id
 from quotelake.operators.shaping import filter_computed
 
 MARKET_KEY = ["venue_id", "base_id", "quote_id"]
-ASSET_IN_BATCH = ["batch", "asset_id"]
+# The id leads because Spark sorts by a prefix of the first key, and a task sees few batches.
+ASSET_IN_BATCH = ["asset_id", "batch"]
 
 
 def typed_markets(raw_markets: DataFrame, *conditions: Column) -> DataFrame:

@@ -25,11 +25,12 @@ def run_sql(source: str, statement: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, source: str, statement: str) -> None:
-    """Assert the same columns, types and rows, in any order of rows."""
+    """Assert the same columns, types and rows, in any order of rows, and that there are some."""
     actual, expected = result.toArrow(), run_sql(source, statement)
     assert actual.column_names == expected.column_names
     assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert_same_rows(actual, expected)
+    assert expected.num_rows > 0, "two empty results prove nothing"
 
 
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
