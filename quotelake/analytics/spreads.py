@@ -45,7 +45,7 @@ def asset_spreads(quotes: DataFrame) -> DataFrame:
 
 def in_complete_batches(rows: DataFrame, history: RawTables) -> DataFrame:
     """The rows of complete batches, with their batch's ``step`` and ``next_batch`` among those."""
-    return lookup(rows, numbered_batches(history.assets, history.markets), ["batch"])
+    return lookup(rows, materialize(numbered_batches(history.assets, history.markets)), ["batch"])
 
 
 def spread_episodes(spark: SparkSession, source: str, min_spread: float = WIDE_SPREAD) -> DataFrame:

@@ -13,6 +13,7 @@ from quotelake.sources.sql import (
     local_clock,
     number,
     trend,
+    utc_day,
 )
 
 SPREADS = f"""{MARKETS}, spreads AS (
@@ -302,3 +303,14 @@ SELECT batch, count(*) AS wide_count, count(position) AS tracked_count,
 FROM spreads LEFT JOIN tracked USING (batch, asset_id) LEFT JOIN visible USING (batch, asset_id)
 WHERE spread >= 0.01 GROUP BY ALL
 """
+
+# The exact values behind the two estimates.
+
+SPREADS_PER_DAY = f"""
+WITH {SPREADS} SELECT {utc_day("batch")}, list(spread ORDER BY spread) FROM spreads GROUP BY ALL
+"""
+
+MARKETS_PER_DAY = f"""
+WITH {MARKETS}
+SELECT {utc_day("batch")}, list(to_json([venue_id, base_id, quote_id])) FROM identified GROUP BY ALL
+"""

@@ -44,12 +44,15 @@ def volume_rollup(spark: SparkSession, source: str) -> DataFrame:
     ids = ["venue_id", "quote_id"]
     levels = [["batch", *ids], ["batch", "venue_id"], ["batch", "quote_id"], ["batch"]]
     level = F.get(F.lit(["venue_quote", "venue", "quote", "total"]), F.grouping_id().cast("int"))
+    # Within one venue and quote each market is another asset, so that level need not shuffle ids.
+    is_finest = F.grouping_id() == 0
+    distinct_assets = F.count_distinct(F.when(~is_finest, F.col("base_id")))
     return (
         markets.groupingSets(levels, "batch", *ids)
         .agg(
             level.alias("level"),
             F.count("*").alias("market_count"),
-            F.count_distinct("base_id").alias("asset_count"),
+            F.when(is_finest, F.count("*")).otherwise(distinct_assets).alias("asset_count"),
             F.sum("volume").alias("volume_usd"),
         )
         .fillna("", ids)

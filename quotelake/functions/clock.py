@@ -27,19 +27,19 @@ def utc_day(instant: Column | str) -> Column:
 
 def local_clock(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """What the clock in ``zone`` showed at an instant, as a timestamp without zone."""
-    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_clock())
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock)
+    shifted = F.unix_micros(F.from_utc_timestamp(instant, zone))
+    return F.timestamp_add("MICROSECOND", shifted, _epoch_clock())
 
 
 def instant_at(clock: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """The instant at which the clock in ``zone`` showed a timestamp without zone."""
-    utc_clock = F.convert_timezone(F.lit(zone), F.lit("UTC"), clock)
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_clock(), utc_clock))
+    shifted = F.timestamp_diff("MICROSECOND", _epoch_clock(), clock)
+    return F.to_utc_timestamp(F.timestamp_micros(shifted), zone)
 
 
 def local_day(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """The date in ``zone`` at an instant."""
-    return local_clock(instant, zone).cast("date")
+    return utc_day(F.from_utc_timestamp(instant, zone))
 
 
 def instant_from_micros(micros: int) -> datetime:

@@ -33,10 +33,11 @@ def grow_forest(
     previous layer, and its state is ``inherit(parent's state)``, evaluated on that link. Returns
     ``node``, ``parent``, ``depth`` and ``state`` for the roots and all reached nodes.
     """
-    frontier = roots.withColumn("depth", F.lit(0))
+    no_parent = F.lit(None).cast(links.schema["parent"].dataType)
+    frontier = roots.withColumns({"parent": no_parent, "depth": F.lit(0)})
     settled, recent, recent_count = [], [frontier], 0
     links, link_count = materialize_counted(links)
-    while True:
+    while link_count:
         parents = frontier.select(F.col("node").alias("parent"), "depth", "state")
         offers = lookup(links, parents, ["parent"])
         offers = lookup(offers, stack(recent).select("node"), ["node"], "left_anti")
@@ -50,7 +51,7 @@ def grow_forest(
         )
         recent.append(frontier)
         if not reached:
-            return stack(settled + recent)
+            break
         recent_count += reached
         if len(recent) >= _PRUNE_EVERY or recent_count * _PRUNE_EVERY > link_count:
             settled.append(stack(recent))
@@ -58,6 +59,7 @@ def grow_forest(
                 lookup(links, settled[-1].select("node"), ["node"], "left_anti")
             )
             recent, recent_count = [frontier.limit(0)], 0
+    return stack(settled + recent)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

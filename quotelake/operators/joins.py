@@ -23,6 +23,9 @@ def lookup(
     later grouping by them, would silently switch the splitting off. Leading the join key with a
     hash of ``keys`` rules out both, and lets the merge sort on one long.
 
+    Materialize a dimension that has only a few keys. If Spark finds it small only after shuffling
+    the facts, it goes on with no more tasks than there are keys.
+
     A key has the same type on both sides, and a null key matches nothing. ``how`` is ``inner``,
     ``left``, ``left_semi`` or ``left_anti``. ``condition`` narrows the matches further.
     """

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotelake.workspace import materialize
 
+# How many tasks share a group that is too large to trim in one.
 _SLICES = 256
 
 
@@ -33,6 +34,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_k_per_group(rows, keys, order, 1).drop("position")
 
 
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut a total order into ranges of about equal size, numbered in ``_range``.
+
+    The cuts come from a sample, so the result is stored for all its readers to see the same ones.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def running_total(
     rows: DataFrame, order: Sequence[Column | str], weight: Column, name: str
 ) -> DataFrame:
@@ -41,9 +50,7 @@ def running_total(
     A window without partitions would sort the table in one task. Here the table is sorted by
     range, each range is summed on its own, and one subtotal per range turns that into a total.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = in_ranges(rows, order)
     subtotals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
     sizes = [subtotals.get(index, 0) for index in range(max(subtotals, default=0))]
     offsets = F.from_json(F.lit(str([0, *accumulate(sizes)])), "array<bigint>")

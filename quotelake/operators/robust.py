@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import mean_of_two
 from quotelake.operators.joins import lookup
-from quotelake.operators.ranking import running_total
+from quotelake.operators.ranking import in_ranges
 from quotelake.operators.shaping import stack
 from quotelake.workspace import materialize, materialize_counted
 
@@ -96,20 +96,26 @@ def _split_by_size(
 
 
 def _sorted_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Sort all groups' distinct values across the cluster and pick the middle positions."""
-    order = [*keys, value]
-    placed = running_total(rows.groupBy(*order).count(), order, F.col("count"), "_last").withColumn(
-        "_first", F.col("_last") - F.col("count") + 1
-    )
-    ends = F.min("_first") + F.max("_last")
-    middles = placed.groupBy(*keys).agg(
-        F.sum("count").alias("group_size"),
-        F.shiftright(ends, 1).alias("_lower"),
-        F.shiftright(ends + 1, 1).alias("_upper"),
+    """Cut the groups' distinct values into ranges, and sort only those that hold a middle."""
+    order, piece = [*keys, value], [*keys, "_range"]
+    ranged = in_ranges(rows.groupBy(*order).count(), order)
+    count, before, half = F.col("count"), F.col("_before"), F.col("group_size") / 2
+    holds_middle = (before <= half) & (before + count >= half)
+
+    group = Window.partitionBy(*keys)
+    middle_pieces = materialize(
+        ranged.groupBy(*piece)
+        .agg(F.sum(count).alias("count"))
+        .withColumn("group_size", F.sum(count).over(group))
+        .withColumn("_before", F.sum(count).over(group.orderBy("_range")) - count)
+        .where(holds_middle)
+        .drop("count")
     )
-    in_middle = (F.col("_last") >= F.col("_lower")) & (F.col("_first") <= F.col("_upper"))
+    so_far = F.sum(count).over(Window.partitionBy(*piece).orderBy(value))
     return (
-        lookup(placed, middles, keys, condition=in_middle)
+        lookup(ranged, middle_pieces, piece)
+        .withColumn("_before", before + so_far - count)
+        .where(holds_middle)
         .groupBy(*keys, "group_size")
         .agg(mean_of_two(F.min(value), F.max(value)).alias(name))
     )

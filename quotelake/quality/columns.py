@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,21 +27,25 @@ def profile_raw_columns(spark: SparkSession, source: str) -> DataFrame:
     One scan per table counts each distinct value, which is then examined once however often it
     occurs.
     """
-    cells = stack(
-        _cells(spec, rows, text_columns(spec))
-        for spec, rows in read_history(spark, source).with_specs()
-    )
+    declared = [(spec.name, name) for spec in RAW_TABLES for name in text_columns(spec)]
+
+    def numbered_cells(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        names = text_columns(spec)
+        cells = rows.select(F.posexplode(F.array(*names)).alias("column", "text"))
+        return cells.withColumn("column", F.col("column") + declared.index((spec.name, names[0])))
+
+    cells = stack(starmap(numbered_cells, read_history(spark, source).with_specs()))
     # A null that occurs no times gives the columns of an empty table their rows too.
-    declared = stack(
-        _cells(spec, one_row(spark).to(spec.schema), text_columns(spec)) for spec in RAW_TABLES
-    ).select(*_COLUMN_KEY, "text", F.lit(0).alias("count"))
-    values = cells.groupBy(*_COLUMN_KEY, "text").count().unionByName(declared)
+    unseen = one_row(spark, count=0).withColumn("column", F.explode(F.lit([*range(len(declared))])))
+    values = stack([cells.groupBy("column", "text").count(), unseen])
+    labels = [F.get(F.lit(list(names)), "column") for names in zip(*declared)]
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
         values.withColumn("number", number("text"))
+        .withColumns(dict(zip(_COLUMN_KEY, labels)))
         .groupBy(*_COLUMN_KEY)
         .agg(
             F.sum("count").alias("row_count"),

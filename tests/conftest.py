@@ -45,6 +45,12 @@ def sample():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_sample():
+    """The same weeks with ten times as many coins and venues."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     """A small source in which ties, nulls, repeats and odd spellings are the rule."""

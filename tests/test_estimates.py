@@ -7,9 +7,8 @@ from datetime import timedelta
 
 import pytest
 
-from quotelake.analytics.sql import SPREADS
+from quotelake.analytics.sql import MARKETS_PER_DAY, SPREADS_PER_DAY
 from quotelake.analytics.summaries import approx_distinct_markets, approx_spread_quantiles
-from quotelake.sources.sql import MARKETS
 from tests.compare import run_sql
 from tests.rows import at, market, records, values
 
@@ -19,13 +18,12 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def lists_per_day(folder, tables, item, table):
-    statement = f"WITH {tables} SELECT batch::DATE, list({item}) FROM {table} GROUP BY ALL"
+def lists_per_day(folder, statement):
     return dict(zip(*run_sql(folder, statement).to_pydict().values()))
 
 
 def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
-    exact = lists_per_day(folder, SPREADS, "spread ORDER BY spread", "spreads")
+    exact = lists_per_day(folder, SPREADS_PER_DAY)
     found = records(approx_spread_quantiles(spark, folder))
     assert sorted(row["ingest_date"] for row in found) == sorted(exact)
     for row in found:
@@ -38,7 +36,7 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
 
 
 def test_distinct_markets_are_within_five_percent(spark, folder):
-    rows = lists_per_day(folder, MARKETS, "to_json([venue_id, base_id, quote_id])", "identified")
+    rows = lists_per_day(folder, MARKETS_PER_DAY)
 
     def distinct(day, days_back):
         days = [other for other in rows if day - timedelta(days_back) <= other <= day]

@@ -97,8 +97,10 @@ ROWS_WITHOUT_DATA = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_the_sample(spark, sample, name):
-    assert_matches_sql(JOBS[name](spark, sample), sample, STATEMENTS[name])
+def test_matches_sql_on_the_sample(spark, sample, large_sample, name):
+    # Only the large sample has enough coins for some to share a ticker.
+    folder = large_sample if name == "ticker_collisions" else sample
+    assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

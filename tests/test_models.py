@@ -10,7 +10,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from quotelake.analytics.sql import SPREADS
+from quotelake.models import sql
 from quotelake.models.forecasts import (
     FORECAST_QUALITY,
     predict_next_trend,
@@ -18,32 +18,14 @@ from quotelake.models.forecasts import (
 )
 from quotelake.models.segments import segment_assets
 from quotelake.models.suspects import score_suspect_quotes
-from quotelake.sources.sql import ASSETS, CALENDARS, MARKETS
 from quotelake.sources.tables import Dataset
 from tests.compare import TABLES, assert_matches_sql
 from tests.rows import asset, at, market, records, values
 
-HELD_OUT = "batch >= TIMESTAMPTZ '2018-11-08 00:00:00+00'"
-SPREAD_EXAMPLES = f"""
-WITH {SPREADS}, {CALENDARS}, steps AS (FROM spreads JOIN complete USING (batch) WHERE {HELD_OUT})
-SELECT own.batch, own.asset_id, own.spread, later.spread >= 0.01 AS persisted
-FROM steps own JOIN spreads later ON later.asset_id = own.asset_id AND later.batch = own.next_batch
-WHERE own.spread >= 0.01
-"""
-TREND_EXAMPLES = f"""
-WITH {ASSETS}
-SELECT batch, asset_id, max(change) AS change_24h_pct,
-       lead(max(change)) OVER (PARTITION BY asset_id ORDER BY batch) > 0 AS next_up
-FROM assets WHERE change IS NOT NULL AND {HELD_OUT}
-GROUP BY batch, asset_id QUALIFY next_up IS NOT NULL
-"""
-ASSET_FEATURES = f"""
-WITH {ASSETS}
-SELECT asset_id, avg(ln(cap)) AS log_cap, avg(ln(volume / cap)) AS log_turnover,
-       avg(abs(change)) AS abs_change
-FROM assets WHERE cap > 0 AND volume > 0 AND change IS NOT NULL GROUP BY ALL
-"""
-FORECASTS = {predict_spread_persistence: SPREAD_EXAMPLES, predict_next_trend: TREND_EXAMPLES}
+FORECASTS = {
+    predict_spread_persistence: sql.SPREAD_EXAMPLES,
+    predict_next_trend: sql.TREND_EXAMPLES,
+}
 
 
 def roc_area(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -65,6 +47,20 @@ def test_a_forecast_beats_its_baselines_and_says_so(spark, sample, location, job
     assert report["squared_error"] < report["baseline_squared_error"]
 
 
+@pytest.mark.parametrize("job", FORECASTS)
+def test_a_planted_pattern_that_misleads_the_baseline_is_learned(spark, source, job):
+    # Changes flip every batch, and a huge spread lasts one batch while a modest one stays.
+    assets = [asset(None, change_percent_24h=1), asset("steady", change_percent_24h="N/A")]
+    markets = [market(None, "steady", 9), market("c", "steady", "nan"), market("c", "steady", 0)]
+    for day in range(14):
+        for coin, dear in (("steady", 1.02), (" GLITCHY", 1 if day % 3 else 3)):
+            assets.append(asset(coin, run=at(day), change_percent_24h=(-1) ** day * (day + 1)))
+            markets += [market("a", coin, 1, run=at(day)), market("b", coin, dear, run=at(day))]
+    held_out = values(job(spark, source(assets=assets * 2, markets=markets * 2)))
+    assert {outcome for *_, outcome, _ in held_out} == {True, False}
+    assert all((probability > 0.5) == outcome for *_, outcome, probability in held_out)
+
+
 @pytest.mark.parametrize("job", FORECASTS)
 def test_later_batches_do_not_change_a_forecast(spark, sample, tmp_path, job):
     for file in (f"{table}.parquet" for table in TABLES):
@@ -94,7 +90,7 @@ def test_forecasts_cope_with_awkward_rows(spark, awkward, job):
 
 def test_segments_are_tight_and_numbered_by_size(spark, sample):
     result = segment_assets(spark, sample)
-    assert_matches_sql(result.drop("segment"), sample, ASSET_FEATURES)
+    assert_matches_sql(result.drop("segment"), sample, sql.ASSET_FEATURES)
     features = result.drop("asset_id").toPandas()
     segment = features.pop("segment")
     points = (features - features.mean()) / features.std(ddof=0)
@@ -105,6 +101,19 @@ def test_segments_are_tight_and_numbered_by_size(spark, sample):
     assert distances[points.index, segment].sum() <= 0.6 * np.square(points.to_numpy()).sum()
 
 
+def test_planted_peer_groups_are_recovered(spark, source):
+    chance = random.Random(4)
+    kinds = [(1e4, 0.5, 1), (1e6, 0.001, -30), (1e8, 0.5, 30), (1e10, 0.001, -1)]
+    assets = [asset(None), asset("0-0", market_cap_usd="N/A", volume_usd_24h=1)]
+    for kind, (cap, turnover, change) in enumerate(kinds):
+        for member in range(15):
+            size = cap * chance.uniform(0.5, 2)
+            numbers = {"market_cap_usd": size, "volume_usd_24h": size * turnover}
+            assets += [asset(f"{kind}-{member} ", change_percent_24h=change, **numbers)] * 2
+    found = values(segment_assets(spark, source(assets=assets)), "asset_id", "segment")
+    assert len(found) == 60 and all(int(coin[0]) == segment for coin, segment in found)
+
+
 @pytest.mark.parametrize(
     ("caps", "expected"), [([5], [0]), ([5, 5], [0, 0]), ([9, 5, 9], [1, 0, 1])]
 )
@@ -134,6 +143,8 @@ def test_feed_errors_are_told_from_opportunities_and_habitual_premiums(spark, so
                 markets.append(market(place, coin, price, run=at(day)))
             if day >= 20 and factor in (10, 0.5):
                 wrong.add((at(day), coin, disturbed))
+    markets += [market(None, "x", 1e9, run=at(21)), market("a", "x", "inf", run=at(21))]
+    markets += [market("a", "unlisted", 3, None, run=at(21))] * 2
     scored = score_suspect_quotes(spark, source(assets=assets, markets=markets), cutoff=at(20))
     suspects = values(scored.where("error_probability > 0.5"), "batch", "asset_id", "venue_id")
     assert wrong and set(suspects) == wrong
@@ -142,4 +153,4 @@ def test_feed_errors_are_told_from_opportunities_and_habitual_premiums(spark, so
 def test_every_new_quote_gets_a_score(spark, awkward):
     scored = score_suspect_quotes(spark, awkward).where("error_probability BETWEEN 0 AND 1")
     quotes = scored.select("batch", "asset_id", "venue_id", "quote_id", "price", "volume")
-    assert_matches_sql(quotes, awkward, f"WITH {MARKETS} FROM quotes WHERE {HELD_OUT}")
+    assert_matches_sql(quotes, awkward, sql.NEW_QUOTES)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from quotelake.quality.responses import payload_field_drift
 from quotelake.sources.landing import land_responses
 from quotelake.sources.pages import MARKET_FEED, VENUE_FEED, parse_pages, raw_rows
@@ -62,7 +64,8 @@ def test_fields_are_listed_for_sound_pages_only(spark, source):
 def test_values_keep_the_text_that_was_sent(spark, source):
     unquoted = ["0.00001230", "1.50", "-0", "1E+5", "12345678.5", "1" * 30, "true", '{"a":1.10}']
     stored = {text: text for text in unquoted}
-    stored |= {'" N/A "': " N/A ", r'"a\":1.50,\"b"': 'a":1.50,"b', r'"é"': "é", "null": None}
+    stored |= {'" N/A "': " N/A ", r'"a\":1.50,\"b"': 'a":1.50,"b', "null": None}
+    stored |= {json.dumps("é"): "é"}
     entries = [f'{{"rank": {i}, "name" :\n {sent} }}' for i, sent in enumerate(stored)]
     pages = [page("exchanges", f'{{"data": [{", ".join(entries)}]}}')]
     rows = raw_rows(read_pages(spark, source(pages=pages)), VENUE_FEED)

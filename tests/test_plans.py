@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics.prices import cross_quote_prices
 from quotelake.analytics.rankings import top_assets_by_market_cap
+from quotelake.analytics.spreads import spread_episodes
 from quotelake.analytics.summaries import approx_spread_quantiles
 from quotelake.operators.joins import lookup
 from quotelake.plans.creation import create_tables
@@ -66,6 +67,12 @@ def test_nothing_is_broadcast_without_a_size_check(spark, configure, sample, pla
         assert "Broadcast" not in plan_of(rows)
 
 
+def test_rows_are_not_shuffled_by_batch_to_meet_the_calendar(spark, configure, sample, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "5k"})
+    plan = plan_of(spread_episodes(spark, sample))
+    assert not re.search(r"hashpartitioning\((xxhash64\()?batch#", plan)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_lookup_splits_a_hot_key_between_two_groupings(spark, configure, plan_of, how):
     configure(
