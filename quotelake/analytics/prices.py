@@ -11,7 +11,7 @@ from quotelake.functions.market import DOLLAR, currency, is_dollar
 from quotelake.operators.joins import lookup, lookup_as_of
 from quotelake.operators.robust import aggregate_with_median, sigma_clip
 from quotelake.operators.snapshots import batches, in_batches, newest_pair, side_by_side
-from quotelake.sources.raw import read_history, read_markets, read_snapshot
+from quotelake.sources.raw import read_history, read_markets, read_recent, read_snapshot
 from quotelake.sources.typed import (
     ASSET_IN_BATCH,
     MARKET_KEY,
@@ -26,8 +26,11 @@ from quotelake.workspace import materialize
 
 def market_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
     """Markets that were ``added``, ``removed`` or ``repriced`` between the two newest snapshots."""
-    assets, _, markets = read_history(spark, source)
-    older, newer = newest_pair(batches(assets, markets))
+    for read in (read_recent, read_history):
+        assets, _, markets = read(spark, source)
+        older, newer = newest_pair(batches(assets, markets))
+        if older is not None:
+            break
     both = identified_markets(in_batches(markets, older, newer))
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("repriced")
     return (

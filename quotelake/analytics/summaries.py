@@ -12,7 +12,7 @@ from quotelake.sources.raw import read_markets
 from quotelake.sources.schemas import BYTES, COUNT, DAY, RAW_MARKETS
 from quotelake.sources.tables import Dataset, TableSpec, columns
 from quotelake.sources.typed import MARKET_KEY, dollar_quotes, identified_markets
-from quotelake.sources.updates import merge_once, read_arrival
+from quotelake.sources.updates import append_once, read_arrival
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -28,6 +28,7 @@ DAILY_MARKET_SKETCHES = TableSpec(
         ("row_count", COUNT, "Market rows that name their venue, base and quote"),
         ("markets", BYTES, "HyperLogLog sketch of the distinct markets"),
     ),
+    by_day_of=INGEST_DATE,
 )
 
 
@@ -79,17 +80,17 @@ def approx_distinct_markets(
 ) -> DataFrame:
     """Estimates of the distinct markets on each day, in the week up to it, and ever up to it.
 
-    New market rows are folded into one stored sketch per day, and all counts come from those.
+    New market rows are stored as one sketch per day, and all counts come from the sketches.
     """
     table = Dataset(spark, location).table(DAILY_MARKET_SKETCHES)
-    arrival = read_arrival(source, RAW_MARKETS, table).transformed(_sketch_days)
-    merge_once(table, arrival, _combine_sketches)
+    arrival = read_arrival(source, RAW_MARKETS, table)
+    append_once(table, arrival.transformed(_sketch_days), shuffle=False)
 
     def markets_since(days_back: int) -> Column:
         days = Window.orderBy(F.unix_date(INGEST_DATE)).rangeBetween(days_back, 0)
         return F.hll_sketch_estimate(F.hll_union_agg("markets").over(days))
 
-    return table.read().select(
+    return _combine_sketches(table.read()).select(
         INGEST_DATE,
         "row_count",
         F.hll_sketch_estimate("markets").alias("day_markets"),

@@ -6,9 +6,9 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import is_dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any, get_args, get_type_hints
 
 from quotelake.jobs import JOBS
@@ -74,10 +74,25 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
-        commands.add_parser(name, parents=[shared], help=about.splitlines()[0], description=about)
+        commands.add_parser(
+            name,
+            parents=[shared],
+            help=about.splitlines()[0],
+            description=about,
+            epilog=f"Parameters and their defaults: {', '.join(_defaults(job)) or 'none'}",
+        )
     return parser
 
 
+def _defaults(target: Callable[..., Any]) -> Iterator[str]:
+    """``name=default`` for everything that ``--set`` is meant for."""
+    for name, parameter in inspect.signature(target).parameters.items():
+        if is_dataclass(parameter.default):
+            yield from (f"{name}.{setting}" for setting in _defaults(type(parameter.default)))
+        elif name not in ("spark", "source", "location", "raise_on_failure"):
+            yield f"{name}={parameter.default}"
+
+
 def _arguments(target: Callable[..., Any], settings: Mapping[str, str]) -> dict[str, Any]:
     """Read text settings as the typed parameters of a job; a dot reaches into a dataclass."""
     kinds, arguments = get_type_hints(target), {}
@@ -95,6 +110,6 @@ def _arguments(target: Callable[..., Any], settings: Mapping[str, str]) -> dict[
 
 
 def _value(text: str, kinds: set[Any]) -> Any:
-    if datetime in kinds:
-        return datetime.fromisoformat(text)
+    if calendar_kinds := kinds & {date, datetime}:
+        return calendar_kinds.pop().fromisoformat(text)
     return text if str in kinds else json.loads(text)

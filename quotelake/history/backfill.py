@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.operators.snapshots import from_day
 from quotelake.plans.overview import overview_rows
 from quotelake.plans.routes import best_routes, past_routes
 from quotelake.sources.raw import read_assets, read_history, read_snapshot
@@ -42,16 +43,24 @@ def best_spread_as_of(
 
 
 def backfill_best_spread(
-    spark: SparkSession, source: str, location: str | None = None
+    spark: SparkSession, source: str, location: str | None = None, since: date | None = None
 ) -> DataFrame:
-    """Store the routes of every batch, all in one plan. A rerun replaces the days it covers."""
-    history, table = read_history(spark, source), Dataset(spark, location).table(ROUTE_HISTORY)
+    """Store the routes of every batch, or of those from the UTC day ``since`` on.
+
+    All batches are built in one plan. A rerun replaces the days it covers.
+    """
+    history = read_history(spark, source).since(since)
+    table = Dataset(spark, location).table(ROUTE_HISTORY)
     return store_days(table, past_routes(history), covering=history.assets)
 
 
 def backfill_market_overview(
-    spark: SparkSession, source: str, location: str | None = None
+    spark: SparkSession, source: str, location: str | None = None, since: date | None = None
 ) -> DataFrame:
-    """Store the market overview of every batch. A rerun replaces the days it covers."""
+    """Store the market overview of every batch, or of those from the UTC day ``since`` on.
+
+    A rerun replaces the days it covers.
+    """
+    assets = from_day(read_assets(spark, source), since)
     table = Dataset(spark, location).table(OVERVIEW_HISTORY)
-    return store_days(table, overview_rows(read_assets(spark, source)), shuffle=False)
+    return store_days(table, overview_rows(assets), shuffle=False)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -86,10 +88,13 @@ CURRENT_MARKETS = TableSpec(
 
 
 def enrich_market_history(
-    spark: SparkSession, source: str, location: str | None = None
+    spark: SparkSession, source: str, location: str | None = None, since: date | None = None
 ) -> DataFrame:
-    """Store every dollar quote of a coin listed in its batch, typed and with a readable venue."""
-    assets, venues, markets = read_history(spark, source)
+    """Store every dollar quote of a coin listed in its batch, typed and with a readable venue.
+
+    A rerun replaces the days it covers: all of them, or those from the UTC day ``since`` on.
+    """
+    assets, venues, markets = read_history(spark, source).since(since)
     listed = lookup(dollar_markets(markets), listed_assets(assets), ASSET_IN_BATCH, "left_semi")
     table = Dataset(spark, location).table(ENRICHED_MARKETS)
     return store_days(table, with_venue_names(listed, venues), covering=markets)

@@ -111,9 +111,13 @@ def next_trend(raw_assets: DataFrame) -> Problem:
         )
         .where(F.isnotnull("outcome_batch"))
     )
+
+    def damped(change: str) -> Column:
+        return F.signum(change) * F.log1p(F.abs(change))
+
     features = {
-        "change": F.asinh("change_24h_pct"),
-        "previous_change": F.asinh("previous_change"),
+        "change": damped("change_24h_pct"),
+        "previous_change": damped("previous_change"),
         "latest_move": F.tanh(F.zeroifnull("move") / _TYPICAL_MOVE),
     }
     return Problem(examples, label="next_up", baseline="change_24h_pct", features=features)

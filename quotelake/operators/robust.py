@@ -134,7 +134,7 @@ def _survives(value: Column, summary: Column, deviations: float) -> Column:
 def _is_settled(summary: Column, deviations: float) -> Column:
     low, high = summary["low"], summary["high"]
     ends_survive = _survives(low, summary, deviations) & _survives(high, summary, deviations)
-    return (low == high) | ends_survive
+    return (low == high) | (summary["squares"] == 0) | ends_survive
 
 
 def _summary(count: Column, mean: Column, squares: Column, low: Column, high: Column) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,6 +79,14 @@ def in_runs(rows: DataFrame, runs: Iterable[datetime]) -> DataFrame:
     return _on_days_of(rows, instants).where(F.col("batch_ts").isin(instants))
 
 
+def from_day(raw: DataFrame, first_day: date | None) -> DataFrame:
+    """The raw rows from a UTC day on; without one, all of them."""
+    if first_day is None:
+        return raw
+    recent = raw.where(F.col("batch_ts") >= datetime.combine(first_day, time(), timezone.utc))
+    return recent.where(F.col(INGEST_DATE) >= first_day) if INGEST_DATE in raw.columns else recent
+
+
 def side_by_side(
     rows: DataFrame, keys: Sequence[str], state: Column, newer: datetime | None
 ) -> DataFrame:

@@ -9,10 +9,11 @@ from quotelake.functions.columns import first_by, largest, smallest
 from quotelake.functions.text import name_from_id, title_case
 from quotelake.operators.joins import lookup, lookup_as_of
 from quotelake.operators.ranking import first_per_key
+from quotelake.operators.shaping import stack
 from quotelake.sources.schemas import INSTANT, RAW_VENUES, TEXT, VENUE_COLUMN
 from quotelake.sources.tables import Dataset, Table, TableSpec, columns
 from quotelake.sources.typed import typed_venues
-from quotelake.sources.updates import Arrival, merge_once, read_arrival, with_stored
+from quotelake.sources.updates import Arrival, merge_once, read_arrival
 
 VENUE_DIRECTORY = TableSpec(
     name="venue_directory",
@@ -58,7 +59,10 @@ def with_venue_names_of_the_time(markets: DataFrame, raw_venues: DataFrame) -> D
 
 def merge_venues(directory: Table, raw_venues: Arrival) -> None:
     """Insert new venues and update known ones. An older row never replaces a newer one."""
-    merge_once(directory, raw_venues.transformed(_as_entries), _newest_entries)
+    # A rewritten row corrects the stored one of the same run instead of competing with it.
+    precedence = F.when(F.lit(raw_venues.is_rewrite), 1)
+    entries = _as_entries(raw_venues.rows).withColumn("precedence", precedence)
+    merge_once(directory, raw_venues._replace(rows=entries), _newest_entries)
 
 
 def merge_venue_directory(
@@ -74,14 +78,14 @@ def read_current_venues(spark: SparkSession, source: str) -> DataFrame | None:
     """Rows that give the same newest names as the source's venue history, but are far fewer.
 
     They are the source's directory and the rows appended since it was merged. ``None`` if the
-    source keeps no directory of its own venues.
+    source keeps no directory.
     """
     directory = Dataset(spark, source).table(VENUE_DIRECTORY)
     if not directory.exists:
         return None
     unmerged = read_arrival(source, RAW_VENUES, directory)
-    entries = with_stored(directory, unmerged.transformed(_as_entries))
-    return entries.withColumnRenamed("last_seen", "batch_ts")
+    merged = directory.read().withColumnRenamed("last_seen", "batch_ts")
+    return unmerged.rows if unmerged.is_rewrite else stack([merged, unmerged.rows])
 
 
 def _or_name_from_id(markets: DataFrame) -> DataFrame:
@@ -102,6 +106,7 @@ def _newest_entries(entries: DataFrame) -> DataFrame:
     newest = first_by(
         F.struct("venue_name", "venue_url", "last_seen"),
         largest(F.unix_micros("last_seen")),
+        largest("precedence"),
         smallest("venue_name"),
         smallest("venue_url"),
     )

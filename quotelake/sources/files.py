@@ -27,6 +27,11 @@ class Folder:
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full name, however its path was spelled."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's visible entries; none if it does not exist."""
         if not self._files.exists(self._path):

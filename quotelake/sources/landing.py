@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import in_utc
 from quotelake.operators.shaping import conform
 from quotelake.operators.snapshots import in_runs
+from quotelake.sources.files import Folder
 from quotelake.sources.schemas import API_PAGES
 from quotelake.sources.tables import Dataset, Delivery
 from quotelake.sources.updates import Arrival, append_once
@@ -33,7 +34,7 @@ def land_responses(
     """
     run, table = run or datetime.now(timezone.utc), Dataset(spark, location).table(API_PAGES)
     pages = read_response_files(spark, source, run)
-    append_once(table, Arrival(pages, Delivery(source.rstrip("/"))))
+    append_once(table, Arrival(pages, Delivery(Folder(spark, source).uri)))
     return in_runs(table.read(), [run])
 
 

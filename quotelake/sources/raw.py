@@ -7,14 +7,14 @@ A source is either a dataset that this library wrote, or a folder of exports nam
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import in_utc
-from quotelake.operators.snapshots import in_batches, newest_batch
+from quotelake.operators.snapshots import from_day, in_batches, newest_batch
 from quotelake.sources.files import Folder
 from quotelake.sources.schemas import API_PAGES, RAW_ASSETS, RAW_MARKETS, RAW_TABLES, RAW_VENUES
 from quotelake.sources.tables import Dataset, TableSpec
@@ -41,6 +41,12 @@ class RawTables(NamedTuple):
         """The snapshot that the builds use: that of the newest batch with assets."""
         return self.snapshot(newest_batch(self.assets))
 
+    def since(self, first_day: date | None) -> RawTables:
+        """Assets and markets from a UTC day on, if one is given. Venues stay whole."""
+        return self._replace(
+            assets=from_day(self.assets, first_day), markets=from_day(self.markets, first_day)
+        )
+
     def as_of(self, instant: datetime) -> RawTables:
         """The tables without the rows stamped after an instant."""
         return RawTables(*[rows.where(F.col("batch_ts") <= in_utc(instant)) for rows in self])

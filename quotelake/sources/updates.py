@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from quotelake.operators.shaping import stack
 from quotelake.operators.snapshots import days_of
+from quotelake.sources.files import Folder
 from quotelake.sources.raw import read_table
 from quotelake.sources.tables import Dataset, Delivery, Table, TableSpec
 
+logger = logging.getLogger(__name__)
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
 class Arrival(NamedTuple):
-    """New input rows and the delivery they came in.
+    """Input rows that are new to a table, and the delivery they came in.
 
-    ``supersedes`` says that their origin was rewritten, so that they stand for all earlier rows.
+    ``is_rewrite`` says that their origin was compacted, repaired or expired. They are then all the
+    rows it still has, and many of them have been delivered before.
     """
 
     rows: DataFrame
     delivery: Delivery
-    supersedes: bool = False
+    is_rewrite: bool = False
 
     def transformed(self, transform: Transform) -> Arrival:
         """The same arrival with its rows in another shape."""
@@ -35,33 +41,34 @@ def read_arrival(source: str, spec: TableSpec, target: Table) -> Arrival:
 
     From a dataset these are the rows appended since last time. An export is a single delivery.
     """
-    dataset = Dataset(target.spark, source)
-    origin = dataset.table(spec)
-    delivery = Delivery(f"{dataset.location}/{spec.name}", origin.version)
+    spark = target.spark
+    origin = Dataset(spark, source).table(spec)
+    delivery = Delivery(Folder(spark, f"{source}/{spec.name}").uri, origin.version)
     if not origin.exists:
-        return Arrival(read_table(target.spark, source, spec), delivery)
+        return Arrival(read_table(spark, source, spec), delivery)
     appended = origin.appended_since(target.progress(delivery.source))
     if appended is None:
-        return Arrival(origin.read(), delivery, supersedes=True)
+        return Arrival(origin.read(), delivery, is_rewrite=True)
     return Arrival(appended, delivery)
 
 
 def append_once(table: Table, arrival: Arrival, shuffle: bool = True) -> None:
-    """Append an arrival's rows, unless the table has them."""
-    if not table.has(arrival.delivery):
-        go_live = table.replace if arrival.supersedes else table.append
-        go_live(table.stage(arrival.rows, shuffle), arrival.delivery)
-
+    """Append an arrival's rows, unless the table has them.
 
-def with_stored(table: Table, arrival: Arrival) -> DataFrame:
-    """An arrival's rows together with the stored rows that still count."""
-    return arrival.rows if arrival.supersedes else table.read().unionByName(arrival.rows)
+    A rewrite replaces the days it covers, so days that its origin has expired live on here.
+    """
+    if _is_new(table, arrival.delivery):
+        staged = table.stage(arrival.rows, shuffle)
+        if arrival.is_rewrite:
+            table.replace_days(staged.days, staged, arrival.delivery)
+        else:
+            table.append(staged, arrival.delivery)
 
 
 def merge_once(table: Table, arrival: Arrival, combine: Transform) -> None:
     """Replace a table by ``combine`` of its rows and the arrival's, unless it has the arrival."""
-    if not table.has(arrival.delivery):
-        table.replace(table.stage(combine(with_stored(table, arrival))), arrival.delivery)
+    if _is_new(table, arrival.delivery):
+        table.replace(table.stage(combine(stack([table.read(), arrival.rows]))), arrival.delivery)
 
 
 def changed_days(origin: Table, follower: Table) -> tuple[list[date], Delivery]:
@@ -88,3 +95,9 @@ def store_days(
     days = days_of(covering) if covering is not None and table.days else staged.days
     table.replace_days(days, staged)
     return table.read_staged(staged)
+
+
+def _is_new(table: Table, delivery: Delivery) -> bool:
+    if table.has(delivery):
+        logger.info("%s has already taken %s", table.spec.name, delivery)
+    return not table.has(delivery)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.operators.shaping import no_rows
 from quotelake.operators.snapshots import in_batches, newest_batch
@@ -69,21 +71,20 @@ def stream_best_spread(
         return no_rows(spark, BEST_SPREAD.schema)
     name = f"best_spread-{batch:%Y%m%dT%H%M%S}"
     markets = in_batches(read_stream(spark, source, RAW_MARKETS, pace), batch)
-    follow(markets, name, dataset, partial(take_markets, recent.snapshot(batch)), pace)
+    follow(markets, name, dataset, partial(take_markets, recent, batch), pace)
 
     published = dataset.table(BEST_SPREAD)
     is_current = 0 <= published.progress(name) == dataset.table(ROUTE_ENDS).progress(name)
     return published.read() if is_current else no_rows(spark, BEST_SPREAD.schema)
 
 
-def take_markets(snapshot: RawTables, dataset: Dataset, raw_markets: Arrival) -> None:
-    """Fold market rows of a snapshot into the stored route ends, and publish the routes."""
+def take_markets(fixed: RawTables, batch: datetime, dataset: Dataset, raw_markets: Arrival) -> None:
+    """Fold market rows of one batch into the stored route ends, and publish the routes."""
     ends, published = dataset.table(ROUTE_ENDS), dataset.table(BEST_SPREAD)
-    delivery = raw_markets.delivery
+    snapshot, delivery = fixed.snapshot(batch), raw_markets.delivery
     markets = with_venue_names(dollar_markets(raw_markets.rows), snapshot.venues)
-    is_first = ends.progress(delivery.source) < 0
-    arrival = Arrival(route_ends(markets, SPELLING_IN_BATCH), delivery, supersedes=is_first)
-    merge_once(ends, arrival, combine_ends)
+    arrival = Arrival(route_ends(markets, SPELLING_IN_BATCH), delivery)
+    merge_once(ends, arrival, lambda known: combine_ends(known.where(F.col("batch") == batch)))
     if published.has(delivery):
         return
     staged = published.stage(named_routes(ends.read(), snapshot.assets))
@@ -104,13 +105,13 @@ def stream_market_overview(
 
 def take_assets(dataset: Dataset, raw_assets: Arrival) -> None:
     """A newer batch replaces the view, more of the same batch extends it, older ones do nothing."""
-    published = dataset.table(MARKET_OVERVIEW)
-    arrived = newest_batch(raw_assets.rows)
+    published, delivery = dataset.table(MARKET_OVERVIEW), raw_assets.delivery
+    arrived = None if published.has(delivery) else newest_batch(raw_assets.rows)
     live = newest_batch(published.read(), "batch") if published.folders else None
     if arrived is None or (live is not None and arrived < live):
         return
-    # A view that another job published already holds the rows that this stream has yet to see.
-    is_own = published.progress(raw_assets.delivery.source) >= 0
     rows = overview_rows(in_batches(raw_assets.rows, arrived))
-    arrival = Arrival(rows, raw_assets.delivery, supersedes=not (arrived == live and is_own))
-    merge_once(published, arrival, combine=lambda view: view)
+    # A view that another job published already holds the rows that this stream has yet to see.
+    if arrived == live and published.progress(delivery.source) >= 0:
+        rows = rows.unionByName(published.read())
+    published.replace(published.stage(rows), delivery)

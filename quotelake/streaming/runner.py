@@ -27,7 +27,9 @@ def read_stream(spark: SparkSession, source: str, spec: TableSpec, pace: Pace) -
     """The files of a source's ``<table>.parquet`` as a stream, under the declared schema."""
     # As a glob, the path may be one file as well as a folder that files land in.
     folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", source)
-    reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", pace.files_per_batch)
+    # By default, Spark would pass over a file that lands with a modification time a week old.
+    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(spec.schema).options(**options)
     return reader.parquet(f"{folder}/{{{spec.name}.parquet}}")
 
 

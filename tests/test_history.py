@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from quotelake.analytics.summaries import approx_distinct_markets
 from quotelake.history.backfill import (
     OVERVIEW_HISTORY,
     ROUTE_HISTORY,
@@ -50,6 +51,19 @@ def test_a_backfill_replaces_the_days_it_covers_and_no_others(spark, source, loc
     assert dataset.table(OVERVIEW_HISTORY).read().count() == 3
 
 
+def test_a_backfill_can_start_at_a_day_and_still_knows_older_venues(spark, source, location):
+    runs = at(0.5, -1), at(0.5)
+    folder = source(
+        assets=[asset("x", run=run) for run in runs],
+        venues=[venue("a", "ancient", at(-9))],
+        markets=[market(*row, run=run) for run in runs for row in (("a", "x", 1), ("b", "x", 2))],
+    )
+    create_tables(spark, folder, location)
+    for origin in (folder, location):
+        routes = backfill_best_spread(spark, origin, since=at(1).date())
+        assert values(routes, "batch", "buy_venue") == [(at(0.5), "Ancient")]
+
+
 def test_a_late_delivery_reworks_only_its_day_and_counts_once(spark, source, location):
     on_time = source(markets=[market("a", "x", 2), market("a", "x", 5, run=at(1))])
     late = source(markets=[market("A", "x", 2, run=at(0, 0.4)), market("b", "x", 3)])
@@ -62,7 +76,7 @@ def test_a_late_delivery_reworks_only_its_day_and_counts_once(spark, source, loc
     assert values(update_spread_history(spark, late, location)) == expected
     assert second_day in Dataset(spark, location).table(SPREAD_HISTORY).folders
     stored = files_under(location)
-    assert values(update_spread_history(spark, on_time, location)) == expected
+    assert values(update_spread_history(spark, f"file:{on_time}/", location)) == expected
     assert files_under(location) == stored
 
 
@@ -170,3 +184,27 @@ def test_expiry_keeps_what_the_builds_publish(spark, source, location):
     assert values(expire_raw_history(spark, location, location), "rows_removed") == [(0,)] * 3
     routes = build_best_spread(spark, location, location)
     assert values(routes, "buy_venue", "sell_venue") == [("Dormant", "Active")]
+
+
+def test_summaries_outlive_the_raw_days_behind_them(spark, source, location):
+    folder = source(
+        assets=[asset("x")],
+        venues=[venue("a", "Alpha", at(day)) for day in (-30, 0)],
+        markets=[market("gone", "x", 1, run=at(-30)), market("a", "x", 2)],
+    )
+    create_tables(spark, folder, location)
+    jobs = [update_spread_history, approx_distinct_markets]
+    jobs += [merge_venue_directory, merge_current_markets]
+    before = [values(job(spark, location, location)) for job in jobs]
+    expire_raw_history(spark, location, location)
+    assert [values(job(spark, location, location)) for job in jobs] == before
+
+
+def test_a_repaired_name_reaches_the_builds_and_the_directory(spark, source, location):
+    markets = [market("a-1", "x", 1), market("b", "x", 2)]
+    folder = source(assets=[asset("x")], venues=[venue("a-1", "None")], markets=markets)
+    create_tables(spark, folder, location)
+    merge_venue_directory(spark, location, location)
+    repair_null_markers(spark, location, location)
+    assert values(build_best_spread(spark, location), "buy_venue") == [("A 1",)]
+    assert values(merge_venue_directory(spark, location, location), "venue_name") == [(None,)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +20,7 @@ from quotelake.models.forecasts import (
 from quotelake.models.segments import segment_assets
 from quotelake.models.suspects import score_suspect_quotes
 from quotelake.sources.tables import Dataset
+from tests.awkward import RUNS, awkward_tables
 from tests.compare import TABLES, assert_matches_sql
 from tests.rows import asset, at, market, records, values
 
@@ -154,3 +156,16 @@ def test_every_new_quote_gets_a_score(spark, awkward):
     scored = score_suspect_quotes(spark, awkward).where("error_probability BETWEEN 0 AND 1")
     quotes = scored.select("batch", "asset_id", "venue_id", "quote_id", "price", "volume")
     assert_matches_sql(quotes, awkward, sql.NEW_QUOTES)
+
+
+@pytest.mark.parametrize("job", [*FORECASTS, segment_assets, score_suspect_quotes])
+def test_the_largest_and_smallest_doubles_break_no_model(spark, source, job):
+    tables = awkward_tables()
+    for run, extreme in zip(RUNS, cycle(["1e308", "-1e308", "5e-324"])):
+        columns = "price_usd", "market_cap_usd", "volume_usd_24h", "change_percent_24h"
+        tables["assets"] += [asset("wild", run=run, **dict.fromkeys(columns, extreme))] * 2
+        tables["markets"] += [market("a", "wild", extreme, extreme, run=run)]
+        tables["markets"] += [market("b", "wild", "1e-300", run=run)]
+    options = {} if job is segment_assets else {"cutoff": at(2.6)}
+    scores = [row[-1] for row in values(job(spark, source(**tables), **options))]
+    assert scores and np.isfinite(scores).all()

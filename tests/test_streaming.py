@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import pytest
 
 from quotelake.plans import sql as plans
@@ -58,6 +61,15 @@ def test_rejected_pages_are_kept_with_their_reason(spark, source, location):
     assert values(rejected, "page_id", "reason") == list(enumerate(reasons))
 
 
+def test_a_file_with_an_old_modification_time_is_still_read(spark, source, location):
+    folder = source(assets=[asset("first")])
+    stream_market_overview(spark, folder, location)
+    land(folder, assets=[asset("restored")])
+    os.utime(max(Path(folder, "raw_assets.parquet").iterdir()), (1, 1))
+    view = stream_market_overview(spark, folder, location)
+    assert values(view, "asset_id") == [("first",), ("restored",)]
+
+
 def test_withdrawing_the_last_route_never_empties_the_table(spark, source, location):
     folder = source(assets=[asset("x")], markets=[market("a", "x", 1), market("b", "x", 2)])
     assert values(stream_best_spread(spark, folder, location), "spread") == [(1,)]
