@@ -11,16 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def reused(build: Callable[[Column | str], Column]) -> Callable[[Column | str], Column]:
-    """Build a long expression once per column name, as each of its steps is a call into the JVM."""
+def reused(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Build a long expression once for given column names, as each step is a call into the JVM."""
 
     @lru_cache(maxsize=128)
-    def by_name(_: SparkContext, name: str) -> Column:
-        return build(name)
+    def by_names(_: SparkContext, *names: str) -> Column:
+        return build(*names)
 
     @wraps(build)
-    def expression(text: Column | str) -> Column:
-        return by_name(SparkContext.getOrCreate(), text) if isinstance(text, str) else build(text)
+    def expression(*inputs: Column | str) -> Column:
+        are_names = all(isinstance(value, str) for value in inputs)
+        return by_names(SparkContext.getOrCreate(), *inputs) if are_names else build(*inputs)
 
     return expression
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.columns import all_present
 from quotelake.functions.market import DOLLAR_QUOTES, is_dollar
 from quotelake.operators.graphs import grow_forest
-from quotelake.operators.shaping import one_row
+from quotelake.operators.shaping import one_column
 from quotelake.sources.raw import read_snapshot
 from quotelake.sources.typed import typed_markets
 
@@ -23,21 +23,16 @@ def dollar_conversion_hops(spark: SparkSession, source: str) -> DataFrame:
     links = typed_markets(markets, F.col("price") > 0, ~is_dollar("base_id")).select(
         F.col("base_id").alias("node"), F.col("quote_id").alias("parent"), "price", "volume"
     )
-    dollars = one_row(spark, state=1.0).withColumn("node", F.explode(F.lit(list(DOLLAR_QUOTES))))
+    dollars = one_column(spark, "node", DOLLAR_QUOTES).withColumn("state", F.lit(1.0))
     priced = grow_forest(
         links,
         roots=dollars,
         preference=[F.desc("volume"), "parent", F.desc("price")],
         inherit=lambda quote_price: F.col("price") * quote_price,
     )
-    return (
-        links.select("node")
-        .distinct()
-        .join(priced, "node", "left")
-        .select(
-            F.col("node").alias("asset_id"),
-            F.col("depth").alias("hops"),
-            F.col("parent").alias("via_id"),
-            F.col("state").alias("price_usd"),
-        )
+    return priced.where(~is_dollar("node")).select(
+        F.col("node").alias("asset_id"),
+        F.col("depth").alias("hops"),
+        F.col("parent").alias("via_id"),
+        F.col("state").alias("price_usd"),
     )

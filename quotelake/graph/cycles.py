@@ -19,7 +19,7 @@ from quotelake.functions.columns import first_by, largest, smallest
 from quotelake.functions.market import DOLLAR, currency
 from quotelake.operators.graphs import connected_components, grow_forest
 from quotelake.operators.joins import lookup
-from quotelake.operators.shaping import one_row
+from quotelake.operators.shaping import one_column
 from quotelake.sources.raw import read_snapshot
 from quotelake.sources.typed import priced_markets
 from quotelake.workspace import materialize, materialize_counted
@@ -104,7 +104,8 @@ def _spanning_forest(pairs: DataFrame) -> DataFrame:
             inherit=lambda way: F.array_append(way, F.struct("there", "back")),
         )
 
-    mainland = grow(pairs, one_row(pairs.sparkSession, node=DOLLAR))
+    from_dollar = grow(pairs, one_column(pairs.sparkSession, "node", [DOLLAR]))
+    mainland = from_dollar.where(F.isnotnull("depth"))
     stranded, stranded_count = materialize_counted(
         lookup(pairs, mainland.select("node"), ["node"], "left_anti")
     )

@@ -16,7 +16,8 @@ from quotelake.operators.ranking import first_per_key
 from quotelake.operators.shaping import stack
 from quotelake.workspace import materialize, materialize_counted
 
-# Links into settled nodes are dropped after this many layers, or sooner if the layers are wide.
+# Settled nodes' links are dropped after this many layers, or once there is a newly settled node
+# for every so many links. Until then it is cheaper to skip them than to rewrite the links.
 _PRUNE_EVERY = 8
 
 
@@ -31,16 +32,18 @@ def grow_forest(
     ``links`` has ``node``, the ``parent`` it may hang from, and any other columns. ``roots`` has
     ``node`` and a ``state``. A node takes its first link under ``preference`` among those into the
     previous layer, and its state is ``inherit(parent's state)``, evaluated on that link. Returns
-    ``node``, ``parent``, ``depth`` and ``state`` for the roots and all reached nodes.
+    each ``node`` with its ``parent``, ``depth`` and ``state``, all null if it cannot be reached.
     """
-    no_parent = F.lit(None).cast(links.schema["parent"].dataType)
-    frontier = roots.withColumns({"parent": no_parent, "depth": F.lit(0)})
-    settled, recent, recent_count = [], [frontier], 0
-    links, link_count = materialize_counted(links)
+
+    def unsettled(rows: DataFrame, layers: list[DataFrame]) -> DataFrame:
+        return lookup(rows, stack(layers).select("node"), ["node"], "left_anti") if layers else rows
+
+    links, link_count = materialize_counted(first_per_key(links, ["node", "parent"], preference))
+    frontier = roots.withColumn("depth", F.lit(0))
+    pruned, recent, recent_count = [], [frontier], 0
     while link_count:
         parents = frontier.select(F.col("node").alias("parent"), "depth", "state")
-        offers = lookup(links, parents, ["parent"])
-        offers = lookup(offers, stack(recent).select("node"), ["node"], "left_anti")
+        offers = unsettled(lookup(links, parents, ["parent"]), recent)
         frontier, reached = materialize_counted(
             first_per_key(offers, ["node"], preference).select(
                 "node",
@@ -49,17 +52,15 @@ def grow_forest(
                 inherit(F.col("state")).alias("state"),
             )
         )
-        recent.append(frontier)
         if not reached:
             break
-        recent_count += reached
+        recent, recent_count = [*recent, frontier], recent_count + reached
         if len(recent) >= _PRUNE_EVERY or recent_count * _PRUNE_EVERY > link_count:
-            settled.append(stack(recent))
-            links, link_count = materialize_counted(
-                lookup(links, settled[-1].select("node"), ["node"], "left_anti")
-            )
-            recent, recent_count = [frontier.limit(0)], 0
-    return stack(settled + recent)
+            links, link_count = materialize_counted(unsettled(links, recent))
+            pruned, recent, recent_count = [*pruned, stack(recent)], [], 0
+    no_parent = F.lit(None).cast(links.schema["parent"].dataType).alias("parent")
+    unreached = unsettled(links, recent).select("node", no_parent).distinct()
+    return stack([unreached, *pruned, *recent])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.columns import all_present
+
 
 def lookup(
     facts: DataFrame,
@@ -30,10 +32,11 @@ def lookup(
     ``left``, ``left_semi`` or ``left_anti``. ``condition`` narrows the matches further.
     """
     theirs = [f"_dimension_{key}" for key in keys]
-    dimension = dimension.dropna(subset=list(keys)).withColumnsRenamed(dict(zip(keys, theirs)))
-    # Null-safe equality keeps Spark from adding a null test that would clean each id twice.
+    dimension = dimension.withColumnsRenamed(dict(zip(keys, theirs)))
+    # From plain equality Spark would infer null filters that clean each id a second time. So the
+    # keys are compared null-safely, and it is the hash that a null key fails to match.
     same_keys = [F.equal_null(key, other) for key, other in zip(keys, theirs)]
-    same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs)
+    same_hash = F.xxhash64(*keys) == F.when(all_present(*theirs), F.xxhash64(*theirs))
     narrowing = [] if condition is None else [condition]
     return facts.join(dimension, [same_hash, *same_keys, *narrowing], how).drop(*theirs)
 

@@ -30,6 +30,11 @@ def one_row(spark: SparkSession, **values: object) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*literals)
 
 
+def one_column(spark: SparkSession, name: str, values: Iterable[object]) -> DataFrame:
+    """A frame with one row for each of a few literal values."""
+    return one_row(spark).select(F.explode(F.lit(list(values))).alias(name))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return one_row(spark).to(schema).limit(0)

@@ -18,6 +18,8 @@ OVERVIEW_NUMBERS = {
     "change_24h_pct": "change_percent_24h",
     "vwap_24h": "vwap_24h",
 }
+# All the raw columns that the overview reads.
+OVERVIEW_INPUTS = ("asset_id", "asset_name", "symbol", *OVERVIEW_NUMBERS.values(), "batch_ts")
 
 
 def overview_rows(

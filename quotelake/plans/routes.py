@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import local_clock
-from quotelake.functions.columns import all_present, first_by, largest, smallest
+from quotelake.functions.columns import all_present, first_by, largest, reused, smallest
 from quotelake.functions.market import is_dollar
 from quotelake.functions.numbers import gain, strict_least
 from quotelake.functions.text import title_case
@@ -62,6 +62,7 @@ def combine_ends(ends: DataFrame, keys: Sequence[str] = SPELLING_IN_BATCH) -> Da
     return ends.groupBy(*keys).agg(_cheapest().alias("buy"), _dearest().alias("sell"))
 
 
+@reused
 def rejection() -> Column:
     """Why ``buy`` and ``sell`` do not make a route; null if they do."""
     return (
@@ -96,9 +97,11 @@ def named_routes(ends_per_spelling: DataFrame, raw_assets: DataFrame) -> DataFra
     )
 
 
+@reused
 def _cheapest() -> Column:
     return first_by("buy", [F.col("buy.price")], largest("buy.volume"), smallest("buy.venue"))
 
 
+@reused
 def _dearest() -> Column:
     return first_by("sell", largest("sell.price"), largest("sell.volume"), smallest("sell.venue"))

@@ -18,6 +18,7 @@ from quotelake.operators.snapshots import INGEST_DATE, batches
 from quotelake.plans.gates import OK, freshness
 from quotelake.sources.raw import read_assets, read_history, read_last_day
 from quotelake.sources.schemas import RAW_ASSETS, RAW_MARKETS, RAW_TABLES, RAW_VENUES
+from quotelake.workspace import materialize
 
 DEFAULT_CHECK_INSTANT = datetime(2018, 11, 15, 3, tzinfo=timezone.utc)
 
@@ -86,7 +87,7 @@ def missed_runs(
 
     A slot owns the batches from its time up to the next slot, so a count above one is a repeat.
     """
-    arrived = batches(read_assets(spark, source)).withColumn("day", local_day("batch"))
+    arrived = materialize(batches(read_assets(spark, source))).withColumn("day", local_day("batch"))
     slots = arrived.select(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day")).select(
         F.explode(_slots_on(F.col("day"), hours)).alias("slot_local")
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import batch_of
 from quotelake.functions.numbers import is_unreadable, number
 from quotelake.functions.text import is_missing
-from quotelake.operators.shaping import one_row, stack
+from quotelake.operators.shaping import one_column, stack
 from quotelake.plans.overview import OVERVIEW_NUMBERS
 from quotelake.plans.publishing import ROUTE_NUMBERS
-from quotelake.sources.raw import read_assets, read_history, read_markets
+from quotelake.sources.raw import RawTables, read_assets, read_history, read_markets
 from quotelake.sources.schemas import RAW_ASSETS, RAW_MARKETS, RAW_TABLES, text_columns
 from quotelake.sources.tables import TableSpec
 
@@ -27,25 +26,13 @@ def profile_raw_columns(spark: SparkSession, source: str) -> DataFrame:
     One scan per table counts each distinct value, which is then examined once however often it
     occurs.
     """
-    declared = [(spec.name, name) for spec in RAW_TABLES for name in text_columns(spec)]
-
-    def numbered_cells(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        names = text_columns(spec)
-        cells = rows.select(F.posexplode(F.array(*names)).alias("column", "text"))
-        return cells.withColumn("column", F.col("column") + declared.index((spec.name, names[0])))
-
-    cells = stack(starmap(numbered_cells, read_history(spark, source).with_specs()))
-    # A null that occurs no times gives the columns of an empty table their rows too.
-    unseen = one_row(spark, count=0).withColumn("column", F.explode(F.lit([*range(len(declared))])))
-    values = stack([cells.groupBy("column", "text").count(), unseen])
-    labels = [F.get(F.lit(list(names)), "column") for names in zip(*declared)]
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        values.withColumn("number", number("text"))
-        .withColumns(dict(zip(_COLUMN_KEY, labels)))
+        _value_counts(read_history(spark, source))
+        .withColumn("number", number("text"))
         .groupBy(*_COLUMN_KEY)
         .agg(
             F.sum("count").alias("row_count"),
@@ -80,6 +67,22 @@ def strict_number_gate(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _value_counts(history: RawTables) -> DataFrame:
+    """How often each ``text`` occurs in each column. Columns cross the shuffle as numbers."""
+    declared = [(spec.name, name) for spec in RAW_TABLES for name in text_columns(spec)]
+    cells = []
+    for spec, rows in history.with_specs():
+        names = text_columns(spec)
+        first = declared.index((spec.name, names[0]))
+        exploded = rows.select(F.posexplode(F.array(*names)).alias("position", "text"))
+        cells.append(exploded.select((F.col("position") + first).alias("column"), "text"))
+    # A null that occurs no times gives the columns of an empty table their rows too.
+    unseen = one_column(history.assets.sparkSession, "column", range(len(declared)))
+    counts = stack([stack(cells).groupBy("column", "text").count(), unseen]).fillna({"count": 0})
+    labels = [F.get(F.lit(list(names)), "column") for names in zip(*declared)]
+    return counts.withColumns(dict(zip(_COLUMN_KEY, labels)))
+
+
 def _cells(spec: TableSpec, rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """One row per raw row and named column, with the value as ``text``."""
     ids = [F.lit(spec.name).alias("table_name"), batch_of().alias("batch")]

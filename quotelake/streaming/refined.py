@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.operators.shaping import no_rows
 from quotelake.operators.snapshots import in_batches, newest_batch
 from quotelake.plans.gates import NO_RESULT, NO_SOURCE
-from quotelake.plans.overview import overview_rows
+from quotelake.plans.overview import OVERVIEW_INPUTS, overview_rows
 from quotelake.plans.routes import (
     SPELLING_IN_BATCH,
     combine_ends,
@@ -99,7 +99,7 @@ def stream_market_overview(
 ) -> DataFrame:
     """Keep the market overview on the newest batch that has arrived, and return it."""
     dataset, assets = Dataset(spark, location), read_stream(spark, source, RAW_ASSETS, pace)
-    follow(assets, "market_overview", dataset, take_assets, pace)
+    follow(assets.select(*OVERVIEW_INPUTS), "market_overview", dataset, take_assets, pace)
     return dataset.table(MARKET_OVERVIEW).read()
 
 

@@ -44,6 +44,8 @@ def follow(
 
     The checkpoint lives with the dataset's tables. After a stop, Spark repeats the unfinished
     micro-batch under the same number, and every table that has noted the number skips it.
+
+    Spark cannot prune columns or push filters from inside ``take``, so narrow the stream first.
     """
 
     def take_micro_batch(rows: DataFrame, number: int) -> None:

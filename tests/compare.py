@@ -24,9 +24,9 @@ def run_sql(source: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, source: str, statement: str) -> None:
+def assert_matches_sql(result: pa.Table | DataFrame, source: str, statement: str) -> None:
     """Assert the same columns, types and rows, in any order of rows, and that there are some."""
-    actual, expected = result.toArrow(), run_sql(source, statement)
+    actual, expected = _as_arrow(result), run_sql(source, statement)
     assert actual.column_names == expected.column_names
     assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert_same_rows(actual, expected)
@@ -41,6 +41,10 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
     assert len(actual_rows) == len(expected_rows)
 
 
+def _as_arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _kind(arrow_type: pa.DataType) -> str:
     if pa.types.is_timestamp(arrow_type):
         return "instant" if arrow_type.tz else "clock time"
@@ -54,7 +58,7 @@ def _same_value(got: object, wanted: object) -> bool:
 
 
 def _sorted_rows(table: pa.Table | DataFrame) -> list[tuple]:
-    table = table.toArrow() if isinstance(table, DataFrame) else table
+    table = _as_arrow(table)
     rows = [tuple(map(_in_utc, row.values())) for row in table.to_pylist()]
     # Doubles sort last, so that a tiny difference cannot reorder otherwise distinct rows.
     order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table[i].type))

@@ -15,6 +15,8 @@ from tests.rows import write_source
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        # Makes any job fail whose join the optimizer reduces to a product.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

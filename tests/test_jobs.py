@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from quotelake.analytics import sql as analytics
@@ -12,7 +14,7 @@ from quotelake.plans import sql as plans
 from quotelake.quality import sql as quality
 from quotelake.streaming import sql as streaming
 from tests.compare import assert_matches_sql
-from tests.rows import records
+from tests.rows import write_source
 
 STATEMENTS = {
     "create_tables": plans.CREATE_TABLES,
@@ -96,23 +98,54 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_the_sample(spark, sample, large_sample, name):
+def run_side_by_side(request, spark, folder_for) -> dict[str, Future]:
+    """Run the jobs of all selected tests that use a fixture; one small job leaves cores idle."""
+
+    def run(name):
+        return JOBS[name](spark, folder_for(name)).toArrow()
+
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_for(sample, large_sample):
     # Only the large sample has enough coins for some to share a ticker.
-    folder = large_sample if name == "ticker_collisions" else sample
-    assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name])
+    return lambda name: large_sample if name == "ticker_collisions" else sample
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_for):
+    return run_side_by_side(request, spark, sample_for)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward):
+    """Results from a session that broadcasts nothing, as at scale, and is in an unusual zone."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tehran")
+    return run_side_by_side(request, session, lambda _: awkward)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    empty = write_source(tmp_path_factory.mktemp("empty"))
+    return run_side_by_side(request, spark, lambda _: empty)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_matches_sql_on_the_sample(on_sample, sample_for, name):
+    assert_matches_sql(on_sample[name].result(), sample_for(name), STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_awkward_rows_without_broadcasts_in_another_zone(
-    spark, configure, awkward, name
-):
-    configure(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Asia/Tehran"}
-    )
-    assert_matches_sql(JOBS[name](spark, awkward), awkward, STATEMENTS[name])
+def test_matches_sql_on_awkward_rows(on_awkward_rows, awkward, name):
+    assert_matches_sql(on_awkward_rows[name].result(), awkward, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_copes_with_empty_tables(spark, source, name):
-    assert len(records(JOBS[name](spark, source()))) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_copes_with_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
