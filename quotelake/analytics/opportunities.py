@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import gain
 from quotelake.operators.joins import lookup
-from quotelake.operators.ranking import first_per_key, running_total, top_k_per_group
+from quotelake.operators.ranking import first_per_key, top_k_per_group, with_position
 from quotelake.operators.snapshots import batches, newest_pair, side_by_side
 from quotelake.plans.overview import overview_rows
 from quotelake.plans.routes import best_routes, dollar_markets, rejection, route_ends
@@ -46,8 +46,7 @@ def opportunity_board(spark: SparkSession, source: str) -> DataFrame:
         "change_24h_pct",
         "trend",
     )
-    order = [F.desc("spread"), "asset_id", "asset_name"]
-    return running_total(board, order, F.lit(1), "position").select("position", *board.columns)
+    return with_position(board, [F.desc("spread"), "asset_id", "asset_name"])
 
 
 def route_changes(spark: SparkSession, source: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import as_column, reused
+from quotelake.functions.text import ends_between
 
 _DECIMAL = r"(?U)^\s*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\s*+\z"
 _NOT_FINITE = r"(?i)^\p{IsWhite_Space}*+[+-]?(?:nan|inf|infinity)\p{IsWhite_Space}*+\z"
@@ -22,7 +23,7 @@ def number(text: Column | str) -> Column:
     text = as_column(text)
     # Text that starts and ends like a decimal is none of those, and can skip the slower pattern.
     starts_plainly = text.between("1", "9~") | text.startswith("0.")
-    ends_plainly = F.substring(text, -1, 1).between("0", "9")
+    ends_plainly = ends_between(text, "0", "9")
     matched = F.get(F.regexp_extract_all(text, F.lit(_DECIMAL)), 0)
     value = F.when(starts_plainly & ends_plainly, text).otherwise(matched).try_cast("double")
     # The remainder by infinity leaves a finite value as it is and turns an overflow into NaN.

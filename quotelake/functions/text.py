@@ -22,12 +22,18 @@ NULL_MARKERS = ("None", "nan")
 _WORD_BREAK = r"[\p{IsWhite_Space}\p{Punct}&&[^'=`]]"
 
 
+def ends_between(text: Column, low: str, high: str) -> Column:
+    """Whether text ends in an ASCII character of a range. Bytes are found without a scan."""
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return last_byte.between(F.lit(low.encode()), F.lit(high.encode()))
+
+
 @reused
 def trimmed(text: Column | str) -> Column:
     """Text without Unicode white space at either end; Spark's ``trim`` removes only spaces."""
     text = as_column(text)
     # Most values start and end with visible ASCII, which is far cheaper to test than to trim.
-    bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    bare = text.between("!", "~") & ends_between(text, "!", "~")
     return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 

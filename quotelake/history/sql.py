@@ -76,11 +76,11 @@ FROM (SELECT *, count(*) AS copies FROM raw_markets GROUP BY ALL) GROUP BY inges
 
 REPAIRED_MARKERS = f"""
 WITH {CELLS}
-SELECT table_name, column_name, count(*) FILTER (text IS NULL) AS nulls_before,
+SELECT table_name, column_name, count(batch) - count(text) AS nulls_before,
        count(*) FILTER (text = 'None') AS none_replaced,
        count(*) FILTER (text = 'nan') AS nan_replaced,
        nulls_before + none_replaced + nan_replaced AS nulls_after
-FROM cells GROUP BY table_name, column_name
+FROM text_columns LEFT JOIN cells USING (table_name, column_name) GROUP BY table_name, column_name
 """
 
 EXPIRY_PER_TABLE = f"""

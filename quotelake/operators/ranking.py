@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,21 +41,21 @@ def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
-def running_total(
-    rows: DataFrame, order: Sequence[Column | str], weight: Column, name: str
-) -> DataFrame:
-    """Add the sum of a whole-number ``weight`` over the rows up to each one in a total order.
+def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 1 under a total order, in a first column ``position``.
 
-    A window without partitions would sort the table in one task. Here the table is sorted by
-    range, each range is summed on its own, and one subtotal per range turns that into a total.
+    A window without partitions would sort the table in one task. Here each range of the order is
+    numbered on its own and then shifted by the sizes of the ranges before it.
     """
     ranged = in_ranges(rows, order)
-    subtotals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
-    sizes = [subtotals.get(index, 0) for index in range(max(subtotals, default=0))]
-    offsets = F.from_json(F.lit(str([0, *accumulate(sizes)])), "array<bigint>")
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.get(offsets, "_range") + F.sum(weight).over(so_far)
-    return ranged.withColumn(name, total).drop("_range")
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy("_range").count().select("_range", before.alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (
+        ranged.withColumn("_within", within)
+        .join(offsets, "_range")
+        .select((F.col("_before") + F.col("_within")).alias("position"), *rows.columns)
+    )
 
 
 def _first_rows(

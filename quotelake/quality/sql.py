@@ -79,11 +79,11 @@ GROUP BY slot_local, slot_ts
 
 PROFILE_RAW_COLUMNS = f"""
 WITH {CELLS}, typed AS (SELECT *, {number("text")} AS value FROM cells)
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(text) AS null_count,
+SELECT table_name, column_name, count(batch) AS row_count, count(batch) - count(text) AS null_count,
        count(text) FILTER ({is_missing("text")}) AS marker_count, count(value) AS number_count,
        count(DISTINCT text) AS distinct_count, max(length(text))::INT AS max_length,
        min(value) AS min_number, max(value) AS max_number
-FROM typed GROUP BY ALL
+FROM text_columns LEFT JOIN typed USING (table_name, column_name) GROUP BY ALL
 """
 
 STRICT_NUMBER_GATE = f"""

@@ -37,10 +37,6 @@ class RawTables(NamedTuple):
             assets=in_batches(self.assets, *wanted), markets=in_batches(self.markets, *wanted)
         )
 
-    def newest_snapshot(self) -> RawTables:
-        """The snapshot that the builds use: that of the newest batch with assets."""
-        return self.snapshot(newest_batch(self.assets))
-
     def since(self, first_day: date | None) -> RawTables:
         """Assets and markets from a UTC day on, if one is given. Venues stay whole."""
         return self._replace(
@@ -63,7 +59,8 @@ def read_table(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
 def lacks_table(spark: SparkSession, source: str, spec: TableSpec) -> bool:
     """Whether a source is there, but without this table."""
     entries = Folder(spark, source).names()
-    return bool(entries) and not {spec.name, f"{spec.name}.parquet"} & set(entries)
+    has_it = f"{spec.name}.parquet" in entries or Dataset(spark, source).table(spec).exists
+    return bool(entries) and not has_it
 
 
 def read_last_day(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
@@ -114,5 +111,6 @@ def read_recent(spark: SparkSession, source: str, as_of: datetime | None = None)
 
 
 def read_snapshot(spark: SparkSession, source: str, as_of: datetime | None = None) -> RawTables:
-    """The newest snapshot of a source, now or at a past instant; empty if there are no assets."""
-    return read_recent(spark, source, as_of).newest_snapshot()
+    """The snapshot of the newest batch with assets, now or at a past instant; else empty."""
+    recent = read_recent(spark, source, as_of)
+    return recent.snapshot(newest_batch(recent.assets))

@@ -113,13 +113,15 @@ RAW_ROWS = f"""raw_rows AS (
     SELECT unnest(['raw_assets', 'raw_venues', 'raw_markets']) AS table_name
 )"""
 
-CELLS = "cells AS ({})".format(
-    " UNION ALL ".join(
-        f"""SELECT '{table}' AS table_name, column_name, text, {BATCH} AS batch FROM {table}
-            UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (batch_ts))))"""
-        for table in ("raw_assets", "raw_venues", "raw_markets")
-    )
+_CELLS_OF_ROWS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, column_name, text, {BATCH} AS batch FROM {table}
+        UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (batch_ts))))"""
+    for table in ("raw_assets", "raw_venues", "raw_markets")
 )
+CELLS = f"""cells AS ({_CELLS_OF_ROWS}), text_columns AS (
+    SELECT table_name, column_name FROM information_schema.columns
+    WHERE table_name IN ('raw_assets', 'raw_venues', 'raw_markets') AND column_name <> 'batch_ts'
+)"""
 
 PAGES = f"""documents AS (
     SELECT *, if(json_valid(body), body, 'null') AS document FROM api_pages

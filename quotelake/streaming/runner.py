@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.sources.files import Folder
 from quotelake.sources.tables import Dataset, Delivery, TableSpec
 from quotelake.sources.updates import Arrival
 
@@ -25,12 +26,15 @@ class Pace:
 
 def read_stream(spark: SparkSession, source: str, spec: TableSpec, pace: Pace) -> DataFrame:
     """The files of a source's ``<table>.parquet`` as a stream, under the declared schema."""
-    # As a glob, the path may be one file as well as a folder that files land in.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", source)
+    export = f"{spec.name}.parquet"
+    if export not in Folder(spark, source).names():
+        raise FileNotFoundError(f"{source} has no {export} to follow")
     # By default, Spark would pass over a file that lands with a modification time a week old.
     options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
     reader = spark.readStream.schema(spec.schema).options(**options)
-    return reader.parquet(f"{folder}/{{{spec.name}.parquet}}")
+    # As a glob, the path may be one file as well as a folder that files land in.
+    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", source)
+    return reader.parquet(f"{folder}/{{{export}}}")
 
 
 def follow(

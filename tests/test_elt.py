@@ -1,14 +1,19 @@
-"""Creating, loading and the scheduled job: reruns, restarts and failed runs."""
+"""Creating, loading and the scheduled job: reruns, restarts and failed runs.
+
+The responses, including the broken ones, are made up for the tests.
+"""
 
 from __future__ import annotations
 
 from itertools import islice
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from quotelake.plans.creation import create_tables
 from quotelake.plans.elt import ELT_RUNS, FailedRuns, pages_to_best_spread, run_elt
 from quotelake.plans.loading import landed_runs, load_in_order, load_raw_assets, load_raw_markets
+from quotelake.sources.landing import land_responses
 from quotelake.sources.raw import read_assets, read_history, read_pages
 from quotelake.sources.schemas import BEST_SPREAD, RAW_ASSETS, RAW_MARKETS
 from quotelake.sources.tables import Dataset
@@ -127,3 +132,18 @@ def test_scheduled_runs_see_new_venue_names_and_keep_old_ones(spark, source, loc
         assert values(routes, "batch", "buy_venue", "sell_venue") == [(at(day), name, "Bravo")]
     land(folder, pages=[page("assets", "", at(2))])
     assert values(pages_to_best_spread(spark, folder, location)) == []
+
+
+def test_a_new_dataset_can_be_fed_with_response_files_alone(spark, tmp_path, location):
+    for response in sound_run(at(0)):
+        folder = tmp_path / "responses" / response["endpoint"] / (response["requested_id"] or "")
+        folder.mkdir(parents=True)
+        (folder / "1.json").write_text(response["body"])
+    land_responses(spark, str(tmp_path / "responses"), location, run=at(0))
+    assert values(run_elt(spark, location, location)) == [(at(0), 1, 1, 2, "OK", 1, 1)]
+
+
+def test_a_mistyped_source_is_not_taken_for_an_empty_history(spark, tmp_path, location):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        create_tables(spark, str(tmp_path / "nowhere"), location)
+    assert not Dataset(spark, location).table(RAW_ASSETS).exists

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 from collections import Counter
-from itertools import accumulate, groupby, pairwise
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from quotelake.operators.graphs import connected_components
 from quotelake.operators.joins import lookup, lookup_as_of
-from quotelake.operators.ranking import first_per_key, running_total, top_k_per_group
+from quotelake.operators.ranking import first_per_key, top_k_per_group, with_position
 from quotelake.operators.robust import (
     GROUP_LIMIT,
     aggregate_with_median,
@@ -115,11 +115,10 @@ def test_top_k_is_exact_for_a_small_and_a_large_k(spark, k):
     assert values(first_per_key(rows, ["is_rare"], [F.desc("id")])) == [(False, 2999), (True, 1)]
 
 
-def test_a_running_total_carries_across_tasks(spark, configure):
+def test_positions_carry_across_tasks(spark, configure):
     configure(MANY_TASKS)
-    totals = running_total(spark.range(500), [F.desc("id")], F.col("id"), "total")
-    descending = range(499, -1, -1)
-    assert values(totals) == sorted(zip(descending, accumulate(descending)))
+    numbered = with_position(spark.range(500), [F.desc("id")])
+    assert values(numbered) == list(enumerate(reversed(range(500)), start=1))
 
 
 @pytest.mark.parametrize("group_limit", [GROUP_LIMIT, 20, 0])

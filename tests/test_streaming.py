@@ -53,7 +53,13 @@ def test_a_stream_survives_disorder_and_a_stop(spark, source, location, case):
     assert_matches_sql(job(spark, folder, location, pace=FILE_BY_FILE), folder, statement)
 
 
+def test_a_source_without_the_export_is_refused(spark, location):
+    with pytest.raises(FileNotFoundError, match="raw_assets.parquet"):
+        stream_market_overview(spark, location)
+
+
 def test_rejected_pages_are_kept_with_their_reason(spark, source, location):
+    # The cut-off body is made up for the test.
     pages = [page("assets", [{}], status=500), page("assets", "{"), page("rates", [{}])]
     stream_load_pages(spark, source(pages=[*pages, page("assets", [{}])]), location)
     rejected = Dataset(spark, location).table(REJECTED_PAGES).read()
