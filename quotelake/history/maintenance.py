@@ -2,7 +2,7 @@
 
 Each job changes the tables under ``location`` and starts from the source's rows where a table is
 not there yet. To work in place, give a dataset as both. Retired files stay on disk for readers of
-older versions until an operator removes the table's ``unused_folders``.
+older versions until an operator removes the folders that ``describe_dataset`` lists as unused.
 """
 
 from __future__ import annotations

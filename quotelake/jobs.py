@@ -20,6 +20,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for job in (
         landing.land_responses,
         creation.create_tables,
+        creation.describe_dataset,
         loading.load_raw_assets,
         loading.load_raw_venues,
         loading.load_raw_markets,

@@ -1,4 +1,4 @@
-"""Creating a dataset's tables and importing the raw history into them."""
+"""Creating a dataset's tables, importing the raw history into them, and describing them."""
 
 from __future__ import annotations
 
@@ -22,15 +22,38 @@ def create_tables(spark: SparkSession, source: str, location: str | None = None)
     A table that exists is left as it is, and one without a history starts empty. Returns each
     table's layer, size and layout as stored.
     """
-    return stack(_describe(table) for table in ensure_tables(source, Dataset(spark, location)))
+    dataset = Dataset(spark, location)
+    ensure_tables(source, dataset)
+    names = {spec.name for spec in (*RAW_TABLES, *REFINED_TABLES)}
+    return stack(_describe(table) for table in dataset.tables() if table.spec.name in names)
 
 
-def ensure_tables(source: str, dataset: Dataset) -> list[Table]:
-    """Open the five tables, first creating those that the dataset lacks."""
-    refined = [dataset.table(spec) for spec in REFINED_TABLES]
-    for table in refined:
-        table.create()
-    return [*import_history(source, dataset), *refined]
+def describe_dataset(spark: SparkSession, source: str) -> DataFrame:
+    """Every table of a dataset: its size, layout and version, and the folders it no longer reads.
+
+    Jobs never delete. Removing the ``unused_folders`` frees the space of expired days and replaced
+    rows, and is safe while no job is writing the table or reading an older version.
+    """
+    tables = Dataset(spark, source).tables()
+    if not tables:
+        raise FileNotFoundError(f"{source} is not a dataset")
+    return stack(
+        _describe(table).withColumns(
+            {
+                "version": F.lit(table.version),
+                "description": F.lit(table.spec.description),
+                "unused_folders": F.lit(table.unused_folders()).cast("array<string>"),
+            }
+        )
+        for table in tables
+    )
+
+
+def ensure_tables(source: str, dataset: Dataset) -> None:
+    """Create those of the five tables that the dataset lacks."""
+    import_history(source, dataset)
+    for spec in REFINED_TABLES:
+        dataset.table(spec).create()
 
 
 def import_history(source: str, dataset: Dataset) -> list[Table]:
@@ -50,10 +73,10 @@ def import_history(source: str, dataset: Dataset) -> list[Table]:
 
 
 def _describe(table: Table) -> DataFrame:
-    cluster_keys = ",".join(table.details["cluster_keys"]) or None
+    cluster_keys = ",".join(table.spec.cluster_keys) or None
     return table.read().select(
         F.lit(table.spec.name).alias("table_name"),
-        F.lit(table.details["layer"]).alias("layer"),
+        F.lit(table.spec.layer).alias("layer"),
         F.count("*").alias("row_count"),
         F.lit(len(table.days)).cast("long").alias("day_count"),
         F.lit(cluster_keys).cast("string").alias("cluster_keys"),

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from quotelake.sources.tables import Dataset, Table
 
-from quotelake.sources.schemas import RAW_TABLES, REFINED_TABLES
-from quotelake.sources.tables import Dataset, Table, TableSpec
 
-
-def register_views(
-    dataset: Dataset, database: str, specs: Iterable[TableSpec] = (*RAW_TABLES, *REFINED_TABLES)
-) -> None:
+def register_views(dataset: Dataset, database: str) -> None:
     """Point one view per table in a catalog database at the table's live version.
 
     The views carry the tables' descriptions and layer. Replacing a view is one step, so a client
@@ -18,7 +13,8 @@ def register_views(
     """
     spark = dataset.spark
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
-    for spec in specs:
+    for table in dataset.tables():
+        spec = table.spec
         described = {field.name: field.metadata["comment"] for field in spec.schema}
         if spec.day_column:
             described.setdefault(spec.day_column, "The row's UTC day; filter on it to skip files")
@@ -30,7 +26,7 @@ def register_views(
             TBLPROPERTIES (
                 layer = {_text(spec.layer)}, cluster_keys = {_text(",".join(spec.cluster_keys))}
             )
-            AS SELECT {", ".join(described)} FROM {_live_rows(dataset.table(spec))}
+            AS SELECT {", ".join(described)} FROM {_live_rows(table)}
             """
         )
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from typing import Any, NamedTuple
@@ -56,6 +56,16 @@ class TableSpec:
     by_day_of: str | None = None
     cluster_keys: tuple[str, ...] = ()
 
+    @classmethod
+    def from_json(cls, declared: Mapping[str, Any]) -> TableSpec:
+        """Read a declaration back from :meth:`to_json`."""
+        schema, keys = StructType.fromJson(declared["schema"]), tuple(declared["cluster_keys"])
+        return cls(**{**declared, "schema": schema, "cluster_keys": keys})
+
+    def to_json(self) -> dict[str, Any]:
+        """The declaration as each version of the table stores it."""
+        return {**vars(self), "schema": self.schema.jsonValue()}
+
     @property
     def day_column(self) -> str | None:
         """The name of the column that holds a row's day, in a table stored by day."""
@@ -101,10 +111,10 @@ class Table:
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
         self.spark, self.spec = spark, spec
         self.data_path = f"{location}/{spec.name}/data"
-        self._versions = Folder(spark, f"{location}/{spec.name}/versions")
+        self._versions = _versions_folder(spark, location, spec.name)
         stored = self._versions.names()
         self.version = int(stored[-1].removesuffix(".json")) if stored else 0
-        self.details = self._details(self.version)
+        self._current = self._details(self.version)
 
     @property
     def exists(self) -> bool:
@@ -114,7 +124,7 @@ class Table:
     @property
     def folders(self) -> list[str]:
         """The folders under ``data_path`` that hold the live rows."""
-        return self.details["folders"]
+        return self._current["folders"]
 
     @property
     def days(self) -> list[date]:
@@ -123,7 +133,7 @@ class Table:
 
     def progress(self, source: str) -> int:
         """The highest sequence taken from a source; -1 if none."""
-        return self.details["taken"].get(source, -1)
+        return self._current["taken"].get(source, -1)
 
     def has(self, delivery: Delivery) -> bool:
         """Whether a delivery is already part of the table."""
@@ -228,16 +238,12 @@ class Table:
 
     def _go_live(self, folders: list[str], deliveries: Iterable[Delivery]) -> None:
         details = {
-            "description": self.spec.description,
-            "layer": self.spec.layer,
-            "partitioned_by": self.spec.day_column,
-            "cluster_keys": list(self.spec.cluster_keys),
-            "schema": self.spec.schema.jsonValue(),
+            "table": self.spec.to_json(),
             "folders": folders,
-            "taken": self.details["taken"] | dict(deliveries),
+            "taken": self._current["taken"] | dict(deliveries),
         }
         self._versions.create(_version_file(self.version + 1), json.dumps(details, indent=1))
-        self.version, self.details = self.version + 1, details
+        self.version, self._current = self.version + 1, details
 
 
 class Dataset:
@@ -253,6 +259,20 @@ class Dataset:
         """Open a table at its newest version. One that was never written reads as empty."""
         return Table(self.spark, self.location, spec)
 
+    def tables(self) -> list[Table]:
+        """Open all tables that exist, under the declarations stored with them."""
+        found = []
+        for name in Folder(self.spark, self.location).names():
+            versions = _versions_folder(self.spark, self.location, name)
+            if stored := versions.names():
+                declared = json.loads(versions.read(stored[-1]))["table"]
+                found.append(self.table(TableSpec.from_json(declared)))
+        return found
+
+
+def _versions_folder(spark: SparkSession, location: str, table_name: str) -> Folder:
+    return Folder(spark, f"{location}/{table_name}/versions")
+
 
 def _version_file(version: int) -> str:
     return f"{version:010d}.json"

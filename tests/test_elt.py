@@ -15,7 +15,13 @@ from quotelake.plans.elt import ELT_RUNS, FailedRuns, pages_to_best_spread, run_
 from quotelake.plans.loading import landed_runs, load_in_order, load_raw_assets, load_raw_markets
 from quotelake.sources.landing import land_responses
 from quotelake.sources.raw import read_assets, read_history, read_pages
-from quotelake.sources.schemas import BEST_SPREAD, RAW_ASSETS, RAW_MARKETS
+from quotelake.sources.schemas import (
+    BEST_SPREAD,
+    RAW_ASSETS,
+    RAW_MARKETS,
+    RAW_TABLES,
+    REFINED_TABLES,
+)
 from quotelake.sources.tables import Dataset
 from tests.faults import stopped_before_changing
 from tests.rows import asset, at, files_under, land, page, values, venue
@@ -40,9 +46,10 @@ def test_creating_tables_again_changes_nothing(spark, source, location):
     assert ("raw_assets", "raw", 3, 2, None) in first
     assert values(create_tables(spark, source(assets=[asset("other")]), location)) == first
     assert files_under(location) == stored
-    details = Dataset(spark, location).table(RAW_ASSETS).details
-    assert details["description"] and details["partitioned_by"] == "ingest_date"
-    assert all(field["metadata"]["comment"] for field in details["schema"]["fields"])
+    declared = sorted([*RAW_TABLES, *REFINED_TABLES], key=lambda spec: spec.name)
+    assert [table.spec for table in Dataset(spark, location).tables()] == declared
+    assert all(field.metadata["comment"] for spec in declared for field in spec.schema)
+    assert any(path.name == "ingest_date=2018-11-02" for path in stored)
 
 
 def test_a_load_appends_only_new_runs_and_reports_failed_ones(spark, source, location, caplog):

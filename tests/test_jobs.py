@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,9 @@ from quotelake.history import sql as history
 from quotelake.jobs import JOBS
 from quotelake.plans import sql as plans
 from quotelake.quality import sql as quality
+from quotelake.sources.raw import read_pages
+from quotelake.sources.schemas import API_PAGES
+from quotelake.sources.tables import Dataset
 from quotelake.streaming import sql as streaming
 from tests.compare import assert_matches_sql
 from tests.rows import write_source
@@ -91,6 +95,7 @@ STATEMENTS = {
 # The jobs that report on tables or columns, and so have rows even if those are empty.
 ROWS_WITHOUT_DATA = {
     "create_tables": 5,
+    "describe_dataset": 5,
     "freshness_gate": 3,
     "expire_raw_history": 3,
     "repair_null_markers": 29,
@@ -105,7 +110,7 @@ def run_side_by_side(request, spark, folder_for) -> dict[str, Future]:
         return JOBS[name](spark, folder_for(name)).toArrow()
 
     selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    names = [item.callspec.params["name"] for item in selected]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {name: pool.submit(run, name) for name in names}
 
@@ -130,10 +135,22 @@ def on_awkward_rows(request, spark, awkward):
     return run_side_by_side(request, session, lambda _: awkward)
 
 
+@pytest.fixture(scope="module")
+def on_a_dataset(request, spark, awkward, tmp_path_factory):
+    dataset = Dataset(spark, str(tmp_path_factory.mktemp("dataset")))
+    JOBS["create_tables"](spark, awkward, dataset.location)
+    pages = dataset.table(API_PAGES)
+    pages.append(pages.stage(read_pages(spark, awkward)))
+    return run_side_by_side(request, spark, lambda _: dataset.location)
+
+
 @pytest.fixture(scope="module")
 def on_empty_tables(request, spark, tmp_path_factory):
     empty = write_source(tmp_path_factory.mktemp("empty"))
-    return run_side_by_side(request, spark, lambda _: empty)
+    dataset = str(tmp_path_factory.mktemp("empty_dataset"))
+    JOBS["create_tables"](spark, empty, dataset)
+    folders = {"describe_dataset": dataset}
+    return run_side_by_side(request, spark, lambda name: folders.get(name, empty))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -146,6 +163,18 @@ def test_matches_sql_on_awkward_rows(on_awkward_rows, awkward, name):
     assert_matches_sql(on_awkward_rows[name].result(), awkward, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if not name.startswith("stream_")])
+def test_reads_a_dataset_like_the_exports_it_was_made_from(on_a_dataset, awkward, name):
+    assert_matches_sql(on_a_dataset[name].result(), awkward, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_copes_with_empty_tables(on_empty_tables, name):
     assert on_empty_tables[name].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_returns_the_documented_columns(on_empty_tables, name):
+    lines = (Path(__file__).parents[1] / "docs" / "results.md").read_text().splitlines()
+    (line,) = [line for line in lines if line.startswith("|") and f"`{name}`" in line.split("|")[1]]
+    assert line.split("|")[3].strip() == ", ".join(on_empty_tables[name].result().column_names)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from quotelake.plans.creation import describe_dataset
 from quotelake.sources.catalog import register_views
 from quotelake.sources.schemas import BEST_SPREAD, COUNT, RUN_COLUMN, TEXT
 from quotelake.sources.tables import Dataset, Delivery, Staged, TableSpec, columns
@@ -106,13 +107,29 @@ def test_clustered_files_hold_sorted_ranges_that_do_not_overlap(spark, configure
     assert all(low < high for low, high in pairwise(value for file in files for value in file))
 
 
+def test_a_dataset_describes_itself_from_what_is_stored(spark, dataset):
+    daily, ids = dataset.table(DAILY), dataset.table(SORTED)
+    daily.append(daily.stage(notes(spark, a=0, b=0, c=1)))
+    ids.replace(ids.stage(spark.range(5)))
+    replaced = [f"{ids.data_path}/{folder}" for folder in ids.folders]
+    ids.replace(ids.stage(spark.range(4)))
+    assert [table.spec for table in dataset.tables()] == [DAILY, SORTED]
+    assert values(describe_dataset(spark, dataset.location)) == [
+        ("daily", "raw", 3, 2, None, 1, "A day's notes.", []),
+        ("sorted", "refined", 4, 0, "id", 2, "Sorted ids.", replaced),
+    ]
+    with pytest.raises(FileNotFoundError):
+        describe_dataset(spark, daily.data_path)
+
+
 def test_catalog_views_show_the_live_rows_with_their_descriptions(spark, dataset):
     daily, ids = dataset.table(DAILY), dataset.table(SORTED)
     daily.append(daily.stage(notes(spark, a=0, b=1)))
     daily.replace_days([at(1).date()], daily.stage(notes(spark, c=1)))
+    dataset.table(BEST_SPREAD).create()
     for size in (3, 1):
         ids.replace(ids.stage(spark.range(size)))
-        register_views(dataset, "lake", [DAILY, SORTED, BEST_SPREAD])
+        register_views(dataset, "lake")
         assert spark.table("lake.sorted").count() == size
     assert values(spark.table("lake.daily"), "note") == [("a",), ("c",)]
     assert values(spark.table("lake.best_spread"), *BEST_SPREAD.schema.names) == []
