@@ -11,7 +11,7 @@ from quotelake.operators.ranking import first_per_key, top_k_per_group, with_pos
 from quotelake.operators.snapshots import batches, newest_pair, side_by_side
 from quotelake.plans.overview import overview_rows
 from quotelake.plans.routes import best_routes, dollar_markets, rejection, route_ends
-from quotelake.plans.venues import with_venue_names
+from quotelake.plans.venues import display_names, with_venue_names
 from quotelake.sources.raw import read_recent, read_snapshot
 from quotelake.sources.typed import ASSET_IN_BATCH, dollar_quotes, listed_assets
 
@@ -57,7 +57,7 @@ def route_changes(spark: SparkSession, source: str) -> DataFrame:
     recent = read_recent(spark, source)
     older, newer = newest_pair(batches(recent.assets))
     assets, venues, markets = recent.snapshot(older, newer)
-    ends = route_ends(with_venue_names(dollar_markets(markets), venues))
+    ends = route_ends(with_venue_names(dollar_markets(markets), display_names(venues)))
     routes = ends.where(rejection().isNull()).join(listed_assets(assets), ASSET_IN_BATCH)
     route = F.struct(
         F.col("buy.venue").alias("buy_venue"),

@@ -14,7 +14,7 @@ from quotelake.operators.joins import lookup
 from quotelake.operators.shaping import filter_computed
 from quotelake.plans.gates import require_all_rows
 from quotelake.plans.routes import dollar_markets
-from quotelake.plans.venues import with_venue_names
+from quotelake.plans.venues import display_names, with_venue_names
 from quotelake.sources.raw import read_history, read_markets
 from quotelake.sources.schemas import (
     ASSET_COLUMN,
@@ -97,7 +97,7 @@ def enrich_market_history(
     assets, venues, markets = read_history(spark, source).since(since)
     listed = lookup(dollar_markets(markets), listed_assets(assets), ASSET_IN_BATCH, "left_semi")
     table = Dataset(spark, location).table(ENRICHED_MARKETS)
-    return store_days(table, with_venue_names(listed, venues), covering=markets)
+    return store_days(table, with_venue_names(listed, display_names(venues)), covering=markets)
 
 
 def split_by_convertibility(raw_markets: DataFrame) -> tuple[DataFrame, DataFrame]:

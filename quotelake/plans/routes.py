@@ -17,7 +17,7 @@ from quotelake.functions.market import is_dollar
 from quotelake.functions.numbers import gain, strict_least
 from quotelake.functions.text import title_case
 from quotelake.operators.joins import lookup
-from quotelake.plans.venues import with_venue_names, with_venue_names_of_the_time
+from quotelake.plans.venues import display_names, with_venue_names, with_venue_names_of_the_time
 from quotelake.sources.raw import RawTables
 from quotelake.sources.typed import ASSET_IN_BATCH, listed_assets, typed_markets
 
@@ -27,7 +27,8 @@ SPELLING_IN_BATCH = [*ASSET_IN_BATCH, "raw_base_id"]
 
 def best_routes(snapshot: RawTables, *eligible: Column) -> DataFrame:
     """The rows of ``best_spread`` for a snapshot, optionally from ``eligible`` markets only."""
-    markets = with_venue_names(dollar_markets(snapshot.markets, *eligible), snapshot.venues)
+    names = display_names(snapshot.venues)
+    markets = with_venue_names(dollar_markets(snapshot.markets, *eligible), names)
     return named_routes(route_ends(markets, SPELLING_IN_BATCH), snapshot.assets)
 
 

@@ -39,14 +39,18 @@ def newest_names(raw_venues: DataFrame, *per: str) -> DataFrame:
     return first_per_key(typed_venues(raw_venues), keys, order).select(*keys, "venue_name")
 
 
-def with_venue_names(markets: DataFrame, raw_venues: DataFrame) -> DataFrame:
-    """Add to typed markets the ``venue_name`` to display: the newest, or one made from the id."""
-    names = newest_names(raw_venues).withColumn("venue_name", title_case("venue_name"))
+def display_names(raw_venues: DataFrame) -> DataFrame:
+    """Each listed venue's newest name, title-cased."""
+    return newest_names(raw_venues).withColumn("venue_name", title_case("venue_name"))
+
+
+def with_venue_names(markets: DataFrame, names: DataFrame) -> DataFrame:
+    """Add to typed markets their ``venue_name``: a display name, or else one made from the id."""
     return _or_name_from_id(lookup(markets, names, ["venue_id"], "left"))
 
 
 def with_venue_names_of_the_time(markets: DataFrame, raw_venues: DataFrame) -> DataFrame:
-    """Like :func:`with_venue_names`, but a market never sees a name from a later batch."""
+    """Add the ``venue_name`` that each market had in its own batch, never a later one."""
     previous = F.lag("venue_name").over(Window.partitionBy("venue_id").orderBy("batch"))
     renamings = (
         newest_names(raw_venues, "batch")

@@ -11,7 +11,7 @@ from quotelake.operators.joins import lookup
 from quotelake.operators.snapshots import batches
 from quotelake.plans.gates import NO_RESULT, OK
 from quotelake.plans.routes import dollar_markets, past_routes, rejection, route_ends
-from quotelake.plans.venues import with_venue_names
+from quotelake.plans.venues import display_names, with_venue_names
 from quotelake.sources.raw import read_history, read_snapshot
 from quotelake.sources.typed import ASSET_IN_BATCH, listed_assets, typed_markets
 
@@ -58,7 +58,7 @@ def route_rejection_reasons(spark: SparkSession, source: str) -> DataFrame:
             F.count_if(is_dollar("quote_id")).alias("dollar_count"),
         )
     )
-    ends = route_ends(with_venue_names(dollar_markets(markets), venues))
+    ends = route_ends(with_venue_names(dollar_markets(markets), display_names(venues)))
     reason = (
         F.when(F.col("market_count") == 0, "no_markets")
         .when(F.col("dollar_count") == 0, "no_dollar_market")

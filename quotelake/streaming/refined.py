@@ -20,8 +20,8 @@ from quotelake.plans.routes import (
     named_routes,
     route_ends,
 )
-from quotelake.plans.venues import with_venue_names
-from quotelake.sources.raw import RawTables, read_recent
+from quotelake.plans.venues import display_names, with_venue_names
+from quotelake.sources.raw import read_recent
 from quotelake.sources.schemas import (
     ASSET_COLUMN,
     BATCH_COLUMN,
@@ -35,6 +35,7 @@ from quotelake.sources.schemas import (
 from quotelake.sources.tables import Dataset, TableSpec, columns
 from quotelake.sources.updates import Arrival, merge_once
 from quotelake.streaming.runner import Pace, follow, read_stream
+from quotelake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -71,25 +72,28 @@ def stream_best_spread(
         return no_rows(spark, BEST_SPREAD.schema)
     name = f"best_spread-{batch:%Y%m%dT%H%M%S}"
     markets = in_batches(read_stream(spark, source, RAW_MARKETS, pace), batch)
-    follow(markets, name, dataset, partial(take_markets, recent, batch), pace)
+    venue_names = materialize(display_names(recent.venues))
+    take = partial(take_markets, batch, in_batches(recent.assets, batch), venue_names)
+    follow(dollar_markets(markets), name, dataset, take, pace)
 
     published = dataset.table(BEST_SPREAD)
     is_current = 0 <= published.progress(name) == dataset.table(ROUTE_ENDS).progress(name)
     return published.read() if is_current else no_rows(spark, BEST_SPREAD.schema)
 
 
-def take_markets(fixed: RawTables, batch: datetime, dataset: Dataset, raw_markets: Arrival) -> None:
-    """Fold market rows of one batch into the stored route ends, and publish the routes."""
+def take_markets(
+    batch: datetime, assets: DataFrame, venue_names: DataFrame, dataset: Dataset, markets: Arrival
+) -> None:
+    """Fold dollar markets of one batch into the stored route ends, and publish the routes."""
     ends, published = dataset.table(ROUTE_ENDS), dataset.table(BEST_SPREAD)
-    snapshot, delivery = fixed.snapshot(batch), raw_markets.delivery
-    markets = with_venue_names(dollar_markets(raw_markets.rows), snapshot.venues)
-    arrival = Arrival(route_ends(markets, SPELLING_IN_BATCH), delivery)
-    merge_once(ends, arrival, lambda known: combine_ends(known.where(F.col("batch") == batch)))
-    if published.has(delivery):
+    if published.has(markets.delivery) or markets.rows.isEmpty():
         return
-    staged = published.stage(named_routes(ends.read(), snapshot.assets))
+    found = route_ends(with_venue_names(markets.rows, venue_names), SPELLING_IN_BATCH)
+    arrival = Arrival(found, markets.delivery)
+    merge_once(ends, arrival, lambda known: combine_ends(known.where(F.col("batch") == batch)))
+    staged = published.stage(named_routes(ends.read(), assets))
     if staged.row_count:
-        published.replace(staged, delivery)
+        published.replace(staged, markets.delivery)
     else:
         logger.warning("%s: no routes, so %s stays as it is", NO_RESULT, BEST_SPREAD.name)
 

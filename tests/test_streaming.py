@@ -79,8 +79,10 @@ def test_a_file_with_an_old_modification_time_is_still_read(spark, source, locat
 def test_withdrawing_the_last_route_never_empties_the_table(spark, source, location):
     folder = source(assets=[asset("x")], markets=[market("a", "x", 1), market("b", "x", 2)])
     assert values(stream_best_spread(spark, folder, location), "spread") == [(1,)]
-    tomorrow = [market("a", "x", 1, run=at(1)), market("b", "x", 4, run=at(1))]
-    land(folder, markets=[market("c", "x", None), *tomorrow])
+    land(folder, markets=[market("a", "x", 1, run=at(1)), market("b", "x", 4, run=at(1))])
+    assert values(stream_best_spread(spark, folder, location), "spread") == [(1,)]
+    assert Dataset(spark, location).table(BEST_SPREAD).version == 1
+    land(folder, markets=[market("c", "x", None)])
     assert values(stream_best_spread(spark, folder, location)) == []
     assert values(Dataset(spark, location).table(BEST_SPREAD).read(), "spread") == [(1,)]
     land(folder, assets=[asset("x", run=at(1))])
