@@ -28,8 +28,8 @@ from quotelake.workspace import concurrently
 def compact_raw_markets(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Rewrite ``raw_markets`` without the exact repeats that retried appends left behind.
 
-    The copy goes live only if its rows stand for exactly as many as there were. Returns the rows
-    before and after for each day.
+    The copy goes live only if its rows stand for exactly as many as there were and all of them can
+    be read back. Returns the rows before and after for each day.
     """
     table = Dataset(spark, location).table(RAW_MARKETS)
     before, seen = _starting_rows(table, source), Observation()
@@ -42,6 +42,7 @@ def compact_raw_markets(spark: SparkSession, source: str, location: str | None =
     )
     staged = table.stage(distinct, shuffle=False)
     require_all_rows(RAW_MARKETS.name, before.count(), seen.get["copies"] or 0)
+    require_all_rows(RAW_MARKETS.name, staged.row_count, table.read_staged(staged).count())
     table.replace(staged)
 
     sides = stack(

@@ -58,10 +58,10 @@ def require_readable(number_text: DataFrame) -> None:
         raise GateError(UNREADABLE_NUMBER, f"{bad.column_name} holds {bad.text!r}")
 
 
-def require_all_rows(table_name: str, read: int, accounted_for: int) -> None:
+def require_all_rows(table_name: str, expected: int, found: int) -> None:
     """Raise if a rewrite has lost or invented rows."""
-    if read != accounted_for:
-        message = f"{table_name} has {read} rows, but its rewrite accounts for {accounted_for}"
+    if found != expected:
+        message = f"the rewrite of {table_name} accounts for {found} rows instead of {expected}"
         raise GateError(ROWS_UNACCOUNTED, message)
 
 

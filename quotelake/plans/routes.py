@@ -6,13 +6,14 @@ trades on every venue costs no more than one row per task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import local_clock
-from quotelake.functions.columns import all_present, first_by, largest, reused, smallest
+from quotelake.functions.columns import all_present, reused
 from quotelake.functions.market import is_dollar
 from quotelake.functions.numbers import gain, strict_least
 from quotelake.functions.text import title_case
@@ -50,17 +51,30 @@ def route_ends(
 ) -> DataFrame:
     """Each group's cheapest market as ``buy`` and dearest as ``sell``.
 
-    Both are structs of ``venue``, ``price`` and ``volume``. Ties go to the larger volume, then to
-    the smaller ``venue``. A market without a price counts as the cheapest, so ``buy`` alone tells
-    whether all of the group's prices are sound.
+    Both are structs that end in ``venue``, ``price`` and ``volume``, and whose leading fields make
+    the best market the smallest. Ties go to the larger volume, then to the smaller ``venue``, with
+    nulls last. A market without a price counts as the cheapest, so ``buy`` alone tells whether all
+    of the group's prices are sound.
     """
-    market = F.struct(F.col(venue).alias("venue"), "price", "volume")
-    return combine_ends(markets.withColumns({"buy": market, "sell": market}), keys)
+
+    def last_if_null(value: Column) -> Column:
+        return F.coalesce(value, F.lit(math.inf))
+
+    market = [
+        last_if_null(-F.col("volume")).alias("volume_order"),
+        F.isnull(venue).alias("is_unnamed"),
+        F.col(venue).alias("venue"),
+        "price",
+        "volume",
+    ]
+    orders = {"buy": F.col("price"), "sell": last_if_null(-F.col("price"))}
+    ends = {end: F.struct(order.alias("price_order"), *market) for end, order in orders.items()}
+    return combine_ends(markets.withColumns(ends), keys)
 
 
 def combine_ends(ends: DataFrame, keys: Sequence[str] = SPELLING_IN_BATCH) -> DataFrame:
     """Reduce the ends found in separate parts of the markets to the ends of all of them."""
-    return ends.groupBy(*keys).agg(_cheapest().alias("buy"), _dearest().alias("sell"))
+    return ends.groupBy(*keys).agg(F.min("buy").alias("buy"), F.min("sell").alias("sell"))
 
 
 @reused
@@ -78,7 +92,7 @@ def named_routes(ends_per_spelling: DataFrame, raw_assets: DataFrame) -> DataFra
     """The valid routes of listed coins, one row for each name that a coin has in its batch."""
     spellings = Window.partitionBy(*ASSET_IN_BATCH)
     routes = ends_per_spelling.withColumns(
-        {"buy": _cheapest().over(spellings), "sell": _dearest().over(spellings)}
+        {"buy": F.min("buy").over(spellings), "sell": F.min("sell").over(spellings)}
     ).where(rejection().isNull())
     return (
         lookup(routes, listed_assets(raw_assets, "asset_name"), ASSET_IN_BATCH)
@@ -96,13 +110,3 @@ def named_routes(ends_per_spelling: DataFrame, raw_assets: DataFrame) -> DataFra
         .distinct()
         .withColumn("batch_local", local_clock("batch"))
     )
-
-
-@reused
-def _cheapest() -> Column:
-    return first_by("buy", [F.col("buy.price")], largest("buy.volume"), smallest("buy.venue"))
-
-
-@reused
-def _dearest() -> Column:
-    return first_by("sell", largest("sell.price"), largest("sell.volume"), smallest("sell.venue"))

@@ -12,6 +12,7 @@ COUNT = T.LongType()
 INTEGER = T.IntegerType()
 INSTANT = T.TimestampType()
 DAY = T.DateType()
+FLAG = T.BooleanType()
 BYTES = T.BinaryType()
 
 RUN_COLUMN = ("batch_ts", INSTANT, "Start of the run that fetched the row")

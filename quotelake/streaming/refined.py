@@ -26,6 +26,7 @@ from quotelake.sources.schemas import (
     ASSET_COLUMN,
     BATCH_COLUMN,
     BEST_SPREAD,
+    FLAG,
     MARKET_OVERVIEW,
     NUMBER,
     RAW_ASSETS,
@@ -40,7 +41,12 @@ from quotelake.workspace import materialize
 logger = logging.getLogger(__name__)
 
 _MARKET = columns(
-    ("venue", TEXT, "Display name"), ("price", NUMBER, "Dollars"), ("volume", NUMBER, "Dollars")
+    ("price_order", NUMBER, "Smallest for the best price"),
+    ("volume_order", NUMBER, "Smallest for the largest volume"),
+    ("is_unnamed", FLAG, "Whether the venue has no name"),
+    ("venue", TEXT, "The venue's display name"),
+    ("price", NUMBER, "Dollar price"),
+    ("volume", NUMBER, "Dollars traded in the last 24 hours"),
 )
 ROUTE_ENDS = TableSpec(
     name="route_ends",

@@ -52,7 +52,7 @@ def test_a_job_reads_only_its_columns_and_parses_each_once(spark, sample, plan_o
 def test_routes_scan_each_table_once_and_combine_before_the_shuffle(spark, sample, plan_of, routes):
     plan = plan_of(routes(read_history(spark, sample)))
     assert plan.count("FileScan") == 3
-    assert "partial_min_by" in plan
+    assert "partial_min(buy" in plan and "partial_min(sell" in plan
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
