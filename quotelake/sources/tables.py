@@ -170,7 +170,10 @@ class Table:
         return self._write(rows, F.lit(0), shuffle)
 
     def stage_parts(self, rows: DataFrame, part: Column) -> dict[int, Staged]:
-        """Stage rows of a table stored by day in one pass, as numbered parts to go live singly."""
+        """Stage rows of a table stored by day in one pass, as numbered parts to go live singly.
+
+        Each part gets its own folders, so ``part`` should have few values, such as one per run.
+        """
         folders = self._write(rows, part, shuffle=False).folders
         return {
             number: Staged([folder for folder in folders if f"/part={number}/" in folder], count)

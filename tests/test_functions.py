@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 from itertools import product
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -80,7 +80,9 @@ def test_title_case_starts_words_after_punctuation(spark):
     assert_maps(spark, name_from_id, {"my-venue_x": "My Venue X", None: None})
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(
+    max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
 @given(st.lists(st.text(string.printable) | st.text("aBéЖ市\u2003 .-'"), min_size=40, max_size=40))
 def test_title_case_agrees_with_plain_python(spark, texts):
     assert evaluate(spark, title_case, texts) == [plain_title_case(text) for text in texts]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -53,6 +55,29 @@ def test_a_stream_survives_disorder_and_a_stop(spark, source, location, case):
     assert_matches_sql(job(spark, folder, location, pace=FILE_BY_FILE), folder, statement)
 
 
+def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, source, location):
+    def wait_for_version(version):
+        deadline = time.monotonic() + 120
+        while Dataset(spark, location).table(MARKET_OVERVIEW).version < version:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    folder = source(assets=[asset("first")])
+    (later_file,) = Path(source(assets=[asset("second")]), "raw_assets.parquet").iterdir()
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(interval="200 milliseconds")
+        running = pool.submit(stream_market_overview, spark, folder, location, pace)
+        try:
+            wait_for_version(1)
+            Path(folder, "raw_assets.parquet", "later.parquet").hardlink_to(later_file)
+            wait_for_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert values(running.result(), "asset_id") == [("first",), ("second",)]
+
+
 def test_a_source_without_the_export_is_refused(spark, location):
     with pytest.raises(FileNotFoundError, match="raw_assets.parquet"):
         stream_market_overview(spark, location)
