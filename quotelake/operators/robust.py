@@ -1,8 +1,8 @@
 """Exact medians and sigma clipping for groups of any size.
 
 These operators count their groups first. A group known to be small is worked on in one task. The
-others are never gathered: they take a fully distributed path to the same answer. Neither keys nor
-values may be null.
+others are never gathered: they take a fully distributed path to the same answer. The rows are read
+more than once, so materialize them if they are costly. Neither keys nor values may be null.
 """
 
 from __future__ import annotations
@@ -45,12 +45,11 @@ def aggregate_with_median(
     group_limit: int = GROUP_LIMIT,
 ) -> DataFrame:
     """One row per group with ``measures`` and the exact median of ``value`` as ``name``."""
-    small, large = _split_by_size(rows, keys, group_limit)
-    result = small.groupBy(*keys).agg(*measures, F.median(value).alias(name))
-    if large is None:
-        return result
-    medians = _sorted_medians(large, keys, value, name).drop("group_size")
-    return result.unionByName(large.groupBy(*keys).agg(*measures).join(medians, list(keys)))
+    small, large = _split_by_size(rows.select(*keys, value), keys, group_limit)
+    medians = small.groupBy(*keys).agg(F.median(value).alias(name))
+    if large is not None:
+        medians = medians.unionByName(_sorted_medians(large, keys, value, name).drop("group_size"))
+    return rows.groupBy(*keys).agg(*measures).join(medians, list(keys))
 
 
 def sigma_clip(

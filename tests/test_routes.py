@@ -120,7 +120,8 @@ def test_one_aggregation_finds_the_same_ends_as_two_ordered_windows(spark, awkwa
     ends = [*first_under(F.asc("price")), *first_under(F.desc("price"))]
     by_windows = markets.select("asset_id", "batch", *ends).distinct()
     found = route_ends(markets, venue="venue_id")
-    by_aggregate = found.select("asset_id", "batch", "buy.*", "sell.*")
+    fields = [f"{end}.{name}" for end in ("buy", "sell") for name in ("venue", "price", "volume")]
+    by_aggregate = found.select("asset_id", "batch", *fields)
     assert_same_rows(by_aggregate.toDF(*by_windows.columns), by_windows)
 
 
