@@ -33,7 +33,8 @@ def with_group_median(
     )
     if large is None:
         return result
-    return result.unionByName(lookup(large, _sorted_medians(large, keys, value, name), keys))
+    medians = materialize(_sorted_medians(large, keys, value, name))
+    return result.unionByName(lookup(large, medians, keys))
 
 
 def aggregate_with_median(

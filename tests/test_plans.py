@@ -12,6 +12,7 @@ from quotelake.analytics.rankings import top_assets_by_market_cap
 from quotelake.analytics.spreads import spread_episodes
 from quotelake.analytics.summaries import approx_spread_quantiles
 from quotelake.operators.joins import lookup
+from quotelake.operators.robust import with_group_median
 from quotelake.plans.creation import create_tables
 from quotelake.plans.routes import best_routes, past_routes
 from quotelake.sources.raw import read_history, read_snapshot
@@ -73,6 +74,14 @@ def test_rows_are_not_shuffled_by_batch_to_meet_the_calendar(spark, configure, s
     assert not re.search(r"hashpartitioning\((xxhash64\()?batch#", plan)
 
 
+def test_a_large_group_is_not_shuffled_to_meet_its_median(spark, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    key, value = F.col("id") < 10, F.xxhash64("id").cast("double")
+    rows = spark.range(20_000).select(key.alias("key"), value.alias("value"))
+    plan = plan_of(with_group_median(rows, ["key"], "value", "median", group_limit=100))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_lookup_splits_a_hot_key_between_two_groupings(spark, configure, plan_of, how):
     configure(
