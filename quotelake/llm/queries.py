@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.corpus import identity, read_corpus_table, whole_text
+from quotelake.llm.class_model import ClassModel
+from quotelake.llm.corpus import identity, in_fold, read_corpus_table, whole_text
 from quotelake.llm.decontamination import contamination_report, find_leaks
+from quotelake.llm.kneser_ney import KneserNeyModel
 from quotelake.llm.line_dedup import LineIndex
 from quotelake.llm.mixing import plan_mix, repeating_weights
+from quotelake.llm.quality import judge_quality
 from quotelake.llm.sharding import shard_of, with_slots
 from quotelake.llm.simhash import near_duplicate_groups
+from quotelake.llm.token_files import read_token_files, write_token_files
+from quotelake.sources.files import Folder
+from quotelake.workspace import fresh_folder
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -62,3 +71,39 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     docs = read_corpus_table(spark, source)
     leaks = find_leaks(docs, read_corpus_table(spark, source, "benchmark"))
     return contamination_report(docs, leaks)
+
+
+def perplexity_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's counts and verdict under Kneser-Ney models of the whole corpus."""
+    docs = read_corpus_table(spark, source)
+    return judge_quality(docs, KneserNeyModel.fit(docs))
+
+
+def class_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's probability under a class model that is learnt without a tenth of them."""
+    docs, held_out = read_corpus_table(spark, source), in_fold(0, 10)
+    model = ClassModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(int(model.class_tokens.sum())).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def stored_tokens(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and return each document's place and checksum in them.
+
+    The tokenizer is the byte-level BPE in the folder ``TOKENIZER_DIR`` unless another is given.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    path = fresh_folder(spark, "tokens")
+    write_token_files(read_corpus_table(spark, source), path, tokenizer_file)
+    Folder(spark, path).remove_on_exit()
+    n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return read_token_files(spark, path).select("doc_id", "start", n_tokens, checksum)
