@@ -17,6 +17,7 @@ from quotelake.llm.quality import judge_quality
 from quotelake.llm.sharding import shard_of, with_slots
 from quotelake.llm.simhash import near_duplicate_groups
 from quotelake.llm.token_files import read_token_files, write_token_files
+from quotelake.llm.toxicity import THRESHOLD, ToxicityModel
 from quotelake.sources.files import Folder
 from quotelake.workspace import fresh_folder
 
@@ -107,3 +108,17 @@ def stored_tokens(spark: SparkSession, source: str, tokenizer_file: str | None =
     n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
     checksum = F.crc32("ids").alias("ids_crc32")
     return read_token_files(spark, path).select("doc_id", "start", n_tokens, checksum)
+
+
+def toxicity_model(docs: DataFrame, source: str) -> ToxicityModel:
+    """The model learnt from a source's ``labels``, a third of which are held out to measure it."""
+    labels = read_corpus_table(docs.sparkSession, source, "labels")
+    return ToxicityModel.fit(docs, labels.where(~in_fold(1, 3)))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity from 0 to 1, and whether that rejects it."""
+    docs = read_corpus_table(spark, source)
+    scores = toxicity_model(docs, source).score(docs)
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold(1, 3).alias("held_out"), "score", predicted, "weight")
