@@ -29,6 +29,8 @@ _DEFAULT_CALIBRATION = (-4.0, 5.0, 0.0)
 _PRIOR_PRECISION = 0.25
 # The shares of its uses that must be in toxic texts for a term to be doubtful, and an insult.
 _DOUBTFUL_SHARE, _INSULT_SHARE = 0.7, 0.85
+# A stem must be seen in this many toxic words, or "pathetic" alone would condemn "path".
+_FORMS_OF_A_STEM = 3
 # The length of a typical remark. Density is weight per remark, and one is added to every text.
 _REMARK_CHARACTERS = 500
 
@@ -114,7 +116,12 @@ def _learn_terms(examples: DataFrame, max_terms: int) -> dict[str, str]:
         for length in STEM_LENGTHS
     ]
     uses = words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
-    terms = uses.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
+    terms = uses.groupBy("term").agg(
+        F.count_if(F.col("toxic") > 0).alias("forms"),
+        F.sum("toxic").alias("toxic"),
+        F.sum("uses").alias("uses"),
+    )
+    terms = terms.where(~F.col("term").endswith("*") | (F.col("forms") >= _FORMS_OF_A_STEM))
 
     def surprise(observed: Column, chance: float) -> Column:
         return F.zeroifnull(observed * F.log(observed / (chance * F.col("uses"))))
