@@ -59,7 +59,8 @@ def move_gains(
 
     ``after`` and ``before`` count its other neighbours by class, ``doubled`` its pairs with itself.
     """
-    rest = pairs.copy()
+    rest, sizes, size = pairs.copy(), pairs.sum(axis=1), after.sum() + doubled
+    sizes[current] -= size
     rest[current] -= after
     rest[:, current] -= before
     rest[current, current] -= doubled
@@ -73,7 +74,7 @@ def move_gains(
         + rise(rest[precedes].T, before[precedes]).sum(axis=1)
         + rise(diagonal + after, before + doubled)
         - rise(diagonal, before)
-        - 2 * rise(rest.sum(axis=1), after.sum() + doubled)
+        - 2 * rise(sizes, size)
     )
     return joining - joining[current]
 
