@@ -40,7 +40,7 @@ _START, _END = 0xFE, 0xFF
 _SYMBOLS = 256
 _ENTRY_BYTES = 12
 _SHARD_ENTRIES = 1 << 14
-_SCORES = f"{IDENTITY}, n_symbols long, log10_probability double"
+_SCORES = f"{IDENTITY}, n_predicted long, log10_probability double"
 # The five primes of XXH64.
 _PRIMES = (
     0x9E3779B185EBCA87,
@@ -86,7 +86,7 @@ class KneserNeyModel:
         broadcast_bytes: int = 64 * MEGABYTE,
         block_bytes: int = 32 * MEGABYTE,
     ) -> DataFrame:
-        """Each distinct row's ``identity("lang")``, ``n_symbols`` and ``log10_probability``.
+        """Each distinct ``identity("lang")``, its ``n_predicted`` symbols and ``log10_probability``.
 
         A model of up to ``broadcast_bytes`` is broadcast. A larger one stays distributed: texts are
         dealt into blocks of about ``block_bytes``, and each block fetches the entries it needs.
@@ -273,7 +273,7 @@ def _score(
         yield pa.record_batch(
             {
                 "identity": run.identities,
-                "n_symbols": np.diff(run.offsets),
+                "n_predicted": np.diff(run.offsets),
                 "log10_probability": np.add.reduceat(logs[numbers], run.offsets[:-1]),
             }
         )

@@ -1,8 +1,9 @@
 """Judging documents by a few counts and by their perplexity among those of their language.
 
 Noise is too surprising for its language, and templates and decorated lists are too predictable.
-So each language has a band, and documents above or below it are rejected. The band follows from
-the quartiles of all the language's documents, so a corpus without outliers loses nothing.
+So each language has a band for the perplexity per byte and one for that per word, and a document
+above or below either is rejected. The bands follow from the quartiles of all the language's
+documents, so a corpus without outliers loses nothing.
 """
 
 from __future__ import annotations
@@ -23,21 +24,22 @@ from quotelake.workspace import materialize
 
 _SYMBOLS = b"#*$%&|<>"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_UNITS = ("byte", "word")
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """What a document must meet.
 
-    On a log scale, the band reaches ``fence`` interquartile ranges beyond each quartile. It always
+    On a log scale, a band reaches ``fence`` interquartile ranges beyond each quartile. It always
     takes in a perplexity within the factor ``tolerance`` of the median, since many copies of one
     text would otherwise shrink it to nothing.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    fence: float = 3.0
-    tolerance: float = 1.2
+    fence: float = 2.5
+    tolerance: float = 1.05
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -55,45 +57,47 @@ def text_counts(docs: DataFrame) -> DataFrame:
 def judge_quality(
     docs: DataFrame, model: KneserNeyModel, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """Each row's ``doc_id``, :func:`text_counts`, verdict, ``perplexity`` per byte, and band.
+    """Each row's ``doc_id``, :func:`text_counts`, verdict, and two perplexities with their bands.
 
     ``base_failed`` marks a text that is too short or too repetitive, as every empty one is. Such
     texts have no say in the bands, and a language of nothing else has none. A row is ``kept`` if it
-    has not failed and lies within its band. Rows without a ``lang`` form a language of their own.
+    has not failed and lies within both bands. Rows without a ``lang`` form a language of their own.
     """
-    surprise = (-F.col("log10_probability") / F.col("n_symbols")).alias("surprise")
+    log_perplexities = {
+        "byte": -F.col("log10_probability") / F.col("n_predicted"),
+        "word": -F.col("log10_probability") / (F.col("n_words") + 1),
+    }
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     rows = materialize(
-        lookup(text_counts(docs), model.score(docs).select("identity", surprise), ["identity"])
-        .withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
-        .withColumn("language", F.struct("lang"))
+        lookup(text_counts(docs), model.score(docs), ["identity"]).withColumns(
+            {"language": F.struct("lang"), "base_failed": base_failed, **log_perplexities}
+        )
     )
-    bands = materialize(_bands(rows.where(~F.col("base_failed")), rules))
+    sound = rows.where(~F.col("base_failed"))
+    bands = materialize(sound.groupBy("language").agg(*[_band(unit, rules) for unit in _UNITS]))
+
+    kept, shown = ~F.col("base_failed"), []
+    for unit in _UNITS:
+        low, high = F.col(f"{unit}_band")[0], F.col(f"{unit}_band")[1]
+        kept &= F.col(unit).between(low, high)
+        for name, log10 in {"perplexity": F.col(unit), "low": low, "high": high}.items():
+            shown.append(F.pow(10, log10).alias(f"{unit}_{name}"))
     return lookup(rows, bands, ["language"], "left").select(
-        "identity.doc_id",
-        *_COUNTS,
-        "base_failed",
-        (~F.col("base_failed") & F.col("surprise").between(F.col("low"), F.col("high"))).alias(
-            "kept"
-        ),
-        "lang",
-        F.pow(10, "surprise").alias("perplexity"),
-        F.pow(10, "low").alias("band_low"),
-        F.pow(10, "high").alias("band_high"),
+        "identity.doc_id", *_COUNTS, "base_failed", kept.alias("kept"), "lang", *shown
     )
 
 
-def _bands(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's band of log10 perplexity.
+def _band(unit: str, rules: QualityRules) -> Column:
+    """Aggregate to the two ends of a band of log10 perplexity.
 
-    Rounding leaves some thousand distinct values, so the exact quartiles come from small histograms.
+    Rounding leaves some thousand distinct values, so exact quartiles come from small histograms.
     """
-    quartiles = F.percentile(F.round("surprise", 3), [0.25, 0.5, 0.75]).alias("quartiles")
-    first, median, third = (F.col("quartiles")[at] for at in range(3))
+    quartiles = F.percentile(F.round(unit, 3), [0.25, 0.5, 0.75])
+    first, median, third = (quartiles[at] for at in range(3))
     reach, least_reach = rules.fence * (third - first), F.log10(F.lit(rules.tolerance))
-    low = F.least(first - reach, median - least_reach).alias("low")
-    high = F.greatest(third + reach, median + least_reach).alias("high")
-    return rows.groupBy("language").agg(quartiles).select("language", low, high)
+    low = F.least(first - reach, median - least_reach)
+    return F.array(low, F.greatest(third + reach, median + least_reach)).alias(f"{unit}_band")
 
 
 def _count(batches: Batches) -> Batches:
