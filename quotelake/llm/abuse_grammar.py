@@ -50,7 +50,8 @@ _AIMED, _NEGATED, _REPORTED = 3.0, 0.1, 0.25
 _INTENT_REACH, _PERSON_REACH, _NEGATION_REACH, _OBJECT_REACH = 4, 4, 3, 3
 
 _TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)*|["“”„«»]""")
-_CLAUSE = re.compile(r"""[^.!?;\n]+(?:[.!?]+["”“»])?""")
+# A clause goes on past the stop that ends a quotation, as the speaker may be named after it.
+_CLAUSE = re.compile(r"""(?:[^.!?;\n]++|[.!?]["”“»])++""")
 
 
 def tokens_of(text: str) -> list[str]:

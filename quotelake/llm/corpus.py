@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.ranking import first_per_key
 
-IDENTITY = "identity struct<doc_id: long, content: long>"
+IDENTITY = "identity struct<doc_id: long, content: long NOT NULL>"
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
@@ -48,8 +48,7 @@ def take_copies(docs: DataFrame, wanted: DataFrame, *also: str) -> DataFrame:
 
     Of rows with one identity, the one whose other columns sort first as text is taken.
     """
-    others = F.struct(*[docs[i] for i, name in enumerate(docs.columns) if name != "text"])
-    rows = docs.select(identity(*also), F.struct("*").alias("row"), others.alias("others"))
-    rows = first_per_key(rows, ["identity"], [F.col("others").cast("string")])
+    rows = docs.select(identity(*also), F.struct("*").alias("row"))
+    rows = first_per_key(rows, ["identity"], [F.col("row").dropFields("text").cast("string")])
     repeated = F.array_repeat("row", F.col("copies").cast("int"))
     return rows.join(wanted, "identity").select(F.inline(repeated))
