@@ -10,17 +10,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_assets", "raw_venues", "raw_markets", "api_pages")
-
 
 def run_sql(source: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over a source folder's tables."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(source, f"{table}.parquet")
+        for path in Path(source).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(table)
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

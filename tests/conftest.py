@@ -44,13 +44,13 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def sample():
     """Three and a half weeks of raw history with six landed runs."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample():
     """The same weeks with ten times as many coins and venues."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +69,9 @@ def source(tmp_path_factory):
 def location(tmp_path):
     """Where a test's dataset goes."""
     return str(tmp_path / "dataset")
+
+
+def _sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

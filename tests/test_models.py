@@ -21,7 +21,7 @@ from quotelake.models.segments import segment_assets
 from quotelake.models.suspects import score_suspect_quotes
 from quotelake.sources.tables import Dataset
 from tests.awkward import RUNS, awkward_tables
-from tests.compare import TABLES, assert_matches_sql
+from tests.compare import assert_matches_sql
 from tests.rows import asset, at, market, records, values
 
 FORECASTS = {
@@ -65,7 +65,7 @@ def test_a_planted_pattern_that_misleads_the_baseline_is_learned(spark, source,
 
 @pytest.mark.parametrize("job", FORECASTS)
 def test_later_batches_do_not_change_a_forecast(spark, sample, tmp_path, job):
-    for file in (f"{table}.parquet" for table in TABLES):
+    for file in ("raw_assets.parquet", "raw_venues.parquet", "raw_markets.parquet"):
         earlier_rows = pq.read_table(Path(sample, file), filters=[("batch_ts", "<", at(8))])
         pq.write_table(earlier_rows, tmp_path / file)
 
