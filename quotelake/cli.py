@@ -39,20 +39,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark, status = build_session(options.master), 0
+    spark = build_session(options.master)
+    if options.database:
+        register_views(Dataset(spark, options.location), options.database)
     try:
         result = job(spark, options.source, **arguments)
     except (GateError, FailedRuns) as failure:
         logger.error("%s failed. %s", options.job, failure)
-        status = 1
+        return 1
+    if options.output:
+        result.write.parquet(options.output)
     else:
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=40)
-    if options.database:
-        register_views(Dataset(spark, options.location), options.database)
-    return status
+        result.show(truncate=40)
+    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -67,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
         help="a parameter of the job, such as k=5 or gates.strict_numbers=true",
     )
     shared.add_argument("--output", help="write the result here as Parquet instead of showing it")
-    shared.add_argument("--database", help="then point this catalog database at the dataset")
+    shared.add_argument("--database", help="keep views of the dataset in this catalog database")
     shared.add_argument("--master", help="the Spark master, if not run through spark-submit")
 
     parser = argparse.ArgumentParser("quotelake", description="Coin-market ELT and analytics.")

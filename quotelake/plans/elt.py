@@ -10,16 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.clock import instant_from_micros
-from quotelake.operators.shaping import no_rows, one_row
+from quotelake.operators.shaping import no_rows, one_row, stack
 from quotelake.operators.snapshots import in_runs, newest_run
 from quotelake.plans.creation import ensure_tables
 from quotelake.plans.gates import OK, GateError, Gates
-from quotelake.plans.loading import Run, landed_runs, load_in_order
+from quotelake.plans.inbox import Inbox, Run
+from quotelake.plans.loading import load_in_order
 from quotelake.plans.publishing import publish
 from quotelake.plans.venues import merge_venue_directory
 from quotelake.sources.pages import FEEDS
-from quotelake.sources.raw import read_pages
 from quotelake.sources.schemas import BEST_SPREAD, COUNT, INSTANT, REFINED_TABLES, TEXT
 from quotelake.sources.tables import Dataset, Table, TableSpec, columns
 
@@ -44,7 +43,7 @@ ELT_RUNS = TableSpec(
 
 
 class RunReport(NamedTuple):
-    """A row of ``elt_runs``. After a stop, the counts are those of the start that finished it."""
+    """What carrying out a run, or its late pages, has loaded and published."""
 
     batch_ts: datetime
     assets_loaded: int
@@ -73,12 +72,13 @@ def run_elt(
     """For each new run, oldest first: load assets, venues and markets, then publish.
 
     A dataset's first start imports the source's raw history. The first failure ends a run; what it
-    has loaded stays, the refined tables do not change, and the next run goes ahead. Returns the log
-    of all finished runs with their outcomes.
+    has loaded stays, the refined tables do not change, and the next run goes ahead. A run for which
+    more pages have landed is carried out again with those. Returns the log of all finished runs,
+    with all the rows that each has loaded and its latest outcome.
     """
     dataset = Dataset(spark, location)
     ensure_tables(source, dataset)
-    process_runs(read_pages(spark, source), dataset, gates, raise_on_failure)
+    process_runs(Inbox(source, dataset).receive(), gates, raise_on_failure)
     return dataset.table(ELT_RUNS).read()
 
 
@@ -93,27 +93,29 @@ def pages_to_best_spread(
 
     A run that fails publishes nothing and gives no rows.
     """
-    dataset, pages = Dataset(spark, location), read_pages(spark, source)
+    dataset = Dataset(spark, location)
     ensure_tables(source, dataset)
-    if (newest := newest_run(pages)) is not None:
-        process_runs(in_runs(pages, [newest]), dataset, gates, raise_on_failure)
+    inbox = Inbox(source, dataset)
+    if (newest := newest_run(inbox.pages)) is not None:
+        process_runs(inbox.receive(only_run=newest), gates, raise_on_failure)
         if in_runs(dataset.table(ELT_RUNS).read(), [newest]).first().outcome == OK:
             return dataset.table(BEST_SPREAD).read()
     return no_rows(spark, BEST_SPREAD.schema)
 
 
 def process_runs(
-    pages: DataFrame, dataset: Dataset, gates: Gates = Gates(), raise_on_failure: bool = False
+    inbox: Inbox, gates: Gates = Gates(), raise_on_failure: bool = False
 ) -> list[RunReport]:
-    """Load and publish the runs among ``pages`` that the dataset has not finished, and log them."""
+    """Load and publish what the dataset has received and not finished, run by run, and log it."""
+    dataset = inbox.dataset
     spark, log = dataset.spark, dataset.table(ELT_RUNS)
-    runs = landed_runs(_unfinished(pages, log))
+    runs = inbox.runs(log)
     if not runs:
-        logger.info("No new run has landed")
+        logger.info("No new page has landed")
         return []
     merge_venue_directory(spark, dataset.location, dataset.location)
     sizes = [dataset.table(spec).read().count() for spec in REFINED_TABLES]
-    steps, reports = load_in_order(pages, runs, dataset), []
+    steps, reports = load_in_order(inbox, runs), []
     for run in runs:
         loaded = [step.row_count for step in islice(steps, len(FEEDS))]
         try:
@@ -123,20 +125,22 @@ def process_runs(
             outcome = failure.code
             logger.error("Run %s published nothing. %s", run.instant, failure)
         reports.append(RunReport(run.instant, *loaded, outcome, *sizes))
-        log.append(log.stage(one_row(spark, **reports[-1]._asdict())), run.delivery)
+        log.replace(log.stage(_with_report(log, reports[-1])), run.delivery)
     failed = [report for report in reports if report.outcome != OK]
     if failed and raise_on_failure:
         raise FailedRuns(failed)
     return reports
 
 
-def _unfinished(pages: DataFrame, log: Table) -> DataFrame:
-    """The pages of runs that are not in the log, found without reading any response."""
-    if not log.exists:
-        return pages
-    runs = pages.select("batch_ts").distinct().join(log.read(), "batch_ts", "left_anti")
-    instants = runs.select(F.unix_micros("batch_ts")).collect()
-    return in_runs(pages, [instant_from_micros(row[0]) for row in instants])
+def _with_report(log: Table, report: RunReport) -> DataFrame:
+    """The log, one row per run, with a report's rows added to its run and its outcome in force."""
+    reported = one_row(log.spark, **report._asdict(), is_new=True)
+    rows = stack([log.read().withColumn("is_new", F.lit(False)), reported]).coalesce(1)
+    merged = [
+        (F.sum(name) if name.endswith("_loaded") else F.max_by(name, "is_new")).alias(name)
+        for name in report._fields[1:]
+    ]
+    return rows.groupBy("batch_ts").agg(*merged)
 
 
 def _require_loaded(run: Run) -> None:

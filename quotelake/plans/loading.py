@@ -2,147 +2,85 @@
 
 A run's assets and venues each load whole or not at all, since half a listing would pass for a
 snapshot. Markets are requested per asset, so a failed request costs only that asset's markets.
-Each table notes the runs it has taken in the same step that makes their rows live, which is what
-lets a stopped job start again without losing or doubling rows.
+Pages that land after their run was loaded are loaded by the next call. If such a page spoils a
+listing, it is reported and the run loads no more; what it has loaded stays. Each table notes how
+far it has got in the same step that makes the rows live, which is what lets a stopped job start
+again without losing or doubling rows.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import instant_from_micros
-from quotelake.functions.text import clean_id
-from quotelake.operators.joins import lookup
 from quotelake.operators.shaping import stack
-from quotelake.operators.snapshots import in_runs
-from quotelake.sources.pages import (
-    ASSET_FEED,
-    FEEDS,
-    MARKET_FEED,
-    VENUE_FEED,
-    Feed,
-    pages_of,
-    parse_pages,
-    raw_rows,
-)
-from quotelake.sources.raw import read_pages
+from quotelake.plans.inbox import Inbox, Run
+from quotelake.sources.pages import ASSET_FEED, FEEDS, MARKET_FEED, VENUE_FEED, Feed
 from quotelake.sources.schemas import RAW_TABLES
-from quotelake.sources.tables import Dataset, Delivery, Staged, Table
+from quotelake.sources.tables import Dataset, Staged, Table
 from quotelake.workspace import concurrently
 
 logger = logging.getLogger(__name__)
 
-ASSET_IN_RUN = ["batch_ts", "asset_id"]
-
-
-class Run(NamedTuple):
-    """One run of the collector, and whether a page of either of its listings failed."""
-
-    instant: datetime
-    assets_failed: bool
-    venues_failed: bool
-
-    @property
-    def delivery(self) -> Delivery:
-        """The name under which a table remembers this run."""
-        return Delivery(f"run {self.instant.isoformat()}")
-
-    def can_load(self, feed: Feed) -> bool:
-        """Whether the listing that a feed depends on is whole."""
-        return not (self.venues_failed if feed is VENUE_FEED else self.assets_failed)
-
-    def gets_through(self, feed: Feed) -> bool:
-        """Whether a feed loads when all are taken in order and the first failure ends the run."""
-        return all(self.can_load(step) for step in FEEDS[: FEEDS.index(feed) + 1])
-
 
 class LoadStep(NamedTuple):
-    """A finished step, and the rows it appended: none if it was skipped, failed or done before."""
+    """A finished step, and the rows it appended: none if it was skipped or failed."""
 
     run: Run
     feed: Feed
     row_count: int
 
 
-def landed_runs(pages: DataFrame) -> list[Run]:
-    """The runs that have pages, oldest first. Their number follows the schedule, not the data."""
-    listings = [ASSET_FEED.endpoint, VENUE_FEED.endpoint]
-    checked = parse_pages(pages, body=F.when(F.col("endpoint").isin(listings), F.col("body")))
-    failures = [
-        F.count_if((F.col("endpoint") == endpoint) & F.isnotnull("failure")) > 0
-        for endpoint in listings
-    ]
-    runs = checked.groupBy(F.unix_micros("batch_ts")).agg(*failures).collect()
-    return sorted(Run(instant_from_micros(micros), *failed) for micros, *failed in runs)
-
-
-def assets_of_runs(pages: DataFrame) -> DataFrame:
-    """The distinct cleaned asset ids on each run's unfailed assets pages."""
-    ids = raw_rows(pages, ASSET_FEED).select("batch_ts", clean_id("asset_id").alias("asset_id"))
-    return ids.distinct().dropna()
-
-
-def market_pages(pages: DataFrame) -> DataFrame:
-    """The markets pages, each with the cleaned ``asset_id`` that it was requested for."""
-    return pages_of(pages, MARKET_FEED).withColumn("asset_id", clean_id("requested_id"))
-
-
-def rows_to_load(pages: DataFrame, feed: Feed, runs: Sequence[Run]) -> DataFrame:
-    """A feed's raw rows in the given runs. Markets count only for the assets that a run listed."""
-    pages = in_runs(pages, [run.instant for run in runs])
-    if feed is MARKET_FEED:
-        pages = lookup(market_pages(pages), assets_of_runs(pages), ASSET_IN_RUN, "left_semi")
-    return raw_rows(pages, feed)
-
-
-def load_feed(pages: DataFrame, feed: Feed, dataset: Dataset) -> DataFrame:
-    """Append one feed's rows of all runs that its table lacks, and return them as read back."""
-    table = dataset.table(feed.table)
-    pending = []
-    for run in landed_runs(pages):
-        if not run.can_load(feed):
+def load_feed(source: str, feed: Feed, dataset: Dataset) -> DataFrame:
+    """Append all of one feed's rows that its table lacks, and return them as read back."""
+    inbox, table, folders = Inbox(source, dataset).receive(), dataset.table(feed.table), []
+    for runs in _by_receipt(inbox.runs(table)):
+        sound = [run for run in runs if run.can_load(feed)]
+        for run in sorted(set(runs) - set(sound)):
             logger.warning("Run %s has a failed page and loads no %s", run.instant, feed.endpoint)
-        elif not table.has(run.delivery):
-            pending.append(run)
-    staged = table.stage(rows_to_load(pages, feed, pending), shuffle=False) if pending else Staged()
-    if staged.row_count:
-        table.append(staged, *[run.delivery for run in pending])
-    logger.info("Appended %d rows to %s", staged.row_count, feed.table.name)
-    return table.read_staged(staged)
+        staged = table.stage(inbox.rows(feed, sound), shuffle=False) if sound else Staged()
+        if staged.row_count or table.exists:
+            # The rows are those of several runs, so their number is not noted as the last one's.
+            table.append(Staged(staged.folders), runs[-1].delivery)
+        folders += staged.folders
+        logger.info("Appended %d rows to %s", staged.row_count, feed.table.name)
+    return table.read_staged(Staged(folders))
 
 
-def load_in_order(pages: DataFrame, runs: Sequence[Run], dataset: Dataset) -> Iterator[LoadStep]:
+def load_in_order(inbox: Inbox, runs: Sequence[Run]) -> Iterator[LoadStep]:
     """Load each run's assets, venues and markets in turn, yielding after every step.
 
-    However long the backlog, it is parsed and written in one pass per table. A step then only
-    makes its share of those rows live. The caller may stop at any step and start again later.
+    However long a receipt's backlog, it is parsed and written in one pass per table. A step then
+    only makes its share of those rows live. The caller may stop at any step and start again later;
+    the steps of the interrupted run then tell the rows that they appended before the stop.
     """
 
-    def stage(feed: Feed) -> tuple[Feed, Table, dict[Run, Staged]]:
-        table = dataset.table(feed.table)
-        pending = [run for run in runs if run.gets_through(feed) and not table.has(run.delivery)]
+    def stage(backlog: Sequence[Run], feed: Feed) -> tuple[Feed, Table, dict[Run, Staged]]:
+        table = inbox.dataset.table(feed.table)
+        pending = [run for run in backlog if run.gets_through(feed) and not table.has(run.delivery)]
         if not pending:
             return feed, table, {}
-        parts = table.stage_parts(rows_to_load(pages, feed, pending), F.unix_micros("batch_ts"))
+        parts = table.stage_parts(inbox.rows(feed, pending), F.unix_micros("batch_ts"))
         by_instant = {instant_from_micros(micros): staged for micros, staged in parts.items()}
         return feed, table, {run: by_instant.get(run.instant, Staged()) for run in pending}
 
-    backlog = concurrently(dataset.spark, stage, FEEDS)
-    for run in runs:
-        for feed, table, pending in backlog:
-            staged = pending.get(run, Staged())
-            if run in pending:
-                table.append(staged, run.delivery)
-                logger.info("Run %s loaded %d %s", run.instant, staged.row_count, feed.endpoint)
-            elif not run.gets_through(feed):
-                logger.warning("Run %s stopped before loading %s", run.instant, feed.endpoint)
-            yield LoadStep(run, feed, staged.row_count)
+    for backlog in _by_receipt(runs):
+        prepared = concurrently(inbox.dataset.spark, partial(stage, backlog), FEEDS)
+        for run in backlog:
+            for feed, table, pending in prepared:
+                if (staged := pending.get(run)) is not None:
+                    table.append(staged, run.delivery)
+                    logger.info("Run %s loaded %d %s", run.instant, staged.row_count, feed.endpoint)
+                elif not run.gets_through(feed):
+                    logger.warning("Run %s stopped before loading %s", run.instant, feed.endpoint)
+                yield LoadStep(run, feed, table.rows_taken(run.delivery))
 
 
 def load_raw_assets(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
@@ -150,7 +88,7 @@ def load_raw_assets(spark: SparkSession, source: str, location: str | None = Non
 
     A run with a failed assets page loads nothing. Unknown fields are dropped, absent ones are null.
     """
-    return load_feed(read_pages(spark, source), ASSET_FEED, Dataset(spark, location))
+    return load_feed(source, ASSET_FEED, Dataset(spark, location))
 
 
 def load_raw_venues(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
@@ -158,7 +96,7 @@ def load_raw_venues(spark: SparkSession, source: str, location: str | None = Non
 
     A run with a failed exchanges page loads nothing.
     """
-    return load_feed(read_pages(spark, source), VENUE_FEED, Dataset(spark, location))
+    return load_feed(source, VENUE_FEED, Dataset(spark, location))
 
 
 def load_raw_markets(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
@@ -166,7 +104,7 @@ def load_raw_markets(spark: SparkSession, source: str, location: str | None = No
 
     Failed markets pages are skipped. A run with a failed assets page has no assets to ask for.
     """
-    return load_feed(read_pages(spark, source), MARKET_FEED, Dataset(spark, location))
+    return load_feed(source, MARKET_FEED, Dataset(spark, location))
 
 
 def restart_elt_after_stop(
@@ -177,17 +115,19 @@ def restart_elt_after_stop(
     The later starts know nothing but what the tables have stored. Returns the rows that each table
     holds per run, which must be those of a load that was never stopped.
     """
-    dataset, pages = Dataset(spark, location), read_pages(spark, source)
-    runs = landed_runs(pages)
-    for step in load_in_order(pages, runs, dataset):
-        if step.run == runs[-1] and step.feed is ASSET_FEED:
-            break
-    for start in ("second", "third"):
-        steps = load_in_order(pages, landed_runs(pages), dataset)
-        appended = sum(step.row_count for step in steps)
-        logger.info("The %s start appended %d rows", start, appended)
+    dataset = Dataset(spark, location)
+    for is_stopped in (True, False, False):
+        inbox = Inbox(source, dataset).receive()
+        runs = inbox.runs(*map(dataset.table, RAW_TABLES))
+        for step in load_in_order(inbox, runs):
+            if is_stopped and step.run == runs[-1] and step.feed is ASSET_FEED:
+                break
     stored = stack(
         dataset.table(spec).read().select(F.lit(spec.name).alias("table_name"), "batch_ts")
         for spec in RAW_TABLES
     )
     return stored.groupBy("table_name", "batch_ts").agg(F.count("*").alias("row_count"))
+
+
+def _by_receipt(runs: Sequence[Run]) -> Iterator[list[Run]]:
+    return (list(backlog) for _, backlog in groupby(runs, key=lambda run: run.receipt))

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from quotelake.functions.text import clean_id
 from quotelake.operators.joins import lookup
-from quotelake.plans.loading import ASSET_IN_RUN, assets_of_runs, market_pages
-from quotelake.sources.pages import FEEDS, pages_of, parse_pages
+from quotelake.plans.inbox import ASSET_IN_RUN
+from quotelake.sources.pages import ASSET_FEED, FEEDS, MARKET_FEED, pages_of, parse_pages, raw_rows
 from quotelake.sources.raw import read_pages
 from quotelake.sources.schemas import TEXT
 from quotelake.workspace import materialize
@@ -64,9 +65,10 @@ def market_fetch_gaps(spark: SparkSession, source: str) -> DataFrame:
     The ``reason`` is ``no_response``, ``failed`` or, if all answers were sound, ``empty``.
     """
     pages = read_pages(spark, source)
+    listed = raw_rows(pages, ASSET_FEED).select("batch_ts", clean_id("asset_id").alias("asset_id"))
     answers = (
-        parse_pages(market_pages(pages))
-        .groupBy(*ASSET_IN_RUN)
+        parse_pages(pages_of(pages, MARKET_FEED))
+        .groupBy("batch_ts", clean_id("requested_id").alias("asset_id"))
         .agg(
             F.count("*").alias("page_count"),
             F.count("failure").alias("failed_count"),
@@ -80,7 +82,8 @@ def market_fetch_gaps(spark: SparkSession, source: str) -> DataFrame:
         .otherwise("empty")
     )
     return (
-        assets_of_runs(pages)
+        listed.distinct()
+        .dropna()
         .join(answers, ASSET_IN_RUN, "left")
         .fillna(0, ["page_count", "useful_count"])
         .where(F.col("useful_count") == 0)

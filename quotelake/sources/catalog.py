@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
-from quotelake.sources.tables import Dataset, Table
+from typing import TYPE_CHECKING
+
+from quotelake.sources.files import Folder
+
+if TYPE_CHECKING:
+    from quotelake.sources.tables import Dataset, Table
 
 
 def register_views(dataset: Dataset, database: str) -> None:
-    """Point one view per table in a catalog database at the table's live version.
+    """Give each of a dataset's tables, present and future, a view in a catalog database.
 
-    The views carry the tables' descriptions and layer. Replacing a view is one step, so a client
-    never sees half a table. Call this again after a job has changed the tables.
+    The dataset remembers the database, so from now on every job and stream points a table's view
+    at each version that it publishes. The views carry the tables' descriptions and layer.
     """
-    spark = dataset.spark
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+    databases = _databases(dataset)
+    if not databases.has(database):
+        databases.create(database, "")
     for table in dataset.tables():
-        spec = table.spec
-        described = {field.name: field.metadata["comment"] for field in spec.schema}
-        if spec.day_column:
-            described.setdefault(spec.day_column, "The row's UTC day; filter on it to skip files")
-        columns = ", ".join(f"{name} COMMENT {_text(text)}" for name, text in described.items())
+        refresh_views(table)
+
+
+def refresh_views(table: Table) -> None:
+    """Point a table's views at its live version. That is one step, so nobody sees half a table."""
+    spark, spec = table.spark, table.spec
+    described = {field.name: field.metadata["comment"] for field in spec.schema}
+    if spec.day_column:
+        described.setdefault(spec.day_column, "The row's UTC day; filter on it to skip files")
+    columns = ", ".join(f"{name} COMMENT {_text(text)}" for name, text in described.items())
+    for database in _databases(table).names():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)}")
         spark.sql(
             f"""
             CREATE OR REPLACE VIEW {_name(database)}.{spec.name} ({columns})
@@ -31,6 +44,11 @@ def register_views(dataset: Dataset, database: str) -> None:
         )
 
 
+def _databases(stored: Dataset | Table) -> Folder:
+    """A folder with one empty file for each database that shows the dataset."""
+    return Folder(stored.spark, f"{stored.location}/_databases")
+
+
 def _live_rows(table: Table) -> str:
     """A ``FROM`` clause whose filter on partition columns selects the live folders."""
     if not table.folders:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
@@ -19,6 +20,11 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return written.get["rows"]
 
 
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system."""
 
@@ -39,6 +45,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has this entry, found without listing it."""
+        return self._files.exists(self._path_type(self._path, name))
+
     def read(self, name: str) -> str:
         """The text of a small file."""
         with closing(self._files.open(self._path_type(self._path, name))) as stream:

@@ -1,58 +1,75 @@
 """Reading responses that a collector saved as files.
 
-One run's folder holds the body of each successful request::
+One run's folder holds the body of each response, even an empty one::
 
     assets/<any name>.json
     exchanges/<any name>.json
     markets/<asset id>/<any name>.json
+
+A response with an HTTP status other than 200 has it in its name, as in ``2.status-503.json``.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import in_utc
-from quotelake.operators.shaping import conform
-from quotelake.operators.snapshots import in_runs
-from quotelake.sources.files import Folder
+from quotelake.operators.shaping import conform, one_row
+from quotelake.operators.snapshots import in_runs, newest_run
 from quotelake.sources.schemas import API_PAGES
-from quotelake.sources.tables import Dataset, Delivery
-from quotelake.sources.updates import Arrival, append_once
+from quotelake.sources.tables import Dataset
 
 _LAYOUT = r"/(?:(markets)/([^/]+)|(assets|exchanges))/[^/]+$"
+_STATUS = r"\.status-(\d{3})\.json$"
 
 
 def land_responses(
     spark: SparkSession, source: str, location: str | None = None, run: datetime | None = None
 ) -> DataFrame:
-    """Append one run's folder of response files to ``api_pages``, and return that run's pages.
+    """Append the new files of one run's folder to ``api_pages``, and return that run's pages.
 
-    The run's instant is the present one unless given. A folder is only ever taken once.
+    The run's instant is the present one unless given. Files that land after the folder was first
+    taken join the same run.
     """
-    run, table = run or datetime.now(timezone.utc), Dataset(spark, location).table(API_PAGES)
-    pages = read_response_files(spark, source, run)
-    append_once(table, Arrival(pages, Delivery(Folder(spark, source).uri)))
+    table = Dataset(spark, location).table(API_PAGES)
+    files, known = read_response_files(spark, source), table.read().select("page_id", "batch_ts")
+    earlier = newest_run(known.join(files, "page_id", "left_semi"))
+    run = earlier or in_utc(run or datetime.now(timezone.utc))
+    new = files.join(in_runs(known, [run]), "page_id", "left_anti")
+    if not new.isEmpty():
+        table.append(table.stage(new.withColumn("batch_ts", F.lit(run))))
     return in_runs(table.read(), [run])
 
 
-def read_response_files(spark: SparkSession, folder: str, run: datetime) -> DataFrame:
-    """The files of one run as landed pages, all stamped with the run's instant."""
-    files = spark.read.text(
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of one run as landed pages, without the run's instant."""
+    texts = spark.read.text(
         folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
-    ).select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("path"))
-    markets, asset, listing = (F.regexp_extract("path", _LAYOUT, group) for group in (1, 2, 3))
+    )
+    bodies = texts.select(_path(F.col("_metadata.file_path")), F.col("value").alias("body"))
+    # Spark lists a file of no bytes, but reads no row from it.
+    listing = one_row(spark, uris=" ".join(texts.inputFiles()))
+    uris = listing.select(F.explode(F.regexp_extract_all("uris", F.lit("[^ ]+"), 0)).alias("uri"))
+    files = uris.select(_path(F.col("uri"))).join(bodies, "path", "left").fillna("")
+
+    markets, asset, listed = (F.regexp_extract("path", _LAYOUT, group) for group in (1, 2, 3))
     # A path is a URI, in which a plus sign is not an escaped space.
     asset = F.url_decode(F.replace(asset, F.lit("+"), F.lit("%2B")))
+    status = F.regexp_extract("path", _STATUS, 1).try_cast("int")
     pages = files.withColumns(
         {
             "page_id": F.xxhash64("path"),
-            "endpoint": F.concat(markets, listing),
+            "endpoint": F.concat(markets, listed),
             "requested_id": F.when(markets != "", asset),
-            "http_status": F.lit(200),
-            "batch_ts": F.lit(in_utc(run)),
+            "http_status": F.coalesce(status, F.lit(200)),
         }
     )
     return conform(pages, API_PAGES.schema)
+
+
+def _path(uri: Column) -> Column:
+    """One spelling for ``file:/a`` and ``file:///a``."""
+    return F.regexp_replace(uri, ":///", ":/").alias("path")

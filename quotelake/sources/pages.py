@@ -93,11 +93,11 @@ ANY_ENTRY = StructType([StructField("id", TEXT)])
 
 # Text that no response contains, to recognise what was added to a body before parsing it.
 _MARK = "mark-c41e7b09d2f6:"
-# A field's value that is a number but not a plain integer. A quote after a letter or digit can only
-# close a string, so this never matches inside one.
-_FRACTIONAL_VALUE = (
-    r':(?<=\w"\s{0,16}:)\s*+(?=-0|-?\d++[.eE])'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
+# From the previous match up to the next number that is not a plain integer. Going token by token
+# skips strings whole, so nothing inside one is ever taken for a number.
+_UP_TO_A_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
 )
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -151,8 +151,7 @@ def raw_rows(pages: DataFrame, feed: Feed) -> DataFrame:
     Strings stay as they are and other values become their JSON text. Spark would respell the number
     ``0.00001230`` as ``1.23E-5``, so fractions travel through the parser as marked strings.
     """
-    marked = F.regexp_replace("body", _FRACTIONAL_VALUE, f':"{_MARK}$1"')
-    entries = parse_pages(pages_of(pages, feed), feed.entry_type, marked).select(
+    entries = parse_pages(pages_of(pages, feed), feed.entry_type, _marked_body()).select(
         "batch_ts", F.inline("entries")
     )
     for column, former in feed.former_fields.items():
@@ -161,6 +160,16 @@ def raw_rows(pages: DataFrame, feed: Feed) -> DataFrame:
     return entries.select(*texts, "batch_ts")
 
 
+def with_listed_ids(pages: DataFrame) -> DataFrame:
+    """Add each page's ``failure``, and as ``listed_ids`` its entries' ids as they would load."""
+    parsed = parse_pages(pages, body=_marked_body())
+    return parsed.withColumn("listed_ids", F.transform("entries.id", lambda one: _unmarked(one)))
+
+
+def _marked_body() -> Column:
+    return F.regexp_replace("body", _UP_TO_A_FRACTION, f'$1"{_MARK}$2"')
+
+
 @reused
 def _unmarked(text: Column | str) -> Column:
     text = as_column(text)

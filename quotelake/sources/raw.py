@@ -56,6 +56,11 @@ def read_table(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(f"{source}/{spec.name}.parquet")
 
 
+def origin_name(spark: SparkSession, source: str, spec: TableSpec) -> str:
+    """The name under which other tables remember how much of a source's table they have taken."""
+    return Folder(spark, f"{source}/{spec.name}").uri
+
+
 def lacks_table(spark: SparkSession, source: str, spec: TableSpec) -> bool:
     """Whether a source is there, but without this table."""
     entries = Folder(spark, source).names()

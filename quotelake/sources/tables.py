@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import json
 import logging
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
@@ -28,6 +30,7 @@ from pyspark.sql.types import DataType, DateType, LongType, StringType, StructFi
 from quotelake.functions.clock import utc_day
 from quotelake.operators.shaping import no_rows
 from quotelake.operators.snapshots import INGEST_DATE
+from quotelake.sources.catalog import refresh_views
 from quotelake.sources.files import Folder, write_parquet
 from quotelake.workspace import fresh_folder
 
@@ -109,11 +112,11 @@ class Table:
     """A stored table, as of the version that was newest when it was opened or last written."""
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
-        self.spark, self.spec = spark, spec
+        self.spark, self.location, self.spec = spark, location, spec
         self.data_path = f"{location}/{spec.name}/data"
-        self._versions = _versions_folder(spark, location, spec.name)
-        stored = self._versions.names()
-        self.version = int(stored[-1].removesuffix(".json")) if stored else 0
+        self.versions_path = _versions_path(location, spec.name)
+        self._versions = Folder(spark, self.versions_path)
+        self.version = _newest_version(self._versions)
         self._current = self._details(self.version)
 
     @property
@@ -139,6 +142,11 @@ class Table:
         """Whether a delivery is already part of the table."""
         return self.progress(delivery.source) >= delivery.sequence
 
+    def rows_taken(self, delivery: Delivery) -> int:
+        """How many rows went live with a delivery, if it is the last from its source; else 0."""
+        is_last = self.progress(delivery.source) == delivery.sequence
+        return self._current["row_counts"][delivery.source] if is_last else 0
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The declared columns of the live rows, on all or on some days."""
         return self.scan(days).select(*self.spec.schema.names)
@@ -157,6 +165,19 @@ class Table:
         earlier, live = set(self._details(version)["folders"]), set(self.folders)
         return self.read_staged(Staged(sorted(live - earlier))) if earlier <= live else None
 
+    def appended_by(self, versions: Iterable[int], first: int) -> DataFrame:
+        """The rows that some versions brought to a follower who began at version ``first``.
+
+        That version brings all its rows. A later one brings those it added, unless it also retired
+        some: it was then a compaction, repair or expiry, which brings nothing new.
+        """
+        added = set()
+        for version in (version for version in versions if version >= first):
+            earlier = set(self._details(0 if version == first else version - 1)["folders"])
+            live = set(self._details(version)["folders"])
+            added |= live - earlier if earlier <= live else set()
+        return self.read_staged(Staged(sorted(added)))
+
     def days_changed_since(self, version: int) -> list[date]:
         """The days on which rows were added or retired after a version."""
         return _days(set(self._details(version)["folders"]) ^ set(self.folders))
@@ -183,20 +204,26 @@ class Table:
     def create(self) -> None:
         """Store the table's declaration, unless the table exists."""
         if not self.exists:
-            self._go_live([], ())
+            self._go_live([], Staged(), ())
 
     def append(self, staged: Staged, *deliveries: Delivery) -> None:
         """Add staged rows to the live ones."""
-        self._go_live([*self.folders, *staged.folders], deliveries)
+        self._go_live(self.folders, staged, deliveries)
 
     def replace(self, staged: Staged, *deliveries: Delivery) -> None:
         """Make staged rows the only live ones."""
-        self._go_live([*staged.folders], deliveries)
+        self._go_live([], staged, deliveries)
 
     def replace_days(self, days: Collection[date], staged: Staged, *deliveries: Delivery) -> None:
         """Retire the live rows of ``days`` and add staged rows. Other days keep their files."""
         kept = [folder for folder in self.folders if _day(folder) not in days]
-        self._go_live([*kept, *staged.folders], deliveries)
+        self._go_live(kept, staged, deliveries)
+
+    def gather_days(self, most_folders: int = 16) -> None:
+        """Rewrite as one folder each past day that many small appends have scattered."""
+        spread = Counter(map(_day, self.folders))
+        if days := [day for day in self.days[:-1] if spread[day] > most_folders]:
+            self.replace_days(days, self.stage(self.read(days)))
 
     def unused_folders(self) -> list[str]:
         """Folders that this version does not read: retired rows and writes that never went live.
@@ -239,14 +266,17 @@ class Table:
             return {"folders": [], "taken": {}}
         return json.loads(self._versions.read(_version_file(version)))
 
-    def _go_live(self, folders: list[str], deliveries: Iterable[Delivery]) -> None:
+    def _go_live(self, kept: list[str], staged: Staged, deliveries: Iterable[Delivery]) -> None:
+        taken, counts = dict(deliveries), self._current.get("row_counts", {})
         details = {
             "table": self.spec.to_json(),
-            "folders": folders,
-            "taken": self._current["taken"] | dict(deliveries),
+            "folders": [*kept, *staged.folders],
+            "taken": self._current["taken"] | taken,
+            "row_counts": counts | dict.fromkeys(taken, staged.row_count),
         }
         self._versions.create(_version_file(self.version + 1), json.dumps(details, indent=1))
         self.version, self._current = self.version + 1, details
+        refresh_views(self)
 
 
 class Dataset:
@@ -266,15 +296,27 @@ class Dataset:
         """Open all tables that exist, under the declarations stored with them."""
         found = []
         for name in Folder(self.spark, self.location).names():
-            versions = _versions_folder(self.spark, self.location, name)
-            if stored := versions.names():
-                declared = json.loads(versions.read(stored[-1]))["table"]
+            versions = Folder(self.spark, _versions_path(self.location, name))
+            if newest := _newest_version(versions):
+                declared = json.loads(versions.read(_version_file(newest)))["table"]
                 found.append(self.table(TableSpec.from_json(declared)))
         return found
 
 
-def _versions_folder(spark: SparkSession, location: str, table_name: str) -> Folder:
-    return Folder(spark, f"{location}/{table_name}/versions")
+def _versions_path(location: str, table_name: str) -> str:
+    return f"{location}/{table_name}/versions"
+
+
+def _newest_version(versions: Folder) -> int:
+    """Versions are numbered without gaps, so doubling and halving finds the last in few probes."""
+
+    def is_missing(version: int) -> bool:
+        return not versions.has(_version_file(version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
 
 def _version_file(version: int) -> str:

@@ -8,17 +8,32 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotelake.operators.shaping import stack
+from quotelake.operators.shaping import no_rows, stack
 from quotelake.operators.snapshots import days_of
-from quotelake.sources.files import Folder
-from quotelake.sources.raw import read_table
-from quotelake.sources.tables import Dataset, Delivery, Table, TableSpec
+from quotelake.sources.files import Folder, literal_path
+from quotelake.sources.raw import origin_name
+from quotelake.sources.schemas import COUNT, INSTANT, TEXT
+from quotelake.sources.tables import Dataset, Delivery, Table, TableSpec, columns
 
 logger = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
+EXPORT_FILES = TableSpec(
+    name="export_files",
+    layer="operations",
+    description="Every file of an export that the merge and update jobs have seen.",
+    schema=columns(
+        ("origin", TEXT, "The export"),
+        ("receipt", COUNT, "Numbers the occasions on which new files were found"),
+        ("path", TEXT, "The file"),
+        ("length", COUNT, "Its size in bytes"),
+        ("modified", INSTANT, "When it was written"),
+    ),
+)
+
 
 class Arrival(NamedTuple):
     """Input rows that are new to a table, and the delivery they came in.
@@ -39,13 +54,12 @@ class Arrival(NamedTuple):
 def read_arrival(source: str, spec: TableSpec, target: Table) -> Arrival:
     """The rows of a source's table that ``target`` has not taken yet.
 
-    From a dataset these are the rows appended since last time. An export is a single delivery.
+    From a dataset these are the rows appended since last time, from an export those of new files.
     """
-    spark = target.spark
-    origin = Dataset(spark, source).table(spec)
-    delivery = Delivery(Folder(spark, f"{source}/{spec.name}").uri, origin.version)
+    origin = Dataset(target.spark, source).table(spec)
     if not origin.exists:
-        return Arrival(read_table(spark, source, spec), delivery)
+        return _new_in_export(source, spec, target)
+    delivery = Delivery(origin_name(target.spark, source, spec), origin.version)
     appended = origin.appended_since(target.progress(delivery.source))
     if appended is None:
         return Arrival(origin.read(), delivery, is_rewrite=True)
@@ -97,6 +111,33 @@ def store_days(
     return table.read_staged(staged)
 
 
+def _new_in_export(source: str, spec: TableSpec, target: Table) -> Arrival:
+    """Log the export's unknown files, and read those logged since ``target`` last took any.
+
+    If one of them has replaced a file of the same name, the whole export is a rewrite.
+    """
+    spark, export = target.spark, f"{source}/{spec.name}.parquet"
+    origin, log = Folder(spark, export).uri, Dataset(spark, target.location).table(EXPORT_FILES)
+    files = spark.read.format("binaryFile").load(export)
+    files = files.select("path", "length", F.col("modificationTime").alias("modified"))
+    unknown = files.join(log.read(), files.columns, "left_anti")
+    if not unknown.isEmpty():
+        stamp = {"origin": F.lit(origin), "receipt": F.lit(log.version + 1)}
+        log.append(log.stage(unknown.withColumns(stamp)))
+
+    taken = target.progress(origin)
+    by_file = log.read().where(F.col("origin") == origin).groupBy("path")
+    receipts = by_file.agg(F.min("receipt").alias("first"), F.max("receipt").alias("last"))
+    # Spark's own reader holds the names of the files that it reads on the driver too.
+    due = receipts.where(F.col("last") > taken).join(files, "path", "left_semi").collect()
+    if not due:
+        return Arrival(no_rows(spark, spec.schema), Delivery(origin, taken))
+    is_rewrite = any(file.first <= taken for file in due)
+    paths = [export] if is_rewrite else [literal_path(file.path) for file in due]
+    delivery = Delivery(origin, max(file.last for file in due))
+    return Arrival(spark.read.schema(spec.schema).parquet(*paths), delivery, is_rewrite)
+
+
 def _is_new(table: Table, delivery: Delivery) -> bool:
     if table.has(delivery):
         logger.info("%s has already taken %s", table.spec.name, delivery)

@@ -47,7 +47,30 @@ def page(endpoint, content, run=at(), requested_id=None, status=200) -> dict:
     }
 
 
-def arrow_table(spec: TableSpec, rows: list[dict]) -> pa.Table:
+def sound_run(run, coin="x", venue_name="Alpha") -> list[dict]:
+    """The assets, exchanges and markets page of a run that gives one coin one route."""
+    markets = [
+        {"exchangeId": place, "baseId": coin, "quoteId": "tether", "priceQuote": price}
+        for place, price in (("a", 1), ("b", 2))
+    ]
+    return [
+        page("assets", [{"id": coin, "name": coin}], run),
+        page("exchanges", [{"exchangeId": "a", "name": venue_name}], run),
+        page("markets", markets, run, coin),
+    ]
+
+
+def save_responses(folder: Path, pages: list[dict]) -> str:
+    """Add pages to a run's folder of response files."""
+    for response in pages:
+        place = folder / response["endpoint"] / (response["requested_id"] or "")
+        place.mkdir(parents=True, exist_ok=True)
+        status = "" if response["http_status"] == 200 else f".status-{response['http_status']}"
+        (place / f"{len(list(place.iterdir()))}{status}.json").write_text(response["body"])
+    return str(folder)
+
+
+def arrow_table(spec: TableSpec, rows: list[dict], first_id: int = 0) -> pa.Table:
     """Rows under a table's schema, with numbers in text columns spelled out."""
     schema = to_arrow_schema(spec.schema)
 
@@ -55,7 +78,8 @@ def arrow_table(spec: TableSpec, rows: list[dict]) -> pa.Table:
         return str(value) if value is not None and schema.field(name).type == pa.string() else value
 
     rows = [{name: stored(name, value) for name, value in row.items()} for row in rows]
-    return pa.Table.from_pylist([{"page_id": i, **row} for i, row in enumerate(rows)], schema)
+    numbered = enumerate(rows, first_id)
+    return pa.Table.from_pylist([{"page_id": i, **row} for i, row in numbered], schema)
 
 
 def land(folder: Path | str, **tables: list[dict]) -> None:
@@ -63,8 +87,9 @@ def land(folder: Path | str, **tables: list[dict]) -> None:
     for name, rows in tables.items():
         table = Path(folder, f"{SPECS[name].name}.parquet")
         table.mkdir(parents=True, exist_ok=True)
-        file = table / f"part-{len(list(table.iterdir())):03d}.parquet"
-        pq.write_table(arrow_table(SPECS[name], rows), file)
+        number = len(list(table.iterdir()))
+        file = table / f"part-{number:03d}.parquet"
+        pq.write_table(arrow_table(SPECS[name], rows, first_id=number * 10**6), file)
 
 
 def write_source(folder: Path, **tables: list[dict]) -> str:

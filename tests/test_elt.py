@@ -12,9 +12,10 @@ from pyspark.errors import AnalysisException
 
 from quotelake.plans.creation import create_tables
 from quotelake.plans.elt import ELT_RUNS, FailedRuns, pages_to_best_spread, run_elt
-from quotelake.plans.loading import landed_runs, load_in_order, load_raw_assets, load_raw_markets
+from quotelake.plans.inbox import RECEIVED_PAGES, Inbox
+from quotelake.plans.loading import load_in_order, load_raw_assets, load_raw_markets
 from quotelake.sources.landing import land_responses
-from quotelake.sources.raw import read_assets, read_history, read_pages
+from quotelake.sources.raw import read_assets, read_history
 from quotelake.sources.schemas import (
     BEST_SPREAD,
     RAW_ASSETS,
@@ -24,19 +25,7 @@ from quotelake.sources.schemas import (
 )
 from quotelake.sources.tables import Dataset
 from tests.faults import stopped_before_changing
-from tests.rows import asset, at, files_under, land, page, values, venue
-
-
-def sound_run(run, coin="x", venue_name="Alpha"):
-    markets = [
-        {"exchangeId": place, "baseId": coin, "quoteId": "tether", "priceQuote": price}
-        for place, price in (("a", 1), ("b", 2))
-    ]
-    return [
-        page("assets", [{"id": coin, "name": coin}], run),
-        page("exchanges", [{"exchangeId": "a", "name": venue_name}], run),
-        page("markets", markets, run, coin),
-    ]
+from tests.rows import asset, at, files_under, land, page, save_responses, sound_run, values, venue
 
 
 def test_creating_tables_again_changes_nothing(spark, source, location):
@@ -65,9 +54,10 @@ def test_a_load_appends_only_new_runs_and_reports_failed_ones(spark, source, loc
     assert stored == [("first",), ("history",), ("second",)]
 
 
-def test_a_run_without_entries_writes_no_file(spark, source, location):
+def test_a_run_without_entries_is_only_noted_as_received(spark, source, location):
     assert values(load_raw_assets(spark, source(pages=[page("assets", [])]), location)) == []
-    assert not any(path.is_file() for path in files_under(location))
+    written = [path for path in files_under(location) if path.is_file()]
+    assert all(RECEIVED_PAGES.name in path.parts for path in written)
 
 
 def test_markets_load_once_per_page_and_only_for_listed_assets(spark, source):
@@ -79,20 +69,23 @@ def test_markets_load_once_per_page_and_only_for_listed_assets(spark, source):
 
 @pytest.mark.parametrize("steps_before_stop", [1, 2, 3, 5])
 def test_a_load_resumes_from_wherever_it_stopped(spark, source, location, steps_before_stop):
-    pages = read_pages(spark, source(pages=sound_run(at(0)) + sound_run(at(0, 0.5))))
-    runs, dataset = landed_runs(pages), Dataset(spark, location)
+    folder, dataset = source(pages=sound_run(at(0)) + sound_run(at(0, 0.5))), Dataset(spark, location)
+
+    def start():
+        inbox = Inbox(folder, dataset).receive()
+        return load_in_order(inbox, inbox.runs(*map(dataset.table, RAW_TABLES)))
 
     def sizes():
         return [table.count() for table in read_history(spark, location)]
 
     for spec, _ in read_history(spark, source()).with_specs():
         dataset.table(spec).create()
-    done = list(islice(load_in_order(pages, runs, dataset), steps_before_stop))
+    done = list(islice(start(), steps_before_stop))
     assert sum(sizes()) == sum(step.row_count for step in done)
-    list(load_in_order(pages, runs, dataset))
+    list(start())
     assert sizes() == [2, 2, 4]
     stored = files_under(location)
-    assert not any(step.row_count for step in load_in_order(pages, runs, dataset))
+    assert not any(step.row_count for step in start())
     assert files_under(location) == stored
 
 
@@ -121,13 +114,13 @@ def test_each_run_gets_its_outcome_and_failures_reach_the_caller(spark, tmp_path
     assert values(Dataset(spark, location).table(BEST_SPREAD).read(), "batch") == [(at(1),)]
 
 
-@pytest.mark.parametrize("table", [RAW_MARKETS, ELT_RUNS], ids=lambda spec: spec.name)
+@pytest.mark.parametrize("table", [RECEIVED_PAGES, RAW_MARKETS, ELT_RUNS], ids=lambda t: t.name)
 def test_a_stopped_run_is_finished_by_the_next_start(spark, source, location, table):
     folder = source(pages=sound_run(at(0)))
     create_tables(spark, folder, location)
     with stopped_before_changing(table):
         run_elt(spark, folder, location)
-    assert values(run_elt(spark, folder, location), "outcome", "spread_rows") == [("OK", 1)]
+    assert values(run_elt(spark, folder, location)) == [(at(0), 1, 1, 2, "OK", 1, 1)]
     assert [rows.count() for rows in read_history(spark, location)] == [1, 1, 2]
 
 
@@ -142,14 +135,57 @@ def test_scheduled_runs_see_new_venue_names_and_keep_old_ones(spark, source, loc
 
 
 def test_a_new_dataset_can_be_fed_with_response_files_alone(spark, tmp_path, location):
-    for response in sound_run(at(0)):
-        folder = tmp_path / "responses" / response["endpoint"] / (response["requested_id"] or "")
-        folder.mkdir(parents=True)
-        (folder / "1.json").write_text(response["body"])
-    land_responses(spark, str(tmp_path / "responses"), location, run=at(0))
+    *listings, markets = sound_run(at(0))
+    land_responses(spark, save_responses(tmp_path / "run", listings), location, run=at(0))
+    assert values(run_elt(spark, location, location)) == [(at(0), 1, 1, 0, "DQ_ERROR_03", 0, 0)]
+    land_responses(spark, save_responses(tmp_path / "run", [markets]), location)
     assert values(run_elt(spark, location, location)) == [(at(0), 1, 1, 2, "OK", 1, 1)]
 
 
+@pytest.mark.parametrize("failed", [page("assets", ""), page("assets", [{"id": "y"}], status=503)])
+def test_an_empty_or_refused_response_file_fails_its_run(spark, tmp_path, location, failed):
+    folder = save_responses(tmp_path / "run", [*sound_run(at(0)), failed])
+    land_responses(spark, folder, location, run=at(0))
+    assert values(run_elt(spark, location, location)) == [(at(0), 0, 0, 0, "LOAD_ERROR", 0, 0)]
+
+
+def test_pages_that_land_in_two_parts_give_the_same_tables(spark, source, tmp_path):
+    x_assets, venues, x_markets = sound_run(at(0))
+    y_assets, _, y_markets = sound_run(at(0), "y")
+    early, late = [x_assets, venues, x_markets, y_markets], [y_assets, x_markets, venues]
+    at_once, in_parts = str(tmp_path / "at_once"), str(tmp_path / "in_parts")
+    run_elt(spark, source(pages=early + late), at_once)
+    run_elt(spark, folder := source(pages=early), in_parts)
+    land(folder, pages=late)
+    assert values(run_elt(spark, folder, in_parts)) == [(at(0), 2, 2, 6, "OK", 2, 2)]
+    for spec in (*RAW_TABLES, *REFINED_TABLES, ELT_RUNS):
+        one, other = (Dataset(spark, place).table(spec).read() for place in (at_once, in_parts))
+        assert values(one) == values(other)
+    stored = files_under(in_parts)
+    run_elt(spark, folder, in_parts)
+    assert files_under(in_parts) == stored
+
+
+def test_a_late_failed_listing_page_is_reported_and_stops_its_run(spark, source, location):
+    run_elt(spark, folder := source(pages=sound_run(at(0))), location)
+    land(folder, pages=[page("exchanges", "", at(0)), sound_run(at(0))[2]])
+    with pytest.raises(FailedRuns, match="LOAD_ERROR"):
+        run_elt(spark, folder, location, raise_on_failure=True)
+    assert values(run_elt(spark, folder, location)) == [(at(0), 1, 1, 2, "LOAD_ERROR", 1, 1)]
+
+
+def test_a_markets_page_loads_once_whether_it_or_its_asset_lands_first(spark, source, location):
+    x_assets, _, x_markets = sound_run(at(0))
+    y_assets, _, y_markets = sound_run(at(0), "y")
+    folder = source()
+    for pages, coins in [([x_assets, y_markets], ""), ([x_markets], "xx"), ([y_assets] * 2, "yy")]:
+        land(folder, pages=pages)
+        assert values(load_raw_markets(spark, folder, location), "base_id") == list(zip(coins))
+    land(folder, pages=[y_assets])
+    assert values(load_raw_markets(spark, folder, location)) == []
+    assert values(load_raw_assets(spark, folder, location), "asset_id") == list(zip("xyyy"))
+
+
 def test_a_mistyped_source_is_not_taken_for_an_empty_history(spark, tmp_path, location):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         create_tables(spark, str(tmp_path / "nowhere"), location)

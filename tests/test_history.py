@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from quotelake.analytics.summaries import approx_distinct_markets
@@ -31,7 +34,7 @@ from quotelake.sources.raw import read_markets, read_venues
 from quotelake.sources.schemas import RAW_MARKETS
 from quotelake.sources.tables import Dataset
 from tests.faults import stopped_before_changing
-from tests.rows import asset, at, files_under, market, values, venue
+from tests.rows import arrow_table, asset, at, files_under, land, market, values, venue
 
 
 def test_a_backfill_replaces_the_days_it_covers_and_no_others(spark, source, location):
@@ -119,6 +122,40 @@ def test_merges_do_not_depend_on_the_order_of_deliveries(spark, source, location
     assert values(current) == [("a", "x", "tether", 2, 5, at(0), at(1))]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [merge_current_markets, merge_venue_directory, update_spread_history, approx_distinct_markets],
+)
+def test_files_added_to_an_export_are_taken_once(spark, source, location, job):
+    folder = source(markets=[market("a", "x", 1)], venues=[venue("a", "first")])
+    before = values(job(spark, folder, location))
+    markets = [market("b", "x", 2), market("a", "y", 3, run=at(1))]
+    land(folder, markets=markets, venues=[venue("b", "second")])
+    assert values(job(spark, folder, location)) == values(job(spark, folder)) != before
+    stored = files_under(location)
+    job(spark, folder, location)
+    assert files_under(location) == stored
+
+
+def test_an_export_file_that_was_replaced_is_not_counted_twice(spark, source, location):
+    markets = [market("a", "x", 1), market("b", "x", 2)]
+    update_spread_history(spark, folder := source(markets=markets[:1]), location)
+    (file,) = Path(folder, "raw_markets.parquet").iterdir()
+    pq.write_table(arrow_table(RAW_MARKETS, markets), file)
+    assert values(update_spread_history(spark, folder, location), "quote_count") == [(2,)]
+
+
+def test_a_venue_renamed_in_every_batch_shows_the_name_of_the_time(spark, source):
+    runs = [at(0, 2 * step) for step in range(1000)]
+    folder = source(
+        assets=[asset("x", run=run) for run in runs],
+        venues=[venue("a", f"n{step}", at(0, 2 * step - 1)) for step in range(1000)],
+        markets=[market(*row, run=run) for run in runs for row in (("a", "x", 1), ("b", "x", 2))],
+    )
+    routes = backfill_best_spread(spark, folder)
+    assert values(routes, "batch", "buy_venue") == [(run, f"N{n}") for n, run in enumerate(runs)]
+
+
 def test_every_market_row_is_either_typed_or_quarantined(spark, source, location):
     markets = [
         market("fine", "x", " -1 ", " nan ", volume_percent=""),

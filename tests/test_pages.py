@@ -41,6 +41,7 @@ BROKEN_BODIES = [
     '{"data": [{"id": 01.5}]}',
     '{"data": [{"id": 1.5.2}]}',
     '{"data": [{"id": 1.}]}',
+    '{"data": [{1.5: 1}]}',
     "{'data': []}",
 ]
 
@@ -63,10 +64,11 @@ def test_fields_are_listed_for_sound_pages_only(spark, source):
 
 def test_values_keep_the_text_that_was_sent(spark, source):
     unquoted = ["0.00001230", "1.50", "-0", "1E+5", "12345678.5", "1" * 30, "true", '{"a":1.10}']
+    unquoted += ["12345678901234567.891", "[0.00001230,[1.50],-7]", '{"a":1.50,"b%":2.50,"":1e0}']
     stored = {text: text for text in unquoted}
     stored |= {'" N/A "': " N/A ", r'"a\":1.50,\"b"': 'a":1.50,"b', "null": None}
-    stored |= {json.dumps("é"): "é"}
-    entries = [f'{{"rank": {i}, "name" :\n {sent} }}' for i, sent in enumerate(stored)]
+    stored |= {json.dumps(text): text for text in ("é", "[1.50]\\", '"' * 50_000)}
+    entries = [f'{{"rank": {i}, "name"{" " * 17}:\n {sent} }}' for i, sent in enumerate(stored)]
     pages = [page("exchanges", f'{{"data": [{", ".join(entries)}]}}')]
     rows = raw_rows(read_pages(spark, source(pages=pages)), VENUE_FEED)
     expected = {str(i): text for i, text in enumerate(stored.values())}

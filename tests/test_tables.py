@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake.plans.creation import describe_dataset
 from quotelake.sources.catalog import register_views
+from quotelake.sources.files import Folder
 from quotelake.sources.schemas import BEST_SPREAD, COUNT, RUN_COLUMN, TEXT
 from quotelake.sources.tables import Dataset, Delivery, Staged, TableSpec, columns
 from quotelake.workspace import materialize, shared_folder
@@ -89,6 +90,25 @@ def test_parts_of_one_write_go_live_one_at_a_time(spark, dataset):
     assert values(table.read(), "note") == [("a",), ("b",)]
 
 
+@pytest.mark.parametrize("versions", [1, 2, 3, 8, 10_000])
+def test_a_table_opens_without_listing_its_versions(dataset, monkeypatch, versions):
+    dataset.table(DAILY).create()
+    first = Path(dataset.table(DAILY).versions_path, "0000000001.json")
+    for version in range(2, versions + 1):
+        first.with_stem(f"{version:010d}").hardlink_to(first)
+    monkeypatch.delattr(Folder, "names")
+    assert dataset.table(DAILY).version == versions
+
+
+def test_the_small_folders_of_past_days_are_gathered(spark, dataset):
+    table = dataset.table(DAILY)
+    for _ in range(3):
+        table.append(table.stage(notes(spark, past=0, present=1)))
+    before = values(table.read())
+    table.gather_days(most_folders=2)
+    assert values(table.read()) == before and len(table.folders) == 1 + 3
+
+
 def test_a_writer_that_was_overtaken_fails(dataset):
     first, second = dataset.table(DAILY), dataset.table(DAILY)
     first.append(Staged(), Delivery("first"))
@@ -127,9 +147,9 @@ def test_catalog_views_show_the_live_rows_with_their_descriptions(spark, dataset
     daily.append(daily.stage(notes(spark, a=0, b=1)))
     daily.replace_days([at(1).date()], daily.stage(notes(spark, c=1)))
     dataset.table(BEST_SPREAD).create()
+    register_views(dataset, "lake")
     for size in (3, 1):
         ids.replace(ids.stage(spark.range(size)))
-        register_views(dataset, "lake")
         assert spark.table("lake.sorted").count() == size
     assert values(spark.table("lake.daily"), "note") == [("a",), ("c",)]
     assert values(spark.table("lake.best_spread"), *BEST_SPREAD.schema.names) == []
