@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as files land.
 
 No row is ever too late for these jobs, so no watermark could bound a state store. They keep their
-state in stored tables instead, where a micro-batch reads and rewrites only the days it touches.
+state in stored tables instead, where a micro-batch rewrites only what its rows change.
 """

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import local_day
 from quotelake.functions.market import is_dollar
+from quotelake.operators.shaping import stack
 from quotelake.sources.schemas import (
     BASE_COLUMN,
     BATCH_COLUMN,
     COUNT,
     DAY,
+    FLAG,
     NUMBER,
     QUOTE_COLUMN,
     RAW_MARKETS,
@@ -19,15 +21,16 @@ from quotelake.sources.schemas import (
 )
 from quotelake.sources.tables import Dataset, TableSpec, columns
 from quotelake.sources.typed import MARKET_KEY, identified_markets
-from quotelake.sources.updates import Arrival, append_once, rework_changed_days
-from quotelake.streaming.runner import Pace, follow, read_stream
+from quotelake.sources.updates import Arrival
+from quotelake.streaming.runner import Inflow, Pace, follow
+from quotelake.streaming.state import take_news
 
 _LOCAL_DATE = ("local_date", DAY, "The batch's date on the dashboard's clock")
 
 MARKET_SIGHTINGS = TableSpec(
     name="market_sightings",
     layer="state",
-    description="Every market row that has arrived, reduced to its ids and volume.",
+    description="Each market in each batch as first seen, and again with any larger volume.",
     schema=columns(
         _LOCAL_DATE,
         BATCH_COLUMN,
@@ -35,6 +38,7 @@ MARKET_SIGHTINGS = TableSpec(
         BASE_COLUMN,
         QUOTE_COLUMN,
         ("volume", NUMBER, "Dollars traded in the last 24 hours"),
+        ("is_first", FLAG, "Whether the market had not been seen in this batch"),
     ),
     by_day_of="local_date",
 )
@@ -57,29 +61,44 @@ def stream_daily_venue_activity(
     spark: SparkSession, source: str, location: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Count each venue's observations per local day, however late or often a row is delivered."""
-    dataset, markets = Dataset(spark, location), read_stream(spark, source, RAW_MARKETS, pace)
-    sightings = identified_markets(markets).select(
-        local_day("batch").alias("local_date"), "batch", *MARKET_KEY, "volume"
-    )
+    dataset, sightings = Dataset(spark, location), Inflow(source, [RAW_MARKETS], _sightings)
     follow(sightings, "daily_venue_activity", dataset, take_sightings, pace)
     return dataset.table(DAILY_VENUE_ACTIVITY).read()
 
 
 def take_sightings(dataset: Dataset, sightings: Arrival) -> None:
-    """Log market rows, and count again the days that they fall on."""
-    log = dataset.table(MARKET_SIGHTINGS)
-    append_once(log, sightings, shuffle=False)
-    rework_changed_days(log, dataset.table(DAILY_VENUE_ACTIVITY), _daily_activity)
-
+    """Add the observations that are new, and any larger volumes, to the totals of their days."""
+    log, activity = dataset.table(MARKET_SIGHTINGS), dataset.table(DAILY_VENUE_ACTIVITY)
 
-def _daily_activity(sightings: DataFrame) -> DataFrame:
-    return (
-        sightings.groupBy("local_date", "batch", *MARKET_KEY)
-        .agg(F.max("volume").alias("volume"))
-        .groupBy("local_date", "venue_id")
-        .agg(
-            F.count("*").alias("observation_count"),
-            F.count_if(is_dollar("quote_id")).alias("dollar_count"),
-            F.max("volume").alias("max_volume"),
+    def add_to_totals(news: DataFrame, _: DataFrame) -> None:
+        days = [row[0] for row in news.select("local_date").distinct().collect()]
+        additions = {
+            "observation_count": F.col("is_first").cast("long"),
+            "dollar_count": (F.col("is_first") & is_dollar("quote_id")).cast("long"),
+            "max_volume": F.col("volume"),
+        }
+        both = stack([activity.read(days), news.withColumns(additions)])
+        totals = both.groupBy("local_date", "venue_id").agg(
+            F.sum("observation_count").alias("observation_count"),
+            F.sum("dollar_count").alias("dollar_count"),
+            F.max("max_volume").alias("max_volume"),
         )
+        activity.replace_days(days, activity.stage(totals), sightings.delivery)
+
+    take_news(log, activity, sightings, _news, add_to_totals)
+
+
+def _sightings(raw_markets: DataFrame) -> DataFrame:
+    local_date = local_day("batch").alias("local_date")
+    return identified_markets(raw_markets).select(local_date, "batch", *MARKET_KEY, "volume")
+
+
+def _news(sightings: DataFrame, known: DataFrame) -> DataFrame:
+    """The observations that were not known, or not with so large a volume."""
+    both = stack([sightings, known.withColumn("known_volume", F.col("volume"))])
+    observations = both.groupBy("local_date", "batch", *MARKET_KEY).agg(
+        F.max("volume").alias("volume"),
+        F.max("known_volume").alias("known_volume"),
+        (F.count("is_first") == 0).alias("is_first"),
     )
+    return observations.where(F.col("is_first") | ~F.equal_null("volume", "known_volume"))

@@ -17,7 +17,7 @@ from quotelake.sources.pages import FEEDS, parse_pages, raw_rows
 from quotelake.sources.schemas import API_PAGES, COUNT, RUN_COLUMN, TEXT
 from quotelake.sources.tables import Dataset, TableSpec, columns
 from quotelake.sources.updates import Arrival, Transform, append_once
-from quotelake.streaming.runner import Pace, follow, read_stream
+from quotelake.streaming.runner import Inflow, Pace, follow
 from quotelake.workspace import concurrently
 
 REJECTED_PAGES = TableSpec(
@@ -50,7 +50,7 @@ def stream_load_pages(
     Returns, per run and endpoint, the pages seen and rejected and the rows that the tables hold.
     """
     dataset = Dataset(spark, location)
-    follow(read_stream(spark, source, API_PAGES, pace), "load_pages", dataset, take_pages, pace)
+    follow(Inflow(source, [API_PAGES]), "load_pages", dataset, take_pages, pace)
 
     key, one = ["batch_ts", "endpoint"], F.lit(1)
     stored = [

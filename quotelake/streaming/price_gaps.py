@@ -25,8 +25,9 @@ from quotelake.sources.schemas import (
 )
 from quotelake.sources.tables import Dataset, TableSpec, columns
 from quotelake.sources.typed import ASSET_IN_BATCH, dollar_quotes, typed_assets
-from quotelake.sources.updates import Arrival, append_once, changed_days
-from quotelake.streaming.runner import Pace, follow, read_stream
+from quotelake.sources.updates import Arrival
+from quotelake.streaming.runner import Inflow, Pace, follow
+from quotelake.streaming.state import take_news
 
 # The listed prices in one band differ by at most about this share.
 _BAND_WIDTH = 0.01
@@ -34,7 +35,7 @@ _BAND_WIDTH = 0.01
 PRICE_REPORTS = TableSpec(
     name="price_reports",
     layer="state",
-    description="The dollar quotes and listed prices that have arrived; a row is one or the other.",
+    description="Each distinct dollar quote and listed price so far; a row is one or the other.",
     schema=columns(
         BATCH_COLUMN,
         ASSET_COLUMN,
@@ -68,28 +69,24 @@ def stream_price_gap_alerts(
 
     Either side may arrive first, and any time later. Returns all alerts.
     """
-    dataset = Dataset(spark, location)
-    quotes = dollar_quotes(read_stream(spark, source, RAW_MARKETS, pace))
-    listings = typed_assets(read_stream(spark, source, RAW_ASSETS, pace), F.col("price") > 0)
-    reports = stack(
-        [
-            quotes.select(*ASSET_IN_BATCH, "venue_id", "quote_id", "price"),
-            listings.select(*ASSET_IN_BATCH, F.col("price").alias("listed_price")),
-        ]
-    )
+    dataset, reports = Dataset(spark, location), Inflow(source, [RAW_MARKETS, RAW_ASSETS], _reports)
     follow(reports, "price_gap_alerts", dataset, partial(take_reports, low, high), pace)
     return dataset.table(PRICE_GAP_ALERTS).read()
 
 
 def take_reports(low: float, high: float, dataset: Dataset, reports: Arrival) -> None:
-    """Log quotes and listed prices, and append the alerts that their days did not have yet."""
+    """Pair new quotes with all listed prices of their batch, and known quotes with the new ones."""
     log, alerts = dataset.table(PRICE_REPORTS), dataset.table(PRICE_GAP_ALERTS)
-    append_once(log, reports, shuffle=False)
-    days, caught_up = changed_days(log, alerts)
-    if days:
-        gaps = price_gaps(log.read(days), low, high)
-        fresh = gaps.join(alerts.read(days), PRICE_REPORTS.schema.names, "left_anti")
-        alerts.append(alerts.stage(fresh), caught_up)
+    is_quote = F.isnotnull("price")
+
+    def append_alerts(news: DataFrame, known: DataFrame) -> None:
+        of_new_quotes = news.union(known.where(~is_quote))
+        of_new_listings = known.where(is_quote).union(news.where(~is_quote))
+        gaps = stack(price_gaps(pairs, low, high) for pairs in (of_new_quotes, of_new_listings))
+        alerts.append(alerts.stage(gaps), reports.delivery)
+        alerts.gather_days()
+
+    take_news(log, alerts, reports, _news, append_alerts)
 
 
 def price_gaps(reports: DataFrame, low: float, high: float) -> DataFrame:
@@ -116,3 +113,15 @@ def price_gaps(reports: DataFrame, low: float, high: float) -> DataFrame:
     return lookup(straying, listed, band, condition=~ratio.between(low, high)).select(
         *PRICE_REPORTS.schema.names, ratio.alias("ratio")
     )
+
+
+def _reports(raw_markets: DataFrame, raw_assets: DataFrame) -> DataFrame:
+    listings = typed_assets(raw_assets, F.col("price") > 0)
+    quotes = dollar_quotes(raw_markets).select("batch", "asset_id", "venue_id", "quote_id", "price")
+    return stack([quotes, listings.select(*ASSET_IN_BATCH, F.col("price").alias("listed_price"))])
+
+
+def _news(reports: DataFrame, known: DataFrame) -> DataFrame:
+    both = stack([reports, known.withColumn("known", F.lit(True))])
+    counted = both.groupBy(*known.columns).agg(F.count("known").alias("known"))
+    return counted.where(F.col("known") == 0)

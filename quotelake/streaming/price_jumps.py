@@ -1,8 +1,8 @@
 """Alerts on jumps in a coin's listed price, corrected as late rows arrive.
 
-A late row changes its own step and the coin's next one, so the days from the oldest new row on are
-reworked. Older days are never read: a coin's last price before them is on record, either in its
-first step within the reworked days or, if it has none there, as its last known price.
+A new price changes its own step and the coin's next one, and only the days of those are rewritten.
+Days before the oldest new price are never read: a coin's last price before them is on record, either
+in its first step from then on or, if it has none, as its last known price.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from pyspark.sql.types import StructType
 from quotelake.functions.clock import utc_day
 from quotelake.operators.shaping import stack
 from quotelake.sources.schemas import ASSET_COLUMN, BATCH_COLUMN, INSTANT, NUMBER, RAW_ASSETS
-from quotelake.sources.tables import Dataset, TableSpec, columns
-from quotelake.sources.typed import typed_assets
+from quotelake.sources.tables import Dataset, Delivery, Table, TableSpec, columns
+from quotelake.sources.typed import ASSET_IN_BATCH, typed_assets
 from quotelake.sources.updates import Arrival, merge_once, rework_changed_days
-from quotelake.streaming.runner import Pace, follow, read_stream
+from quotelake.streaming.runner import Inflow, Pace, follow
+from quotelake.streaming.state import same_batches
+from quotelake.workspace import materialize, materialize_counted
 
 LAST_PRICES = TableSpec(
     name="last_listed_prices",
@@ -64,23 +66,26 @@ def stream_price_jumps(
 
     Alerts that a late row disproves are removed. Returns the table.
     """
-    dataset, assets = Dataset(spark, location), read_stream(spark, source, RAW_ASSETS, pace)
-    prices = typed_assets(assets, F.col("price") > 0).select(*LAST_PRICES.schema.names)
+    dataset, prices = Dataset(spark, location), Inflow(source, [RAW_ASSETS], _prices)
     follow(prices, "price_jumps", dataset, partial(take_prices, low, high), pace)
     return dataset.table(PRICE_JUMP_ALERTS).read()
 
 
 def take_prices(low: float, high: float, dataset: Dataset, prices: Arrival) -> None:
-    """Work listed prices of any age into the steps, then bring last prices and alerts in line."""
+    """Work listed prices of any age into the steps, then bring last prices and alerts in line.
+
+    A price that is no higher than the known one of its coin and batch changes nothing.
+    """
     steps, last_prices = dataset.table(PRICE_STEPS), dataset.table(LAST_PRICES)
-    first_day = prices.rows.select(F.min(utc_day("batch"))).first()[0]
-    if first_day is None:
-        return
     if not steps.has(prices.delivery):
-        days = [day for day in steps.days if day >= first_day]
-        known = stack([prices.rows, _both_ends(steps.read(days)), last_prices.read()])
-        reworked = _steps(known).where(utc_day("batch") >= first_day)
-        steps.replace_days(days, steps.stage(reworked), prices.delivery)
+        known = same_batches(steps, prices.rows).withColumnRenamed("price", "known_price")
+        highest = [F.max(name).alias(name) for name in ("price", "known_price")]
+        both = stack([prices.rows, known]).groupBy(*ASSET_IN_BATCH).agg(*highest)
+        is_higher = F.col("price") > F.zeroifnull("known_price")
+        news, news_count = materialize_counted(both.where(is_higher).drop("known_price"))
+        if not news_count:
+            return
+        _rework_steps(steps, news, last_prices.read(), prices.delivery)
     merge_once(last_prices, prices, _last_prices)
     rework_changed_days(
         steps,
@@ -89,12 +94,30 @@ def take_prices(low: float, high: float, dataset: Dataset, prices: Arrival) -> N
     )
 
 
-def _steps(prices: DataFrame) -> DataFrame:
+def _prices(raw_assets: DataFrame) -> DataFrame:
+    return typed_assets(raw_assets, F.col("price") > 0).select(*LAST_PRICES.schema.names)
+
+
+def _rework_steps(steps: Table, news: DataFrame, last_prices: DataFrame, delivery: Delivery) -> None:
+    """Replace the steps that start or end at a new price."""
+    first_day = news.select(F.min(utc_day("batch"))).first()[0]
+    later = steps.read([day for day in steps.days if day >= first_day])
+    known = stack([_both_ends(later), last_prices])
+    known = known.join(news.select("asset_id").distinct(), "asset_id", "left_semi")
+    changed = materialize(_steps_beside_news(stack([known, news.withColumn("new", F.lit(True))])))
+    days = [row[0] for row in changed.select(utc_day("batch")).distinct().collect()]
+    unchanged = steps.read(days).join(changed, ASSET_IN_BATCH, "left_anti")
+    steps.replace_days(days, steps.stage(stack([unchanged, changed])), delivery)
+
+
+def _steps_beside_news(prices: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("asset_id").orderBy("batch")
+    previous = {f"previous_{name}": F.lag(name).over(in_time) for name in ("batch", "price", "new")}
     return (
         prices.groupBy("asset_id", "batch")
-        .agg(F.max("price").alias("price"))
-        .withColumns({f"previous_{name}": F.lag(name).over(in_time) for name in ("batch", "price")})
+        .agg(F.max("price").alias("price"), F.bool_or("new").alias("new"))
+        .withColumns(previous)
+        .where(F.col("new") | F.col("previous_new"))
         .withColumn("ratio", F.col("price") / F.col("previous_price"))
     )
 

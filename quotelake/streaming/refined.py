@@ -20,7 +20,7 @@ from quotelake.plans.routes import (
     named_routes,
     route_ends,
 )
-from quotelake.plans.venues import display_names, with_venue_names
+from quotelake.plans.venues import display_names, read_current_venues, with_venue_names
 from quotelake.sources.raw import read_recent
 from quotelake.sources.schemas import (
     ASSET_COLUMN,
@@ -35,7 +35,7 @@ from quotelake.sources.schemas import (
 )
 from quotelake.sources.tables import Dataset, TableSpec, columns
 from quotelake.sources.updates import Arrival, merge_once
-from quotelake.streaming.runner import Pace, follow, read_stream
+from quotelake.streaming.runner import Inflow, Pace, follow
 from quotelake.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -60,6 +60,12 @@ ROUTE_ENDS = TableSpec(
         ("sell", _MARKET, "The dearest market"),
     ),
 )
+OVERVIEW_SO_FAR = TableSpec(
+    name="overview_so_far",
+    layer="state",
+    description="The overview rows that the stream has seen of its newest batch.",
+    schema=MARKET_OVERVIEW.schema,
+)
 
 
 def stream_best_spread(
@@ -77,10 +83,10 @@ def stream_best_spread(
         logger.error("%s: there are no assets to find routes for", NO_SOURCE)
         return no_rows(spark, BEST_SPREAD.schema)
     name = f"best_spread-{batch:%Y%m%dT%H%M%S}"
-    markets = in_batches(read_stream(spark, source, RAW_MARKETS, pace), batch)
-    venue_names = materialize(display_names(recent.venues))
+    markets = Inflow(source, [RAW_MARKETS], lambda rows: dollar_markets(in_batches(rows, batch)))
+    venue_names = materialize(display_names(read_current_venues(spark, source) or recent.venues))
     take = partial(take_markets, batch, in_batches(recent.assets, batch), venue_names)
-    follow(dollar_markets(markets), name, dataset, take, pace)
+    follow(markets, name, dataset, take, pace)
 
     published = dataset.table(BEST_SPREAD)
     is_current = 0 <= published.progress(name) == dataset.table(ROUTE_ENDS).progress(name)
@@ -108,20 +114,28 @@ def stream_market_overview(
     spark: SparkSession, source: str, location: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the market overview on the newest batch that has arrived, and return it."""
-    dataset, assets = Dataset(spark, location), read_stream(spark, source, RAW_ASSETS, pace)
-    follow(assets.select(*OVERVIEW_INPUTS), "market_overview", dataset, take_assets, pace)
+    dataset = Dataset(spark, location)
+    assets = Inflow(source, [RAW_ASSETS], lambda rows: rows.select(*OVERVIEW_INPUTS))
+    follow(assets, "market_overview", dataset, take_assets, pace)
     return dataset.table(MARKET_OVERVIEW).read()
 
 
 def take_assets(dataset: Dataset, raw_assets: Arrival) -> None:
-    """A newer batch replaces the view, more of the same batch extends it, older ones do nothing."""
-    published, delivery = dataset.table(MARKET_OVERVIEW), raw_assets.delivery
+    """A newer batch replaces the view, more of the same batch extends it, older ones do nothing.
+
+    The stream publishes from a table of its own, since other jobs may publish the view too. It
+    leaves the view alone while one of them is a batch ahead.
+    """
+    seen, published = dataset.table(OVERVIEW_SO_FAR), dataset.table(MARKET_OVERVIEW)
+    delivery = raw_assets.delivery
     arrived = None if published.has(delivery) else newest_batch(raw_assets.rows)
-    live = newest_batch(published.read(), "batch") if published.folders else None
-    if arrived is None or (live is not None and arrived < live):
+
+    def is_ahead(table: Table) -> bool:
+        return bool(table.folders) and newest_batch(table.read(), "batch") > arrived
+
+    if arrived is None or is_ahead(seen):
         return
-    rows = overview_rows(in_batches(raw_assets.rows, arrived))
-    # A view that another job published already holds the rows that this stream has yet to see.
-    if arrived == live and published.progress(delivery.source) >= 0:
-        rows = rows.unionByName(published.read())
-    published.replace(published.stage(rows), delivery)
+    rows = raw_assets.transformed(lambda assets: overview_rows(in_batches(assets, arrived)))
+    merge_once(seen, rows, lambda known: known.where(F.col("batch") == arrived))
+    if not is_ahead(published):
+        published.replace(published.stage(seen.read()), delivery)

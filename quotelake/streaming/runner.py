@@ -1,44 +1,46 @@
-"""Reading landed files as a stream and handing each micro-batch to a job exactly once."""
+"""Following a source's tables as a stream and handing each micro-batch to a job exactly once."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from quotelake.sources.files import Folder
+from quotelake.operators.shaping import stack
+from quotelake.sources.files import Folder, literal_path
 from quotelake.sources.tables import Dataset, Delivery, TableSpec
-from quotelake.sources.updates import Arrival
+from quotelake.sources.updates import Arrival, Transform
+
+_FIRST_VERSIONS = "first_versions.json"
 
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream is driven.
 
-    Without an ``interval`` such as ``"1 minute"``, it works off what has landed and then stops.
+    Without an ``interval`` such as ``"1 minute"``, it works off what has landed and then stops. In
+    a dataset, each version of a table counts as one file.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
 
 
-def read_stream(spark: SparkSession, source: str, spec: TableSpec, pace: Pace) -> DataFrame:
-    """The files of a source's ``<table>.parquet`` as a stream, under the declared schema."""
-    export = f"{spec.name}.parquet"
-    if export not in Folder(spark, source).names():
-        raise FileNotFoundError(f"{source} has no {export} to follow")
-    # By default, Spark would pass over a file that lands with a modification time a week old.
-    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
-    reader = spark.readStream.schema(spec.schema).options(**options)
-    # As a glob, the path may be one file as well as a folder that files land in.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", source)
-    return reader.parquet(f"{folder}/{{{export}}}")
+@dataclass(frozen=True)
+class Inflow:
+    """Some tables of a source, and how to ``shape`` their new rows, one frame each, into one."""
+
+    source: str
+    tables: Sequence[TableSpec]
+    shape: Callable[..., DataFrame] = lambda rows: rows
 
 
 def follow(
-    stream: DataFrame,
+    inflow: Inflow,
     name: str,
     dataset: Dataset,
     take: Callable[[Dataset, Arrival], None],
@@ -49,16 +51,24 @@ def follow(
     The checkpoint lives with the dataset's tables. After a stop, Spark repeats the unfinished
     micro-batch under the same number, and every table that has noted the number skips it.
 
-    Spark cannot prune columns or push filters from inside ``take``, so narrow the stream first.
+    Spark cannot prune columns or push filters from inside ``take``, so let the inflow narrow them.
     """
-
-    def take_micro_batch(rows: DataFrame, number: int) -> None:
-        take(Dataset(rows.sparkSession, dataset.location), Arrival(rows, Delivery(name, number)))
+    origin = Dataset(dataset.spark, inflow.source)
+    checkpoint = f"{dataset.location}/checkpoints/{name}"
+    if all(origin.table(spec).exists for spec in inflow.tables):
+        stream, rows_of = _new_versions(origin, inflow, pace, Folder(dataset.spark, checkpoint))
+    else:
+        stream = inflow.shape(*[_new_files(origin, spec, pace) for spec in inflow.tables])
+        rows_of = None
+
+    def take_micro_batch(found: DataFrame, number: int) -> None:
+        rows = rows_of(found) if rows_of else found
+        take(Dataset(found.sparkSession, dataset.location), Arrival(rows, Delivery(name, number)))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(take_micro_batch)
-        .option("checkpointLocation", f"{dataset.location}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
@@ -66,3 +76,49 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _reader(origin: Dataset, pace: Pace) -> DataStreamReader:
+    # By default, Spark would pass over a file that lands with a modification time a week old.
+    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+    return origin.spark.readStream.options(**options)
+
+
+def _new_files(origin: Dataset, spec: TableSpec, pace: Pace) -> DataFrame:
+    """The files of a source's ``<table>.parquet`` as a stream, under the declared schema."""
+    export = f"{spec.name}.parquet"
+    if not Folder(origin.spark, origin.location).has(export):
+        raise FileNotFoundError(f"{origin.location} has no table {spec.name} and no {export}")
+    # As a glob, the path may be one file as well as a folder that files land in.
+    pattern = f"{literal_path(origin.location)}/{{{export}}}"
+    return _reader(origin, pace).schema(spec.schema).parquet(pattern)
+
+
+def _new_versions(
+    origin: Dataset, inflow: Inflow, pace: Pace, checkpoint: Folder
+) -> tuple[DataFrame, Transform]:
+    """A stream of the stored tables' version files, and how to get the rows that some brought.
+
+    Following the data files instead would also deliver rows that never went live.
+    """
+    if not checkpoint.has(_FIRST_VERSIONS):
+        present = {spec.name: origin.table(spec).version for spec in inflow.tables}
+        checkpoint.create(_FIRST_VERSIONS, json.dumps(present))
+    first = json.loads(checkpoint.read(_FIRST_VERSIONS))
+
+    def versions_of(spec: TableSpec) -> DataFrame:
+        folder = literal_path(origin.table(spec).versions_path)
+        files = _reader(origin, pace).text(f"{folder}/*.json", wholetext=True)
+        version = F.substring_index("_metadata.file_name", ".", 1).cast("long")
+        return files.select(F.lit(spec.name).alias("table"), version.alias("version"))
+
+    def rows_of(found: DataFrame) -> DataFrame:
+        versions, now = found.collect(), Dataset(found.sparkSession, origin.location)
+
+        def brought(spec: TableSpec) -> DataFrame:
+            own = [version for table, version in versions if table == spec.name]
+            return now.table(spec).appended_by(own, first[spec.name])
+
+        return inflow.shape(*map(brought, inflow.tables))
+
+    return stack(map(versions_of, inflow.tables)), rows_of

@@ -9,21 +9,29 @@ from pathlib import Path
 
 import pytest
 
+from quotelake.history.maintenance import repair_null_markers
 from quotelake.plans import sql as plans
 from quotelake.plans.publishing import build_market_overview
+from quotelake.sources.catalog import register_views
+from quotelake.sources.landing import land_responses
 from quotelake.sources.schemas import BEST_SPREAD, MARKET_OVERVIEW, RAW_VENUES
 from quotelake.sources.tables import Dataset
 from quotelake.streaming import sql
-from quotelake.streaming.activity import DAILY_VENUE_ACTIVITY, stream_daily_venue_activity
+from quotelake.streaming.activity import (
+    DAILY_VENUE_ACTIVITY,
+    MARKET_SIGHTINGS,
+    stream_daily_venue_activity,
+)
 from quotelake.streaming.pages import REJECTED_PAGES, stream_load_pages
-from quotelake.streaming.price_gaps import PRICE_GAP_ALERTS, stream_price_gap_alerts
+from quotelake.streaming.price_gaps import PRICE_GAP_ALERTS, PRICE_REPORTS, stream_price_gap_alerts
 from quotelake.streaming.price_jumps import LAST_PRICES, PRICE_STEPS, stream_price_jumps
 from quotelake.streaming.refined import stream_best_spread, stream_market_overview
 from quotelake.streaming.runner import Pace
+from quotelake.streaming.state import same_batches
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql
 from tests.faults import stopped_before_changing
-from tests.rows import asset, at, land, market, page, values
+from tests.rows import asset, at, land, market, page, save_responses, sound_run, values
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -34,6 +42,8 @@ STREAMS = [
     (stream_market_overview, ["assets"], MARKET_OVERVIEW, plans.MARKET_OVERVIEW),
     (stream_daily_venue_activity, ["markets"], DAILY_VENUE_ACTIVITY, sql.DAILY_VENUE_ACTIVITY),
     (stream_price_gap_alerts, ["markets", "assets"], PRICE_GAP_ALERTS, sql.PRICE_GAP_ALERTS),
+    (stream_daily_venue_activity, ["markets"], MARKET_SIGHTINGS, sql.DAILY_VENUE_ACTIVITY),
+    (stream_price_gap_alerts, ["markets", "assets"], PRICE_REPORTS, sql.PRICE_GAP_ALERTS),
     (stream_price_jumps, ["assets"], LAST_PRICES, sql.PRICE_JUMP_ALERTS),
 ]
 
@@ -56,21 +66,23 @@ def test_a_stream_survives_disorder_and_a_stop(spark, source, location, case):
 
 
 def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, source, location):
-    def wait_for_version(version):
+    def wait_for_rows_in_the_view(count):
         deadline = time.monotonic() + 120
-        while Dataset(spark, location).table(MARKET_OVERVIEW).version < version:
+        while spark.table("dashboard.market_overview").count() < count:
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.1)
 
     folder = source(assets=[asset("first")])
+    register_views(Dataset(spark, location), "dashboard")
+    Dataset(spark, location).table(MARKET_OVERVIEW).create()
     (later_file,) = Path(source(assets=[asset("second")]), "raw_assets.parquet").iterdir()
     with ThreadPoolExecutor() as pool:
         pace = Pace(interval="200 milliseconds")
         running = pool.submit(stream_market_overview, spark, folder, location, pace)
         try:
-            wait_for_version(1)
+            wait_for_rows_in_the_view(1)
             Path(folder, "raw_assets.parquet", "later.parquet").hardlink_to(later_file)
-            wait_for_version(2)
+            wait_for_rows_in_the_view(2)
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()
@@ -139,3 +151,55 @@ def test_a_late_price_disproves_a_jump_without_touching_older_days(spark, source
     assert alerts_after({30: 118}) == [(at(30), at(0))]
     assert alerts_after({15: 109}) == []
     assert first_day in Dataset(spark, location).table(PRICE_STEPS).folders
+
+
+def test_a_late_price_rewrites_its_own_day_and_that_of_the_next_one(spark, source, location):
+    days = {"x": [0, 1, 5, 6, 7], "y": range(8)}
+    prices = [asset(coin, run=at(day), price_usd=100) for coin in days for day in days[coin]]
+    stream_price_jumps(spark, folder := source(assets=prices), location)
+    land(folder, assets=[asset("x", run=at(2), price_usd=200)])
+    alerts = values(stream_price_jumps(spark, folder, location), "batch", "ratio")
+    assert alerts == [(at(2), 2), (at(5), 0.5)]
+    changed = Dataset(spark, location).table(PRICE_STEPS).days_changed_since(1)
+    assert changed == [at(2).date(), at(5).date()]
+
+
+@pytest.mark.parametrize(
+    "job", [stream_price_jumps, stream_daily_venue_activity, stream_price_gap_alerts]
+)
+def test_repeated_old_rows_change_no_table(spark, source, location, job):
+    assets = [asset("x", run=at(day), price_usd=2**day) for day in range(3)]
+    markets = [market("a", "x", 9, run=at(day)) for day in range(3)]
+    before = values(job(spark, folder := source(assets=assets, markets=markets), location))
+    land(folder, assets=assets[:1], markets=markets[:1])
+    assert values(job(spark, folder, location)) == before != []
+    assert {table.version for table in Dataset(spark, location).tables()} == {1}
+
+
+def test_new_rows_meet_only_the_known_rows_of_their_own_batches(spark, source, location):
+    markets = [market("a", "x", 1, run=run) for run in (at(0), at(0, 60), at(1))]
+    stream_daily_venue_activity(spark, source(markets=markets), location)
+    log = Dataset(spark, location).table(MARKET_SIGHTINGS)
+    rows = log.read()
+    met = same_batches(log, rows.where(rows.batch == at(0, 60)))
+    assert values(met, "batch") == [(at(0, 60),)]
+    assert all("2018-11-01" in file for file in met.inputFiles())
+
+
+def test_a_stream_resumed_after_a_build_publishes_each_row_once(spark, source, location):
+    stream_market_overview(spark, folder := source(assets=[asset("first")]), location)
+    land(folder, assets=[asset("second", run=at(1))])
+    build_market_overview(spark, folder, location)
+    assert values(stream_market_overview(spark, folder, location), "asset_id") == [("second",)]
+
+
+def test_streams_follow_a_dataset_from_response_files_to_the_overview(spark, tmp_path, location):
+    def overview_after(coin):
+        folder = save_responses(tmp_path / "run", sound_run(at(0), coin))
+        land_responses(spark, folder, location, run=at(0))
+        stream_load_pages(spark, location, location)
+        return values(stream_market_overview(spark, location, location), "asset_id")
+
+    assert overview_after("x") == [("x",)]
+    repair_null_markers(spark, location, location)
+    assert overview_after("y") == [("x",), ("y",)]
