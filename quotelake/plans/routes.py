@@ -35,7 +35,7 @@ def best_routes(snapshot: RawTables, *eligible: Column) -> DataFrame:
 
 def past_routes(history: RawTables) -> DataFrame:
     """The rows of ``best_spread`` for all batches at once, each with the venue names of its day."""
-    markets = with_venue_names_of_the_time(dollar_markets(history.markets), history.venues)
+    markets = with_venue_names_of_the_time(dollar_markets(history.markets), history)
     return named_routes(route_ends(markets, SPELLING_IN_BATCH), history.assets)
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import first_by, largest, smallest
 from quotelake.functions.text import name_from_id, title_case
-from quotelake.operators.joins import lookup, lookup_as_of
+from quotelake.operators.joins import lookup
 from quotelake.operators.ranking import first_per_key
 from quotelake.operators.shaping import stack
+from quotelake.sources.raw import RawTables
 from quotelake.sources.schemas import INSTANT, RAW_VENUES, TEXT, VENUE_COLUMN
 from quotelake.sources.tables import Dataset, Table, TableSpec, columns
 from quotelake.sources.typed import typed_venues
@@ -49,16 +50,23 @@ def with_venue_names(markets: DataFrame, names: DataFrame) -> DataFrame:
     return _or_name_from_id(lookup(markets, names, ["venue_id"], "left"))
 
 
-def with_venue_names_of_the_time(markets: DataFrame, raw_venues: DataFrame) -> DataFrame:
-    """Add the ``venue_name`` that each market had in its own batch, never a later one."""
-    previous = F.lag("venue_name").over(Window.partitionBy("venue_id").orderBy("batch"))
-    renamings = (
-        newest_names(raw_venues, "batch")
-        .withColumn("is_new", ~previous.eqNullSafe(F.col("venue_name")))
-        .where("is_new")
-        .select("venue_id", "batch", title_case("venue_name").alias("venue_name"))
+def with_venue_names_of_the_time(markets: DataFrame, history: RawTables) -> DataFrame:
+    """Add to a history's typed markets the ``venue_name`` of their own batch, never a later one.
+
+    A name is resolved once for each batch in which a venue quotes, so a market meets one row.
+    """
+    key = ["venue_id", "batch"]
+    quoting = typed_venues(history.markets.select("venue_id", "batch_ts").distinct())
+    listings = typed_venues(history.venues).withColumn("listing", F.struct("venue_name"))
+    order = [F.isnull("listing")], largest(F.unix_micros("batch_ts")), smallest("venue_name")
+    per_batch = stack([listings, quoting]).groupBy(*key)
+    so_far = Window.partitionBy("venue_id").orderBy("batch")
+    names = (
+        per_batch.agg(first_by("listing", *order).alias("listing"))
+        .select(*key, F.last("listing", ignorenulls=True).over(so_far)["venue_name"].alias("name"))
+        .select(*key, title_case("name").alias("venue_name"))
     )
-    return _or_name_from_id(lookup_as_of(markets, renamings, ["venue_id"]))
+    return _or_name_from_id(lookup(markets, names, key, "left"))
 
 
 def merge_venues(directory: Table, raw_venues: Arrival) -> None:

@@ -18,7 +18,7 @@ from quotelake.plans.routes import best_routes, past_routes
 from quotelake.sources.raw import read_history, read_snapshot
 from quotelake.sources.schemas import RAW_ASSETS
 from quotelake.sources.tables import Dataset
-from quotelake.streaming.runner import Pace, follow, read_stream
+from quotelake.streaming.runner import Inflow, Pace, follow
 
 
 @pytest.fixture
@@ -52,7 +52,9 @@ def test_a_job_reads_only_its_columns_and_parses_each_once(spark, sample, plan_o
 @pytest.mark.parametrize("routes", [best_routes, past_routes])
 def test_routes_scan_each_table_once_and_combine_before_the_shuffle(spark, sample, plan_of, routes):
     plan = plan_of(routes(read_history(spark, sample)))
-    assert plan.count("FileScan") == 3
+    # Past routes also look up, from two columns alone, in which batches each venue quotes.
+    key_scans = plan.count("ReadSchema: struct<venue_id:string,batch_ts:timestamp>")
+    assert (plan.count("FileScan") - key_scans, key_scans) == (3, routes is past_routes)
     assert "partial_min(buy" in plan and "partial_min(sell" in plan
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
@@ -106,6 +108,5 @@ def test_micro_batches_are_planned_adaptively(spark, awkward, location):
     def take(dataset, _):
         seen.append(dataset.spark.conf.get("spark.sql.adaptive.enabled"))
 
-    assets = read_stream(spark, awkward, RAW_ASSETS, Pace())
-    follow(assets, "probe", Dataset(spark, location), take, Pace())
+    follow(Inflow(awkward, [RAW_ASSETS]), "probe", Dataset(spark, location), take, Pace())
     assert seen == ["true"]
