@@ -1,17 +1,21 @@
 """Profitable trading cycles of any length, across venues and quote currencies.
 
 Currencies are nodes, and each traded pair is an edge that can be crossed either way at its best
-price on any venue. The cycles of such a graph are exponentially many, but they are all made of a
-few: hang every currency from the dollar by the fewest trades, and each further trade closes exactly
-one cycle with that tree. Those are the cycles searched here, at most two per pair.
-
-Nothing of value is missed. Going out and back along the tree never loses money at best prices, so
-any cycle pays at most what the tree cycles of its trades pay together. In particular, a profitable
-cycle is reported wherever there is one, however long it is.
+price on any venue, less a fee. Profitable cycles are exponentially many, so not all are listed.
+Each returned cycle is profitable and has a *closing trade*, and every profitable cycle, however
+long, makes at least one of those trades. So there are no rows only if there is no such cycle, and
+at most one per trade. The best-paying cycle need not be among them; finding it is NP-hard.
+
+The search has two parts. First every currency is hung from the dollar by the fewest trades. Each
+further trade closes one cycle with that tree, and is set aside if that pays. Then all remaining
+trades are relaxed by Bellman-Ford. A trade that leads back into the way to it is set aside too.
+The search ends when no trade improves on any currency, which proves that no cycle among them pays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +23,8 @@ from quotelake.functions.columns import first_by, largest, smallest
 from quotelake.functions.market import DOLLAR, currency
 from quotelake.operators.graphs import connected_components, grow_forest
 from quotelake.operators.joins import lookup
-from quotelake.operators.shaping import one_column
+from quotelake.operators.ranking import first_per_key
+from quotelake.operators.shaping import one_column, stack
 from quotelake.sources.raw import read_snapshot
 from quotelake.sources.typed import priced_markets
 from quotelake.workspace import materialize, materialize_counted
@@ -28,53 +33,118 @@ from quotelake.workspace import materialize, materialize_counted
 _TRADE = "struct<gets: string, venue_id: string, rate: double, volume: double>"
 # The way from a root down to a currency: per step, the trade that leads there and the one back.
 _WAY = f"array<struct<there: {_TRADE}, back: {_TRADE}>>"
+# A gain of less than this share is taken for floating-point error.
+_ROUNDING = 1e-9
+_PAIR = ["parent", "node"]
 
 
 def multi_leg_cycles(
-    spark: SparkSession, source: str, min_payout: float = 1.000001, min_volume: float | None = None
+    spark: SparkSession, source: str, fee: float = 0.001, min_volume: float | None = None
 ) -> DataFrame:
-    """The cycles in the newest batch that return more than ``min_payout`` per unit, before fees.
+    """Cycles in the newest batch that pay more than they cost, with the share ``fee`` on each leg.
 
-    All dollar quotes count as one currency. ``min_volume`` leaves out thinly traded markets.
+    Any other profitable cycle makes the closing trade of one of these. All dollar quotes count as
+    one currency. ``min_volume`` leaves out thinly traded markets.
     """
     liquid = [] if min_volume is None else [F.col("volume") >= min_volume]
     markets = priced_markets(read_snapshot(spark, source).markets, *liquid)
-    return profitable_cycles(markets, min_payout)
+    return profitable_cycles(markets, fee)
 
 
-def profitable_cycles(markets: DataFrame, min_payout: float) -> DataFrame:
-    """One row per profitable cycle among priced markets.
+def profitable_cycles(markets: DataFrame, fee: float) -> DataFrame:
+    """One profitable cycle for each ``closing_trade`` among priced markets.
 
     ``currencies`` lists the cycle from ``start_id`` back to it, ``venues`` tells where each of the
     ``leg_count`` trades is made, and ``bottleneck_volume`` is the smallest known volume among them.
+    A cycle starts at the dollar or, without it, at its smallest id. ``payout`` is net of fees.
     """
-    pairs = materialize(_best_trades(markets))
-    ways = _spanning_forest(pairs)
-    starts = ways.select(F.col("node").alias("parent"), F.col("state").alias("way_out"))
-    ends = ways.withColumnsRenamed({"parent": "hangs_from", "state": "way_home"})
-    # Down a tree edge and up again is the same cycle as up and down again, which is kept.
-    closes_a_cycle = ~F.equal_null("parent", "hangs_from")
-    closing = lookup(lookup(pairs, starts, ["parent"]), ends, ["node"], condition=closes_a_cycle)
-    cycles = closing.select(F.explode(F.array(_cycle_legs())).alias("legs"))
+    if not 0 <= fee < 1:
+        raise ValueError("the fee is a share of each trade, at least 0 and below 1")
+    pairs = materialize(_best_trades(markets, fee))
+    ways = materialize(_spanning_forest(pairs))
+    on_tree = materialize(_tree_cycles(pairs, ways))
+    remaining = pairs.join(on_tree, _PAIR, "left_anti").drop("back")
+    cycles = stack([on_tree, *_relaxed_cycles(remaining, ways)])
 
     start = F.element_at("legs.gets", -1)
-    payout = F.aggregate("legs.rate", F.lit(1.0), lambda amount, rate: amount * rate)
     return cycles.select(
         start.alias("start_id"),
         F.size("legs").alias("leg_count"),
         F.concat_ws(" > ", start, "legs.gets").alias("currencies"),
         F.concat_ws(" > ", "legs.venue_id").alias("venues"),
-        payout.alias("payout"),
+        F.aggregate("legs.rate", F.lit(1.0), lambda amount, rate: amount * rate).alias("payout"),
         F.array_min("legs.volume").alias("bottleneck_volume"),
-    ).where(F.col("payout") > min_payout)
+        F.concat_ws(" > ", *_PAIR).alias("closing_trade"),
+    )
 
 
-def _best_trades(markets: DataFrame) -> DataFrame:
+def _tree_cycles(pairs: DataFrame, ways: DataFrame) -> DataFrame:
+    """The pairs whose trade closes a profitable cycle with the tree, and its ``legs``."""
+    starts = ways.select(F.col("node").alias("parent"), F.col("state").alias("way_out"))
+    ends = ways.withColumnsRenamed({"parent": "hangs_from", "state": "way_home"})
+    # Down a tree edge and up again is the same cycle as up and down again, which is kept.
+    closes_a_cycle = ~F.equal_null("parent", "hangs_from")
+    closing = lookup(lookup(pairs, starts, ["parent"]), ends, ["node"], condition=closes_a_cycle)
+    cycles = closing.select(*_PAIR, F.explode(F.array(_cycle_legs())).alias("legs"))
+    return cycles.where(_log_payout("legs") > _ROUNDING).withColumn("legs", _from_start("legs"))
+
+
+def _relaxed_cycles(trades: DataFrame, ways: DataFrame) -> Iterator[DataFrame]:
+    """Relax trades until none improves an amount, yielding the cycles that each round closes.
+
+    A currency starts with the log ``amount`` that the tree buys, and remembers the ``legs`` that
+    have improved on it. Those never visit a currency twice and grow each round, so rounds end.
+    """
+    no_legs = F.array().cast(f"array<{_TRADE}>").alias("legs")
+    amounts = ways.select("node", _log_payout("state.there").alias("amount"))
+    improved = amounts.select("*", F.col("node").alias("origin"), no_legs)
+    trades, known = materialize(trades), [amounts]
+    while True:
+        best = stack(known).groupBy("node").agg(F.max("amount").alias("best"))
+        offers = lookup(trades, improved.withColumnRenamed("node", "parent"), ["parent"])
+        visit = F.array_position(F.concat(F.array("origin"), "legs.gets"), F.col("node"))
+        extended = {
+            "amount": F.col("amount") + F.log("there.rate"),
+            "visit": visit.cast("int"),
+            "legs": F.array_append("legs", F.col("there")),
+        }
+        is_better = F.col("amount") > F.col("best") + _ROUNDING
+        better = lookup(offers.withColumns(extended), best, ["node"], "left_semi", is_better)
+        offers = materialize(better.drop("there"))
+        leads_back = F.col("visit") > 0
+        offer_count, loop_count = offers.select(F.count("*"), F.count_if(leads_back)).first()
+        if loop_count:
+            loop = F.slice("legs", "visit", F.size("legs")).alias("legs")
+            closed = offers.where(leads_back).select(*_PAIR, loop)
+            yield closed.withColumn("legs", _from_start("legs"))
+            trades = materialize(trades.join(closed, _PAIR, "left_anti"))
+        if offer_count == loop_count:
+            return
+        onward = offers.where(~leads_back)
+        improved = first_per_key(onward, ["node"], [F.desc("amount"), "parent"])
+        improved = improved.select("node", "amount", "origin", "legs")
+        known.append(onward.select("node", "amount"))
+
+
+def _log_payout(legs: str) -> Column:
+    return F.aggregate(f"{legs}.rate", F.lit(0.0), lambda total, rate: total + F.log(rate))
+
+
+def _from_start(legs: str) -> Column:
+    """A cycle's legs, turned so that the last gets the dollar or else the smallest id."""
+    gets = F.col(f"{legs}.gets")
+    start = F.when(F.array_contains(gets, DOLLAR), DOLLAR).otherwise(F.array_min(gets))
+    last = F.array_position(gets, start).cast("int")
+    return F.concat(F.slice(legs, last + 1, F.size(legs)), F.slice(legs, 1, last))
+
+
+def _best_trades(markets: DataFrame, fee: float) -> DataFrame:
     """Each ordered pair's best trade from ``parent`` to ``node`` as ``there``, and ``back``."""
     base, quote = currency("base_id"), currency("quote_id")
 
     def trade(gets: Column, rate: Column) -> Column:
-        return F.struct(gets.alias("gets"), "venue_id", rate.alias("rate"), "volume")
+        net = (rate * (1 - fee)).alias("rate")
+        return F.struct(gets.alias("gets"), "venue_id", net, "volume")
 
     def best(way: str) -> Column:
         order = largest(f"{way}.rate"), largest(f"{way}.volume"), smallest(f"{way}.venue_id")
