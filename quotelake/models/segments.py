@@ -14,6 +14,8 @@ from quotelake.workspace import concurrently, materialize
 _FEATURES = ("log_cap", "log_turnover", "abs_change")
 # The search ends when no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.01
+# Every step lowers the cost, so the search always ends by itself; Spark merely asks for a number.
+_NO_STEP_LIMIT = 2**31 - 1
 # A feature that deviates by less than this is constant but for floating-point error.
 _NO_DEVIATION = 1e-12
 
@@ -42,7 +44,7 @@ def segment_assets(
     points = assets.withColumn("features", array_to_vector(F.array(*features)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=_TOLERANCE).fit(points)
+        return KMeans(k=segments, seed=seed, maxIter=_NO_STEP_LIMIT, tol=_TOLERANCE).fit(points)
 
     candidates = concurrently(spark, fit, range(starts))
     model = min(candidates, key=lambda candidate: candidate.summary.trainingCost)

@@ -32,4 +32,7 @@ SELECT asset_id, avg(ln(cap)) AS log_cap, avg(ln(volume / cap)) AS log_turnover,
 FROM assets WHERE cap > 0 AND volume > 0 AND change IS NOT NULL GROUP BY ALL
 """
 
-NEW_QUOTES = f"WITH {MARKETS} FROM quotes WHERE {_HELD_OUT}"
+NEW_QUOTES = f"""
+WITH {MARKETS}
+SELECT batch, base_id AS asset_id, venue_id, quote_id, price, volume FROM markets WHERE {_HELD_OUT}
+"""

@@ -1,33 +1,43 @@
-"""Telling feed errors from real opportunities among new dollar quotes.
+"""Telling feed errors from real opportunities among new quotes.
 
-A quote's gap is the log of its price over its coin's fair price in the batch. Nobody labels errors,
-so gaps are explained as a mixture. A genuine one stays near its market's usual gap, with the heavy
-tails of a Student distribution, which leave room for real dislocations. A wrong one may be off by
-whole factors, on any market. How common the second kind is gets learned from the history,
-separately for quotes whose volume is odd too.
+A quote has two yardsticks, neither of which it is part of. Its *gap* is the log of its price over
+the middle price of its peers in the batch: the other markets of the same pair, and the listed price.
+Its *move* is the log of its price over its own market's recent prices.
+
+Nobody labels errors, so both are explained as a mixture. A genuine one stays near what is usual for
+its market, with the heavy tails of a Student distribution, which leave room for real dislocations.
+A wrong one may be off by whole factors, on any market. How common the second kind is gets learned
+from the history, separately for quotes whose volume is odd too.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import in_utc
+from quotelake.functions.columns import all_present
+from quotelake.functions.market import DOLLAR, currency
 from quotelake.models.training import DEFAULT_CUTOFF
 from quotelake.operators.joins import lookup
 from quotelake.operators.robust import with_group_median
 from quotelake.operators.shaping import stack
 from quotelake.sources.raw import RawTables, read_history
-from quotelake.sources.typed import ASSET_IN_BATCH, dollar_quotes, listed_prices
+from quotelake.sources.typed import MARKET_KEY, listed_prices, priced_markets, typed_markets
 from quotelake.workspace import materialize
 
-_MARKET = ["asset_id", "venue_id", "quote_id"]
+_SIGHTING = [*MARKET_KEY, "batch"]
+_PAIR_IN_BATCH = ["base_id", "currency", "batch"]
+_YARDSTICKS = {"gap": "fair_level", "move": "recent_level"}
+# A market's recent price is its median over this many earlier batches.
+_RECENT_BATCHES = 3
 
 # What is assumed where there is no history at all.
-_DEFAULT_SCATTER = 0.005
+_DEFAULT_SCATTER = {"gap": 0.005, "move": 0.03}
 _DEFAULT_ERROR_RATE = 0.005
 # No market is taken to be steadier than this, however still its history was.
 _LEAST_SCATTER = 0.0005
@@ -42,81 +52,138 @@ _ERROR_RATES = [0.5 / 1.5**step for step in range(28)]
 def score_suspect_quotes(
     spark: SparkSession, source: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Give each dollar quote from ``cutoff`` on the probability that its price is a feed error.
+    """Give every market row from ``cutoff`` on the probability that it is a feed error.
 
-    ``surprise`` is the distance of its gap from the usual one, in units of the market's scatter.
-    A market without history is compared with the typical market.
+    The ``reason`` tells what decided: ``missing_id``, ``unreadable_price`` or ``price_not_positive``,
+    which are certain; ``peers``; ``own_history`` for a quote without peers; or ``no_evidence``. A
+    quote with one peer must be far from both yardsticks, as it may be the peer that is wrong. A
+    market without history is compared with the typical market.
     """
-    gaps = materialize(_gaps(read_history(spark, source)))
-    is_new = F.col("batch") >= in_utc(cutoff)
-    habits = materialize(_habits(gaps.where(~is_new)))
-    trusted = habits.where(F.col("history_count") >= _TRUSTED_COUNT)
-    typical_scatter = trusted.select(F.percentile_approx("scatter", 0.5)).first()[0]
-    compared = _compare(
-        gaps, habits, _DEFAULT_SCATTER if typical_scatter is None else typical_scatter
-    )
-
-    rates = _error_rates(compared.where(~is_new))
+    history, is_new = read_history(spark, source), F.col("batch") >= in_utc(cutoff)
+    sightings = materialize(_with_yardsticks(history))
+    habits = materialize(_habits(_measured(sightings.where(~is_new))))
+    typical = _typical_scatters(habits)
+    rates = _error_rates(_compare(_measured(sightings.where(~is_new)), habits, typical))
+
+    quotes = typed_markets(history.markets).where(is_new).withColumn("level", F.log("price"))
+    quotes = lookup(quotes, sightings.where(is_new).drop("level", "volume"), _SIGHTING, "left")
     rate = F.when(F.col("odd_volume"), rates[True]).otherwise(rates[False])
     as_error = rate * F.col("evidence")
-    return compared.where(is_new).select(
+    defect = (
+        F.when(~all_present(*MARKET_KEY), "missing_id")
+        .when(F.isnull("price"), "unreadable_price")
+        .when(F.col("price") <= 0, "price_not_positive")
+    )
+    basis = F.when(F.isnotnull("gap"), "peers").when(F.isnotnull("move"), "own_history")
+    probability = F.when(defect.isNull(), as_error / (as_error + 1 - rate)).otherwise(1.0)
+    return _compare(_measured(quotes), habits, typical).select(
         "batch",
-        *_MARKET,
+        F.col("base_id").alias("asset_id"),
+        "venue_id",
+        "quote_id",
         "price",
         "volume",
         "history_count",
         "gap",
         "usual_gap",
+        "move",
         "usual_volume",
-        "surprise",
         "odd_volume",
-        (as_error / (as_error + 1 - rate)).alias("error_probability"),
+        F.coalesce(defect, basis, F.lit("no_evidence")).alias("reason"),
+        probability.alias("error_probability"),
     )
 
 
-def _gaps(history: RawTables) -> DataFrame:
-    """Each quote's gap to the median of its coin's quotes and listed price, as any may be off."""
-    quotes = dollar_quotes(history.markets).select("batch", *_MARKET, "price", "volume")
-    opinions = stack([quotes, listed_prices(history.assets)])
-    return (
-        with_group_median(opinions, ASSET_IN_BATCH, "price", "fair_price")
-        .where(F.isnotnull("venue_id"))
-        .select(*quotes.columns, (F.log("price") - F.log("fair_price")).alias("gap"))
+def _with_yardsticks(history: RawTables) -> DataFrame:
+    """One row per priced market and batch: its log price ``level`` and those it is compared with."""
+    earlier = Window.partitionBy(*MARKET_KEY).orderBy("batch").rowsBetween(-_RECENT_BATCHES, -1)
+    recent = F.sort_array(F.collect_list("level").over(earlier))
+    sightings = materialize(
+        priced_markets(history.markets)
+        .groupBy(*_SIGHTING)
+        .agg(F.log(F.max("price")).alias("level"), F.max("volume").alias("volume"))
+        .withColumn("recent_level", F.get(recent, (F.size(recent) / 2).cast("int")))
+        .withColumn("currency", currency("quote_id"))
+    )
+    opinions = stack([sightings, _listed_levels(sightings, history.assets)])
+    opinions = materialize(with_group_median(opinions, _PAIR_IN_BATCH, "level", "median"))
+
+    # The middle of the others is the median if another has it, and else the next level beyond it.
+    level, median, below, above = map(F.col, ("level", "median", "below", "above"))
+    middles = opinions.groupBy(*_PAIR_IN_BATCH).agg(
+        F.count_if(level == median).alias("at_median"),
+        F.max(F.when(level < median, level)).alias("below"),
+        F.min(F.when(level > median, level)).alias("above"),
+    )
+    fair_level = (
+        F.when(F.col("at_median") > (level == median).cast("int"), median)
+        .when(level < median, above)
+        .when((level > median) | above.isNull() | (level - below < above - level), below)
+        .otherwise(above)
+    )
+    return lookup(opinions.where(F.isnotnull("venue_id")), middles, _PAIR_IN_BATCH).select(
+        *_SIGHTING,
+        "level",
+        "volume",
+        "recent_level",
+        fair_level.alias("fair_level"),
+        (F.col("group_size") - 1).alias("peer_count"),
     )
 
 
-def _habits(gaps: DataFrame) -> DataFrame:
-    """Each market's usual gap, scatter and volume, from quartiles so that old errors do no harm."""
-    quartiles = F.percentile_approx("gap", [0.25, 0.5, 0.75], 1000)
-    return gaps.groupBy(*_MARKET).agg(
-        F.count("*").alias("history_count"),
-        quartiles[1].alias("usual_gap"),
-        ((quartiles[2] - quartiles[0]) / 2).alias("scatter"),
-        F.percentile_approx("volume", 0.5, 1000).alias("usual_volume"),
-    )
+def _listed_levels(sightings: DataFrame, raw_assets: DataFrame) -> DataFrame:
+    """The log price that the listed dollar prices imply for each traded pair."""
+    listed = listed_prices(raw_assets).select("asset_id", "batch", F.log("price"))
+    pairs = sightings.select(*_PAIR_IN_BATCH).distinct()
+    for side in ("base_id", "currency"):
+        pairs = lookup(pairs, listed.toDF(side, "batch", f"{side}_level"), [side, "batch"], "left")
+    paid = F.when(F.col("currency") == DOLLAR, 0.0).otherwise(F.col("currency_level"))
+    return pairs.select(*_PAIR_IN_BATCH, (F.col("base_id_level") - paid).alias("level")).dropna()
+
+
+def _measured(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.col("level") - F.col(to) for name, to in _YARDSTICKS.items()})
+
 
+def _habits(measured: DataFrame) -> DataFrame:
+    """What is usual for each market, and its scatter, from quartiles so old errors do no harm."""
+    measures = [F.percentile_approx("volume", 0.5, 1000).alias("usual_volume")]
+    for name in _YARDSTICKS:
+        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], 1000)
+        scatter = (quartiles[2] - quartiles[0]) / 2
+        measures += [quartiles[1].alias(f"usual_{name}"), scatter.alias(f"{name}_scatter")]
+    return measured.groupBy(*MARKET_KEY).agg(F.count("*").alias("history_count"), *measures)
 
-def _compare(gaps: DataFrame, habits: DataFrame, typical_scatter: float) -> DataFrame:
-    """Add ``evidence``: how much likelier a quote's gap is as an error than as a genuine one."""
+
+def _typical_scatters(habits: DataFrame) -> dict[str, float]:
+    medians = [
+        F.coalesce(F.percentile_approx(f"{name}_scatter", 0.5), F.lit(default)).alias(name)
+        for name, default in _DEFAULT_SCATTER.items()
+    ]
+    return habits.where(F.col("history_count") >= _TRUSTED_COUNT).select(medians).first().asDict()
+
+
+def _compare(measured: DataFrame, habits: DataFrame, typical: Mapping[str, float]) -> DataFrame:
+    """Add ``evidence``: how much likelier a quote's price is as an error than as a genuine one."""
     count = F.col("history_count")
-    trust = count / (count + _TRUSTED_COUNT)
-    blended = trust * F.col("scatter") + (1 - trust) * typical_scatter
-    scatter = F.greatest(blended, F.lit(_LEAST_SCATTER))
-    deviation = F.col("gap") - F.col("usual_gap")
-    surprise = deviation / scatter
-    student_density = F.pow(2 + surprise * surprise, -1.5) / scatter
-    cauchy_density = 1 / (math.pi * (1 + deviation * deviation))
+
+    def evidence_of(name: str) -> Column:
+        trust, own = count / (count + _TRUSTED_COUNT), F.col(f"{name}_scatter")
+        blended = F.coalesce(trust * own + (1 - trust) * typical[name], F.lit(typical[name]))
+        scatter = F.greatest(blended, F.lit(_LEAST_SCATTER))
+        deviation = F.col(name) - F.zeroifnull(f"usual_{name}")
+        student_density = F.pow(2 + F.pow(deviation / scatter, 2), -1.5) / scatter
+        cauchy_density = 1 / (math.pi * (1 + deviation * deviation))
+        return cauchy_density / student_density
+
+    by_gap, by_move = map(evidence_of, _YARDSTICKS)
+    evidence = F.when(F.col("peer_count") > 1, by_gap).otherwise(F.least(by_gap, by_move))
     volume_shift = F.abs(_log_volume("volume") - _log_volume("usual_volume"))
     return (
-        lookup(gaps, habits, _MARKET, "left")
-        .fillna(0, ["history_count", "usual_gap", "scatter"])
-        .withColumns(
-            {
-                "surprise": surprise,
-                "evidence": cauchy_density / student_density,
-                "odd_volume": (count > 0) & (volume_shift > math.log(_ODD_VOLUME_FACTOR)),
-            }
-        )
+        lookup(measured, habits, MARKET_KEY, "left")
+        .fillna(0, ["history_count"])
+        .withColumn("evidence", F.coalesce(evidence, F.lit(1.0)))
+        .withColumn("odd_volume", (count > 0) & (volume_shift > math.log(_ODD_VOLUME_FACTOR)))
     )
 
 

@@ -95,7 +95,7 @@ def _measure(scored: DataFrame, baseline: str, constant: Column) -> tuple:
     def roc_area(score: str) -> float | None:
         if not count or rate in (0, 1):
             return None
-        return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(scored)
+        return BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0).evaluate(scored)
 
     areas = concurrently(scored.sparkSession, roc_area, ["probability", baseline])
     return count, *areas, *squared_errors

@@ -43,8 +43,8 @@ def test_a_forecast_beats_its_baselines_and_says_so(spark, sample, location, job
     (report,) = records(Dataset(spark, location).table(FORECAST_QUALITY).read())
     assert probability.between(0, 1).all()
     assert roc_area(outcome, probability) > roc_area(outcome, baseline)
-    assert report["roc_area"] == pytest.approx(roc_area(outcome, probability), abs=1e-3)
-    assert report["baseline_roc_area"] == pytest.approx(roc_area(outcome, baseline), abs=1e-3)
+    assert report["roc_area"] == pytest.approx(roc_area(outcome, probability), abs=1e-9)
+    assert report["baseline_roc_area"] == pytest.approx(roc_area(outcome, baseline), abs=1e-9)
     assert report["squared_error"] == pytest.approx(((probability - outcome) ** 2).mean())
     assert report["squared_error"] < report["baseline_squared_error"]
 
@@ -146,12 +146,56 @@ def test_feed_errors_are_told_from_opportunities_and_habitual_premiums(spark, so
             if day >= 20 and factor in (10, 0.5):
                 wrong.add((at(day), coin, disturbed))
     markets += [market(None, "x", 1e9, run=at(21)), market("a", "x", "inf", run=at(21))]
+    wrong |= {(at(21), "x", None), (at(21), "x", "a")}
     markets += [market("a", "unlisted", 3, None, run=at(21))] * 2
     scored = score_suspect_quotes(spark, source(assets=assets, markets=markets), cutoff=at(20))
     suspects = values(scored.where("error_probability > 0.5"), "batch", "asset_id", "venue_id")
     assert wrong and set(suspects) == wrong
 
 
+def test_lone_markets_other_currencies_and_broken_prices_are_scored(spark, source):
+    markets = [market("a", "new", price, run=at(11)) for price in (0, -100, "N/A", 5)]
+    for day in range(12):
+        factor = 1000 if day == 11 else 1
+        markets += [market("a", "lone", 10 * factor, run=at(day))] * 2
+        markets += [market("a", "cross", 0.5 * factor, 100, "lone", at(day))]
+        markets += [market("a", "calm", 10, run=at(day))]
+    scored = score_suspect_quotes(spark, source(markets=markets), cutoff=at(11))
+    scored = scored.withColumn("suspect", scored.error_probability > 0.5)
+    assert values(scored, "asset_id", "price", "reason", "suspect") == [
+        ("calm", 10, "own_history", False),
+        ("cross", 500, "own_history", True),
+        *[("lone", 10_000, "own_history", True)] * 2,
+        ("new", None, "unreadable_price", True),
+        ("new", -100, "price_not_positive", True),
+        ("new", 0, "price_not_positive", True),
+        ("new", 5, "no_evidence", False),
+    ]
+
+
+def test_errors_planted_in_the_sample_are_found(spark, sample, tmp_path):
+    # Prices are corrupted on purpose here.
+    chance, markets = random.Random(5), pq.read_table(Path(sample, "raw_markets.parquet"))
+    rows, key = markets.to_pylist(), ["batch", "asset_id", "venue_id", "quote_id"]
+    planted = set()
+    for row, price in zip(rows, pd.to_numeric(markets["price_quote"].to_pandas(), "coerce")):
+        if row["batch_ts"] >= at(7) and 0 < price < np.inf and chance.random() < 0.03:
+            planted.add(wrong := price * chance.choice([0.001, 0.1, 3, 100]))
+            row["price_quote"] = repr(wrong)
+    pq.write_table(markets.from_pylist(rows, markets.schema), tmp_path / "raw_markets.parquet")
+    for file in ("raw_assets.parquet", "raw_venues.parquet"):
+        (tmp_path / file).symlink_to(Path(sample, file))
+
+    def suspects(folder):
+        scored = score_suspect_quotes(spark, folder)
+        return set(values(scored.where("error_probability > 0.5"), *key, "price"))
+
+    # The sample has errors of its own, so only what is newly suspected counts.
+    new_prices = {row[-1] for row in suspects(str(tmp_path)) - suspects(sample)}
+    assert len(new_prices & planted) > 0.9 * len(planted) > 100
+    assert len(new_prices & planted) > 0.9 * len(new_prices)
+
+
 def test_every_new_quote_gets_a_score(spark, awkward):
     scored = score_suspect_quotes(spark, awkward).where("error_probability BETWEEN 0 AND 1")
     quotes = scored.select("batch", "asset_id", "venue_id", "quote_id", "price", "volume")
