@@ -62,11 +62,17 @@ def largest_assets(raw_assets: DataFrame, k: int) -> DataFrame:
     return _leaders(assets, "asset_id", "market_cap_usd", k)
 
 
-def busiest_markets(raw_markets: DataFrame, k: int) -> DataFrame:
-    """The first ``k`` markets of each batch and asset by volume; ties go to the smaller ids."""
+def busiest_markets(raw_markets: DataFrame, k: int, assets: DataFrame | None = None) -> DataFrame:
+    """The first ``k`` markets of each batch and asset by volume; ties go to the smaller ids.
+
+    With ``assets``, only the markets of those assets in their batches are ranked.
+    """
+    markets = identified_markets(raw_markets)
+    if assets is not None:
+        wanted = assets.select(F.col("asset_id").alias("base_id"), "batch")
+        markets = lookup(markets, wanted, wanted.columns, "left_semi")
     markets = (
-        identified_markets(raw_markets)
-        .groupBy(*MARKET_KEY, "batch")
+        markets.groupBy(*MARKET_KEY, "batch")
         .agg(F.max(F.struct("volume", "price")).alias("busiest"))
         .select("batch", F.col("base_id").alias("asset_id"), "venue_id", "quote_id", "busiest.*")
     )

@@ -118,11 +118,12 @@ def request_limit_impact(
     ``visible_count`` of those still show a wide spread on their busiest ``markets`` alone.
     """
     history = read_history(spark, source)
-    fetched = busiest_markets(history.markets, markets).where(
+    largest = materialize(largest_assets(history.assets, assets))
+    fetched = busiest_markets(history.markets, markets, largest).where(
         is_dollar("quote_id") & (F.col("price") > 0)
     )
     seen = asset_spreads(fetched).select(*ASSET_IN_BATCH, F.col("spread").alias("visible_spread"))
-    tracked = largest_assets(history.assets, assets).join(seen, ASSET_IN_BATCH, "left")
+    tracked = largest.join(seen, ASSET_IN_BATCH, "left")
     return (
         asset_spreads(dollar_quotes(history.markets))
         .where(F.col("spread") >= WIDE_SPREAD)

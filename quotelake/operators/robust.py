@@ -20,6 +20,9 @@ from quotelake.workspace import materialize, materialize_counted
 
 # The most values of one group that a task holds in memory; as doubles, about 2 MB.
 GROUP_LIMIT = 250_000
+# A value exactly on the clipping bound stays. Widening the bound by this share keeps rounding, which
+# depends on the order of summation, from deciding otherwise.
+_ROUNDING = 1e-9
 
 
 def with_group_median(
@@ -126,7 +129,7 @@ def _sorted_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str)
 
 
 def _survives(value: Column, summary: Column, deviations: float) -> Column:
-    reach = deviations * F.sqrt(summary["squares"] / summary["kept_count"])
+    reach = deviations * (1 + _ROUNDING) * F.sqrt(summary["squares"] / summary["kept_count"])
     was_kept = value.between(summary["low"], summary["high"])
     return was_kept & (F.abs(value - summary["mean"]) <= reach)
 

@@ -50,7 +50,7 @@ def price_outliers(
         "batch", "asset_id", "venue_id", "quote_id", "price"
     )
     return (
-        with_group_median(quotes, ASSET_IN_BATCH, "price", "median_price")
+        with_group_median(materialize(quotes), ASSET_IN_BATCH, "price", "median_price")
         .withColumn("ratio", F.try_divide("price", "median_price"))
         .where((F.col("group_size") >= min_quotes) & ~F.col("ratio").between(low, high))
         .drop("group_size")

@@ -147,6 +147,13 @@ def test_clipping_agrees_with_a_plain_loop_whichever_groups_count_as_large(spark
     assert found == [pytest.approx(row) for row in expected]
 
 
+@pytest.mark.parametrize("group_limit", [1, GROUP_LIMIT])
+def test_a_value_exactly_on_the_clipping_bound_stays(spark, group_limit):
+    groups = {"above": [100.0] * 25 + [129.0] * 4, "below": [50.0] * 25 + [21.0] * 4}
+    clipped = sigma_clip(as_rows(spark, groups), ["key"], "value", 2.5, group_limit)
+    assert values(clipped, "kept_count") == [(29,), (29,)]
+
+
 def test_stretches_agree_with_grouping_neighbours(spark):
     labels = ["a", "a", None, None, "b", "a", "a", "a"]
     rows = [("key", at(day), label) for day, label in enumerate(labels)]
