@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from quotelake.llm.batches import (
+    MEGABYTE,
     Batches,
     in_pieces,
     offsets_of,
@@ -52,11 +53,16 @@ def fingerprint_texts(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return identified_texts(docs).mapInArrow(fingerprint, f"{IDENTITY}, fingerprint long")
 
 
-def link_fingerprints(distinct: DataFrame, radius: int = 3, shard_size: int = 2048) -> DataFrame:
+def link_fingerprints(
+    distinct: DataFrame,
+    radius: int = 3,
+    shard_size: int = 2048,
+    broadcast_bytes: int = 16 * MEGABYTE,
+) -> DataFrame:
     """Edges ``a``-``b`` that connect fingerprints just as all the links within ``radius`` would.
 
-    The trees are stored, so Spark knows their size. It broadcasts them while they are below
-    ``spark.sql.autoBroadcastJoinThreshold``, and beyond that brings each to its probes by shuffle.
+    Only fingerprints that share a bucket are in a tree. The trees are broadcast if together they
+    fit ``broadcast_bytes``. Beyond that, a shuffle brings each tree to its own probes.
     """
     keyed = distinct.select("fingerprint", F.explode(_buckets(radius)).alias("bucket"))
     shared = keyed.groupBy("bucket").count().where(F.col("count") > 1)
@@ -70,8 +76,14 @@ def link_fingerprints(distinct: DataFrame, radius: int = 3, shard_size: int = 20
     # Links run both ways, so a shard only searches its own tree and those before it.
     searched = F.explode(F.sequence(F.lit(0), "shard")).alias("shard")
     probes = trees.select("bucket", searched, F.col("nodes").alias("probes"))
+    tree_bytes = F.zeroifnull(F.sum(64 + 16 * F.size("nodes")))
+    if trees.select(tree_bytes).first()[0] <= broadcast_bytes:
+        cores = trees.sparkSession.sparkContext.defaultParallelism
+        probes, trees = probes.repartition(cores), F.broadcast(trees)
     searches = lookup(probes, trees, ["bucket", "shard"])
-    return searches.mapInArrow(partial(_spanning_links, radius=radius), "a long, b long")
+    links = searches.mapInArrow(partial(_spanning_links, radius=radius), "a long, b long")
+    # A repeated task may span its groups by other links, so parts of two attempts must never mix.
+    return materialize(links)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:

@@ -52,13 +52,13 @@ def test_a_child_hangs_from_its_distance():
     assert [divmod(edge, 65) for edge in edges[1:]] == [(0, 1), (0, 2), (1, 2)]
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_a_crowded_bucket_is_split_without_losing_a_link(spark, configure, broadcast_limit):
-    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_a_crowded_bucket_is_split_without_losing_a_link(spark, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     chance = Random(1)
     crowd = {sum(1 << bit for bit in chance.sample(range(40), 4)) for _ in range(500)}
     distinct = spark.createDataFrame([(value,) for value in crowd], "fingerprint long")
-    found = link_fingerprints(distinct, shard_size=8).collect()
+    found = link_fingerprints(distinct, shard_size=8, broadcast_bytes=broadcast_bytes).collect()
     links = [(a, b) for a in crowd for b in crowd if (a ^ b).bit_count() <= 3]
     assert len(found) > 100
     assert smallest_reachable(crowd, found) == smallest_reachable(crowd, links)
