@@ -84,7 +84,7 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
 
 
 def _neighbours(bigrams: DataFrame, n_units: int) -> DataFrame:
-    """One row per unit with at most ``2 * n_units`` neighbours; those before it count from there."""
+    """One row per unit with its neighbours, of which those before it are shifted by ``n_units``."""
 
     def side(unit: str, other: str, shift: int) -> Column:
         return F.struct(F.col(unit).alias("unit"), (F.col(other) + shift).alias("other"))

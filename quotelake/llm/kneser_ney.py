@@ -86,7 +86,7 @@ class KneserNeyModel:
         broadcast_bytes: int = 64 * MEGABYTE,
         block_bytes: int = 32 * MEGABYTE,
     ) -> DataFrame:
-        """Each distinct ``identity("lang")``, its ``n_predicted`` symbols and ``log10_probability``.
+        """Each distinct ``identity("lang")``, its ``n_predicted`` bytes and ``log10_probability``.
 
         A model of up to ``broadcast_bytes`` is broadcast. A larger one stays distributed: texts are
         dealt into blocks of about ``block_bytes``, and each block fetches the entries it needs.
@@ -164,7 +164,8 @@ def _discounted(counts: DataFrame) -> DataFrame:
         estimate = k - (k + 1) * scale * F.try_divide(f"seen_{k + 1}", f"seen_{k}")
         return F.when((estimate > 0) & (estimate < k), estimate).otherwise(k / 2)
 
-    discounts = rare.select("language", "n", F.array(*map(discount_of, (1, 2, 3))).alias("by_count"))
+    by_count = F.array(*map(discount_of, (1, 2, 3))).alias("by_count")
+    discounts = rare.select("language", "n", by_count)
     discount = F.element_at("by_count", F.least("count", F.lit(3)).cast("int"))
     # A context has at most 256 continuations.
     context = Window.partitionBy("language", _context())

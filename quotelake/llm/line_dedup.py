@@ -153,7 +153,7 @@ class LineIndex:
         )
 
     def _filters_within(self, size: int) -> dict[int, bytes]:
-        """The first shards' filters up to a total size, with an empty one where a shard has none."""
+        """The first shards' filters up to a total size; an empty one where a shard has none."""
         sizes = self.filters.select("shard", F.length("content").alias("size"))
         totals = sizes.withColumn("size", F.sum("size").over(Window.orderBy("shard")))
         first_beyond = F.coalesce(F.min("shard"), F.lit(self.shards))

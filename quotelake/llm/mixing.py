@@ -25,7 +25,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """Each ``source`` with a ``weight``: the pattern, repeated over the names in order, null last."""
+    """Each ``source`` with a ``weight``: the pattern, repeated over the sorted names, null last."""
     position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.get(F.lit([float(weight) for weight in pattern]), position % len(pattern))
     return docs.select("source").distinct().withColumn("weight", weight)
@@ -50,8 +50,8 @@ def plan_mix(
     weights = weights.groupBy(origin).agg(F.sum("weight").alias("weight"))
     targets = materialize(_with_targets(sources.join(weights, "origin", "left"), share, max_copies))
 
-    order = ["size", "draw"]
-    rows = lookup(sized, targets, ["origin"]).withColumn("draw", F.xxhash64(F.lit(seed), "identity"))
+    order, draw = ["size", "draw"], F.xxhash64(F.lit(seed), "identity")
+    rows = lookup(sized, targets, ["origin"]).withColumn("draw", draw)
     rate = F.least(F.zeroifnull(F.try_divide("target", "source_size")), F.lit(max_copies))
     expected = (rate * _ONE_COPY).cast("decimal(20, 0)")
     laid = with_total_before(in_ranges(rows, ["origin", *order]), ["origin"], order, expected)

@@ -34,7 +34,7 @@ def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def shard_of(rows: DataFrame, key: str, shards: int) -> Column:
-    """The shard of each row's ``key``. An integer is used as it is, null as 0; others are hashed."""
+    """The shard of a row's ``key``. An integer is used as it is, null as 0; others are hashed."""
     if shards < 1:
         raise ValueError("there must be at least one shard")
 

@@ -14,7 +14,7 @@ from quotelake.llm.batches import Batches
 def summed_over_tasks(
     rows: DataFrame, count: Callable[[Batches, np.ndarray], None], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Let each task ``count`` its batches into an array of zeros, and add the arrays up in Spark."""
+    """Let each task ``count`` its batches into an array of zeros, and add those up in Spark."""
 
     def cells(batches: Batches) -> Batches:
         count(batches, counts := np.zeros(shape))

@@ -33,11 +33,11 @@ def format_conversations(
 ) -> DataFrame:
     """One ``json`` record per conversation, with its ``n_items``, ``n_calls`` and ``problems``.
 
-    ``tools`` has each tool's ``name`` and the JSON Schema of its ``parameters``. Nothing is left out
-    for being faulty: a record is ``valid`` if its sorted list of problems is empty. These are
+    ``tools`` has each tool's ``name`` and the JSON Schema of its ``parameters``. Nothing is left
+    out for being faulty: a record is ``valid`` if its sorted list of problems is empty. These are
 
-    - ``missing_result``, ``orphan_result``, and ``duplicate_id`` or ``duplicate_result`` for all but
-      the first call or result with an id. A null id links to nothing;
+    - ``missing_result``, ``orphan_result``, and ``duplicate_id`` or ``duplicate_result`` for all
+      but the first call or result with an id. A null id links to nothing;
     - ``cyclic_dependency`` and ``unknown_dependency``;
     - ``unknown_tool``, ``malformed_arguments``, which are kept as a string, and what
       :func:`schema_violations` finds;
@@ -45,8 +45,8 @@ def format_conversations(
 
     A conversation of more than ``max_messages`` goes on in further records, numbered in ``part``;
     a result stays with its call. Equal rows count once. Different messages with one turn all stay,
-    in the order of their hashes. A null text is empty, null arguments are ``{}``, a null ``conv_id``
-    is one conversation, and absent columns are null.
+    in the order of their hashes. A null text is empty, null arguments are ``{}``, a null
+    ``conv_id`` is one conversation, and absent columns are null. Other columns are ignored.
     """
     placed = _in_parts(_placed(messages), max_messages)
     is_result = F.col("role").eqNullSafe("tool")

@@ -144,11 +144,12 @@ def _word_pairs(batches: Batches) -> Batches:
         for toxic, found in pairs.items():
             if found:
                 after, words = map(list, zip(*found))
-                yield pa.record_batch({"word": words, "after": after, "toxic": [toxic] * len(found)})
+                labels = [toxic] * len(found)
+                yield pa.record_batch({"word": words, "after": after, "toxic": labels})
 
 
 def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
-    """Logistic regression with a Gaussian prior, by Newton steps that are halved until they help."""
+    """Logistic regression with a Gaussian prior, by Newton steps, each halved until it helps."""
     default = np.array(_DEFAULT_CALIBRATION)
 
     def loss(factors: np.ndarray) -> float:

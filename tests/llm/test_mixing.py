@@ -16,7 +16,8 @@ def plain_targets(sizes):
     weights, stopped = {name: (5, 2, 1)[at % 3] for at, name in enumerate(names)}, {}
     while True:
         level = (sum(sizes.values()) - sum(stopped.values())) / sum(weights.values())
-        above = {name: 3 * sizes[name] for name in weights if level * weights[name] > 3 * sizes[name]}
+        limits = {name: 3 * sizes[name] for name in weights}
+        above = {name: limit for name, limit in limits.items() if level * weights[name] > limit}
         if not above:
             return stopped | {name: level * weight for name, weight in weights.items()}
         stopped |= above
@@ -30,7 +31,8 @@ def assert_meets_targets(rows):
     sizes = {name: sum(row.size for row in own) for name, own in by_source.items()}
     for name, target in plain_targets(sizes).items():
         own, rate = by_source[name], target / max(sizes[name], 1)
-        assert all((row.source_size, row.target) == (sizes[name], pytest.approx(target)) for row in own)
+        [stated] = {(row.source_size, row.target) for row in own}
+        assert stated == (sizes[name], pytest.approx(target))
         assert {row.copies for row in own} <= {math.floor(rate), math.ceil(rate)}
         assert abs(sum(row.copies for row in own) - rate * len(own)) < 1
         taken = sum(row.size * row.copies for row in own)

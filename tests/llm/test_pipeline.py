@@ -51,7 +51,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, corpus):
 
 def test_odd_rows_get_through_unchanged(spark, corpus, odd_docs):
     mix = corpus_pipeline.run(spark, corpus(odd_docs))
-    assert set() < set(tally(mix.drop("shard", "slot"))) < set(tally(odd_docs.drop("shard", "slot")))
+    kept, given = (set(tally(rows.drop("shard", "slot"))) for rows in (mix, odd_docs))
+    assert set() < kept < given
     assert_gapless(mix.collect())
 
 

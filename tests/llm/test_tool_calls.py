@@ -72,7 +72,9 @@ def evaluate(spark, expression, texts):
 
 def test_canonical_json(spark):
     expected = {
-        ' { "b" : [1.50, {"z":null, "y":"\\u00e9"}],\n"a":true} ': '{"a":true,"b":[1.5,{"y":"é","z":null}]}',
+        ' { "b" : [1.50, {"z":null, "y":"\\u00e9"}],\n"a":true} ': (
+            '{"a":true,"b":[1.5,{"y":"é","z":null}]}'
+        ),
         "12345678901234567890.10": "12345678901234567890.1",
         "null": "null",
         **dict.fromkeys(['{"a":1,"a":2}', '{"a":1} x', "1,2", "1,0] [1", "{'a':1}", "{", "", None]),
@@ -117,7 +119,8 @@ def test_calls_follow_what_they_depend_on(formatted):
     chance, graphs, rows = Random(1), [], []
     for conv_id in range(60):
         graphs.append({a: [b for b in "abcdefg" if chance.random() < 0.12] for a in "abcdefg"})
-        rows.append(calls(0, *[call(a, *needs) for a, needs in graphs[-1].items()], conv_id=conv_id))
+        listed = [call(call_id, *needs) for call_id, needs in graphs[-1].items()]
+        rows.append(calls(0, *listed, conv_id=conv_id))
         rows += [result(chance.randrange(9), call_id, conv_id=conv_id) for call_id in graphs[-1]]
     records = formatted(rows)
     for graph, record in zip(graphs, records, strict=True):
@@ -145,7 +148,8 @@ def test_faults_are_reported_and_nothing_is_lost(formatted):
         ([calls(0, call("a", name="fly")), done[1]], ["unknown_tool"]),
         ([calls(0, call("a", arguments="{oops")), done[1]], ["malformed_arguments"]),
         ([calls(0, call("a", name="trip")), done[1]], ["missing_argument:$.stops"]),
-        ([says(None, None), says(0, "x" * 10**6, None), says(0, "")], ["missing_role", "missing_turn"]),
+        ([says(None, None), says(0, "x" * 10**6), says(0, "")], ["missing_turn"]),
+        ([says(0, "Who am I?", None)], ["missing_role"]),
     ]
     rows = [(at or None, *row[1:]) for at, (messages, _) in enumerate(cases) for row in messages]
     for record, (messages, problems) in zip(formatted(rows), cases, strict=True):

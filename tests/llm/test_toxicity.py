@@ -17,7 +17,7 @@ METER = AbuseMeter({"blorg*": INSULT, "blorgish*": DOUBTFUL, "zib": DOUBTFUL})
 
 def test_weights_multiply_through_a_composition_and_add_over_paths():
     blur = Transducer(0, lambda state, symbol: [Arc(0, symbol, 0.5), Arc(0, "b", 0.25)])
-    even = Transducer(0, lambda odd, symbol: [Arc(odd ^ (symbol == "b"), symbol, 2)], [1, 0].__getitem__)
+    even = Transducer(0, lambda odd, one: [Arc(odd ^ (one == "b"), one, 2)], lambda odd: 1 - odd)
     scorer = Scorer(compose(blur, even), "ab")
     assert [scorer.weigh(text) for text in ("", "a", "b", "aa", "ab")] == [1, 1, 0, 1.25, 0.75]
 
