@@ -280,7 +280,7 @@ WITH RECURSIVE {MARKETS}, {CALENDARS}, passes AS (
     SELECT asset_id, list(price) AS prices FROM quotes JOIN newest USING (batch) GROUP BY ALL
     UNION ALL
     SELECT asset_id, kept FROM (
-        SELECT *, [price FOR price IN prices IF abs(price - mean) <= 2.500000001 * deviation] AS kept
+        SELECT *, [one FOR one IN prices IF abs(one - mean) <= 2.500000001 * deviation] AS kept
         FROM (SELECT *, list_avg(prices) AS mean, list_stddev_pop(prices) AS deviation FROM passes)
     ) WHERE len(kept) < len(prices) AND list_min(prices) < list_max(prices)
 ), settled AS (

@@ -1,8 +1,8 @@
 """Telling feed errors from real opportunities among new quotes.
 
 A quote has two yardsticks, neither of which it is part of. Its *gap* is the log of its price over
-the middle price of its peers in the batch: the other markets of the same pair, and the listed price.
-Its *move* is the log of its price over its own market's recent prices.
+the middle price of its peers in the batch: the other markets of the same pair, and the listed
+price. Its *move* is the log of its price over its own market's recent prices.
 
 Nobody labels errors, so both are explained as a mixture. A genuine one stays near what is usual for
 its market, with the heavy tails of a Student distribution, which leave room for real dislocations.
@@ -54,10 +54,10 @@ def score_suspect_quotes(
 ) -> DataFrame:
     """Give every market row from ``cutoff`` on the probability that it is a feed error.
 
-    The ``reason`` tells what decided: ``missing_id``, ``unreadable_price`` or ``price_not_positive``,
-    which are certain; ``peers``; ``own_history`` for a quote without peers; or ``no_evidence``. A
-    quote with one peer must be far from both yardsticks, as it may be the peer that is wrong. A
-    market without history is compared with the typical market.
+    The ``reason`` tells what decided: ``peers``, ``own_history`` for a quote without peers,
+    ``no_evidence``, or one of the certain ``missing_id``, ``unreadable_price`` and
+    ``price_not_positive``. A quote with one peer must be far from both yardsticks, as it may be the
+    peer that is wrong. A market without history is compared with the typical market.
     """
     history, is_new = read_history(spark, source), F.col("batch") >= in_utc(cutoff)
     sightings = materialize(_with_yardsticks(history))
@@ -95,7 +95,7 @@ def score_suspect_quotes(
 
 
 def _with_yardsticks(history: RawTables) -> DataFrame:
-    """One row per priced market and batch: its log price ``level`` and those it is compared with."""
+    """One row per priced market and batch: its log price ``level`` and its two yardsticks."""
     earlier = Window.partitionBy(*MARKET_KEY).orderBy("batch").rowsBetween(-_RECENT_BATCHES, -1)
     recent = F.sort_array(F.collect_list("level").over(earlier))
     sightings = materialize(

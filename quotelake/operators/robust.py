@@ -20,8 +20,8 @@ from quotelake.workspace import materialize, materialize_counted
 
 # The most values of one group that a task holds in memory; as doubles, about 2 MB.
 GROUP_LIMIT = 250_000
-# A value exactly on the clipping bound stays. Widening the bound by this share keeps rounding, which
-# depends on the order of summation, from deciding otherwise.
+# A value exactly on the clipping bound stays. Widening the bound by this share keeps rounding,
+# which depends on the order of summation, from deciding otherwise.
 _ROUNDING = 1e-9
 
 

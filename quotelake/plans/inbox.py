@@ -83,7 +83,7 @@ class Inbox:
         self._log = dataset.table(RECEIVED_PAGES)
 
     def receive(self, only_run: datetime | None = None) -> Inbox:
-        """Log the pages that are new. They are found by their keys, and only listings are parsed."""
+        """Log the new pages. They are found by their keys, and only listings are parsed."""
         pages = self.pages if only_run is None else in_runs(self.pages, [only_run])
         if self._log.exists:
             seen = self._log.read().select(*_PAGE)

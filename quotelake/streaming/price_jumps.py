@@ -1,8 +1,8 @@
 """Alerts on jumps in a coin's listed price, corrected as late rows arrive.
 
 A new price changes its own step and the coin's next one, and only the days of those are rewritten.
-Days before the oldest new price are never read: a coin's last price before them is on record, either
-in its first step from then on or, if it has none, as its last known price.
+Days before the oldest new price are never read: a coin's last price before them is on record,
+either in its first step from then on or, if it has none, as its last known price.
 """
 
 from __future__ import annotations
@@ -98,11 +98,11 @@ def _prices(raw_assets: DataFrame) -> DataFrame:
     return typed_assets(raw_assets, F.col("price") > 0).select(*LAST_PRICES.schema.names)
 
 
-def _rework_steps(steps: Table, news: DataFrame, last_prices: DataFrame, delivery: Delivery) -> None:
+def _rework_steps(steps: Table, news: DataFrame, last: DataFrame, delivery: Delivery) -> None:
     """Replace the steps that start or end at a new price."""
     first_day = news.select(F.min(utc_day("batch"))).first()[0]
     later = steps.read([day for day in steps.days if day >= first_day])
-    known = stack([_both_ends(later), last_prices])
+    known = stack([_both_ends(later), last])
     known = known.join(news.select("asset_id").distinct(), "asset_id", "left_semi")
     changed = materialize(_steps_beside_news(stack([known, news.withColumn("new", F.lit(True))])))
     days = [row[0] for row in changed.select(utc_day("batch")).distinct().collect()]

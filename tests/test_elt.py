@@ -69,7 +69,8 @@ def test_markets_load_once_per_page_and_only_for_listed_assets(spark, source):
 
 @pytest.mark.parametrize("steps_before_stop", [1, 2, 3, 5])
 def test_a_load_resumes_from_wherever_it_stopped(spark, source, location, steps_before_stop):
-    folder, dataset = source(pages=sound_run(at(0)) + sound_run(at(0, 0.5))), Dataset(spark, location)
+    folder = source(pages=sound_run(at(0)) + sound_run(at(0, 0.5)))
+    dataset = Dataset(spark, location)
 
     def start():
         inbox = Inbox(folder, dataset).receive()
