@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quotelake.plans.sql import OVERVIEW, PAST_ROUTES, routes_of
+from quotelake.plans.sql import LOADS, MARKET_FIELDS, OVERVIEW, PAST_ROUTES, routes_of
 from quotelake.sources.sql import (
     ASSETS,
     BATCH,
@@ -100,3 +100,9 @@ SELECT table_name, count(*) FILTER (is_kept) AS rows_kept,
        count(*) FILTER (NOT is_kept) AS rows_removed, min(batch_ts) FILTER (is_kept) AS oldest_kept
 FROM raw_tables LEFT JOIN decided USING (table_name) GROUP BY ALL
 """
+
+MARKETS_WITH_TRADE_COUNTS = f"""
+WITH {LOADS}
+SELECT *, NULL AS trades_count_24h FROM raw_markets
+UNION ALL SELECT {MARKET_FIELDS}, entry->>'tradesCount24Hr' FROM accepted_markets
+"""

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from quotelake.analytics import assets, opportunities, prices, rankings, spreads, summaries
 from quotelake.graph import aliases, conversion, cycles
-from quotelake.history import asset_names, backfill, maintenance, markets, price_ranges
+from quotelake.history import adoption, asset_names, backfill, maintenance, markets, price_ranges
 from quotelake.models import forecasts, segments, suspects
-from quotelake.plans import creation, elt, loading, publishing, venues
+from quotelake.plans import creation, elt, loading, publishing, response_files, serving, venues
 from quotelake.quality import batches, columns, identities, plausibility, responses, route_audit
 from quotelake.sources import landing
 from quotelake.streaming import activity, pages, price_gaps, price_jumps, refined
+from quotelake.streaming.elt import stream_elt
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -25,8 +26,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         loading.load_raw_venues,
         loading.load_raw_markets,
         loading.restart_elt_after_stop,
+        response_files.load_response_files,
         publishing.build_best_spread,
         publishing.build_market_overview,
+        serving.serve_refined_tables,
         elt.run_elt,
         elt.pages_to_best_spread,
         venues.merge_venue_directory,
@@ -41,6 +44,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         maintenance.compact_raw_markets,
         maintenance.repair_null_markers,
         maintenance.expire_raw_history,
+        adoption.adopt_source_field,
         batches.freshness_gate,
         batches.batch_inventory,
         batches.batch_volume_gate,
@@ -94,6 +98,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         segments.segment_assets,
         suspects.score_suspect_quotes,
         pages.stream_load_pages,
+        stream_elt,
         refined.stream_best_spread,
         refined.stream_market_overview,
         activity.stream_daily_venue_activity,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,18 +59,19 @@ def ensure_tables(source: str, dataset: Dataset) -> None:
 
 def import_history(source: str, dataset: Dataset) -> list[Table]:
     """Open the raw tables, first filling those that the dataset lacks with the source's rows."""
-
-    def import_table(spec: TableSpec) -> Table:
-        table = dataset.table(spec)
-        if lacks_table(dataset.spark, source, spec):
-            table.create()
-        elif not table.exists:
-            staged = table.stage(read_table(dataset.spark, source, spec), shuffle=False)
-            table.append(staged)
-            logger.info("Imported %d rows into %s", staged.row_count, spec.name)
-        return table
-
-    return concurrently(dataset.spark, import_table, RAW_TABLES)
+    return concurrently(dataset.spark, partial(import_table, source, dataset), RAW_TABLES)
+
+
+def import_table(source: str, dataset: Dataset, spec: TableSpec) -> Table:
+    """Open one raw table, first filling it with the source's rows if the dataset lacks it."""
+    table = dataset.table(spec)
+    if lacks_table(dataset.spark, source, spec):
+        table.create()
+    elif not table.exists:
+        staged = table.stage(read_table(dataset.spark, source, spec), shuffle=False)
+        table.append(staged)
+        logger.info("Imported %d rows into %s", staged.row_count, spec.name)
+    return table
 
 
 def _describe(table: Table) -> DataFrame:

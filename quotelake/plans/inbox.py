@@ -7,11 +7,12 @@ receipt and run that it has taken, and no response is read again once it is load
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -35,7 +36,7 @@ from quotelake.sources.schemas import API_PAGES, COUNT, RUN_COLUMN, TEXT
 from quotelake.sources.tables import Dataset, Delivery, Table, TableSpec, columns
 
 ASSET_IN_RUN = ["batch_ts", "asset_id"]
-_PAGE = ["page_id", "batch_ts"]
+PAGE_KEY = ["page_id", "batch_ts"]
 # More microseconds than any two timestamps are apart, so that one number orders receipts and runs.
 _RECEIPT_SPAN = 10**18
 
@@ -86,11 +87,11 @@ class Inbox:
         """Log the new pages. They are found by their keys, and only listings are parsed."""
         pages = self.pages if only_run is None else in_runs(self.pages, [only_run])
         if self._log.exists:
-            seen = self._log.read().select(*_PAGE)
-            runs = pages.join(seen, _PAGE, "left_anti").select(F.unix_micros("batch_ts")).distinct()
-            if not (instants := [instant_from_micros(row[0]) for row in runs.collect()]):
+            seen = self._log.read().select(*PAGE_KEY)
+            runs = pages.join(seen, PAGE_KEY, "left_anti").select(F.unix_micros("batch_ts"))
+            if not (instants := [instant_from_micros(row[0]) for row in runs.distinct().collect()]):
                 return self
-            pages = in_runs(pages, instants).join(in_runs(seen, instants), _PAGE, "left_anti")
+            pages = in_runs(pages, instants).join(in_runs(seen, instants), PAGE_KEY, "left_anti")
         is_listing = F.col("endpoint").isin(ASSET_FEED.endpoint, VENUE_FEED.endpoint)
         others = pages.where(~is_listing).withColumn("asset_id", clean_id("requested_id"))
         stamp = {"origin": F.lit(self._origin), "receipt": F.lit(self._log.version + 1)}
@@ -100,8 +101,8 @@ class Inbox:
         return self
 
     def runs(self, *takers: Table) -> list[Run]:
-        """What any of the tables has yet to take, by receipt and then oldest run first."""
-        reached = min(table.progress(self._origin) for table in takers)
+        """What any of the tables has yet to take, or else all, by receipt and oldest run first."""
+        reached = min((table.progress(self._origin) for table in takers), default=-1)
         so_far = Window.partitionBy("batch_ts").orderBy("receipt")
         failed = F.when(F.isnotnull("failure"), F.col("endpoint")).alias("failed")
         failures = [
@@ -122,17 +123,44 @@ class Inbox:
         ]
 
     def rows(self, feed: Feed, runs: Sequence[Run]) -> DataFrame:
-        """The raw rows that one receipt adds to some runs.
-
-        A markets page is due once both it and a page that lists its asset have been received.
-        """
+        """The raw rows that one receipt adds to some runs."""
         instants = [run.instant for run in runs]
+        due = self._due(feed, instants).where(F.col("due") == runs[0].receipt)
+        return raw_rows(in_runs(self.pages, instants).join(due, PAGE_KEY, "left_semi"), feed)
+
+    def verdicts(self, instants: Sequence[datetime]) -> DataFrame:
+        """Whether loading in order ``accepted`` each page of some runs, and its ``run_failed``."""
+
+        def first_failure(*feeds: Feed) -> Column:
+            counts = F.col("endpoint").isin([feed.endpoint for feed in feeds])
+            return F.min(F.when(counts & F.isnotnull("failure"), F.col("receipt")))
+
+        log = in_runs(self._log.read(), instants)
+        stops = log.groupBy("batch_ts").agg(
+            first_failure(ASSET_FEED).alias("assets_stop"),
+            first_failure(ASSET_FEED, VENUE_FEED).alias("stop"),
+        )
+        due = stack(self._due(feed, instants) for feed in FEEDS)
+        is_assets = F.col("endpoint") == ASSET_FEED.endpoint
+        stop = F.when(is_assets, F.col("assets_stop")).otherwise(F.col("stop"))
+        return lookup(log.join(due, PAGE_KEY, "left"), stops, ["batch_ts"]).select(
+            *PAGE_KEY,
+            F.isnotnull("stop").alias("run_failed"),
+            F.coalesce(F.col("due") < stop, F.isnotnull("due")).alias("accepted"),
+        )
+
+    def _due(self, feed: Feed, instants: Sequence[datetime]) -> DataFrame:
+        """The receipt with which each page is ``due``. A markets page also waits for its asset."""
         log = in_runs(self._log.read(), instants)
-        due = pages_of(log, feed)
-        if feed is MARKET_FEED:
-            ids = pages_of(log, ASSET_FEED).withColumn("id", F.explode("listed_ids"))
-            listed = ids.groupBy("batch_ts", clean_id("id").alias("asset_id"))
-            due = lookup(due, listed.agg(F.min("receipt").alias("listed")), ASSET_IN_RUN)
-            due = due.withColumn("receipt", F.greatest("receipt", "listed"))
-        due = due.where(F.col("receipt") == runs[0].receipt)
-        return raw_rows(in_runs(self.pages, instants).join(due, _PAGE, "left_semi"), feed)
+        if feed.endpoint != MARKET_FEED.endpoint:
+            return pages_of(log, feed).select(*PAGE_KEY, F.col("receipt").alias("due"))
+        ids = pages_of(log, ASSET_FEED).withColumn("id", F.explode("listed_ids"))
+        listed = ids.groupBy("batch_ts", clean_id("id").alias("asset_id"))
+        listed = listed.agg(F.min("receipt").alias("listed"))
+        due = F.greatest("receipt", "listed").alias("due")
+        return lookup(pages_of(log, feed), listed, ASSET_IN_RUN).select(*PAGE_KEY, due)
+
+
+def by_receipt(runs: Sequence[Run]) -> Iterator[list[Run]]:
+    """The runs of each receipt in turn."""
+    return (list(backlog) for _, backlog in groupby(runs, key=lambda run: run.receipt))

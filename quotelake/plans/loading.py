@@ -13,7 +13,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import instant_from_micros
 from quotelake.operators.shaping import stack
-from quotelake.plans.inbox import Inbox, Run
+from quotelake.plans.inbox import Inbox, Run, by_receipt
 from quotelake.sources.pages import ASSET_FEED, FEEDS, MARKET_FEED, VENUE_FEED, Feed
 from quotelake.sources.schemas import RAW_TABLES
 from quotelake.sources.tables import Dataset, Staged, Table
@@ -41,11 +40,13 @@ class LoadStep(NamedTuple):
 def load_feed(source: str, feed: Feed, dataset: Dataset) -> DataFrame:
     """Append all of one feed's rows that its table lacks, and return them as read back."""
     inbox, table, folders = Inbox(source, dataset).receive(), dataset.table(feed.table), []
-    for runs in _by_receipt(inbox.runs(table)):
+    for runs in by_receipt(inbox.runs(table)):
         sound = [run for run in runs if run.can_load(feed)]
         for run in sorted(set(runs) - set(sound)):
             logger.warning("Run %s has a failed page and loads no %s", run.instant, feed.endpoint)
-        staged = table.stage(inbox.rows(feed, sound), shuffle=False) if sound else Staged()
+        staged = Staged()
+        if sound:
+            staged = table.stage(inbox.rows(feed.stored_in(table.spec), sound), shuffle=False)
         if staged.row_count or table.exists:
             # The rows are those of several runs, so their number is not noted as the last one's.
             table.append(Staged(staged.folders), runs[-1].delivery)
@@ -67,11 +68,12 @@ def load_in_order(inbox: Inbox, runs: Sequence[Run]) -> Iterator[LoadStep]:
         pending = [run for run in backlog if run.gets_through(feed) and not table.has(run.delivery)]
         if not pending:
             return feed, table, {}
-        parts = table.stage_parts(inbox.rows(feed, pending), F.unix_micros("batch_ts"))
+        rows = inbox.rows(feed.stored_in(table.spec), pending)
+        parts = table.stage_parts(rows, F.unix_micros("batch_ts"))
         by_instant = {instant_from_micros(micros): staged for micros, staged in parts.items()}
         return feed, table, {run: by_instant.get(run.instant, Staged()) for run in pending}
 
-    for backlog in _by_receipt(runs):
+    for backlog in by_receipt(runs):
         prepared = concurrently(inbox.dataset.spark, partial(stage, backlog), FEEDS)
         for run in backlog:
             for feed, table, pending in prepared:
@@ -127,7 +129,3 @@ def restart_elt_after_stop(
         for spec in RAW_TABLES
     )
     return stored.groupBy("table_name", "batch_ts").agg(F.count("*").alias("row_count"))
-
-
-def _by_receipt(runs: Sequence[Run]) -> Iterator[list[Run]]:
-    return (list(backlog) for _, backlog in groupby(runs, key=lambda run: run.receipt))

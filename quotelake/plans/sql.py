@@ -74,7 +74,14 @@ OVERVIEW = f"""overview AS (
     FROM raw_assets
 )"""
 
-_LOADS = f"""{PAGES}, runs AS (
+MARKET_FIELDS = """
+    entry->>'exchangeId' AS venue_id, entry->>'baseId' AS base_id, entry->>'quoteId' AS quote_id,
+    entry->>'baseSymbol' AS base_symbol, entry->>'quoteSymbol' AS quote_symbol,
+    entry->>'volumeUsd24Hr' AS volume_usd_24h, entry->>'priceQuote' AS price_quote,
+    coalesce(entry->>'percentExchangeVolume', entry->>'volumePercent') AS volume_percent, batch_ts
+"""
+
+LOADS = f"""{PAGES}, runs AS (
     SELECT batch_ts, bool_or(failed AND endpoint = 'assets') AS assets_failed,
            bool_or(failed AND endpoint = 'exchanges') AS venues_failed
     FROM checked GROUP BY ALL
@@ -95,22 +102,17 @@ _LOADS = f"""{PAGES}, runs AS (
            entry->>'socket' AS socket, entry->>'exchangeUrl' AS venue_url,
            entry->>'updated' AS updated, batch_ts
     FROM entries JOIN runs USING (batch_ts) WHERE endpoint = 'exchanges' AND NOT venues_failed
-), new_markets AS (
-    SELECT entry->>'exchangeId' AS venue_id, entry->>'baseId' AS base_id,
-           entry->>'quoteId' AS quote_id, entry->>'baseSymbol' AS base_symbol,
-           entry->>'quoteSymbol' AS quote_symbol, entry->>'volumeUsd24Hr' AS volume_usd_24h,
-           entry->>'priceQuote' AS price_quote,
-           coalesce(entry->>'percentExchangeVolume', entry->>'volumePercent') AS volume_percent,
-           batch_ts
+), accepted_markets AS (
     FROM (SELECT *, requested_id AS asset_id FROM entries)
     JOIN runs USING (batch_ts) JOIN run_assets USING (batch_ts, asset_id)
     WHERE endpoint = 'markets' AND NOT assets_failed
+), new_markets AS (SELECT {MARKET_FIELDS} FROM accepted_markets
 )"""
 
 
 def _after_loading(runs: str) -> str:
     """Table expressions that stand in for the raw tables once some runs have been loaded."""
-    return f"""{_LOADS}, added_assets AS (
+    return f"""{LOADS}, added_assets AS (
     FROM new_assets WHERE batch_ts IN ({runs})
 ), added_venues AS (
     FROM new_venues SEMI JOIN sound_runs USING (batch_ts) WHERE batch_ts IN ({runs})
@@ -131,11 +133,11 @@ UNION ALL SELECT 'best_spread', 'refined', 0, 0, 'asset_id,asset_name,buy_venue,
 UNION ALL SELECT 'market_overview', 'refined', 0, 0, 'asset_id,asset_name'
 """
 
-LOAD_RAW_ASSETS = f"WITH {_LOADS} FROM new_assets"
+LOAD_RAW_ASSETS = f"WITH {LOADS} FROM new_assets"
 
-LOAD_RAW_VENUES = f"WITH {_LOADS} FROM new_venues"
+LOAD_RAW_VENUES = f"WITH {LOADS} FROM new_venues"
 
-LOAD_RAW_MARKETS = f"WITH {_LOADS} FROM new_markets"
+LOAD_RAW_MARKETS = f"WITH {LOADS} FROM new_markets"
 
 BEST_SPREAD = f"WITH {NEWEST_ROUTES} SELECT * EXCLUDE (horizon) FROM routes"
 
@@ -176,10 +178,39 @@ SELECT * EXCLUDE (horizon) FROM routes WHERE horizon = (SELECT max(batch_ts) FRO
 """
 
 ROWS_LOADED_PER_RUN = f"""
-WITH {_LOADS}
+WITH {LOADS}
 SELECT table_name, batch_ts, count(*) AS row_count FROM (
     SELECT 'raw_assets' AS table_name, batch_ts FROM new_assets
     UNION ALL SELECT 'raw_venues', batch_ts FROM new_venues JOIN sound_runs USING (batch_ts)
     UNION ALL SELECT 'raw_markets', batch_ts FROM new_markets JOIN sound_runs USING (batch_ts)
 ) GROUP BY ALL
 """
+
+_DELIVERIES = """deliveries AS (
+    SELECT unnest([1, 2, 3, 4]) AS delivery,
+           unnest(['2018-10-26 00:00:00Z', '2018-10-29 18:00:00Z', '2018-11-08 00:00:00Z',
+                   'infinity'])::TIMESTAMPTZ - INTERVAL 1 MICROSECOND AS horizon
+)"""
+_BUILDS_AFTER_DELIVERIES = f"""
+    SELECT max({BATCH}) AS batch, horizon FROM deliveries JOIN raw_assets ON batch_ts <= horizon
+    GROUP BY horizon
+"""
+
+SERVED_TABLES = f"""
+WITH {_DELIVERIES}, {routes_of(_BUILDS_AFTER_DELIVERIES)}, built AS (
+    SELECT 'best_spread' AS table_name, horizon AS live, batch, asset_id FROM routes
+    UNION ALL
+    SELECT 'market_overview', horizon, batch, {clean_id("asset_id")}
+    FROM builds JOIN raw_assets ON {BATCH} = batch AND batch_ts <= horizon
+), outcomes AS (
+    SELECT delivery, (SELECT max(horizon) FROM routes WHERE routes.horizon <= d.horizon) AS live,
+           CASE WHEN horizon IN (SELECT horizon FROM routes) THEN 'OK'
+                WHEN horizon IN (SELECT horizon FROM builds) THEN 'DQ_ERROR_03'
+                ELSE 'DQ_ERROR_01' END AS outcome,
+           unnest(['best_spread', 'market_overview']) AS table_name
+    FROM deliveries d
+)
+SELECT delivery, table_name, outcome, count(batch) AS row_count,
+       count(DISTINCT asset_id) AS asset_count, max(batch) AS live_batch
+FROM outcomes LEFT JOIN built USING (table_name, live) GROUP BY ALL
+"""

@@ -14,7 +14,8 @@ def register_views(dataset: Dataset, database: str) -> None:
     """Give each of a dataset's tables, present and future, a view in a catalog database.
 
     The dataset remembers the database, so from now on every job and stream points a table's view
-    at each version that it publishes. The views carry the tables' descriptions and layer.
+    at each version that it publishes. The views carry the tables' descriptions and layer. They
+    leave out adopted columns, which older files lack.
     """
     databases = _databases(dataset)
     if not databases.has(database):
@@ -26,7 +27,7 @@ def register_views(dataset: Dataset, database: str) -> None:
 def refresh_views(table: Table) -> None:
     """Point a table's views at its live version. That is one step, so nobody sees half a table."""
     spark, spec = table.spark, table.spec
-    described = {field.name: field.metadata["comment"] for field in spec.schema}
+    described = {field.name: field.metadata["comment"] for field in spec.original_columns}
     if spec.day_column:
         described.setdefault(spec.day_column, "The row's UTC day; filter on it to skip files")
     columns = ", ".join(f"{name} COMMENT {_text(text)}" for name, text in described.items())

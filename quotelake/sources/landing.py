@@ -1,12 +1,18 @@
 """Reading responses that a collector saved as files.
 
-One run's folder holds the body of each response, even an empty one::
+A run's folder holds the body of each response, even an empty one::
 
     assets/<any name>.json
     exchanges/<any name>.json
     markets/<asset id>/<any name>.json
 
-A response with an HTTP status other than 200 has it in its name, as in ``2.status-503.json``.
+Names may say more:
+
+- ``2.status-503.json`` has an HTTP status other than 200.
+- ``page=17.json`` has the collector's own page id. Otherwise a hash of the path serves.
+- A folder ``name=a%2Fb`` spells out, as in a URL, a name that no folder could have.
+- A folder ``run=20181115T110000.25Z`` above the others tells the run's instant, so that one
+  landing folder can hold many runs.
 """
 
 from __future__ import annotations
@@ -17,59 +23,77 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import in_utc
-from quotelake.operators.shaping import conform, one_row
-from quotelake.operators.snapshots import in_runs, newest_run
+from quotelake.operators.shaping import one_row
+from quotelake.operators.snapshots import newest_run
 from quotelake.sources.schemas import API_PAGES
 from quotelake.sources.tables import Dataset
+from quotelake.workspace import materialize
 
-_LAYOUT = r"/(?:(markets)/([^/]+)|(assets|exchanges))/[^/]+$"
-_STATUS = r"\.status-(\d{3})\.json$"
+_LAYOUT = r"/(?:(markets)/([^/]+)|([^/]+))/[^/]+$"
+_STATUS = r"\.status-(-?\d+)\.json$"
+_PAGE_ID = r"/page=(-?\d+)\.[^/]+$"
+_RUN = r"/run=(\d{8}T[\d.]+Z)/"
+_RUN_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
 
 
 def land_responses(
     spark: SparkSession, source: str, location: str | None = None, run: datetime | None = None
 ) -> DataFrame:
-    """Append the new files of one run's folder to ``api_pages``, and return that run's pages.
+    """Append a folder's new response files to ``api_pages``, and return all the folder's pages.
 
-    The run's instant is the present one unless given. Files that land after the folder was first
-    taken join the same run.
+    Files whose path tells no run belong to the given one, or else to the present instant. Any that
+    land after the folder was first taken join that same run. Only runs with new files are read.
     """
     table = Dataset(spark, location).table(API_PAGES)
-    files, known = read_response_files(spark, source), table.read().select("page_id", "batch_ts")
-    earlier = newest_run(known.join(files, "page_id", "left_semi"))
-    run = earlier or in_utc(run or datetime.now(timezone.utc))
-    new = files.join(in_runs(known, [run]), "page_id", "left_anti")
-    if not new.isEmpty():
-        table.append(table.stage(new.withColumn("batch_ts", F.lit(run))))
-    return in_runs(table.read(), [run])
-
-
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of one run as landed pages, without the run's instant."""
+    table.create()
     texts = spark.read.text(
-        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
+        source, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
     )
-    bodies = texts.select(_path(F.col("_metadata.file_path")), F.col("value").alias("body"))
-    # Spark lists a file of no bytes, but reads no row from it.
-    listing = one_row(spark, uris=" ".join(texts.inputFiles()))
-    uris = listing.select(F.explode(F.regexp_extract_all("uris", F.lit("[^ ]+"), 0)).alias("uri"))
-    files = uris.select(_path(F.col("uri"))).join(bodies, "path", "left").fillna("")
-
-    markets, asset, listed = (F.regexp_extract("path", _LAYOUT, group) for group in (1, 2, 3))
-    # A path is a URI, in which a plus sign is not an escaped space.
-    asset = F.url_decode(F.replace(asset, F.lit("+"), F.lit("%2B")))
-    status = F.regexp_extract("path", _STATUS, 1).try_cast("int")
-    pages = files.withColumns(
+    files, known = materialize(_listing(texts)), table.read().select("page_id", "batch_ts")
+    new = files.join(known, "page_id", "left_anti")
+    if run_names := [row[0] for row in new.select("run_name").distinct().collect()]:
+        if "" in run_names:
+            unnamed = files.where(F.col("run_name") == "")
+            run = newest_run(known.join(unnamed, "page_id", "left_semi")) or run
+        unnamed_run = F.lit(in_utc(run or datetime.now(timezone.utc)))
+        instant = F.coalesce(F.try_to_timestamp("run_name", F.lit(_RUN_FORMAT)), unnamed_run)
+        uri = F.col("_metadata.file_path")
+        texts = texts.where(F.regexp_extract(uri, _RUN, 1).isin(run_names))
+        pages = new.join(texts.select(_path(uri), F.col("value").alias("body")), "path", "left")
+        table.append(table.stage(pages.fillna("", ["body"]).withColumn("batch_ts", instant)))
+    return table.read().join(files, "page_id", "left_semi")
+
+
+def _listing(texts: DataFrame) -> DataFrame:
+    """What each file's path says. Spark lists a file of no bytes, but reads no row from it."""
+    listed = one_row(texts.sparkSession, uris=" ".join(texts.inputFiles()))
+    uris = listed.select(F.explode(F.regexp_extract_all("uris", F.lit("[^ ]+"), 0)).alias("uri"))
+
+    def part(pattern: str, group: int = 1) -> Column:
+        return F.regexp_extract("path", pattern, group)
+
+    return uris.select(_path(F.col("uri"))).withColumns(
         {
-            "page_id": F.xxhash64("path"),
-            "endpoint": F.concat(markets, listed),
-            "requested_id": F.when(markets != "", asset),
-            "http_status": F.coalesce(status, F.lit(200)),
+            "page_id": F.coalesce(part(_PAGE_ID).try_cast("long"), F.xxhash64("path")),
+            "endpoint": _name(F.concat(part(_LAYOUT), part(_LAYOUT, 3))),
+            "requested_id": F.when(part(_LAYOUT) != "", _name(part(_LAYOUT, 2))),
+            "http_status": F.coalesce(part(_STATUS).try_cast("int"), F.lit(200)),
+            "run_name": part(_RUN),
         }
     )
-    return conform(pages, API_PAGES.schema)
 
 
 def _path(uri: Column) -> Column:
     """One spelling for ``file:/a`` and ``file:///a``."""
     return F.regexp_replace(uri, ":///", ":/").alias("path")
+
+
+def _name(folder: Column) -> Column:
+    """The name that a folder in a URI stands for."""
+
+    def unescaped(text: Column) -> Column:
+        # Outside a query string, a plus sign is not an escaped space.
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    plain = unescaped(F.regexp_replace(folder, "^name=", ""))
+    return F.when(folder.startswith("name="), unescaped(plain)).otherwise(plain)

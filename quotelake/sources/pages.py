@@ -7,7 +7,7 @@ null or an array of objects. Those objects are its entries.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from quotelake.functions.columns import as_column, reused
 from quotelake.sources.schemas import RAW_ASSETS, RAW_MARKETS, RAW_VENUES, TEXT
 from quotelake.sources.tables import TableSpec
 
+# The metadata of an adopted column that names the source field behind it.
+SOURCE_FIELD = "source_field"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -34,7 +37,13 @@ class Feed:
     def entry_type(self) -> StructType:
         """The declared schema of an entry: every known field, as text."""
         names = [*self.fields.values(), *self.former_fields.values()]
-        return StructType([StructField(name, TEXT) for name in names])
+        return StructType([StructField(name, TEXT) for name in dict.fromkeys(names)])
+
+    def stored_in(self, table: TableSpec) -> Feed:
+        """The feed with the fields that its stored table has adopted."""
+        named = {column.name: column.metadata.get(SOURCE_FIELD) for column in table.schema}
+        adopted = {column: name for column, name in named.items() if name}
+        return replace(self, table=table, fields={**self.fields, **adopted})
 
 
 # The API's field names, by the raw column that stores them.

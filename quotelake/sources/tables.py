@@ -18,7 +18,7 @@ import logging
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -36,6 +36,9 @@ from quotelake.workspace import fresh_folder
 
 logger = logging.getLogger(__name__)
 
+# The metadata that marks a column as added to a stored table, beyond its declaration in the code.
+_ADDED = "added"
+
 
 def columns(*declared: tuple[str, DataType, str]) -> StructType:
     """A schema from each column's name, type and description."""
@@ -76,6 +79,11 @@ class TableSpec:
             return self.by_day_of
         return INGEST_DATE
 
+    @property
+    def original_columns(self) -> list[StructField]:
+        """The columns that every file has: all but those added to the stored table later."""
+        return [field for field in self.schema if not field.metadata.get(_ADDED)]
+
     @property
     def stored_schema(self) -> StructType:
         """The columns inside the files, followed by those that the folder names carry."""
@@ -118,6 +126,9 @@ class Table:
         self._versions = Folder(spark, self.versions_path)
         self.version = _newest_version(self._versions)
         self._current = self._details(self.version)
+        for stored in self._current["table"]["schema"]["fields"] if self.exists else ():
+            if stored["metadata"].get(_ADDED) and stored["name"] not in spec.schema.names:
+                self.add_column(StructField.fromJson(stored))
 
     @property
     def exists(self) -> bool:
@@ -165,6 +176,12 @@ class Table:
         earlier, live = set(self._details(version)["folders"]), set(self.folders)
         return self.read_staged(Staged(sorted(live - earlier))) if earlier <= live else None
 
+    def split_at(self, version: int, days: Collection[date] | None = None) -> list[DataFrame]:
+        """The live rows, on all or some days, that were written up to a version, and the later."""
+        wanted = {folder for folder in self.folders if days is None or _day(folder) in days}
+        older = wanted & set(self._details(version)["folders"])
+        return [self.read_staged(Staged(sorted(part))) for part in (older, wanted - older)]
+
     def appended_by(self, versions: Iterable[int], first: int) -> DataFrame:
         """The rows that some versions brought to a follower who began at version ``first``.
 
@@ -201,6 +218,11 @@ class Table:
             for number, count in self._load(folders).groupBy("part").count().collect()
         }
 
+    def add_column(self, column: StructField) -> None:
+        """Declare one more column from the next version on. It is null in the rows so far."""
+        added = StructField(column.name, column.dataType, True, {**column.metadata, _ADDED: True})
+        self.spec = replace(self.spec, schema=StructType([*self.spec.schema, added]))
+
     def create(self) -> None:
         """Store the table's declaration, unless the table exists."""
         if not self.exists:

@@ -82,7 +82,8 @@ def take_pages(dataset: Dataset, pages: Arrival) -> None:
         spec, shape = target
         append_once(dataset.table(spec), pages.transformed(shape), shuffle=False)
 
-    targets = [(feed.table, partial(raw_rows, feed=feed)) for feed in FEEDS]
+    feeds = [feed.stored_in(dataset.table(feed.table).spec) for feed in FEEDS]
+    targets = [(feed.table, partial(raw_rows, feed=feed)) for feed in feeds]
     targets += [(REJECTED_PAGES, _rejected), (PAGE_COUNTS, _counted)]
     concurrently(dataset.spark, store, targets)
 

@@ -5,6 +5,7 @@ See :mod:`quotelake.sources.sql`. The two refined tables end up as in :mod:`quot
 
 from __future__ import annotations
 
+from quotelake.plans.sql import LOADS, MARKET_FIELDS, PAST_ROUTES
 from quotelake.sources.sql import ASSETS, DOLLARS, LISTED_PRICES, MARKETS, PAGES, local_clock
 
 PAGES_LOADED = f"""
@@ -16,6 +17,21 @@ SELECT batch_ts, endpoint, count(*) AS page_count, count(*) FILTER (rejected) AS
 FROM decided GROUP BY ALL
 """
 
+LIVE_ROUTES = f"""
+WITH {LOADS}, raw_assets AS (
+    FROM main.raw_assets UNION ALL FROM new_assets SEMI JOIN sound_runs USING (batch_ts)
+), raw_venues AS (
+    FROM main.raw_venues UNION ALL FROM new_venues SEMI JOIN sound_runs USING (batch_ts)
+), raw_markets AS (
+    FROM main.raw_markets UNION ALL
+    SELECT {MARKET_FIELDS} FROM entries SEMI JOIN sound_runs USING (batch_ts)
+    WHERE endpoint = 'markets'
+), {PAST_ROUTES}
+SELECT * EXCLUDE (horizon),
+    (SELECT count(*) FROM assets WHERE asset_id = r.asset_id AND batch = r.batch) AS overview_rows
+FROM routes r WHERE batch = (SELECT max(batch) FROM routes)
+"""
+
 DAILY_VENUE_ACTIVITY = f"""
 WITH {MARKETS}
 SELECT {local_clock("batch")}::DATE AS local_date, venue_id,

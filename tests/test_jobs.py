@@ -90,12 +90,16 @@ STATEMENTS = {
     "stream_daily_venue_activity": streaming.DAILY_VENUE_ACTIVITY,
     "stream_price_gap_alerts": streaming.PRICE_GAP_ALERTS,
     "stream_price_jumps": streaming.PRICE_JUMP_ALERTS,
+    "stream_elt": streaming.LIVE_ROUTES,
+    "serve_refined_tables": plans.SERVED_TABLES,
+    "adopt_source_field": history.MARKETS_WITH_TRADE_COUNTS,
 }
 
 # The jobs that report on tables or columns, and so have rows even if those are empty.
 ROWS_WITHOUT_DATA = {
     "create_tables": 5,
     "describe_dataset": 5,
+    "serve_refined_tables": 8,
     "freshness_gate": 3,
     "expire_raw_history": 3,
     "repair_null_markers": 29,
