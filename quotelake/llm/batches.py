@@ -26,10 +26,14 @@ class Words(NamedTuple):
 def in_pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int = MEGABYTE) -> Batches:
     """Cut batches between rows, so that a piece has at most one ``text`` beyond ``piece_bytes``."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-        firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // piece_bytes, prepend=-1))
-        for first, end in pairwise([*firsts, len(batch)]):
-            yield batch.slice(first, end - first)
+        for first, end in runs_of(pc.binary_length(batch["text"]).to_numpy(), piece_bytes):
+            yield batch[first:end]
+
+
+def runs_of(sizes: np.ndarray, run_size: int) -> Iterator[tuple[int, int]]:
+    """Ranges that cover some items in order, each with at most one item beyond ``run_size``."""
+    firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // run_size, prepend=-1))
+    return pairwise([*firsts.tolist(), len(sizes)])
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -55,6 +59,14 @@ def factorize(values: pa.Array | np.ndarray) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
 
 
+def places_among(wanted: pa.Array, known: pa.Array) -> np.ndarray:
+    """Each of a few distinct values' position among many known ones, or -1. The few are hashed."""
+    matches = pc.index_in(known, wanted).fill_null(-1).to_numpy()
+    places = np.full(len(wanted), -1)
+    places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+    return places
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

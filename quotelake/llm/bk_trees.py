@@ -4,7 +4,7 @@ A node has at most one child for each Hamming distance from itself. A probe at d
 a node can only have matches below the edges ``d - radius`` to ``d + radius``.
 
 A tree is two arrays: its fingerprints, root first, and the edge that each hangs from, written as
-``parent * 65 + distance``. Trees lie end to end, and all of them advance one level per step.
+``parent * 64 + distance``. Trees lie end to end, and all of them advance one level per step.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ import numpy as np
 
 from quotelake.llm.batches import offsets_of, positions_in
 
-_DISTANCES = 65
+# Counting the distance 64 as 63 keeps the triangle inequality, and fits a node's edges in one word.
+_DISTANCES = 64
 _NO_EDGE = -1
 # How many visits of a probe to a node are made at once, which bounds a search's memory.
-_STEP = 1 << 17
+_STEP = 1 << 15
 
 
 def grow_trees(fingerprints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -46,9 +47,15 @@ def search_trees(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Search each tree with its run of probes. Yields the positions of probes and their matches."""
     roots = offsets_of(sizes)[:-1]
-    edges = np.where(edges == _NO_EDGE, _NO_EDGE, edges + np.repeat(roots, sizes) * _DISTANCES)
-    children = np.argsort(edges)
-    edges = edges[children]
+    children = np.flatnonzero(edges != _NO_EDGE)
+    edges = (edges + np.repeat(roots, sizes) * _DISTANCES)[children]
+    children, (parents, distances) = children[np.argsort(edges)], np.divmod(edges, _DISTANCES)
+    # Bit d of a node tells that it has a child at distance d, so counting bits finds the children.
+    edge_bits = np.zeros(len(fingerprints), np.uint64)
+    np.bitwise_or.at(edge_bits, parents, np.uint64(1) << distances.astype(np.uint64))
+    first_child = offsets_of(np.bitwise_count(edge_bits))
+    too_near, in_reach = _bits_below(-radius), _bits_below(radius + 1) & ~_bits_below(-radius)
+
     pending = [(np.arange(len(probes)), np.repeat(roots, probe_counts))]
     while pending:
         probe, node = pending.pop()
@@ -57,14 +64,20 @@ def search_trees(
             probe, node = probe[:_STEP], node[:_STEP]
         distance = _hamming(probes[probe], fingerprints[node])
         yield probe[distance <= radius], node[distance <= radius]
-        nearest = node * _DISTANCES + np.maximum(distance - radius, 0)
-        farthest = node * _DISTANCES + np.minimum(distance + radius, _DISTANCES - 1)
-        first = np.searchsorted(edges, nearest)
-        followed = np.searchsorted(edges, farthest, "right") - first
-        if followed.any():
-            below = children[np.repeat(first, followed) + positions_in(followed)]
-            pending.append((np.repeat(probe, followed), below))
+        followed = edge_bits[node] & in_reach[distance]
+        if len(onward := np.flatnonzero(followed)):
+            probe, node, counts = probe[onward], node[onward], np.bitwise_count(followed[onward])
+            skipped = np.bitwise_count(edge_bits[node] & too_near[distance[onward]])
+            below = np.repeat(first_child[node] + skipped, counts) + positions_in(counts)
+            pending.append((np.repeat(probe, counts), children[below]))
+
+
+def _bits_below(shift: int) -> np.ndarray:
+    """For each distance ``d``, a word with the bits below ``d + shift`` set."""
+    widths = np.clip(np.arange(_DISTANCES) + shift, 0, _DISTANCES).tolist()
+    return np.array([(1 << width) - 1 for width in widths], np.uint64)
 
 
 def _hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((left ^ right).view(np.uint64)).astype(np.int64)
+    differing = np.bitwise_count((left ^ right).view(np.uint64))
+    return np.minimum(differing, _DISTANCES - 1).astype(np.int64)

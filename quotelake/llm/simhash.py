@@ -26,6 +26,7 @@ from quotelake.llm.batches import (
     offsets_of,
     positions_in,
     raw_bytes,
+    runs_of,
     split_words,
 )
 from quotelake.llm.bk_trees import grow_trees, search_trees
@@ -56,7 +57,7 @@ def fingerprint_texts(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def link_fingerprints(
     distinct: DataFrame,
     radius: int = 3,
-    shard_size: int = 2048,
+    shard_size: int = 16_384,
     broadcast_bytes: int = 16 * MEGABYTE,
 ) -> DataFrame:
     """Edges ``a``-``b`` that connect fingerprints just as all the links within ``radius`` would.
@@ -153,22 +154,33 @@ def _with_edges(batches: Batches) -> Batches:
 
 
 def _spanning_links(batches: Batches, radius: int) -> Batches:
-    """Run the searches, and link each fingerprint to the smallest one they connect it with."""
     for batch in batches:
-        (nodes, sizes), (probes, probe_counts) = _flat(batch["nodes"]), _flat(batch["probes"])
-        edges = batch["edges"].flatten().to_numpy()
-        known, numbers = np.unique(np.concatenate([nodes, probes]), return_inverse=True)
-        labels = np.arange(len(known))
-        for probe, node in search_trees(nodes, edges, sizes, probes, probe_counts, radius):
-            _unite(labels, numbers[len(nodes) + probe], numbers[node])
-        moved = labels != np.arange(len(known))
-        yield pa.record_batch({"a": known[moved], "b": known[labels[moved]]})
-
-
-def _unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the sets of each pair in place. A set's label is its smallest member."""
-    while (apart := labels[left] != labels[right]).any():
-        left, right = labels[left[apart]], labels[right[apart]]
-        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(above := labels[labels], labels):
-            labels[:] = above
+        for first, end in runs_of(batch["nodes"].value_lengths().to_numpy(), 1 << 16):
+            yield _spanning_links_of(batch[first:end], radius)
+
+
+def _spanning_links_of(searches: pa.RecordBatch, radius: int) -> pa.RecordBatch:
+    """Run the searches, and link each fingerprint to the smallest one they connect it with."""
+    (nodes, sizes), (probes, probe_counts) = _flat(searches["nodes"]), _flat(searches["probes"])
+    edges = searches["edges"].flatten().to_numpy()
+    known, numbers = np.unique(np.concatenate([nodes, probes]), return_inverse=True)
+    parents = np.arange(len(known))
+    for probe, node in search_trees(nodes, edges, sizes, probes, probe_counts, radius):
+        _unite(parents, numbers[len(nodes) + probe], numbers[node])
+    smallest = known[_roots(parents, np.arange(len(known)))]
+    return pa.record_batch({"a": known[known != smallest], "b": smallest[known != smallest]})
+
+
+def _unite(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the sets of each pair in a union-find forest whose roots are the smallest members."""
+    while len(left):
+        left, right = _roots(parents, left), _roots(parents, right)
+        left, right = left[left != right], right[left != right]
+        np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
+
+
+def _roots(parents: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Each member's root, from which it hangs directly afterwards."""
+    while not np.array_equal(above := parents[parents[members]], parents[members]):
+        parents[members] = above
+    return above

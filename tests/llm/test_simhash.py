@@ -49,7 +49,7 @@ def test_trees_find_exactly_what_is_within_the_radius(forest, radius):
 
 def test_a_child_hangs_from_its_distance():
     edges = grow_trees(np.array([0b000, 0b001, 0b011, 0b010]), np.array([4]))
-    assert [divmod(edge, 65) for edge in edges[1:]] == [(0, 1), (0, 2), (1, 2)]
+    assert [divmod(edge, 64) for edge in edges[1:]] == [(0, 1), (0, 2), (1, 2)]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
