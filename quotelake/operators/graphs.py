@@ -19,6 +19,8 @@ from quotelake.workspace import materialize, materialize_counted
 # Settled nodes' links are dropped after this many layers, or once there is a newly settled node
 # for every so many links. Until then it is cheaper to skip them than to rewrite the links.
 _PRUNE_EVERY = 8
+# Any write costs about as much as skipping this many links.
+_LINKS_PER_WRITE = 100_000
 
 
 def grow_forest(
@@ -55,7 +57,8 @@ def grow_forest(
         if not reached:
             break
         recent, recent_count = [*recent, frontier], recent_count + reached
-        if len(recent) >= _PRUNE_EVERY or recent_count * _PRUNE_EVERY > link_count:
+        pays_off = recent_count * _PRUNE_EVERY > link_count + _LINKS_PER_WRITE
+        if pays_off or len(recent) >= _PRUNE_EVERY:
             links, link_count = materialize_counted(unsettled(links, recent))
             pruned, recent, recent_count = [*pruned, stack(recent)], [], 0
     no_parent = F.lit(None).cast(links.schema["parent"].dataType).alias("parent")
