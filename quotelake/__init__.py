@@ -5,4 +5,4 @@ published as best buy and sell routes and as a market overview, behind quality g
 whole history feeds quality reports, analytics, models and streams.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -90,10 +90,10 @@ def _tree_cycles(pairs: DataFrame, ways: DataFrame) -> DataFrame:
 
 
 def _relaxed_cycles(trades: DataFrame, ways: DataFrame) -> Iterator[DataFrame]:
-    """Relax trades until none improves an amount, yielding the cycles that each round closes.
+    """Relax trades until none improves an amount, yielding the cycles that each pass closes.
 
     A currency starts with the log ``amount`` that the tree buys, and remembers the ``legs`` that
-    have improved on it. Those never visit a currency twice and grow each round, so rounds end.
+    have improved on it. Those never visit a currency twice and grow in each pass, so passes end.
     """
     no_legs = F.array().cast(f"array<{_TRADE}>").alias("legs")
     amounts = ways.select("node", _log_payout("state.there").alias("amount"))

@@ -128,7 +128,7 @@ def _new_in_export(source: str, spec: TableSpec, target: Table) -> Arrival:
     taken = target.progress(origin)
     by_file = log.read().where(F.col("origin") == origin).groupBy("path")
     receipts = by_file.agg(F.min("receipt").alias("first"), F.max("receipt").alias("last"))
-    # Spark's own reader holds the names of the files that it reads on the driver too.
+    # This collects one name per file to be read, as any of Spark's file readers does.
     due = receipts.where(F.col("last") > taken).join(files, "path", "left_semi").collect()
     if not due:
         return Arrival(no_rows(spark, spec.schema), Delivery(origin, taken))
