@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.class_model import ClassModel
-from quotelake.llm.corpus import identity, in_fold, read_corpus_table, whole_text
+from quotelake.llm.corpus import in_fold, read_corpus_table, whole_text
 from quotelake.llm.decontamination import contamination_report, find_leaks
 from quotelake.llm.kneser_ney import KneserNeyModel
 from quotelake.llm.line_dedup import LineIndex
 from quotelake.llm.mixing import plan_mix, repeating_weights
 from quotelake.llm.quality import judge_quality
-from quotelake.llm.sharding import shard_of, with_slots
+from quotelake.llm.sharding import assign_shards, shard_of
 from quotelake.llm.simhash import near_duplicate_groups
 from quotelake.llm.token_files import read_token_files, write_token_files
 from quotelake.llm.toxicity import THRESHOLD, ToxicityModel
@@ -37,18 +37,11 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 def shard_manifest(spark: SparkSession, source: str) -> DataFrame:
     """Each document's size, checksum, shard and slot, and its shard once another is appended."""
-    docs = read_corpus_table(spark, source)
-    placed = docs.select(
-        "doc_id",
-        (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
-        F.crc32(whole_text()).alias("text_crc32"),
-        shard_of(docs, "doc_id", SHARDS).alias("shard"),
-        shard_of(docs, "doc_id", SHARDS + 1).alias("grown_shard"),
-        F.xxhash64(identity()).alias("rank"),
-    )
-    return with_slots(placed).select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
-    )
+    size = F.octet_length(whole_text()).cast("long") + 1
+    digests = {"size": size, "text_crc32": F.crc32(whole_text()), "law": F.lit("key")}
+    placed = assign_shards(read_corpus_table(spark, source).withColumns(digests), SHARDS)
+    grown = shard_of(placed, "doc_id", SHARDS + 1).alias("grown_shard")
+    return placed.select("doc_id", *digests, "shard", "slot", grown)
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:

@@ -59,12 +59,7 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
         shard_of(docs, key, shards).alias("shard"),
         F.xxhash64(identity()).alias("rank"),
     )
+    numbered = with_total_before(in_hash_ranges(rows, "rank"), ["shard"], ["rank"], F.lit(1))
     kept = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
     columns = [F.col("row")[name].alias(name) for name in kept]
-    return with_slots(rows).select(*columns, "shard", "slot")
-
-
-def with_slots(rows: DataFrame) -> DataFrame:
-    """Number the rows of each ``shard`` in ``slot``, in the order of the 64-bit hash ``rank``."""
-    numbered = with_total_before(in_hash_ranges(rows, "rank"), ["shard"], ["rank"], F.lit(1))
-    return numbered.withColumnRenamed("before", "slot").drop("rank")
+    return numbered.select(*columns, "shard", F.col("before").alias("slot"))

@@ -110,7 +110,7 @@ def _in_parts(placed: DataFrame, max_messages: int) -> DataFrame:
 def _ordered_calls(placed: DataFrame) -> DataFrame:
     """One row per call, at the odd steps of its message's place.
 
-    This is Kahn's algorithm by layers: each round appends, in their listed order, the calls that
+    This is Kahn's algorithm by layers: each pass appends, in their listed order, the calls that
     wait for none of those that are left. Calls that never get their turn come last.
     """
     listed = F.col("tool_calls")
