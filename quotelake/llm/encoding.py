@@ -7,10 +7,9 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from quotelake.llm.batches import MEGABYTE, factorize, offsets_of, raw_bytes
+from quotelake.llm.batches import MEGABYTE, factorize, offsets_of, places_among, raw_bytes
 
 _SPACE = 0x20
 # The first bytes of all white space beyond ASCII.
@@ -26,7 +25,7 @@ class Encoder:
     tokenizer gets whole texts. Truncation and padding are off.
     """
 
-    def __init__(self, definition: str, memory_bytes: int = 48 * MEGABYTE):
+    def __init__(self, definition: str, memory_bytes: int = 28 * MEGABYTE):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -34,7 +33,8 @@ class Encoder:
         self._starts_word = np.arange(256) > _SPACE
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._starts_word[[*_WIDE_SPACE_LEADS, *[token.content.encode()[0] for token in added]]] = 0
-        self._forget()
+        self._segments = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text's start and end."""
@@ -53,18 +53,13 @@ class Encoder:
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _forget(self) -> None:
-        self._segments = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-
     def _recall(self, segments: pa.Array) -> pa.Array:
         """The ids of distinct segments, encoding those that are new."""
         if self._segments.nbytes + self._ids.nbytes > self._memory_bytes:
-            self._forget()
-        # Hashing the few segments at hand is cheaper than hashing all that are remembered.
-        matches = pc.index_in(self._segments, segments).fill_null(-1).to_numpy()
-        places = np.full(len(segments), -1)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            half = len(self._segments) // 2
+            self._segments, self._ids = self._segments[:half], self._ids[:half]
+        places = places_among(segments, self._segments)
         if len(new := segments.filter(places < 0)):
             places[places < 0] = len(self._segments) + np.arange(len(new))
             self._segments = pa.concat_arrays([self._segments, new])

@@ -13,7 +13,6 @@ little and shrink the most. All numbers are little-endian::
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from itertools import pairwise
 from typing import BinaryIO
@@ -120,11 +119,6 @@ class PlaneReader:
         chunks = map(self._chunk, range(first, -(-end // self.layout.chunk_ids)))
         return np.concatenate([np.empty(0, np.uint32), *chunks])[skipped:][: end - start]
 
-    def document_runs(self, run_ids: int) -> Iterator[tuple[int, int]]:
-        """Ranges of documents that cover the file, each with about ``run_ids`` ids."""
-        firsts = np.flatnonzero(np.diff(self.offsets[:-1] // run_ids, prepend=-1))
-        return pairwise([*firsts.tolist(), len(self.doc_ids)])
-
     def _chunk(self, number: int) -> np.ndarray:
         layout = self.layout
         bounds = self._plane_bounds[number * layout.planes :][: layout.planes + 1].tolist()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quotelake.llm.batches import MEGABYTE, Batches, in_pieces
+from quotelake.llm.batches import MEGABYTE, Batches, in_pieces, runs_of
 from quotelake.llm.corpus import whole_text
 from quotelake.llm.encoding import Encoder
 from quotelake.llm.plane_format import Layout, PlaneReader, PlaneWriter
@@ -35,7 +35,7 @@ def write_token_files(
     end_id: int = 0,
     plane_bits: int = 8,
     chunk_ids: int = 1 << 18,
-    text_bytes_per_file: int = 128 * MEGABYTE,
+    text_bytes_per_file: int = 48 * MEGABYTE,
 ) -> None:
     """Encode each row's text, followed by ``end_id``, into a folder that must be new or empty.
 
@@ -57,7 +57,7 @@ def write_token_files(
         files.create_dir(root)
         with files.open_output_stream(draft := f"{root}/_draft-{uuid4().hex}") as stream:
             writer = PlaneWriter(stream, layout)
-            for piece in in_pieces(batches, 8 * MEGABYTE):
+            for piece in in_pieces(batches, 2 * MEGABYTE):
                 ids, offsets = encoder.encode(piece["text"])
                 doc_ids = piece["doc_id"].drop_null().to_numpy()
                 writer.add(doc_ids, np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id))
@@ -98,7 +98,7 @@ def _file_system(uri: str) -> tuple[FileSystem, str]:
 
 
 def _documents(reader: PlaneReader, file_start: int) -> Batches:
-    for first, end in reader.document_runs(run_ids=1 << 21):
+    for first, end in runs_of(np.diff(reader.offsets), 1 << 21):
         offsets = reader.offsets[first : end + 1]
         ids = reader.read(offsets[0], offsets[-1]).astype("<u4", copy=False)
         bounds = (4 * (offsets - offsets[0])).astype(np.int32)
