@@ -5,6 +5,8 @@ may be off by a budget of inserted, deleted or replaced words. Cut into one more
 it must have a piece that no edit touches. So one automaton looks for all pieces at once, and only
 the words around a hit are compared with the item, by Myers's bit-parallel edit distance (1999).
 Every occurrence within the budget is found, and the documents are never shuffled to find them.
+
+Nulls, repeats, long texts, empty tables and extra columns are treated as :mod:`quotelake.llm` says.
 """
 
 from __future__ import annotations

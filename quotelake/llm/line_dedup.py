@@ -5,6 +5,8 @@ A line's key is the line without white space at its ends and with A to Z in lowe
 filters hold the keys that are frequent enough to go: a key is inserted when its count reaches the
 threshold and deleted when it falls below. They let nearly every other line stay where it is read.
 The exact table then confirms their hits, so a false positive never costs a line.
+
+Nulls, repeats, long texts, empty tables and extra columns are treated as :mod:`quotelake.llm` says.
 """
 
 from __future__ import annotations

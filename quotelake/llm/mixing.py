@@ -4,6 +4,8 @@ A source's documents are laid end to end, each as long as its expected number of
 is shifted by one random offset, and a document is emitted once for each integer that it covers. So
 it gets its expectation rounded up or down, and never more. Documents lie in order of size, which
 keeps the words taken from a source within its longest document of the target.
+
+Nulls, repeats, long texts, empty tables and extra columns are treated as :mod:`quotelake.llm` says.
 """
 
 from __future__ import annotations

@@ -4,6 +4,8 @@ Noise is too surprising for its language, and templates and decorated lists are
 So each language has a band for the perplexity per byte and one for that per word, and a document
 above or below either is rejected. The bands follow from the quartiles of all the language's
 documents, so a corpus without outliers loses nothing.
+
+Nulls, repeats, long texts, empty tables and extra columns are treated as :mod:`quotelake.llm` says.
 """
 
 from __future__ import annotations

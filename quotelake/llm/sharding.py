@@ -3,6 +3,8 @@
 A key and the number of shards alone decide where a row goes, so there is no table to keep. When
 shards are appended, a row either stays or moves into a new shard, and no more rows move than the
 new shards need for an equal share.
+
+Nulls, repeats, long texts, empty tables and extra columns are treated as :mod:`quotelake.llm` says.
 """
 
 from __future__ import annotations

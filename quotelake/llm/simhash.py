@@ -5,6 +5,8 @@ into ``radius + 2`` blocks. Fingerprints within the radius agree on two whole bl
 in a bucket keyed by those (Manku, Jain and Das Sarma, 2007). A bucket is cut into shards of
 bounded size, each shard becomes a BK-tree, and the tree is sent to the bucket's fingerprints.
 No link is missed, and a task returns only as many as it takes to connect what it has found.
+
+Nulls, repeats, long texts, empty tables and extra columns are treated as :mod:`quotelake.llm` says.
 """
 
 from __future__ import annotations

@@ -5,6 +5,8 @@
 
 A task writes its file under a name of its own and renames it when it is whole. A repeated task
 writes the same bytes, and the manifest comes last, so lost executors leave nothing half done.
+
+Nulls, repeats, long texts, empty tables and extra columns are treated as :mod:`quotelake.llm` says.
 """
 
 from __future__ import annotations

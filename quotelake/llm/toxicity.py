@@ -2,6 +2,8 @@
 
 The grammar of ``abuse_grammar`` works as it is. Labelled documents improve it in two ways: they
 add the corpus's own insults to its word list, and they calibrate weight into probability.
+
+Nulls, repeats, long texts, empty tables and extra columns are treated as :mod:`quotelake.llm` says.
 """
 
 from __future__ import annotations
