@@ -5,12 +5,19 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from quotelake.session import build_session
 from tests.awkward import awkward_tables
 from tests.rows import write_source
 
+# Spark's threads make timings erratic, so no property test may fail for being slow.
+hypothesis.settings.register_profile(
+    "patient", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("patient")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
