@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.ranking import first_per_key
 
-IDENTITY = "identity struct<doc_id: long, content: long NOT NULL>"
+_IDENTITY_TYPE = "struct<doc_id: long, content: long>"
+IDENTITY = f"identity {_IDENTITY_TYPE}"
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
@@ -29,8 +30,9 @@ def identity(*also: str) -> Column:
 
     It holds the ``doc_id`` and a hash of the text and of the columns named in ``also``.
     """
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text(), *also).alias("content")).alias("identity")
+    # This is its type when read back from Parquet. Any other would cost a join one more shuffle.
+    parts = F.struct("doc_id", F.xxhash64(whole_text(), *also))
+    return parts.cast(_IDENTITY_TYPE).alias("identity")
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
