@@ -29,6 +29,7 @@ from quotelake.llm.batches import (
     factorize,
     in_pieces,
     offsets_of,
+    places_among,
     positions_in,
     raw_bytes,
     split_words,
@@ -50,14 +51,14 @@ class ClassSettings:
     """The shape of the model, which alone bounds what is collected and broadcast.
 
     Up to ``own_words`` words seen ``own_count`` times or more are clustered singly, and all others
-    in ``endings`` groups. ``added_count`` smooths words within a class. A class history leans on
-    the next shorter one as if on ``prior_count`` observations. ``broadcast_bytes`` bounds the table
-    of frequent words.
+    in ``endings`` groups, until a pass lowers the perplexity by less than the share ``tolerance``.
+    ``added_count`` smooths words within a class. A class history leans on the next shorter one as
+    if on ``prior_count`` observations. ``broadcast_bytes`` bounds the table of frequent words.
     """
 
     classes: int = 64
     order: int = 3
-    rounds: int = 6
+    tolerance: float = 0.01
     own_words: int = 8192
     own_count: int = 10
     endings: int = 1021
@@ -121,7 +122,7 @@ class ClassModel:
         bigrams = pairs.groupBy("pair").agg(F.sum("count").alias("count"))
         first, second = F.call_function("div", "pair", F.lit(n_units)), F.col("pair") % n_units
         bigrams = bigrams.withColumns({"first": first, "second": second})
-        classes = cluster_units(bigrams, n_units, n_classes, settings.rounds)
+        classes = cluster_units(bigrams, n_units, n_classes, settings.tolerance)
         grams = summed_over_tasks(texts, count_classes, (n_classes,) * settings.order)
         members = summed_over_tasks(vocabulary, count_members, (2, n_classes))
         transitions = _smoothed(grams, settings.prior_count)
@@ -172,8 +173,8 @@ class ClassModel:
             for tokens in _tokenized(batches):
                 own = classes[_units(tokens.distinct, frequent.value, settings)]
                 logs = steps.value.reshape(-1)[_class_grams(tokens, own, settings)]
-                places = pc.index_in(tokens.distinct, frequent.value["word"])
-                counts = frequent.value["count"].take(places).fill_null(0).to_numpy()
+                places = places_among(tokens.distinct, frequent.value["word"])
+                counts = np.append(frequent.value["count"], 0)[places]
                 lifts = np.log10(1 + counts / settings.added_count)[tokens.numbers]
                 rare, offsets = np.flatnonzero(lifts == 0), offsets_of(tokens.counts)
                 bounds, words = np.searchsorted(rare, offsets), tokens.numbers[rare]

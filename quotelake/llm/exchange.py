@@ -1,13 +1,14 @@
 """Exchange clustering (Kneser and Ney, 1993) for the class bigram model of Brown et al. (1992).
 
-A unit moves to the class that most raises the likelihood of the corpus. In each round, tasks work
+A unit moves to the class that most raises the likelihood of the corpus. In each pass, tasks work
 out the best move of all their units at once, as Uszkoreit and Brants (2008) do. Moves that are each
-good may be bad together. So if the likelihood does not rise, only the better half is made, and so
-on. It therefore rises in every round. Only the class map and the class bigram counts are broadcast.
+good may be bad together. So if the likelihood does not rise, only every third move is made, and
+so on down to the best alone. Only the class map and the class bigram counts travel to the tasks.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,28 +23,30 @@ from quotelake.workspace import materialize
 # The end of a text is unit 0, and has class 0 to itself.
 BOUNDARY = 0
 _LEAST_GAIN = 1e-6
+# A pass that had to hold most moves back gains little, so one alone does not show convergence.
+_PASSES_AVERAGED = 3
 
 
-def cluster_units(bigrams: DataFrame, n_units: int, n_classes: int, rounds: int) -> np.ndarray:
-    """Each unit's class after ``rounds`` rounds, or once no move helps.
+def cluster_units(bigrams: DataFrame, n_units: int, n_classes: int, tolerance: float) -> np.ndarray:
+    """Each unit's class, once no move helps or passes gain under ``tolerance`` nats per token.
 
     ``bigrams`` has a ``count`` for each distinct pair of a ``first`` and a ``second`` unit.
     """
     neighbours = materialize(_neighbours(bigrams, n_units))
     classes = np.append(BOUNDARY, 1 + np.arange(n_units - 1) % (n_classes - 1))
     pairs = _class_bigrams(neighbours, classes, n_classes)
-    for _ in range(rounds):
-        moves = _best_moves(neighbours, classes, pairs)
-        while len(moves):
+    gains = deque([np.inf], _PASSES_AVERAGED)
+    while np.mean(gains) > tolerance and len(moves := _best_moves(neighbours, classes, pairs)):
+        while True:
             moved = classes.copy()
             moved[moves["unit"].to_numpy()] = moves["target"].to_numpy()
             moved_pairs = _class_bigrams(neighbours, moved, n_classes)
-            if log_likelihood(moved_pairs) > log_likelihood(pairs):
-                classes, pairs = moved, moved_pairs
+            gain = log_likelihood(moved_pairs) - log_likelihood(pairs)
+            if gain > 0 or len(moves) == 1:
                 break
-            moves = moves[: len(moves) // 2]
-        if not len(moves):
-            break
+            moves = moves[::3]
+        classes, pairs = moved, moved_pairs
+        gains.append(gain / pairs.sum())
     return classes
 
 
