@@ -30,14 +30,18 @@ VENUE_DIRECTORY = TableSpec(
 )
 
 
-def newest_names(raw_venues: DataFrame, *per: str) -> DataFrame:
-    """Each venue's raw name in its newest row, overall or ``per`` batch. It may be null.
+def newest_listings(raw_venues: DataFrame, *per: str) -> DataFrame:
+    """Each venue's newest row, overall or ``per`` batch.
 
     Among rows of the same run, the smallest name that is not null wins.
     """
-    keys = ["venue_id", *per]
     order = [F.desc("batch_ts"), F.asc_nulls_last("venue_name")]
-    return first_per_key(typed_venues(raw_venues), keys, order).select(*keys, "venue_name")
+    return first_per_key(typed_venues(raw_venues), ["venue_id", *per], order)
+
+
+def newest_names(raw_venues: DataFrame, *per: str) -> DataFrame:
+    """Each venue's raw name in its newest row, overall or ``per`` batch. It may be null."""
+    return newest_listings(raw_venues, *per).select("venue_id", *per, "venue_name")
 
 
 def display_names(raw_venues: DataFrame) -> DataFrame:

@@ -171,6 +171,10 @@ class Table:
         """The declared columns of staged rows, whether or not they have gone live."""
         return self._load(staged.folders).select(*self.spec.schema.names)
 
+    def only_grew_since(self, version: int) -> bool:
+        """Whether all rows of a version are still live."""
+        return set(self._details(version)["folders"]) <= set(self.folders)
+
     def appended_since(self, version: int) -> DataFrame | None:
         """The rows added after a version; ``None`` if any of its rows were replaced since."""
         earlier, live = set(self._details(version)["folders"]), set(self.folders)

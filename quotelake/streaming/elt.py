@@ -8,8 +8,7 @@ may therefore fall back to an earlier batch.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +21,11 @@ from quotelake.plans.gates import NO_RESULT
 from quotelake.plans.overview import overview_rows
 from quotelake.plans.routes import past_routes
 from quotelake.sources.pages import ASSET_FEED, VENUE_FEED, pages_of
-from quotelake.sources.raw import RawTables
-from quotelake.sources.schemas import API_PAGES, BEST_SPREAD, MARKET_OVERVIEW, RAW_TABLES
-from quotelake.sources.tables import Dataset, Delivery, Table
+from quotelake.sources.schemas import API_PAGES, BEST_SPREAD, MARKET_OVERVIEW
+from quotelake.sources.tables import Dataset, Delivery
 from quotelake.sources.typed import ASSET_IN_BATCH
 from quotelake.sources.updates import Arrival
+from quotelake.streaming.counted import CountedHistory
 from quotelake.streaming.pages import PAGE_COUNTS, REJECTED_PAGES, take_pages
 from quotelake.streaming.runner import Inflow, Pace, follow
 from quotelake.workspace import materialize
@@ -34,6 +33,8 @@ from quotelake.workspace import materialize
 logger = logging.getLogger(__name__)
 
 _STREAM = "elt"
+# The first two spans that are searched for routes. Only a search beyond them reads all listings.
+_RECENT_DAYS = 3
 
 
 def stream_elt(
@@ -65,16 +66,12 @@ def take_and_publish(dataset: Dataset, pages: Arrival) -> None:
 
 def _publish(dataset: Dataset, *deliveries: Delivery) -> bool:
     """Look for routes on the last day, then on ever longer spans before it; publish the newest."""
-    void = _void_runs(dataset)
-    assets, venues, markets = map(dataset.table, RAW_TABLES)
-    days, span = assets.days, 1
+    counted = CountedHistory(dataset, _void_runs(dataset))
+    days, span = counted.days, 1
+    if days:
+        counted.condense_before(days[-_RECENT_DAYS:][0])
     while days:
-        searched, days, span = days[-span:], days[:-span], 2 * span
-        history = RawTables(
-            _counted(assets, void, searched),
-            _counted(venues, void),
-            _counted(markets, void, searched),
-        )
+        history, days, span = counted.on(days[-span:]), days[:-span], 2 * span
         routes = materialize(past_routes(history))
         if (live := newest_batch(routes, "batch")) is not None:
             spread, overview = dataset.table(BEST_SPREAD), dataset.table(MARKET_OVERVIEW)
@@ -92,11 +89,3 @@ def _void_runs(dataset: Dataset) -> list[datetime]:
     if void := sorted(instant_from_micros(row[0]) for row in instants):
         logger.warning("These runs are void, as a listing failed: %s", ", ".join(map(str, void)))
     return void
-
-
-def _counted(
-    table: Table, void: Sequence[datetime], days: Collection[date] | None = None
-) -> DataFrame:
-    """A raw table's imported history, and the rows loaded since for runs that are not void."""
-    imported, loaded = table.split_at(1, days)
-    return imported.union(loaded.where(~F.col("batch_ts").isin(void)))

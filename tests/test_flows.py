@@ -18,9 +18,21 @@ from quotelake.sources.catalog import register_views
 from quotelake.sources.raw import read_markets
 from quotelake.sources.schemas import MARKET_OVERVIEW, RAW_MARKETS
 from quotelake.sources.tables import Dataset
+from quotelake.streaming.counted import EARLIER_LISTINGS, CountedHistory
 from quotelake.streaming.elt import stream_elt
 from tests.faults import stopped_before_changing
-from tests.rows import asset, at, files_under, land, market, page, save_responses, sound_run, values
+from tests.rows import (
+    asset,
+    at,
+    files_under,
+    land,
+    market,
+    page,
+    save_responses,
+    sound_run,
+    values,
+    venue,
+)
 
 
 def test_every_response_file_is_accounted_for(spark, tmp_path, location):
@@ -80,6 +92,34 @@ def test_the_stream_falls_back_when_the_live_run_turns_out_void(spark, source, l
     assert "void" in caplog.text
 
 
+def test_the_stream_names_venues_without_reading_old_listings_again(spark, source, location):
+    def without_listing(day):
+        return sound_run(at(day))[::2]
+
+    def listing(day, name):
+        return page("exchanges", [{"exchangeId": "a", "name": name}], at(day))
+
+    def names_after(*pages):
+        land(folder, pages=list(pages))
+        return values(stream_elt(spark, folder, location), "buy_venue", "sell_venue")
+
+    folder = source(venues=[venue("a", "first", at(-9)), venue(" B", "bravo", at(-8))])
+    dataset = Dataset(spark, location)
+    assert names_after(*without_listing(0), listing(5, "future")) == [("First", "Bravo")]
+    assert names_after(listing(-7, "late")) == [("Late", "Bravo")]
+
+    read = CountedHistory(dataset, []).on([at(0).date()]).venues.inputFiles()
+    assert read and all(EARLIER_LISTINGS.name in file for file in read)
+    version = dataset.table(EARLIER_LISTINGS).version
+    assert names_after(*without_listing(0.25)) == [("Late", "Bravo")]
+    assert dataset.table(EARLIER_LISTINGS).version == version
+
+    assert names_after(page("assets", "", at(-7))) == [("First", "Bravo")]
+    unrouted = [sound_run(at(day))[0] for day in (6, 7, 8)]
+    assert names_after(*unrouted) == [("First", "Bravo")]
+    assert names_after(sound_run(at(8))[2]) == [("Future", "Bravo")]
+
+
 def test_an_adopted_field_fills_loaded_rows_and_is_kept_from_then_on(spark, source, location):
     def offers(*counts, run=at(0)):
         entry = {"exchangeId": "c", "baseId": "x", "quoteId": "tether", "priceQuote": "1.5"}
