@@ -44,13 +44,15 @@ def schema_violations(value: Column, schema: Column) -> Column:
 def _node(path: Column, value: Column, schema: Column) -> Column:
     """A part of the value with the part of the schema that applies to it."""
     is_object, is_array = value.startswith("{"), value.startswith("[")
+    # Each cast that fails costs an exception. Of all JSON values, only numbers sort in this range.
+    number = F.when(value.between("-", ":"), value.try_cast("double"))
     kinds = (
         F.when(is_object, F.lit(["object"]))
         .when(is_array, F.lit(["array"]))
         .when(value.startswith('"'), F.lit(["string"]))
         .when(value.isin("true", "false"), F.lit(["boolean"]))
         .when(value == "null", F.lit(["null"]))
-        .when(value.try_cast("double") % 1 == 0, F.lit(["number", "integer"]))
+        .when(number % 1 == 0, F.lit(["number", "integer"]))
         .otherwise(F.lit(["number"]))
     )
     parsed = F.try_parse_json(value)
@@ -58,6 +60,7 @@ def _node(path: Column, value: Column, schema: Column) -> Column:
         path.alias("path"),
         value.alias("value"),
         kinds.alias("kinds"),
+        number.alias("number"),
         F.when(is_object, parsed.cast("map<string, variant>")).alias("members"),
         F.when(is_array, parsed.cast("array<variant>")).alias("elements"),
         (schema == "false").alias("forbidden"),
@@ -66,7 +69,7 @@ def _node(path: Column, value: Column, schema: Column) -> Column:
 
 
 def _violations(node: Column) -> Column:
-    rules, number = node["rules"], node["value"].try_cast("double")
+    rules, number = node["rules"], node["number"]
     types = F.regexp_extract_all(F.to_json(rules["type"]), F.lit("[a-z]+"), 0)
     broken = {
         "unexpected_argument": node["forbidden"],
