@@ -110,38 +110,57 @@ def _in_parts(placed: DataFrame, max_messages: int) -> DataFrame:
 def _ordered_calls(placed: DataFrame) -> DataFrame:
     """One row per call, at the odd steps of its message's place.
 
-    This is Kahn's algorithm by layers: each pass appends, in their listed order, the calls that
-    wait for none of those that are left. Calls that never get their turn come last.
+    This is Kahn's algorithm by layers. Each pass strikes the ids that the last one ``freed`` from
+    what the calls still wait for, and appends those that wait no more in their listed order. Calls
+    that never get their turn come last.
     """
-    listed = F.col("tool_calls")
 
     def ids_of(calls: Column) -> Column:
         return F.transform(calls, lambda call: call["id"])
 
-    def take_ready(state: Column, _: Column) -> Column:
-        def waits(call: Column) -> Column:
-            return F.arrays_overlap(call["depends_on"], ids_of(state["left"])).eqNullSafe(True)
+    def pending(call: Column) -> Column:
+        own_ids = F.array_compact(F.array_intersect("listed_ids", call["depends_on"]))
+        return F.struct(call.alias("call"), F.coalesce(own_ids, F.array()).alias("waits"))
+
+    def take_layer(state: Column, _: Column) -> Column:
+        def struck(one: Column) -> Column:
+            return one.withField("waits", F.array_except(one["waits"], state["freed"]))
+
+        def split(left: Column) -> Column:
+            layer = F.filter(left, lambda one: F.size(one["waits"]) == 0)["call"]
+            blocked = F.filter(left, lambda one: F.size(one["waits"]) > 0)
+            return F.struct(
+                F.concat(state["ready"], layer).alias("ready"),
+                blocked.alias("left"),
+                F.array_except(ids_of(layer), ids_of(blocked["call"])).alias("freed"),
+            )
 
-        ready = F.concat(state["ready"], F.filter(state["left"], lambda call: ~waits(call)))
-        return F.struct(ready.alias("ready"), F.filter(state["left"], waits).alias("left"))
+        # As the argument of a lambda, the list is worked out once instead of at each use.
+        return F.transform(F.array(F.transform(state["left"], struck)), split)[0]
 
     def numbered(state: Column) -> Column:
         return F.transform(
-            F.concat(state["ready"], state["left"]),
+            F.concat(state["ready"], state["left"]["call"]),
             lambda call, rank: F.struct(
                 F.col("place").withField("step", 2 * rank + 1).alias("place"),
                 call["id"].alias("id"),
                 call["name"].alias("name"),
                 F.coalesce(call["arguments"], F.lit("{}")).alias("arguments"),
                 (rank >= F.size(state["ready"])).alias("cyclic"),
-                F.array_except(call["depends_on"], ids_of(listed)).alias("earlier_ids"),
+                F.array_except(call["depends_on"], "listed_ids").alias("earlier_ids"),
             ),
         )
 
-    start = F.struct(F.slice(listed, 1, 0).alias("ready"), listed.alias("left"))
-    calls = F.aggregate(listed, start, take_ready, numbered)
+    listed = F.col("tool_calls")
+    start = F.struct(
+        F.slice(listed, 1, 0).alias("ready"),
+        F.transform(listed, pending).alias("left"),
+        F.slice("listed_ids", 1, 0).alias("freed"),
+    )
+    calls = F.aggregate(listed, start, take_layer, numbered)
     calling = placed.where(F.size(listed) > 0).select("conversation", "part", "place", listed)
-    return calling.distinct().select("conversation", "part", F.inline(calls))
+    calling = calling.distinct().withColumn("listed_ids", ids_of(listed))
+    return calling.select("conversation", "part", F.inline(calls))
 
 
 def _checked(calls: DataFrame, tools: DataFrame) -> DataFrame:

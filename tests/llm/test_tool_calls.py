@@ -136,6 +136,18 @@ def test_calls_follow_what_they_depend_on(formatted):
     assert 10 < sum(record.valid for record in records) < 50
 
 
+def test_a_long_chain_of_calls_is_ordered_whole(formatted):
+    chain = [call(f"c{at}", f"c{at + 1}") for at in range(1000)] + [call("c1000")]
+    [record] = formatted([calls(0, *chain)])
+    assert outline(record)[1:] == [f">c{at}" for at in range(1000, -1, -1)]
+
+
+def test_a_call_waits_for_all_calls_with_the_id_that_it_names(formatted):
+    [record] = formatted([calls(0, call("c", "a", None), call("a"), call("a", "b"), call("b"))])
+    assert outline(record)[1:] == [">a", ">b", ">a", ">c"]
+    assert record.problems == ["duplicate_id", "missing_result", "unknown_dependency"]
+
+
 def test_faults_are_reported_and_nothing_is_lost(formatted):
     done = [calls(0, call("a")), result(1, "a")]
     cases = [
