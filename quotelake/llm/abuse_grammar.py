@@ -7,6 +7,7 @@ transducers weigh it by its target, by negation and by reported speech:
     you are an idiot         3          I will kill you             6
     you are not an idiot     0.3        I will never kill you       0.6
     she called me an idiot   0.25       "I will kill you", he said  1.5
+    no, you idiot            3          I said I will kill you      6
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from quotelake.llm.transducers import Arc, Scorer, Transducer, compose
 # What words are read as.
 WORD, INSULT, DOUBTFUL, VIOLENCE, INTENT = "word", "insult", "doubtful", "violence", "intent"
 PERSON, NEGATOR, CONTRAST, SAYING, QUOTE = "person", "negator", "contrast", "saying", "quote"
+SPEAKER, PAUSE = "speaker", "pause"
 # What the transducers write in place of the word that a path has picked.
 _NAME_CALLING, _THREAT, _ABUSE = "name-calling", "threat", "abuse"
 
@@ -38,9 +40,11 @@ CUES = {
     NEGATOR: """aren't didn't don't isn't never no nobody not wasn't won't wouldn't
         kein keine nicht nie  jamais pas  jamás nunca""",
     CONTRAST: "but  aber sondern  mais  pero sino",
+    SPEAKER: "i i've we we've  ich wir  avons j'ai",
     SAYING: """called claimed quoted said says shouted told wrote  nannte sagte schrieb
         dit écrit traité  dijo escribió llamó""",
     QUOTE: '" “ ” „ « »',
+    PAUSE: ", :",
 }
 STEM_LENGTHS = range(4, 9)
 
@@ -50,13 +54,18 @@ _AIMED, _NEGATED, _REPORTED = 3.0, 0.1, 0.25
 _INTENT_REACH, _PERSON_REACH, _NEGATION_REACH, _OBJECT_REACH = 4, 4, 3, 3
 
 _TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)*|["“”„«»]""")
+_TOKEN_OR_PAUSE = re.compile(f"{_TOKEN.pattern}|[,:]")
 # A clause goes on past the stop that ends a quotation, as the speaker may be named after it.
 _CLAUSE = re.compile(r"""(?:[^.!?;\n]++|[.!?]["”“»])++""")
 
 
 def tokens_of(text: str) -> list[str]:
     """A text's words in lower case, and its quotation marks."""
-    return _TOKEN.findall(text.lower().replace("’", "'"))
+    return _TOKEN.findall(_plain(text))
+
+
+def _plain(text: str) -> str:
+    return text.lower().replace("’", "'")
 
 
 def _insults(picked: bool, symbol: str) -> Iterator[Arc]:
@@ -93,14 +102,21 @@ def _targets(state: tuple[str | None, int], symbol: str) -> Iterator[Arc]:
 
 
 def _negation(reach: int, symbol: str) -> Iterator[Arc]:
-    """Weighs down a match soon after a negator, unless a contrast comes between."""
-    left = {NEGATOR: _NEGATION_REACH, CONTRAST: 0}.get(symbol, max(reach - 1, 0))
+    """Weighs down a match soon after a negator, unless a contrast or a pause comes between."""
+    left = {NEGATOR: _NEGATION_REACH, CONTRAST: 0, PAUSE: 0}.get(symbol, max(reach - 1, 0))
     yield Arc(left, symbol, _NEGATED if symbol == _ABUSE and reach else 1.0)
 
 
 def _reported_speech(voice: str, symbol: str) -> Iterator[Arc]:
-    """Weighs down a match after a verb of saying, or in a quotation that one follows."""
-    if symbol == SAYING:
+    """Weighs down a match after a verb of saying, or in a quotation that one follows.
+
+    Speakers who report their own words, as in "I said", still speak for themselves.
+    """
+    if voice == "speaker":
+        yield from [Arc("own", symbol)] if symbol == SAYING else _reported_speech("own", symbol)
+    elif (voice, symbol) == ("own", SPEAKER):
+        yield Arc("speaker", symbol)
+    elif symbol == SAYING:
         yield Arc("reported", symbol, _REPORTED if voice == "unattributed" else 1.0)
     elif symbol == _ABUSE and voice != "own":
         yield Arc(voice, symbol, _REPORTED) if voice == "reported" else Arc("unattributed", symbol)
@@ -114,8 +130,8 @@ def compile_grammar() -> Scorer:
     """The five transducers as one. A path must pick something, and a threat must have a target."""
     transducers = [
         Transducer(False, _insults),
-        Transducer(0, _threats, lambda intent: float(intent is None)),
-        Transducer((None, 0), _targets, lambda state: float(state[0] != _THREAT)),
+        Transducer(0, _threats, lambda intent: float(intent is None)).passing(PAUSE),
+        Transducer((None, 0), _targets, lambda state: float(state[0] != _THREAT)).passing(PAUSE),
         Transducer(0, _negation),
         Transducer("own", _reported_speech),
     ]
@@ -140,9 +156,10 @@ class AbuseMeter:
 
     def weigh(self, text: str) -> float:
         """The text's weight. A clause without anything to pick weighs nothing, and is skipped."""
-        text = text.lower()
+        text = _plain(text)
         clauses = filter(self._may_match, _CLAUSE.findall(text)) if self._may_match(text) else ()
-        return sum(self._grammar.weigh(self._read(tokens_of(clause))) for clause in clauses) + 0.0
+        read = (self._read(_TOKEN_OR_PAUSE.findall(clause)) for clause in clauses)
+        return sum(map(self._grammar.weigh, read), 0.0)
 
     def _may_match(self, text: str) -> bool:
         return any(self._triggers.iter(text))

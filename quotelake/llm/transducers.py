@@ -27,6 +27,14 @@ class Transducer(NamedTuple):
     arcs: Callable[[State, str], Iterable[Arc]]
     final: Callable[[State], float] = lambda state: 1.0
 
+    def passing(self, unseen: str) -> Transducer:
+        """The same transducer, except that it hands one symbol on without taking a step."""
+
+        def arcs(state: State, symbol: str) -> Iterable[Arc]:
+            return [Arc(state, symbol)] if symbol == unseen else self.arcs(state, symbol)
+
+        return self._replace(arcs=arcs)
+
 
 def compose(first: Transducer, second: Transducer) -> Transducer:
     """The transducer that feeds what ``first`` writes to ``second``."""

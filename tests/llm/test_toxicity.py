@@ -34,6 +34,12 @@ def test_weights_multiply_through_a_composition_and_add_over_paths():
         ("Thank you. The idiot has left.", 1),
         ("you are not an idiot", 0.3),
         ("not clever but stupid", 1),
+        ("No, you idiot", 3),
+        ("Nobody likes you, loser", 3),
+        ("you, sir, are an idiot", 3),
+        ("I told you I will kill you", 6),
+        ("I think she said you are an idiot", 0.75),
+        ("she said: I said you are an idiot", 0.75),
         ("It is not late and that idiot snores", 1),
         ("she called me an idiot", 0.25),
         ("I will kill the process", 0),
