@@ -1,12 +1,14 @@
 """Alerts on jumps in a coin's listed price, corrected as late rows arrive.
 
 A new price changes its own step and the coin's next one, and only the days of those are rewritten.
-Days before the oldest new price are never read: a coin's last price before them is on record,
-either in its first step from then on or, if it has none, as its last known price.
+Only the days from a new price to about that next step are read: the coin's price before is on
+record, either in a step of those days or, if none follows, as its last known price.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -94,18 +96,46 @@ def take_prices(low: float, high: float, dataset: Dataset, prices: Arrival) -> N
     )
 
 
+def days_of_neighbours(steps: Table, news: DataFrame, last: DataFrame) -> set[date]:
+    """Days that hold the stored steps at and next after each new price.
+
+    They are sought from the price's own day on, in spans that double for the prices still waiting.
+    """
+    stored, needed, span = steps.days, set(), 2
+    ends = last.select("asset_id", F.col("batch").alias("last_batch"))
+    waiting = news.join(ends, "asset_id").where(F.col("batch") <= F.col("last_batch"))
+    while stored and (starts := _days_of(waiting)):
+        for start in starts:
+            needed.update(stored[bisect_left(stored, start) :][:span])
+        if needed.issuperset(day for day in stored if day >= starts[0]):
+            break
+        waiting, span = materialize(_without_next_step(waiting, steps.read(needed))), 2 * span
+    return needed
+
+
+def _without_next_step(news: DataFrame, some_steps: DataFrame) -> DataFrame:
+    """The new prices before their coin's ``last_batch`` whose next step is not among these."""
+    marks = some_steps.select(*ASSET_IN_BATCH, F.struct("previous_batch").alias("step"))
+    backwards = Window.partitionBy("asset_id").orderBy(F.desc("batch"), F.isnotnull("step"))
+    rows = stack([news, marks]).withColumn("next", F.last("step", ignorenulls=True).over(backwards))
+    skips_some = F.isnull("next") | (F.col("next.previous_batch") > F.col("batch"))
+    return rows.where((F.col("batch") < F.col("last_batch")) & skips_some).select(*news.columns)
+
+
+def _days_of(prices: DataFrame) -> list[date]:
+    return sorted(row[0] for row in prices.select(utc_day("batch")).distinct().collect())
+
+
 def _prices(raw_assets: DataFrame) -> DataFrame:
     return typed_assets(raw_assets, F.col("price") > 0).select(*LAST_PRICES.schema.names)
 
 
 def _rework_steps(steps: Table, news: DataFrame, last: DataFrame, delivery: Delivery) -> None:
     """Replace the steps that start or end at a new price."""
-    first_day = news.select(F.min(utc_day("batch"))).first()[0]
-    later = steps.read([day for day in steps.days if day >= first_day])
-    known = stack([_both_ends(later), last])
+    known = stack([_both_ends(steps.read(days_of_neighbours(steps, news, last))), last])
     known = known.join(news.select("asset_id").distinct(), "asset_id", "left_semi")
     changed = materialize(_steps_beside_news(stack([known, news.withColumn("new", F.lit(True))])))
-    days = [row[0] for row in changed.select(utc_day("batch")).distinct().collect()]
+    days = _days_of(changed)
     unchanged = steps.read(days).join(changed, ASSET_IN_BATCH, "left_anti")
     steps.replace_days(days, steps.stage(stack([unchanged, changed])), delivery)
 

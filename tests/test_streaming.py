@@ -24,7 +24,12 @@ from quotelake.streaming.activity import (
 )
 from quotelake.streaming.pages import REJECTED_PAGES, stream_load_pages
 from quotelake.streaming.price_gaps import PRICE_GAP_ALERTS, PRICE_REPORTS, stream_price_gap_alerts
-from quotelake.streaming.price_jumps import LAST_PRICES, PRICE_STEPS, stream_price_jumps
+from quotelake.streaming.price_jumps import (
+    LAST_PRICES,
+    PRICE_STEPS,
+    days_of_neighbours,
+    stream_price_jumps,
+)
 from quotelake.streaming.refined import stream_best_spread, stream_market_overview
 from quotelake.streaming.runner import Pace
 from quotelake.streaming.state import same_batches
@@ -164,6 +169,26 @@ def test_a_late_price_rewrites_its_own_day_and_that_of_the_next_one(spark, sourc
     assert changed == [at(2).date(), at(5).date()]
 
 
+def test_a_late_price_reads_only_the_days_up_to_about_its_next_step(spark, source, location):
+    def days_read(coin, day):
+        news = spark.createDataFrame([(coin, at(day), 200.0)], LAST_PRICES.schema)
+        found = days_of_neighbours(steps, news, last_prices.read())
+        return sorted((one - at(0).date()).days for one in found)
+
+    days = {"rare": [0, 7, 19], "daily": range(20)}
+    prices = [asset(coin, run=at(day), price_usd=100) for coin in days for day in days[coin]]
+    stream_price_jumps(spark, folder := source(assets=prices), location)
+    steps, last_prices = map(Dataset(spark, location).table, (PRICE_STEPS, LAST_PRICES))
+    assert days_read("daily", 2) == [2, 3]
+    assert days_read("rare", 1) == list(range(1, 9))
+    assert days_read("rare", 19) == [19]
+    assert days_read("rare", 25) == []
+
+    late = [("rare", -1), ("rare", 1), ("rare", 18), ("daily", 12)]
+    land(folder, assets=[asset(coin, run=at(day), price_usd=200) for coin, day in late])
+    assert_matches_sql(stream_price_jumps(spark, folder, location), folder, sql.PRICE_JUMP_ALERTS)
+
+
 @pytest.mark.parametrize(
     "job", [stream_price_jumps, stream_daily_venue_activity, stream_price_gap_alerts]
 )
