@@ -158,8 +158,8 @@ def _ordered_calls(placed: DataFrame) -> DataFrame:
         F.slice("listed_ids", 1, 0).alias("freed"),
     )
     calls = F.aggregate(listed, start, take_layer, numbered)
-    calling = placed.where(F.size(listed) > 0).select("conversation", "part", "place", listed)
-    calling = calling.distinct().withColumn("listed_ids", ids_of(listed))
+    # A repeated message gives equal rows, which its record takes once. That saves a shuffle here.
+    calling = placed.where(F.size(listed) > 0).withColumn("listed_ids", ids_of(listed))
     return calling.select("conversation", "part", F.inline(calls))
 
 
