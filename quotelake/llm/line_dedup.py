@@ -49,6 +49,8 @@ class LineIndex:
     documents, and ``filters`` has one cuckoo filter per shard. The shards double whenever they
     hold more than ``shard_keys`` keys on average. Rows that share a ``doc_id``, null included, are
     one document. Blank lines have no key and always stay.
+
+    A small change scans the tables, but regroups only its own keys and the filters that they alter.
     """
 
     references: DataFrame
@@ -86,17 +88,18 @@ class LineIndex:
         """Count the lines of more documents. Inserting a document again changes nothing."""
         lines = identified_texts(docs).mapInArrow(_keyed_lines, _LINES)
         offered = lines.select(F.struct("identity.doc_id").alias("owner"), *_KEY).distinct()
-        new = materialize(offered.join(self.references, ["owner", *_KEY], "left_anti"))
+        known = lookup(self.references, _owners(docs), ["owner"], "left_semi")
+        new = materialize(offered.join(known, ["owner", *_KEY], "left_anti"))
         return self._recounted(self.references.union(new), new, +1)
 
     def delete(self, docs: DataFrame) -> LineIndex:
         """Forget the documents with these ``doc_id`` values, as if they had never been inserted."""
-        owners = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("owner"))
+        owners = materialize(_owners(docs))
         gone, staying = (
-            lookup(self.references, owners.distinct(), ["owner"], how)
+            materialize(lookup(self.references, owners, ["owner"], how))
             for how in ("left_semi", "left_anti")
         )
-        return self._recounted(materialize(staying), gone, -1)
+        return self._recounted(staying, gone, -1)
 
     def clean(self, docs: DataFrame, broadcast_bytes: int = 64 * MEGABYTE) -> DataFrame:
         """Each row's ``doc_id``, ``n_lines``, ``n_dropped`` and ``text`` without frequent lines.
@@ -131,29 +134,40 @@ class LineIndex:
 
     def _recounted(self, references: DataFrame, changed: DataFrame, step: int) -> LineIndex:
         """The index after each of the ``changed`` references has moved its key's count a step."""
-        earlier = self.counts.withColumn("before", F.col("documents"))
+        stored = self.counts.withColumn("before", F.col("documents"))
+        earlier = stored.join(changed.select(*_KEY).distinct(), _KEY, "left_semi")
         steps = changed.select(*_KEY, F.lit(step).alias("documents"), F.lit(0).alias("before"))
         sums = [F.sum(name).alias(name) for name in ("documents", "before")]
-        counts = materialize(stack([earlier, steps]).groupBy(*_KEY).agg(*sums))
+        moved = materialize(stack([earlier, steps]).groupBy(*_KEY).agg(*sums))
+        counts = stack([materialize(stored.join(moved, _KEY, "left_anti")), moved])
 
-        was_in, is_in = (F.col(name) >= self.min_documents for name in ("before", "documents"))
-        members, shards = counts.where(is_in).count(), self.shards
+        members = counts.where(F.col("documents") >= self.min_documents).count()
+        shards = self.shards
         while members > shards * self.shard_keys:
             shards *= 2
-        shard = F.pmod("low", F.lit(shards)).alias("shard")
-        keys = counts.where(was_in | is_in).select(
-            shard, "high", was_in.alias("was_in"), is_in.alias("is_in")
-        )
-        filters = self.filters if shards == self.shards else self.filters.limit(0)
-        both = keys.groupBy("shard").cogroup(filters.groupBy("shard"))
         return replace(
             self,
             references=references,
             counts=counts.where(F.col("documents") > 0).drop("before"),
-            filters=materialize(both.applyInArrow(_updated_filter, _TABLES["filters"])),
+            filters=materialize(self._refiltered(counts, shards)),
             shards=shards,
         )
 
+    def _refiltered(self, counts: DataFrame, shards: int) -> DataFrame:
+        """The filters, updated where a count has crossed the threshold, or all made anew."""
+        was_in, is_in = (F.col(name) >= self.min_documents for name in ("before", "documents"))
+        shard = F.pmod("low", F.lit(shards)).alias("shard")
+        keys = counts.where(was_in | is_in).select(
+            shard, "high", was_in.alias("was_in"), is_in.alias("is_in")
+        )
+        if shards != self.shards:
+            return _updated_filters(keys, self.filters.limit(0))
+        crossed = keys.where(F.col("was_in") != F.col("is_in"))
+        altered = materialize(crossed.select("shard").distinct())
+        keys, filters = (rows.join(altered, "shard", "left_semi") for rows in (keys, self.filters))
+        others = self.filters.join(altered, "shard", "left_anti")
+        return stack([_updated_filters(keys, filters), others])
+
     def _filters_within(self, size: int) -> dict[int, bytes]:
         """The first shards' filters up to a total size; an empty one where a shard has none."""
         sizes = self.filters.select("shard", F.length("content").alias("size"))
@@ -165,6 +179,11 @@ class LineIndex:
         return {shard: bytes(stored.get(shard, nothing)) for shard in range(fitting)}
 
 
+def _owners(docs: DataFrame) -> DataFrame:
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(F.struct(doc_id).alias("owner")).distinct()
+
+
 def _keyed_lines(batches: Batches) -> Batches:
     """One row for each line that is not blank: its text's identity, its position and its key."""
     for piece in in_pieces(batches, 4 * MEGABYTE):
@@ -189,6 +208,11 @@ def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(present.tolist(), np.split(order, firsts[1:]))
 
 
+def _updated_filters(keys: DataFrame, filters: DataFrame) -> DataFrame:
+    both = keys.groupBy("shard").cogroup(filters.groupBy("shard"))
+    return both.applyInArrow(_updated_filter, _TABLES["filters"])
+
+
 def _updated_filter(keys: pa.Table, stored: pa.Table) -> pa.Table:
     """Apply a shard's changes to its filter. One that is missing or overflows is made anew."""
     hashes, was_in, is_in = (keys[name].to_numpy() for name in ("high", "was_in", "is_in"))

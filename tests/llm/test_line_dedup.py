@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from random import Random
 
 import numpy as np
 
@@ -81,6 +82,17 @@ def test_filters_grow_and_split_and_need_not_be_broadcast(spark):
         assert tally(index.clean(documents(spark, rows), limit)) == plain_clean(rows, rows, 2)
 
 
+def test_small_changes_leave_the_rest_of_the_index_right(spark):
+    chance, lines = Random(3), [f"line {at}" for at in range(60)]
+    rows = [(doc_id or None, "\n".join(chance.sample(lines, 4))) for doc_id in range(45)]
+    index = LineIndex.empty(spark, 3).insert(documents(spark, rows[:42]))
+    index = index.delete(documents(spark, rows[:2])).insert(documents(spark, rows[40:]))
+    uses = Counter(line for _, text in rows[2:] for line in text.split("\n"))
+    assert sorted(row.documents for row in index.counts.collect()) == sorted(uses.values())
+    assert filled_slots(index) == sum(count >= 3 for count in uses.values())
+    assert tally(index.clean(documents(spark, rows))) == plain_clean(rows, rows[2:], 3)
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     for threshold in (1, 2):
         index = LineIndex.empty(spark, threshold).insert(odd_docs)
