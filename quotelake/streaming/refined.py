@@ -74,8 +74,9 @@ def stream_best_spread(
     """Republish the newest batch's routes as its market rows arrive, and return them.
 
     Only each coin's two best markets are remembered. A later row can move a route, or withdraw it
-    with a bad price. If no route is left, the published table stays as it was and the job returns
-    no rows. Assets and venues are fixed; a newer batch of assets starts a stream of its own.
+    with a bad price. If no route is left, or the published table is a batch ahead, it stays as it
+    was and the job returns no rows. Assets and venues are fixed; a newer batch of assets starts a
+    stream of its own.
     """
     dataset, recent = Dataset(spark, location), read_recent(spark, source)
     batch = newest_batch(recent.assets)
@@ -96,13 +97,19 @@ def stream_best_spread(
 def take_markets(
     batch: datetime, assets: DataFrame, venue_names: DataFrame, dataset: Dataset, markets: Arrival
 ) -> None:
-    """Fold dollar markets of one batch into the stored route ends, and publish the routes."""
+    """Fold dollar markets of one batch into the stored route ends, and publish the routes.
+
+    Routes of a newer batch, which another job has published meanwhile, are left alone.
+    """
     ends, published = dataset.table(ROUTE_ENDS), dataset.table(BEST_SPREAD)
     if published.has(markets.delivery) or markets.rows.isEmpty():
         return
     found = route_ends(with_venue_names(markets.rows, venue_names), SPELLING_IN_BATCH)
     arrival = Arrival(found, markets.delivery)
     merge_once(ends, arrival, lambda known: combine_ends(known.where(F.col("batch") == batch)))
+    if _is_ahead(published, batch):
+        logger.warning("%s shows a batch after %s, and stays as it is", BEST_SPREAD.name, batch)
+        return
     staged = published.stage(named_routes(ends.read(), assets))
     if staged.row_count:
         published.replace(staged, markets.delivery)
@@ -129,13 +136,13 @@ def take_assets(dataset: Dataset, raw_assets: Arrival) -> None:
     seen, published = dataset.table(OVERVIEW_SO_FAR), dataset.table(MARKET_OVERVIEW)
     delivery = raw_assets.delivery
     arrived = None if published.has(delivery) else newest_batch(raw_assets.rows)
-
-    def is_ahead(table: Table) -> bool:
-        return bool(table.folders) and newest_batch(table.read(), "batch") > arrived
-
-    if arrived is None or is_ahead(seen):
+    if arrived is None or _is_ahead(seen, arrived):
         return
     rows = raw_assets.transformed(lambda assets: overview_rows(in_batches(assets, arrived)))
     merge_once(seen, rows, lambda known: known.where(F.col("batch") == arrived))
-    if not is_ahead(published):
+    if not _is_ahead(published, arrived):
         published.replace(published.stage(seen.read()), delivery)
+
+
+def _is_ahead(table: Table, batch: datetime) -> bool:
+    return bool(table.folders) and newest_batch(table.read(), "batch") > batch

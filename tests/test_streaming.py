@@ -11,7 +11,7 @@ import pytest
 
 from quotelake.history.maintenance import repair_null_markers
 from quotelake.plans import sql as plans
-from quotelake.plans.publishing import build_market_overview
+from quotelake.plans.publishing import build_best_spread, build_market_overview
 from quotelake.sources.catalog import register_views
 from quotelake.sources.landing import land_responses
 from quotelake.sources.schemas import BEST_SPREAD, MARKET_OVERVIEW, RAW_VENUES
@@ -145,6 +145,18 @@ def test_the_overview_follows_the_newest_batch_even_after_a_batch_build(spark, s
         assert values(view, "asset_id") == [(name,) for name in expected]
 
 
+def test_a_late_market_never_takes_the_routes_back_to_an_older_batch(spark, source, location):
+    def with_a_route(run):
+        markets = [market("a", "x", 1, run=run), market("b", "x", 2, run=run)]
+        return source(assets=[asset("x", run=run)], markets=markets)
+
+    stream_best_spread(spark, folder := with_a_route(at(0)), location)
+    build_best_spread(spark, with_a_route(at(1)), location)
+    land(folder, markets=[market("c", "x", 5)])
+    assert values(stream_best_spread(spark, folder, location)) == []
+    assert values(Dataset(spark, location).table(BEST_SPREAD).read(), "batch") == [(at(1),)]
+
+
 def test_a_late_price_disproves_a_jump_without_touching_older_days(spark, source, location):
     def alerts_after(prices_by_day):
         land(folder, assets=[asset("x", run=at(d), price_usd=p) for d, p in prices_by_day.items()])
