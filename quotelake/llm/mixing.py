@@ -12,25 +12,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.corpus import identity, take_copies, whole_text
 from quotelake.llm.prefix_sums import with_total_before
 from quotelake.operators.joins import lookup
-from quotelake.operators.ranking import in_ranges
+from quotelake.operators.ranking import in_ranges, with_position
 from quotelake.workspace import materialize
 
-# One copy in fixed point. Whole numbers add up alike however the rows are split among tasks.
-_ONE_COPY = 10**12
+# Copies and weights are in fixed point, to add up alike however the rows are split among tasks.
+_ONE_COPY, _WEIGHT = 10**12, "decimal(38, 18)"
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Each ``source`` with a ``weight``: the pattern, repeated over the sorted names, null last."""
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(weight) for weight in pattern]), position % len(pattern))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = with_position(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    turn = ((F.col("position") - 1) % len(pattern)).cast("int")
+    return sources.select("source", F.get(F.lit(list(map(float, pattern))), turn).alias("weight"))
 
 
 def plan_mix(
@@ -38,10 +38,10 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often each row is taken, for a mix of ``share`` times the corpus's words.
 
-    ``weights`` has ``source`` and ``weight``; a source without a positive weight gives nothing, and
-    neither does one without words. No source gives more than ``max_copies`` times its size. What
-    it falls short by is shared among the others by weight. Each repeat of a row counts, and a null
-    source is a source. Returns each row's ``identity``, ``source``, ``size`` in words,
+    ``weights`` has ``source`` and ``weight``; a source without a positive, finite weight gives
+    nothing, nor does one without words. No source gives more than ``max_copies`` times its size.
+    What it falls short by is shared among the others by weight. Each repeat of a row counts, and a
+    null source is a source. Returns each row's ``identity``, ``source``, ``size`` in words,
     ``source_size``, the source's ``target`` in words, and ``copies``.
     """
     # Inside a struct, the null source joins like any other.
@@ -49,8 +49,8 @@ def plan_mix(
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("size")
     sized = materialize(docs.select(identity("source"), origin, size))
     sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    weights = weights.groupBy(origin).agg(F.sum("weight").alias("weight"))
-    targets = materialize(_with_targets(sources.join(weights, "origin", "left"), share, max_copies))
+    weights = weights.groupBy(origin).agg(F.sum(F.col("weight").try_cast(_WEIGHT)).alias("weight"))
+    targets = _with_targets(materialize(sources.join(weights, "origin", "left")), share, max_copies)
 
     order, draw = ["size", "draw"], F.xxhash64(F.lit(seed), "identity")
     rows = lookup(sized, targets, ["origin"]).withColumn("draw", draw)
@@ -75,16 +75,22 @@ def mix_sources(
 def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Fill the sources, one row each, up to a common level of words per unit of weight.
 
-    Sources run dry in the order of their limit per weight. Supposing that just those before a
-    source have run dry gives a level that is never too high, and the true level is among these.
+    Each step shares out what the sources that are dry at the last level cannot give. The level
+    never overshoots, and is final once no further source runs dry. A step is one aggregation, so
+    there may be as many sources as there are web hosts.
     """
-    weight = F.greatest("weight", F.lit(0.0))
+    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     limit = F.when(weight > 0, F.col("source_size") * max_copies).otherwise(0)
-    drying = Window.orderBy(F.try_divide(limit, weight), "origin")
-    earlier = drying.rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    words = F.sum("source_size").over(everything) * share - F.zeroifnull(F.sum(limit).over(earlier))
-    open_weight = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(earlier))
-    levels = sources.withColumn("level", F.try_divide(words, open_weight))
-    target = F.least(limit, weight * F.max("level").over(everything))
-    return levels.select("origin", "source_size", target.cast("double").alias("target"))
+
+    def raised(level: float) -> float:
+        dry = limit <= weight * level
+        amounts = ["source_size", F.when(dry, limit), F.when(~dry, F.col("weight"))]
+        sums = [F.zeroifnull(F.sum(amount)) for amount in amounts]
+        words, given, open_weight = sources.select(sums).first()
+        return (words * share - given) / float(open_weight) if open_weight else level
+
+    level = 0.0
+    while (higher := raised(level)) > level:
+        level = higher
+    target = F.least(limit.cast("double"), weight * level)
+    return sources.select("origin", "source_size", target.alias("target"))

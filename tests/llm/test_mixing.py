@@ -55,6 +55,20 @@ def test_the_excess_of_small_sources_goes_to_the_others(spark):
     assert tally(mixed, "source") == {("a",): 3, ("b",): 30, ("c",): 87}
 
 
+def test_many_sources_are_weighed_and_filled_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(at, "word " * (5000 // (at + 1)), "en", f"host-{at}") for at in range(2000)]
+    docs = documents(spark, [*rows, (2000, "no host", "en", None)])
+    assert_meets_targets(plan_mix(docs, repeating_weights(docs, (5, 2, 1))).collect())
+
+
+def test_only_sources_with_a_sound_weight_give_and_none_beyond_its_limit(spark):
+    given = {"a": 1e-9, "b": 1e12, "c": math.nan, "d": math.inf, "e": -1.0, "f": None}
+    docs = documents(spark, [(at, "word", "en", name) for at, name in enumerate(given)])
+    weights = spark.createDataFrame(list(given.items()), "source string, weight double")
+    assert tally(mix_sources(docs, weights, share=10), "source") == {("a",): 3, ("b",): 3}
+
+
 def test_the_seed_moves_the_offset(spark):
     docs = documents(spark, ["word " * size for size in range(1, 100)])
     weights = repeating_weights(docs, [1])
