@@ -1,15 +1,28 @@
-"""Canonical JSON and JSON Schema validation as column expressions."""
+"""Canonical JSON and JSON Schema validation as column expressions.
+
+Expressions cannot recurse, so validation goes level by level. A *check* pairs a part of the value
+with a part of the schema, and gives rise to the checks of the next level. Its ``trail`` names it.
+Its ``branch`` is the trail of the innermost alternative that it belongs to, or empty. A violation
+inside a branch only rules that alternative out, and the choices are settled last, innermost first.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _RULES = (
-    "type variant, properties map<string, variant>, required array<string>, "
-    "additionalProperties variant, items variant, enum array<variant>, "
-    "minimum double, maximum double"
+    "type variant, enum array<variant>, const variant, "
+    "minimum double, maximum double, exclusiveMinimum string, exclusiveMaximum string, "
+    "multipleOf string, minLength long, maxLength long, pattern string, "
+    "items variant, prefixItems array<variant>, minItems long, maxItems long, uniqueItems boolean, "
+    "properties map<string, variant>, required array<string>, additionalProperties variant, "
+    "allOf array<variant>, anyOf array<variant>, oneOf array<variant>, `not` variant, `$ref` string"
 )
+_VIOLATION = "struct<branch: string, problem: string>"
+_CHOICE = f"struct<branches: array<string>, least: int, most: int, violation: {_VIOLATION}>"
 
 
 def canonical_json(text: Column) -> Column:
@@ -26,83 +39,219 @@ def canonical_json(text: Column) -> Column:
 def schema_violations(value: Column, schema: Column) -> Column:
     """The sorted list of ``rule:path`` for all that a value breaks in a schema; both canonical.
 
-    The keywords ``type``, ``enum``, ``minimum``, ``maximum``, ``required``, ``properties``,
-    ``additionalProperties`` and ``items`` are checked at any depth. Others are ignored.
+    These keywords are checked, at any depth:
+
+    - ``type``, ``enum`` and ``const``;
+    - ``minimum``, ``maximum``, their exclusive forms and ``multipleOf``;
+    - ``minLength``, ``maxLength`` and ``pattern``, which is read as a Java regular expression;
+    - ``items``, ``prefixItems``, ``minItems``, ``maxItems`` and ``uniqueItems``;
+    - ``properties``, ``required`` and ``additionalProperties``;
+    - ``allOf``, ``anyOf``, ``oneOf``, ``not``, and a ``$ref`` into the schema, recursive or not.
+
+    Other keywords are ignored, as are a malformed pattern and a reference that leads nowhere.
     """
 
     def check_level(state: Column, _: Column) -> Column:
-        found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _violations)))
-        below = F.flatten(F.transform(state["nodes"], _children))
-        return F.struct(below.alias("nodes"), found.alias("found"))
+        def of_each(results: Callable[[Column], Column]) -> Column:
+            return F.flatten(F.transform(state["nodes"], results))
+
+        below = of_each(lambda node: F.concat(_part_checks(node), _further_checks(node, schema)))
+        return _record(
+            nodes=F.transform(below, _parsed),
+            found=F.concat(state["found"], of_each(_violations)),
+            choices=F.concat(of_each(_choices), state["choices"]),
+        )
 
-    root = F.array(_node(F.lit("$"), value, schema))
-    start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("found"))
-    levels = F.sequence(F.lit(0), F.regexp_count(schema, F.lit(r"\{")))
-    return F.array_sort(F.aggregate(levels, start, check_level)["found"])
+    nowhere = F.lit("")
+    root = _check(F.lit("$"), value, schema, trail=nowhere, branch=nowhere)
+    start = _record(
+        nodes=F.transform(F.array(root), _parsed), found=_none(_VIOLATION), choices=_none(_CHOICE)
+    )
+    # With references, the whole schema may apply anew at each depth of the value.
+    passes = F.when(schema.contains('"$ref"'), F.regexp_count(value, F.lit(r"[\[{]")) + 1)
+    depth = (F.regexp_count(schema, F.lit(r"\{")) + 1) * F.coalesce(passes, F.lit(1))
+    found = F.aggregate(F.sequence(F.lit(1), depth), start, check_level, _settled)
+    return F.sort_array(F.array_distinct(F.filter(found, lambda one: one["branch"] == "").problem))
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    """A part of the value with the part of the schema that applies to it."""
-    is_object, is_array = value.startswith("{"), value.startswith("[")
+def _check(path: Column, value: Column, schema: Column, trail: Column, branch: Column) -> Column:
+    """The first check of a part of the value, for which no reference has been ``followed`` yet."""
+    return _record(
+        path=path, value=value, schema=schema, trail=trail, branch=branch, followed=_none("string")
+    )
+
+
+def _parsed(check: Column) -> Column:
+    """A node: the check, with its value and its schema taken apart."""
+    value = check["value"]
+    is_object, is_array, is_string = (value.startswith(mark) for mark in '{["')
     # Each cast that fails costs an exception. Of all JSON values, only numbers sort in this range.
     number = F.when(value.between("-", ":"), value.try_cast("double"))
     kinds = (
         F.when(is_object, F.lit(["object"]))
         .when(is_array, F.lit(["array"]))
-        .when(value.startswith('"'), F.lit(["string"]))
+        .when(is_string, F.lit(["string"]))
         .when(value.isin("true", "false"), F.lit(["boolean"]))
         .when(value == "null", F.lit(["null"]))
         .when(number % 1 == 0, F.lit(["number", "integer"]))
         .otherwise(F.lit(["number"]))
     )
     parsed = F.try_parse_json(value)
-    return F.struct(
-        path.alias("path"),
-        value.alias("value"),
-        kinds.alias("kinds"),
-        number.alias("number"),
-        F.when(is_object, parsed.cast("map<string, variant>")).alias("members"),
-        F.when(is_array, parsed.cast("array<variant>")).alias("elements"),
-        (schema == "false").alias("forbidden"),
-        F.try_parse_json(schema).try_cast(f"struct<{_RULES}>").alias("rules"),
+    return _record(
+        check=check,
+        kinds=kinds,
+        number=number,
+        string=F.when(is_string, parsed.cast("string")),
+        members=F.when(is_object, parsed.cast("map<string, variant>")),
+        elements=F.when(is_array, F.transform(parsed.cast("array<variant>"), _text)),
+        rules=F.try_parse_json(check["schema"]).try_cast(f"struct<{_RULES}>"),
     )
 
 
 def _violations(node: Column) -> Column:
-    rules, number = node["rules"], node["number"]
+    check, rules, number, elements = (node[key] for key in ("check", "rules", "number", "elements"))
+
+    def outside(measure: Column, least: str, most: str) -> Column:
+        return (rules[least] > measure) | (rules[most] < measure)
+
+    def remainder(kind: str) -> Column:
+        return F.try_mod(check["value"].try_cast(kind), rules["multipleOf"].try_cast(kind))
+
     types = F.regexp_extract_all(F.to_json(rules["type"]), F.lit("[a-z]+"), 0)
+    above, below = (rules[f"exclusive{end}"].try_cast("double") for end in ("Minimum", "Maximum"))
+    excluded = (above >= number) | (below <= number)
     broken = {
-        "unexpected_argument": node["forbidden"],
+        "unexpected_argument": check["schema"] == "false",
         "wrong_type": ~F.arrays_overlap(types, node["kinds"]),
-        "not_in_enum": ~F.array_contains(F.transform(rules["enum"], _text), node["value"]),
-        "out_of_range": (number < rules["minimum"]) | (number > rules["maximum"]),
+        "not_in_enum": ~F.array_contains(F.transform(rules["enum"], _text), check["value"]),
+        "not_the_constant": F.to_json(rules["const"]) != check["value"],
+        "out_of_range": outside(number, "minimum", "maximum") | excluded,
+        "not_a_multiple": F.coalesce(remainder("decimal(38, 18)"), remainder("double")) != 0,
+        "wrong_length": outside(F.length(node["string"]), "minLength", "maxLength"),
+        "pattern_not_matched": ~F.regexp_like(node["string"], _if_it_compiles(rules["pattern"])),
+        "wrong_item_count": outside(F.array_size(elements), "minItems", "maxItems"),
+        "repeated_item": F.when(rules["uniqueItems"], F.array_distinct(elements) != elements),
     }
-    own = [F.when(test, F.concat(F.lit(f"{rule}:"), node["path"])) for rule, test in broken.items()]
+    own = [F.when(broken[rule], F.concat(F.lit(f"{rule}:"), check["path"])) for rule in broken]
     missing = F.transform(
         F.array_except(rules["required"], F.map_keys(node["members"])),
-        lambda name: F.format_string("missing_argument:%s.%s", node["path"], name),
+        lambda name: F.concat(F.lit("missing_argument:"), check["path"], F.lit("."), name),
     )
-    return F.concat(F.array_compact(F.array(*own)), F.coalesce(missing, F.array()))
+    problems = F.array_compact(_chained(F.array(*own), missing))
+    return F.transform(problems, lambda problem: _record(branch=check["branch"], problem=problem))
+
+
+def _if_it_compiles(pattern: Column) -> Column:
+    """Null in place of a malformed pattern, on which Spark would fail the whole job."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    return F.when(pattern.isNotNull(), compiled)
 
 
-def _children(node: Column) -> Column:
-    rules = node["rules"]
+def _part_checks(node: Column) -> Column:
+    """The checks of an object's members or an array's elements, where a schema applies to them."""
+    check, rules = node["check"], node["rules"]
 
-    def child(path: str, step: Column, value: Column, schema: Column) -> Column:
-        return F.array(F.format_string(path, node["path"], step), _text(value), F.to_json(schema))
+    def part(step: Column, at: Column, value: Column, *schemas: Column) -> Column:
+        path, trail = F.concat(check["path"], step), _trail(check, "part", at)
+        return _check(path, value, F.to_json(F.coalesce(*schemas)), trail, check["branch"])
 
-    def member(entry: Column) -> Column:
+    def member(entry: Column, at: Column) -> Column:
+        step, value = F.concat(F.lit("."), entry["key"]), _text(entry["value"])
         declared = F.try_element_at(rules["properties"], entry["key"])
-        schema = F.coalesce(declared, rules["additionalProperties"])
-        return child("%s.%s", entry["key"], entry["value"], schema)
+        return part(step, at, value, declared, rules["additionalProperties"])
+
+    def element(value: Column, at: Column) -> Column:
+        step = F.concat(F.lit("["), at.cast("string"), F.lit("]"))
+        return part(step, at, value, F.get(rules["prefixItems"], at), rules["items"])
+
+    members = F.transform(F.map_entries(node["members"]), member)
+    parts = _chained(members, F.transform(node["elements"], element))
+    return F.filter(parts, lambda one: one["schema"].isNotNull())
+
 
-    children = F.coalesce(
-        F.transform(F.map_entries(node["members"]), member),
-        F.transform(node["elements"], lambda value, at: child("%s[%d]", at, value, rules["items"])),
-        F.array(),
+def _further_checks(node: Column, whole_schema: Column) -> Column:
+    """The checks of the same value against the schemas that its own combines or refers to."""
+    check, rules, reference = node["check"], node["rules"], node["rules"]["$ref"]
+
+    def against(keyword: str, schemas: Column, **changes: Callable[[Column], Column]) -> Column:
+        def further(schema: Column, at: Column) -> Column:
+            trail = _trail(check, keyword, at)
+            changed = check.withField("schema", _text(schema)).withField("trail", trail)
+            for name, change in changes.items():
+                changed = changed.withField(name, change(trail))
+            return changed
+
+        return F.transform(schemas, further)
+
+    # A reference that comes round again without a step into the value would add nothing.
+    is_new = ~F.array_contains(check["followed"], reference)
+    referred = F.when(is_new, F.array(_pointed_at(whole_schema, reference)))
+    return _chained(
+        against("allOf", rules["allOf"]),
+        against("$ref", referred, followed=lambda _: F.array_append(check["followed"], reference)),
+        *[against(*listed, branch=lambda trail: trail) for listed in _alternatives(rules).items()],
     )
-    ruled = F.filter(children, lambda parts: parts[2].isNotNull())
-    return F.transform(ruled, lambda parts: _node(parts[0], parts[1], parts[2]))
+
+
+def _pointed_at(document: Column, pointer: Column) -> Column:
+    """The member that a pointer such as ``#/$defs/stop`` names, or null."""
+
+    def descend(part: Column, step: Column) -> Column:
+        key = F.regexp_replace(F.regexp_replace(step, "~1", "/"), "~0", "~")
+        return F.try_element_at(part.try_cast("map<string, variant>"), key)
+
+    rooted = F.try_parse_json(F.concat(F.lit('{"#":'), document, F.lit("}")))
+    return F.aggregate(F.split(pointer, "/"), rooted, descend)
+
+
+def _alternatives(rules: Column) -> dict[str, Column]:
+    excluded = F.when(rules["not"].isNotNull(), F.array(rules["not"]))
+    return {"anyOf": rules["anyOf"], "oneOf": rules["oneOf"], "not": excluded}
+
+
+def _choices(node: Column) -> Column:
+    """For each list of alternatives: its branches, how many may hold, and the violation if not."""
+    check, alternatives = node["check"], _alternatives(node["rules"])
+
+    def choice(keyword: str, rule: str, least: int, most: Column | int) -> Column:
+        branches = F.transform(alternatives[keyword], lambda _, at: _trail(check, keyword, at))
+        problem = F.concat(F.lit(f"{rule}:"), check["path"])
+        violation = _record(branch=check["branch"], problem=problem)
+        made = _record(branches=branches, least=F.lit(least), most=F.lit(most), violation=violation)
+        return F.when(alternatives[keyword].isNotNull(), F.array(made))
+
+    return _chained(
+        choice("anyOf", "no_alternative", 1, F.size(alternatives["anyOf"])),
+        choice("oneOf", "not_one_alternative", 1, 1),
+        choice("not", "excluded_value", 0, 0),
+    )
+
+
+def _settled(state: Column) -> Column:
+    """The violations found, and those of the choices with too few or too many sound branches."""
+
+    def settle(found: Column, choice: Column) -> Column:
+        sound = F.size(F.array_except(choice["branches"], found["branch"]))
+        holds = sound.between(choice["least"], choice["most"])
+        return F.when(holds, found).otherwise(F.array_append(found, choice["violation"]))
+
+    return F.aggregate(state["choices"], state["found"], settle)
+
+
+def _trail(check: Column, keyword: str, at: Column) -> Column:
+    return F.concat(check["trail"], F.lit(keyword), at.cast("string"))
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def _none(element_type: str) -> Column:
+    return F.array().cast(f"array<{element_type}>")
+
+
+def _chained(*lists: Column) -> Column:
+    return F.concat(*[F.coalesce(one, F.array()) for one in lists])
 
 
 def _text(value: Column) -> Column:
