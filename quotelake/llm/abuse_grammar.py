@@ -18,6 +18,7 @@ from functools import reduce
 
 import ahocorasick
 
+from quotelake.llm.spelling import as_displayed
 from quotelake.llm.transducers import Arc, Scorer, Transducer, compose
 
 # What words are read as.
@@ -65,7 +66,7 @@ def tokens_of(text: str) -> list[str]:
 
 
 def _plain(text: str) -> str:
-    return text.lower().replace("’", "'")
+    return as_displayed(text).lower().replace("’", "'")
 
 
 def _insults(picked: bool, symbol: str) -> Iterator[Arc]:

@@ -12,7 +12,6 @@ Nulls, repeats, long texts, empty tables and extra columns are treated as :mod:`
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from quotelake.llm.batches import MEGABYTE, Batches, in_pieces
 from quotelake.llm.corpus import IDENTITY, identified_texts, identity, whole_text
 from quotelake.llm.prefix_sums import in_hash_ranges, with_total_before
+from quotelake.llm.spelling import as_displayed
 from quotelake.operators.joins import lookup
 from quotelake.operators.shaping import stack
 from quotelake.workspace import materialize
@@ -45,8 +45,8 @@ class Leak(NamedTuple):
 
 
 def plain_words(text: str) -> list[str]:
-    """A text's runs of letters and digits, in one case and one Unicode form."""
-    return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
+    """A text's runs of letters and digits as they are displayed, in one case."""
+    return _WORD.findall(as_displayed(text).casefold())
 
 
 def closest_ending(pattern: Sequence[str], words: Sequence[str]) -> tuple[int, int]:

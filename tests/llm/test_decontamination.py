@@ -46,6 +46,13 @@ def test_the_pieces_miss_nothing_within_the_budget(pattern, text, rate):
         assert distances_by_end(pattern, text[leak.first_word : leak.end_word])[-1] == leak.distance
 
 
+def test_typesetting_costs_no_edits():
+    # The question is made up for the test.
+    matcher = ItemMatcher([(1, "Which river flows through the café quarter?")], 0)
+    typeset = "Which riv\u00ader \ufb02ows through\u200b the cafe\u0301 quar\u200bter?"
+    assert list(matcher.leaks(typeset)) == [(1, 0, 0, 7)]
+
+
 def test_edited_items_are_found_in_any_block(spark):
     # The questions are made up for the test.
     item = "Which of these rivers flows through the most capital cities?"

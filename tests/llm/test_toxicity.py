@@ -30,6 +30,9 @@ def test_weights_multiply_through_a_composition_and_add_over_paths():
         ("idiot", 1),
         ("stupid IDIOT", 2),
         ("You’re an idiot", 3),
+        ("you are an id\u200bi\u00adot", 3),
+        ("ＩＤＩＯＴ", 1),
+        ("cre\u0301tin", 1),
         ("what an idiot you are", 3),
         ("Thank you. The idiot has left.", 1),
         ("you are not an idiot", 0.3),
