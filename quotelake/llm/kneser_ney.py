@@ -59,14 +59,22 @@ class KneserNeyModel:
     order: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 5) -> KneserNeyModel:
-        """Count every n-gram of every row, repeats included, by ``lang``. Nothing is pruned."""
+    def fit(
+        cls, docs: DataFrame, order: int = 5, variants: DataFrame | None = None
+    ) -> KneserNeyModel:
+        """Count every n-gram of every row, repeats included, by ``lang``. Nothing is pruned.
+
+        ``variants`` are near copies of the rows. They add each n-gram that the rows lack, once.
+        """
         if not 1 <= order <= 7:
             raise ValueError("the order must be from 1 to 7")
-        counted = _texts(docs).mapInArrow(
-            partial(_count_grams, order=order), "language long, gram long, count long"
-        )
-        highest = counted.groupBy("language", "gram").agg(F.sum("count").alias("count"))
+        count, schema = partial(_count_grams, order=order), "language long, gram long, count long"
+        counted = _texts(docs).mapInArrow(count, schema)
+        if variants is not None:
+            present = _texts(variants).mapInArrow(count, schema)
+            counted = counted.union(present.withColumn("count", F.lit(0)))
+        total = F.greatest(F.sum("count"), F.lit(1)).alias("count")
+        highest = counted.groupBy("language", "gram").agg(total)
         grams, n_grams = materialize_counted(_discounted(_adjusted_counts(highest, order)))
         contexts = grams.select("language", -_context(), "backoff").distinct()
         entries = _interpolated(grams, order).union(contexts)

@@ -3,7 +3,9 @@
 Noise is too surprising for its language, and templates and decorated lists are too predictable.
 So each language has a band for the perplexity per byte and one for that per word, and a document
 above or below either is rejected. The bands follow from the quartiles of all the language's
-documents, so a corpus without outliers loses nothing.
+documents, so a corpus without outliers loses nothing. A group of exact or near copies counts as one
+document, both there and in the model. Otherwise the model would memorise its text, and the group
+would drag a quartile down to it.
 
 Nulls, repeats, long texts, empty tables and extra columns are treated as :mod:`quotelake.llm` says.
 """
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from quotelake.llm.batches import Batches, Words, factorize, in_pieces, split_words
 from quotelake.llm.corpus import IDENTITY, identity, whole_text
 from quotelake.llm.kneser_ney import KneserNeyModel
+from quotelake.llm.minhash import leading_texts, sketches
 from quotelake.operators.joins import lookup
 from quotelake.workspace import materialize
 
@@ -34,8 +37,8 @@ class QualityRules:
     """What a document must meet.
 
     On a log scale, a band reaches ``fence`` interquartile ranges beyond each quartile. It always
-    takes in a perplexity within the factor ``tolerance`` of the median, since many copies of one
-    text would otherwise shrink it to nothing.
+    takes in a perplexity within the factor ``tolerance`` of the median, since a language of few
+    distinct texts would otherwise shrink it to nothing.
     """
 
     min_words: int = 50
@@ -45,17 +48,34 @@ class QualityRules:
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """Each row's ``identity("lang")``, ``lang``, and these counts over its whole text.
+    """Each row's ``identity("lang")``, ``lang``, MinHash ``sketch``, and counts over its text.
 
     ``n_words`` and ``word_chars``, their code points; ``n_symbols``, the characters of
     ``#*$%&|<>``; ``n_dup_lines``, the lines with a word that equal an earlier line; and
     ``n_repeat_words``, the words in any run of three that occurs twice or more.
     """
-    schema = ", ".join([IDENTITY, "lang string", *[f"{name} long" for name in _COUNTS]])
+    counts = [f"{name} long" for name in _COUNTS]
+    schema = ", ".join([IDENTITY, "lang string", *counts, "sketch array<long>"])
     texts = docs.select(identity("lang"), F.col("lang").cast("string"), whole_text())
     return texts.mapInArrow(_count, schema)
 
 
+def fit_quality_model(docs: DataFrame, order: int = 5) -> KneserNeyModel:
+    """A model that knows every n-gram of every row, but counts a group of copies as one text."""
+    content = identity("lang")["content"].alias("content")
+    texts = docs.select("doc_id", content, "lang", whole_text())
+    named = texts.select("content", F.col("lang").cast("string"), "text")
+    rows = materialize(named.mapInArrow(_sketch, "content long, lang string, sketch array<long>"))
+    leaders = leading_texts(rows, within="lang").withColumn("leads", F.lit(True))
+    distinct = rows.groupBy("content").count().join(leaders, "content", "left")
+    # While the list of copied texts is small enough to broadcast, only those are shuffled.
+    copied = materialize(distinct.where((F.col("count") > 1) | F.isnull("leads")).drop("count"))
+    once = materialize(lookup(texts, copied, ["content"]).dropDuplicates(["content"]))
+    originals = lookup(texts, copied, ["content"], "left_anti")
+    originals = originals.union(once.where("leads").drop("leads"))
+    return KneserNeyModel.fit(originals, order, variants=once.where(F.isnull("leads")))
+
+
 def judge_quality(
     docs: DataFrame, model: KneserNeyModel, rules: QualityRules = QualityRules()
 ) -> DataFrame:
@@ -64,6 +84,7 @@ def judge_quality(
     ``base_failed`` marks a text that is too short or too repetitive, as every empty one is. Such
     texts have no say in the bands, and a language of nothing else has none. A row is ``kept`` if it
     has not failed and lies within both bands. Rows without a ``lang`` form a language of their own.
+    Copies share one say in the bands, but each is judged by its own perplexities.
     """
     log_perplexities = {
         "byte": -F.col("log10_probability") / F.col("n_predicted"),
@@ -77,7 +98,10 @@ def judge_quality(
         )
     )
     sound = rows.where(~F.col("base_failed"))
-    bands = materialize(sound.groupBy("language").agg(*[_band(unit, rules) for unit in _UNITS]))
+    leaders = leading_texts(sound.select("identity.content", "lang", "sketch"), within="lang")
+    texts = sound.select("identity.content", "language", *_UNITS).dropDuplicates(["content"])
+    voters = texts.join(leaders, "content", "left_semi")
+    bands = materialize(voters.groupBy("language").agg(*[_band(unit, rules) for unit in _UNITS]))
 
     kept, shown = ~F.col("base_failed"), []
     for unit in _UNITS:
@@ -102,6 +126,12 @@ def _band(unit: str, rules: QualityRules) -> Column:
     return F.array(low, F.greatest(third + reach, median + least_reach)).alias(f"{unit}_band")
 
 
+def _sketch(batches: Batches) -> Batches:
+    for piece in in_pieces(batches):
+        keys = sketches(split_words(piece["text"]))
+        yield piece.drop_columns("text").append_column("sketch", keys)
+
+
 def _count(batches: Batches) -> Batches:
     for piece in in_pieces(batches, piece_bytes=1 << 18):
         words, texts = split_words(piece["text"]), piece["text"].cast(pa.large_binary()).to_pylist()
@@ -113,7 +143,7 @@ def _count(batches: Batches) -> Batches:
             np.bincount(words.owners[_in_repeated_run(words)], minlength=len(piece)),
         )
         columns = [piece["identity"], piece["lang"], *[np.array(n, np.int64) for n in counts]]
-        yield pa.record_batch(columns, ["identity", "lang", *_COUNTS])
+        yield pa.record_batch([*columns, sketches(words)], ["identity", "lang", *_COUNTS, "sketch"])
 
 
 def _repeated_lines(text: bytes) -> int:

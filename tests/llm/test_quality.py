@@ -3,12 +3,14 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from functools import cache
+from random import Random
+from statistics import quantiles
 
 import pytest
 
 from quotelake.llm.corpus import read_corpus_table
 from quotelake.llm.kneser_ney import KneserNeyModel
-from quotelake.llm.quality import judge_quality
+from quotelake.llm.quality import fit_quality_model, judge_quality
 from quotelake.llm.queries import perplexity_quality
 from tests.llm.corpora import ODD_ROWS, documents, prose, tally, words_of
 
@@ -97,6 +99,43 @@ def test_each_language_has_its_own_upper_and_lower_limit(spark):
     assert low.byte_perplexity < low.byte_low and high.byte_perplexity > high.byte_high
 
 
+def edited(text, seed, n_edits):
+    words, chance = text.split(), Random(seed)
+    for at in chance.sample(range(len(words)), n_edits):
+        words[at] = prose(chance.random(), 1)
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("n_edits", [0, 9])
+@pytest.mark.parametrize("percent", [30, 80])
+def test_a_group_of_copies_has_one_say_in_the_bands(spark, percent, n_edits):
+    # The noise and the edited copies are made up for the test.
+    rows = [(-1, prose(1, 60, FOREIGN)), *[(seed, prose(seed, 300)) for seed in range(69)]]
+    seeds = range(100, 100 + len(rows) * percent // (100 - percent))
+    copies = [(seed, edited(prose(99, 300, ("ka", "lo", "mi")), seed, n_edits)) for seed in seeds]
+    elsewhere = (-2, copies[0][1], "xx")
+    docs = documents(spark, [elsewhere, *rows, *copies])
+    alone, noise, *others = sorted(judge_quality(docs, fit_quality_model(docs, 3)).collect())
+    assert len(others) == 69 + len(copies)
+    assert alone.kept and not noise.kept and all(row.kept for row in others[:69])
+    for unit in ("byte", "word"):
+        once = [round(math.log10(row[f"{unit}_perplexity"]), 3) for row in (noise, *others[:70])]
+        first, median, third = quantiles(once, method="inclusive")
+        low = min(10 ** (first - 2.5 * (third - first)), 10**median / 1.05)
+        high = max(10 ** (third + 2.5 * (third - first)), 10**median * 1.05)
+        assert (noise[f"{unit}_low"], noise[f"{unit}_high"]) == pytest.approx((low, high))
+
+
+def test_counting_copies_once_loses_no_n_gram(spark, odd_docs, no_docs):
+    def keys(model):
+        return {key for row in model.shards.collect() for key in row["keys"]}
+
+    variants = documents(spark, [f"{prose(7)} {word}" for word in FOREIGN])
+    docs = odd_docs.unionByName(variants, allowMissingColumns=True)
+    assert keys(fit_quality_model(docs, 2)) == keys(KneserNeyModel.fit(docs, 2))
+    assert keys(fit_quality_model(no_docs, 2)) == set()
+
+
 def test_the_sample_keeps_what_is_labelled_good(spark, sample, sample_texts):
     judged = perplexity_quality(spark, sample)
     assert tally(judged, *COUNTS) == Counter(plain_counts(*doc) for doc in sample_texts.items())
