@@ -3,10 +3,10 @@
     P(word | history) = P(word's class | classes of the history) * P(word | its class)
 
 Tokens are the words of a text, with A to Z in lower case, and then one end. Exchange clustering
-assigns the classes. It moves each frequent word on its own. Rarer words have too few neighbours for
-that, so they move in groups that share an ending, which also gives a class to a word never seen.
-Every word keeps its own exact count, however large the vocabulary: the most frequent counts are
-broadcast, and the others are joined.
+assigns the classes. It moves the most frequent words singly, and the others in groups that share an
+ending. Then each word in a group that was seen often enough is placed by its own neighbours. Rarer
+words, and those never seen, keep their ending's class. Every word keeps its exact count and its
+place, however large the vocabulary: the most frequent are broadcast, and the others are joined.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from quotelake.llm.batches import (
     split_words,
 )
 from quotelake.llm.corpus import whole_text
-from quotelake.llm.exchange import BOUNDARY, cluster_units
+from quotelake.llm.exchange import BOUNDARY, cluster_units, move_gains
 from quotelake.llm.tallies import summed_over_tasks
 from quotelake.operators.joins import lookup
 from quotelake.workspace import materialize
@@ -52,6 +52,7 @@ class ClassSettings:
 
     Up to ``own_words`` words seen ``own_count`` times or more are clustered singly, and all others
     in ``endings`` groups, until a pass lowers the perplexity by less than the share ``tolerance``.
+    Every further word seen ``own_count`` times then moves to its own best class.
     ``added_count`` smooths words within a class. A class history leans on the next shorter one as
     if on ``prior_count`` observations. ``broadcast_bytes`` bounds the table of frequent words.
     """
@@ -81,6 +82,7 @@ class ClassModel:
     """A fitted model.
 
     ``vocabulary`` has every training ``word`` and its ``count``, and ``frequent`` its top rows.
+    A word that left its ending's class has its own in ``placed``, which is null for all others.
     ``classes`` holds each unit's class, and ``transitions`` the probability of a class after each
     history. ``class_tokens`` and ``class_words`` count each class's tokens and distinct words.
     """
@@ -99,30 +101,36 @@ class ClassModel:
         texts, n_units, n_classes = docs.select(whole_text()), settings.n_units, settings.classes
         words = texts.mapInArrow(_count_words, "word string, count long")
         vocabulary = materialize(words.groupBy("word").agg(F.sum("count").alias("count")))
-        top_rows = _most_frequent(vocabulary, settings.broadcast_bytes)
-        frequent = docs.sparkSession.sparkContext.broadcast(top_rows)
+        broadcast = docs.sparkSession.sparkContext.broadcast
+        top_rows = broadcast(_most_frequent(vocabulary, settings.broadcast_bytes))
 
         def unit_pairs(batches: Batches) -> Iterator[pa.Table]:
             for tokens in _tokenized(batches):
-                units = _units(tokens.distinct, frequent.value, settings)[tokens.numbers]
+                units = _units(tokens.distinct, top_rows.value, settings)[tokens.numbers]
                 pairs, counts = np.unique(np.roll(units, 1) * n_units + units, return_counts=True)
                 yield pa.table({"pair": pairs, "count": counts})
 
         def count_classes(batches: Batches, counts: np.ndarray) -> None:
             for tokens in _tokenized(batches):
-                own = classes[_units(tokens.distinct, frequent.value, settings)]
+                own = _classes_in(tokens, frequent.value, classes, settings)
                 np.add.at(counts.reshape(-1), _class_grams(tokens, own, settings), 1.0)
 
         def count_members(batches: Batches, counts: np.ndarray) -> None:
             for batch in batches:
                 own = classes[_units(batch["word"], frequent.value, settings)]
+                own = _unless_placed(own, batch["placed"])
                 counts += [np.bincount(own, per, n_classes) for per in (batch["count"], None)]
 
         pairs = texts.mapInArrow(lambda rows: combine_counts(unit_pairs(rows)), _PAIRS)
         bigrams = pairs.groupBy("pair").agg(F.sum("count").alias("count"))
         first, second = F.call_function("div", "pair", F.lit(n_units)), F.col("pair") % n_units
         bigrams = bigrams.withColumns({"first": first, "second": second})
-        classes = cluster_units(bigrams, n_units, n_classes, settings.tolerance)
+        classes, class_pairs = cluster_units(bigrams, n_units, n_classes, settings.tolerance)
+        placed = _place_words(texts, top_rows, classes, class_pairs, settings)
+        vocabulary = materialize(vocabulary.join(placed, "word", "left"))
+        top_rows.unpersist()
+        frequent = broadcast(_most_frequent(vocabulary, settings.broadcast_bytes))
+        texts = _with_rare_places(texts, vocabulary, frequent)
         grams = summed_over_tasks(texts, count_classes, (n_classes,) * settings.order)
         members = summed_over_tasks(vocabulary, count_members, (2, n_classes))
         transitions = _smoothed(grams, settings.prior_count)
@@ -130,8 +138,12 @@ class ClassModel:
 
     def classes_of(self, words: list[str]) -> list[int]:
         """The class of each of some lower-case words, known or not."""
-        units = _units(pa.array(words, pa.string()), self.frequent.value, self.settings)
-        return self.classes[units].tolist()
+        asked = pa.array(words, pa.string())
+        units = _units(asked, self.frequent.value, self.settings)
+        wanted = self.vocabulary.sparkSession.createDataFrame(pa.table({"word": asked}))
+        known = self.vocabulary.join(wanted, "word", "left_semi").toArrow()
+        placed = known["placed"].take(pc.index_in(asked, known["word"].combine_chunks()))
+        return _unless_placed(self.classes[units], placed).tolist()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, log10 probability ``score``, and ``perplexity`` per token.
@@ -171,7 +183,7 @@ class ClassModel:
 
         def score(batches: Batches) -> Batches:
             for tokens in _tokenized(batches):
-                own = classes[_units(tokens.distinct, frequent.value, settings)]
+                own = _classes_in(tokens, frequent.value, classes, settings)
                 logs = steps.value.reshape(-1)[_class_grams(tokens, own, settings)]
                 places = places_among(tokens.distinct, frequent.value["word"])
                 counts = np.append(frequent.value["count"], 0)[places]
@@ -189,7 +201,8 @@ class ClassModel:
                     }
                 )
 
-        return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
+        texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+        return _with_rare_places(texts, self.vocabulary, frequent).mapInArrow(
             score,
             "doc_id long, n_tokens long, n_frequent long, "
             "unseen_score double, lift double, rare array<string>",
@@ -247,6 +260,92 @@ def _units(words: pa.Array, frequent: pa.Table, settings: ClassSettings) -> np.n
     return np.where(sizes == 0, BOUNDARY, units)
 
 
+def _least_count(frequent: pa.Table) -> int:
+    """The count from which on a word is among the frequent ones."""
+    return pc.min(frequent["count"]).as_py() or np.iinfo(np.int64).max
+
+
+def _place_words(
+    texts: DataFrame,
+    frequent: Broadcast,
+    classes: np.ndarray,
+    pairs: np.ndarray,
+    settings: ClassSettings,
+) -> DataFrame:
+    """Each ``word`` seen ``own_count`` times that is better ``placed`` than with its ending.
+
+    A word has a cell for each class after it, for each before it, and for its pairs with itself.
+    """
+    itself, n_cells = 2 * settings.classes, 2 * settings.classes + 1
+
+    def count_neighbours(batches: Batches) -> Batches:
+        at_most = np.append(frequent.value["count"], _least_count(frequent.value) - 1)
+        for tokens in _tokenized(batches):
+            units, numbers = _units(tokens.distinct, frequent.value, settings), tokens.numbers
+            seen = at_most[places_among(tokens.distinct, frequent.value["word"])]
+            grouped = (units != BOUNDARY) & (units <= settings.endings)
+            at = np.flatnonzero((grouped & (seen >= settings.own_count))[numbers])
+            words, others = numbers[at], numbers[at + np.c_[[1, -1]]]
+            cells = classes[units][others] + np.c_[[0, settings.classes]]
+            cells = np.where(others == words, itself, cells)
+            keys, counts = np.unique(words * n_cells + cells, return_counts=True)
+            words, sizes = np.unique(keys // n_cells, return_counts=True)
+            packed = pa.ListArray.from_arrays(offsets_of(sizes), counts * n_cells + keys % n_cells)
+            yield pa.record_batch({"word": tokens.distinct.take(words), "cells": packed})
+
+    def place(batches: Batches) -> Batches:
+        for batch in batches:
+            current = classes[_units(batch["word"], frequent.value, settings)]
+            best = current.copy()
+            for at, packed in enumerate(batch["cells"]):
+                counts, cells = np.divmod(packed.values.to_numpy(), n_cells)
+                sums = np.bincount(cells, counts, n_cells)
+                (after, before), doubled = sums[:itself].reshape(2, -1), sums[itself] / 2
+                if after.sum() + doubled >= settings.own_count:
+                    gains = move_gains(pairs, current[at], after, before, doubled)
+                    best[at] = 1 + gains[1:].argmax()
+            yield pa.record_batch({"word": batch["word"], "placed": best}).filter(best != current)
+
+    pieces = texts.mapInArrow(count_neighbours, "word string, cells array<long>")
+    cells = F.flatten(F.collect_list("cells")).alias("cells")
+    neighbours = pieces.repartition("word").groupBy("word").agg(cells)
+    return neighbours.mapInArrow(place, "word string, placed long")
+
+
+def _with_rare_places(texts: DataFrame, vocabulary: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Give each text, as ``joined``, those of its placed words that are not broadcast."""
+    rare = vocabulary.where(F.isnotnull("placed") & (F.col("count") < _least_count(frequent.value)))
+    if rare.isEmpty():
+        return texts.withColumn("joined", F.array().cast("array<struct<word:string,placed:long>>"))
+
+    def rare_words(batches: Batches) -> Batches:
+        for tokens in _tokenized(batches):
+            beyond = (places_among(tokens.distinct, frequent.value["word"]) < 0)[tokens.numbers]
+            owners = np.repeat(tokens.piece["content"].to_numpy(), tokens.counts)[beyond]
+            words = tokens.distinct.take(tokens.numbers[beyond])
+            yield pa.record_batch({"content": owners, "word": words})
+
+    texts = texts.withColumn("content", F.xxhash64("text"))
+    found = lookup(texts.mapInArrow(rare_words, "content long, word string"), rare, ["word"])
+    joined = F.collect_set(F.struct("word", "placed")).alias("joined")
+    return lookup(texts, found.groupBy("content").agg(joined), ["content"], "left")
+
+
+def _classes_in(
+    tokens: _Tokens, frequent: pa.Table, classes: np.ndarray, settings: ClassSettings
+) -> np.ndarray:
+    """The class of each distinct token of texts that come from :func:`_with_rare_places`."""
+    own = classes[_units(tokens.distinct, frequent, settings)]
+    for known in (frequent, pa.RecordBatch.from_struct_array(tokens.piece["joined"].flatten())):
+        places = places_among(tokens.distinct, known["word"])
+        own = _unless_placed(own, known["placed"].take(pa.array(places, mask=places < 0)))
+    return own
+
+
+def _unless_placed(classes: np.ndarray, placed: pa.Array) -> np.ndarray:
+    return pc.coalesce(placed, pa.array(classes)).to_numpy()
+
+
 def _class_grams(tokens: _Tokens, classes: np.ndarray, settings: ClassSettings) -> np.ndarray:
     """Each token's cell in the array of class n-grams. Before a text, the history is all ends."""
     sequence, positions = classes[tokens.numbers], positions_in(tokens.counts)

@@ -27,10 +27,13 @@ _LEAST_GAIN = 1e-6
 _PASSES_AVERAGED = 3
 
 
-def cluster_units(bigrams: DataFrame, n_units: int, n_classes: int, tolerance: float) -> np.ndarray:
+def cluster_units(
+    bigrams: DataFrame, n_units: int, n_classes: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Each unit's class, once no move helps or passes gain under ``tolerance`` nats per token.
 
     ``bigrams`` has a ``count`` for each distinct pair of a ``first`` and a ``second`` unit.
+    The counts of the class pairs are returned too.
     """
     neighbours = materialize(_neighbours(bigrams, n_units))
     classes = np.append(BOUNDARY, 1 + np.arange(n_units - 1) % (n_classes - 1))
@@ -47,7 +50,7 @@ def cluster_units(bigrams: DataFrame, n_units: int, n_classes: int, tolerance: f
             moves = moves[::3]
         classes, pairs = moved, moved_pairs
         gains.append(gain / pairs.sum())
-    return classes
+    return classes, pairs
 
 
 def log_likelihood(pairs: np.ndarray) -> float:
