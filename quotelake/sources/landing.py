@@ -17,6 +17,7 @@ Names may say more:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,8 @@ from quotelake.operators.shaping import one_row
 from quotelake.operators.snapshots import newest_run
 from quotelake.sources.schemas import API_PAGES
 from quotelake.sources.tables import Dataset
-from quotelake.workspace import materialize
+from quotelake.sources.trees import FileTree
+from quotelake.workspace import materialize, materialize_counted
 
 _LAYOUT = r"/(?:(markets)/([^/]+)|([^/]+))/[^/]+$"
 _STATUS = r"\.status-(-?\d+)\.json$"
@@ -42,37 +44,54 @@ def land_responses(
     """Append a folder's new response files to ``api_pages``, and return all the folder's pages.
 
     Files whose path tells no run belong to the given one, or else to the present instant. Any that
-    land after the folder was first taken join that same run. Only runs with new files are read.
+    land after the folder was first taken join that same run. Tasks list the folder and read its new
+    files. In a store that only Spark can open, the driver holds the list, and the runs with new
+    files are read whole.
     """
     table = Dataset(spark, location).table(API_PAGES)
     table.create()
+    tree = FileTree.open(spark, source)
+    uris, with_bodies = (tree.files(".json"), tree.with_bodies) if tree else _scan(spark, source)
+    files, known = materialize(_described(uris)), table.read().select("page_id", "batch_ts")
+    new, count = materialize_counted(files.join(known, "page_id", "left_anti"))
+    if count:
+        unnamed = F.col("run_name") == ""
+        if not new.where(unnamed).isEmpty():
+            run = newest_run(known.join(files.where(unnamed), "page_id", "left_semi")) or run
+        unnamed_run = F.lit(in_utc(run or datetime.now(timezone.utc)))
+        instant = F.coalesce(F.try_to_timestamp("run_name", F.lit(_RUN_FORMAT)), unnamed_run)
+        table.append(table.stage(with_bodies(new).withColumn("batch_ts", instant)))
+    return table.read().join(files, "page_id", "left_semi")
+
+
+def _scan(spark: SparkSession, source: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Each file's ``uri``, and a function that gives files their ``body``, by Spark's own reader.
+
+    Spark lists a file of no bytes, but reads no row from it.
+    """
     texts = spark.read.text(
         source, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
     )
-    files, known = materialize(_listing(texts)), table.read().select("page_id", "batch_ts")
-    new = files.join(known, "page_id", "left_anti")
-    if run_names := [row[0] for row in new.select("run_name").distinct().collect()]:
-        if "" in run_names:
-            unnamed = files.where(F.col("run_name") == "")
-            run = newest_run(known.join(unnamed, "page_id", "left_semi")) or run
-        unnamed_run = F.lit(in_utc(run or datetime.now(timezone.utc)))
-        instant = F.coalesce(F.try_to_timestamp("run_name", F.lit(_RUN_FORMAT)), unnamed_run)
+
+    def with_bodies(files: DataFrame) -> DataFrame:
+        run_names = [row[0] for row in files.select("run_name").distinct().collect()]
         uri = F.col("_metadata.file_path")
-        texts = texts.where(F.regexp_extract(uri, _RUN, 1).isin(run_names))
-        pages = new.join(texts.select(_path(uri), F.col("value").alias("body")), "path", "left")
-        table.append(table.stage(pages.fillna("", ["body"]).withColumn("batch_ts", instant)))
-    return table.read().join(files, "page_id", "left_semi")
+        wanted = texts.where(F.regexp_extract(uri, _RUN, 1).isin(run_names))
+        bodies = wanted.select(_path(uri), F.col("value").alias("body"))
+        return files.join(bodies, "path", "left").fillna("", ["body"])
+
+    each = F.explode(F.regexp_extract_all("uris", F.lit("[^ ]+"), 0)).alias("uri")
+    return one_row(spark, uris=" ".join(texts.inputFiles())).select(each), with_bodies
 
 
-def _listing(texts: DataFrame) -> DataFrame:
-    """What each file's path says. Spark lists a file of no bytes, but reads no row from it."""
-    listed = one_row(texts.sparkSession, uris=" ".join(texts.inputFiles()))
-    uris = listed.select(F.explode(F.regexp_extract_all("uris", F.lit("[^ ]+"), 0)).alias("uri"))
+def _described(uris: DataFrame) -> DataFrame:
+    """Add what each file's path says."""
 
     def part(pattern: str, group: int = 1) -> Column:
         return F.regexp_extract("path", pattern, group)
 
-    return uris.select(_path(F.col("uri"))).withColumns(
+    paths = uris.select("*", _path(F.col("uri"))).drop("uri")
+    return paths.withColumns(
         {
             "page_id": F.coalesce(part(_PAGE_ID).try_cast("long"), F.xxhash64("path")),
             "endpoint": _name(F.concat(part(_LAYOUT), part(_LAYOUT, 3))),

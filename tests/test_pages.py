@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import DataFrameReader
+
 from quotelake.quality.responses import payload_field_drift
 from quotelake.sources.landing import land_responses
 from quotelake.sources.pages import MARKET_FEED, VENUE_FEED, parse_pages, raw_rows
@@ -100,3 +102,23 @@ def test_response_files_land_once_under_one_instant(spark, tmp_path, location):
     ]
     land_responses(spark, str(folder), location)
     assert read_pages(spark, location).count() == 3
+
+
+def test_tasks_land_the_same_files_as_the_reader_of_spark(spark, tmp_path, monkeypatch):
+    folder, odd = tmp_path / "all runs", "a b+%20#?^`|<>\"'~;&é\u00a0\u3000\t"
+    bodies = {"assets/1.json": b"", "exchanges/_a=1.json": b"\xef\xbb\xbf{\r\n\xff}\n"}
+    bodies |= {f"markets/{odd}/1.json": b"[]", "later/markets/name=a%2Fb/page=7.json": b"{}"}
+    ignored = ["assets/.2.json", "assets/_2.json", "assets/2.txt", "_drafts/assets/1.json"]
+    for name, body in (bodies | dict.fromkeys(ignored, b"{}")).items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(body)
+
+    def landed(source, dataset):
+        pages = land_responses(spark, str(source), str(tmp_path / dataset), run=at(0))
+        return values(pages.withColumn("body", pages.body.cast("binary")))
+
+    by_pattern = landed(tmp_path / "all r*", "first")
+    assert sorted(row[4] for row in by_pattern) == sorted(bodies.values())
+    # That reader keeps every file's status on the driver, so a plain folder must do without it.
+    monkeypatch.delattr(DataFrameReader, "text")
+    assert landed(folder, "second") == by_pattern
