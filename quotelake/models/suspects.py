@@ -24,15 +24,20 @@ from quotelake.functions.columns import all_present
 from quotelake.functions.market import DOLLAR, currency
 from quotelake.models.training import DEFAULT_CUTOFF
 from quotelake.operators.joins import lookup
-from quotelake.operators.robust import with_group_median
+from quotelake.operators.robust import GROUP_LIMIT, with_group_median
 from quotelake.operators.shaping import stack
 from quotelake.sources.raw import RawTables, read_history
 from quotelake.sources.typed import MARKET_KEY, listed_prices, priced_markets, typed_markets
-from quotelake.workspace import materialize
+from quotelake.workspace import materialize, materialize_counted
 
 _SIGHTING = [*MARKET_KEY, "batch"]
 _PAIR_IN_BATCH = ["base_id", "currency", "batch"]
 _YARDSTICKS = {"gap": "fair_level", "move": "recent_level"}
+_HABITS = [
+    "history_count",
+    "usual_volume",
+    *[column for name in _YARDSTICKS for column in (f"usual_{name}", f"{name}_scatter")],
+]
 # A market's recent price is its median over this many earlier batches.
 _RECENT_BATCHES = 3
 
@@ -60,13 +65,17 @@ def score_suspect_quotes(
     peer that is wrong. A market without history is compared with the typical market.
     """
     history, is_new = read_history(spark, source), F.col("batch") >= in_utc(cutoff)
-    sightings = materialize(_with_yardsticks(history))
-    habits = materialize(_habits(_measured(sightings.where(~is_new))))
+    sightings = _with_recent_levels(_sightings(history))
+    sightings = materialize(_with_habits(sightings, ~is_new))
+    past = sightings.where(~is_new)
+    # Only a market's first sighting has no recent level.
+    habits = past.where(F.isnull("recent_level")).select(*MARKET_KEY, *_HABITS)
     typical = _typical_scatters(habits)
-    rates = _error_rates(_compare(_measured(sightings.where(~is_new)), habits, typical))
+    rates = _error_rates(_compare(_measured(past), typical))
 
-    quotes = typed_markets(history.markets).where(is_new).withColumn("level", F.log("price"))
-    quotes = lookup(quotes, sightings.where(is_new).drop("level", "volume"), _SIGHTING, "left")
+    yardsticks = sightings.where(is_new).select(*_SIGHTING, *_YARDSTICKS.values(), "peer_count")
+    quotes = lookup(typed_markets(history.markets).where(is_new), yardsticks, _SIGHTING, "left")
+    quotes = lookup(quotes, habits, MARKET_KEY, "left").fillna(0, ["history_count"])
     rate = F.when(F.col("odd_volume"), rates[True]).otherwise(rates[False])
     as_error = rate * F.col("evidence")
     defect = (
@@ -76,7 +85,7 @@ def score_suspect_quotes(
     )
     basis = F.when(F.isnotnull("gap"), "peers").when(F.isnotnull("move"), "own_history")
     probability = F.when(defect.isNull(), as_error / (as_error + 1 - rate)).otherwise(1.0)
-    return _compare(_measured(quotes), habits, typical).select(
+    return _compare(_measured(quotes.withColumn("level", F.log("price"))), typical).select(
         "batch",
         F.col("base_id").alias("asset_id"),
         "venue_id",
@@ -94,65 +103,95 @@ def score_suspect_quotes(
     )
 
 
-def _with_yardsticks(history: RawTables) -> DataFrame:
-    """One row per priced market and batch: its log price ``level`` and its two yardsticks."""
-    earlier = Window.partitionBy(*MARKET_KEY).orderBy("batch").rowsBetween(-_RECENT_BATCHES, -1)
-    recent = F.sort_array(F.collect_list("level").over(earlier))
-    sightings = materialize(
-        priced_markets(history.markets)
-        .groupBy(*_SIGHTING)
-        .agg(F.log(F.max("price")).alias("level"), F.max("volume").alias("volume"))
-        .withColumn("recent_level", F.get(recent, (F.size(recent) / 2).cast("int")))
-        .withColumn("currency", currency("quote_id"))
+def _sightings(history: RawTables) -> DataFrame:
+    """One row per priced market and batch: its log price ``level``, and what its peers say.
+
+    One shuffle by pair merges repeats and finds the peers. A pair with too many rows in a batch is
+    never gathered, and gets the same answer from aggregations and joins.
+    """
+    quotes = priced_markets(history.markets).select(
+        *_SIGHTING, currency("quote_id").alias("currency"), F.log("price").alias("level"), "volume"
     )
-    opinions = stack([sightings, _listed_levels(sightings, history.assets)])
-    opinions = materialize(with_group_median(opinions, _PAIR_IN_BATCH, "level", "median"))
+    pairs = materialize(quotes.groupBy(*_PAIR_IN_BATCH).count())
+    crowded, any_crowded = materialize_counted(pairs.where(F.col("count") >= GROUP_LIMIT))
+    opinions = stack([quotes, _listed_levels(pairs, history.assets)])
+
+    def merged(rows: DataFrame) -> DataFrame:
+        highest = [F.max(name).alias(name) for name in ("level", "volume")]
+        return rows.groupBy(*_SIGHTING, "currency").agg(*highest)
 
     # The middle of the others is the median if another has it, and else the next level beyond it.
     level, median, below, above = map(F.col, ("level", "median", "below", "above"))
-    middles = opinions.groupBy(*_PAIR_IN_BATCH).agg(
-        F.count_if(level == median).alias("at_median"),
-        F.max(F.when(level < median, level)).alias("below"),
-        F.min(F.when(level > median, level)).alias("above"),
-    )
+    middles = {
+        "at_median": F.count_if(level == median),
+        "below": F.max(F.when(level < median, level)),
+        "above": F.min(F.when(level > median, level)),
+    }
     fair_level = (
         F.when(F.col("at_median") > (level == median).cast("int"), median)
         .when(level < median, above)
         .when((level > median) | above.isNull() | (level - below < above - level), below)
         .otherwise(above)
     )
-    return lookup(opinions.where(F.isnotnull("venue_id")), middles, _PAIR_IN_BATCH).select(
+
+    few = lookup(opinions, crowded, _PAIR_IN_BATCH, "left_anti") if any_crowded else opinions
+    few, pair = merged(few.repartition(*_PAIR_IN_BATCH)), Window.partitionBy(*_PAIR_IN_BATCH)
+    compared = with_group_median(few, _PAIR_IN_BATCH, "level", "median", group_limit=None)
+    compared = compared.withColumns({name: middle.over(pair) for name, middle in middles.items()})
+    if any_crowded:
+        many = materialize(merged(lookup(opinions, crowded, _PAIR_IN_BATCH, "left_semi")))
+        many = materialize(with_group_median(many, _PAIR_IN_BATCH, "level", "median", GROUP_LIMIT))
+        measures = [middle.alias(name) for name, middle in middles.items()]
+        many = lookup(many, many.groupBy(*_PAIR_IN_BATCH).agg(*measures), _PAIR_IN_BATCH)
+        compared = stack([compared, many])
+    return compared.where(F.isnotnull("venue_id")).select(
         *_SIGHTING,
         "level",
         "volume",
-        "recent_level",
         fair_level.alias("fair_level"),
         (F.col("group_size") - 1).alias("peer_count"),
     )
 
 
-def _listed_levels(sightings: DataFrame, raw_assets: DataFrame) -> DataFrame:
+def _listed_levels(pairs: DataFrame, raw_assets: DataFrame) -> DataFrame:
     """The log price that the listed dollar prices imply for each traded pair."""
     listed = listed_prices(raw_assets).select("asset_id", "batch", F.log("price"))
-    pairs = sightings.select(*_PAIR_IN_BATCH).distinct()
-    for side in ("base_id", "currency"):
-        pairs = lookup(pairs, listed.toDF(side, "batch", f"{side}_level"), [side, "batch"], "left")
-    paid = F.when(F.col("currency") == DOLLAR, 0.0).otherwise(F.col("currency_level"))
-    return pairs.select(*_PAIR_IN_BATCH, (F.col("base_id_level") - paid).alias("level")).dropna()
+    in_dollars = F.col("currency") == DOLLAR
+    rates = listed.toDF("currency", "batch", "paid")
+    crossed = lookup(pairs.where(~in_dollars), rates, ["currency", "batch"])
+    pairs = stack([pairs.where(in_dollars).withColumn("paid", F.lit(0.0)), crossed])
+    pairs = lookup(pairs, listed.toDF("base_id", "batch", "bought"), ["base_id", "batch"])
+    return pairs.select(*_PAIR_IN_BATCH, (F.col("bought") - F.col("paid")).alias("level"))
+
+
+def _with_recent_levels(sightings: DataFrame) -> DataFrame:
+    earlier = Window.partitionBy(*MARKET_KEY).orderBy("batch").rowsBetween(-_RECENT_BATCHES, -1)
+    recent = F.sort_array(F.collect_list("level").over(earlier))
+    return sightings.withColumn("recent_level", F.get(recent, (F.size(recent) / 2).cast("int")))
 
 
 def _measured(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col("level") - F.col(to) for name, to in _YARDSTICKS.items()})
 
 
-def _habits(measured: DataFrame) -> DataFrame:
-    """What is usual for each market, and its scatter, from quartiles so old errors do no harm."""
-    measures = [F.percentile_approx("volume", 0.5, 1000).alias("usual_volume")]
+def _with_habits(sightings: DataFrame, is_past: Column) -> DataFrame:
+    """Add what was usual for each market, and its scatter, from quartiles so old errors do no harm.
+
+    As windows, these share the shuffle of the recent levels and need no join back to the history.
+    """
+    market = Window.partitionBy(*MARKET_KEY)
+
+    def quantiles(name: str, shares: float | list[float]) -> Column:
+        return F.percentile_approx(F.when(is_past, F.col(name)), shares, 1000).over(market)
+
+    learnt = {"history_count": F.count_if(is_past).over(market)}
+    learnt["usual_volume"], derived = quantiles("volume", 0.5), {}
     for name in _YARDSTICKS:
-        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], 1000)
-        scatter = (quartiles[2] - quartiles[0]) / 2
-        measures += [quartiles[1].alias(f"usual_{name}"), scatter.alias(f"{name}_scatter")]
-    return measured.groupBy(*MARKET_KEY).agg(F.count("*").alias("history_count"), *measures)
+        learnt[f"{name}_quartiles"] = quantiles(name, [0.25, 0.5, 0.75])
+        first, median, third = (F.col(f"{name}_quartiles")[at] for at in range(3))
+        derived |= {f"usual_{name}": median, f"{name}_scatter": (third - first) / 2}
+    habits = _measured(sightings).withColumns(learnt).withColumns(derived)
+    return habits.select(*sightings.columns, *_HABITS)
 
 
 def _typical_scatters(habits: DataFrame) -> dict[str, float]:
@@ -163,7 +202,7 @@ def _typical_scatters(habits: DataFrame) -> dict[str, float]:
     return habits.where(F.col("history_count") >= _TRUSTED_COUNT).select(medians).first().asDict()
 
 
-def _compare(measured: DataFrame, habits: DataFrame, typical: Mapping[str, float]) -> DataFrame:
+def _compare(measured: DataFrame, typical: Mapping[str, float]) -> DataFrame:
     """Add ``evidence``: how much likelier a quote's price is as an error than as a genuine one."""
     count = F.col("history_count")
 
@@ -179,12 +218,8 @@ def _compare(measured: DataFrame, habits: DataFrame, typical: Mapping[str, float
     by_gap, by_move = map(evidence_of, _YARDSTICKS)
     evidence = F.when(F.col("peer_count") > 1, by_gap).otherwise(F.least(by_gap, by_move))
     volume_shift = F.abs(_log_volume("volume") - _log_volume("usual_volume"))
-    return (
-        lookup(measured, habits, MARKET_KEY, "left")
-        .fillna(0, ["history_count"])
-        .withColumn("evidence", F.coalesce(evidence, F.lit(1.0)))
-        .withColumn("odd_volume", (count > 0) & (volume_shift > math.log(_ODD_VOLUME_FACTOR)))
-    )
+    odd = (count > 0) & (volume_shift > math.log(_ODD_VOLUME_FACTOR))
+    return measured.withColumns({"evidence": F.coalesce(evidence, F.lit(1.0)), "odd_volume": odd})
 
 
 def _error_rates(compared: DataFrame) -> dict[bool, float]:

@@ -26,10 +26,17 @@ _ROUNDING = 1e-9
 
 
 def with_group_median(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, group_limit: int = GROUP_LIMIT
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str,
+    group_limit: int | None = GROUP_LIMIT,
 ) -> DataFrame:
-    """Add to each row its ``group_size`` and, as ``name``, the group's exact median ``value``."""
-    small, large = _split_by_size(rows, keys, group_limit)
+    """Add to each row its ``group_size`` and, as ``name``, the group's exact median ``value``.
+
+    A caller that has counted the groups and found them small passes no limit, which saves a read.
+    """
+    small, large = (rows, None) if group_limit is None else _split_by_size(rows, keys, group_limit)
     group = Window.partitionBy(*keys)
     result = small.withColumns(
         {name: F.median(value).over(group), "group_size": F.count("*").over(group)}

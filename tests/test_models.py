@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from quotelake import workspace
 from quotelake.models import sql
 from quotelake.models.forecasts import (
     FORECAST_QUALITY,
@@ -19,6 +20,7 @@ from quotelake.models.forecasts import (
 )
 from quotelake.models.segments import segment_assets
 from quotelake.models.suspects import score_suspect_quotes
+from quotelake.sources.files import write_parquet
 from quotelake.sources.tables import Dataset
 from tests.awkward import RUNS, awkward_tables
 from tests.compare import assert_matches_sql
@@ -202,6 +204,25 @@ def test_every_new_quote_gets_a_score(spark, awkward):
     assert_matches_sql(quotes, awkward, sql.NEW_QUOTES)
 
 
+def test_scoring_stores_the_history_only_once(spark, source, monkeypatch):
+    markets = [market(f"v{n}", "x", 9 + n, run=at(day)) for n in range(20) for day in range(10)]
+    stored = []
+
+    def counted(rows, path):
+        stored.append(write_parquet(rows, path))
+        return stored[-1]
+
+    monkeypatch.setattr(workspace, "write_parquet", counted)
+    assert score_suspect_quotes(spark, source(markets=markets), cutoff=at(8)).count() == 40
+    assert sum(stored) <= len(markets) + 10
+
+
+def test_crowded_pairs_get_the_same_scores(spark, awkward, monkeypatch):
+    gathered = values(score_suspect_quotes(spark, awkward))
+    monkeypatch.setattr("quotelake.models.suspects.GROUP_LIMIT", 3)
+    assert values(score_suspect_quotes(spark, awkward)) == gathered
+
+
 @pytest.mark.parametrize("job", [*FORECASTS, segment_assets, score_suspect_quotes])
 def test_the_largest_and_smallest_doubles_break_no_model(spark, source, job):
     tables = awkward_tables()
