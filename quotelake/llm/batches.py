@@ -99,3 +99,29 @@ def combine_counts(tables: Iterable[pa.Table], held_rows: int = 1 << 20) -> Batc
                 yield from held.pop().to_batches(1 << 16)
     if held:
         yield from summed(held).to_batches(1 << 16)
+
+
+def count_codes(arrays: Iterable[np.ndarray], name: str, held_codes: int = 1 << 22) -> Batches:
+    """The ``count`` of each integer in some arrays of one type, with the integer as ``name``.
+
+    They are sorted in a buffer of a fixed size, which takes far less room than a hash table where
+    many are distinct. Each full buffer is handed on, so an integer may come more than once.
+    """
+
+    def counted(codes: np.ndarray) -> Batches:
+        codes.sort()
+        for start in range(0, len(codes), 1 << 18):
+            distinct, counts = np.unique(codes[start : start + (1 << 18)], return_counts=True)
+            yield pa.record_batch({name: distinct.astype(np.int64), "count": counts})
+
+    held, filled = None, 0
+    for codes in arrays:
+        held = np.empty(held_codes, codes.dtype) if held is None else held
+        while len(codes):
+            taken, codes = np.split(codes, [held_codes - filled])
+            held[filled : filled + len(taken)] = taken
+            filled = (filled + len(taken)) % held_codes
+            if not filled:
+                yield from counted(held)
+    if filled:
+        yield from counted(held[:filled])

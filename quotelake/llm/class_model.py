@@ -26,11 +26,11 @@ from quotelake.llm.batches import (
     MEGABYTE,
     Batches,
     combine_counts,
+    count_codes,
     factorize,
     in_pieces,
     offsets_of,
     places_among,
-    positions_in,
     raw_bytes,
     split_words,
 )
@@ -104,11 +104,11 @@ class ClassModel:
         broadcast = docs.sparkSession.sparkContext.broadcast
         top_rows = broadcast(_most_frequent(vocabulary, settings.broadcast_bytes))
 
-        def unit_pairs(batches: Batches) -> Iterator[pa.Table]:
+        def unit_pairs(batches: Batches) -> Iterator[np.ndarray]:
             for tokens in _tokenized(batches):
-                units = _units(tokens.distinct, top_rows.value, settings)[tokens.numbers]
-                pairs, counts = np.unique(np.roll(units, 1) * n_units + units, return_counts=True)
-                yield pa.table({"pair": pairs, "count": counts})
+                units = _units(tokens.distinct, top_rows.value, settings)
+                units = units.astype(np.min_scalar_type(n_units**2))[tokens.numbers]
+                yield np.roll(units, 1) * n_units + units
 
         def count_classes(batches: Batches, counts: np.ndarray) -> None:
             for tokens in _tokenized(batches):
@@ -121,8 +121,9 @@ class ClassModel:
                 own = _unless_placed(own, batch["placed"])
                 counts += [np.bincount(own, per, n_classes) for per in (batch["count"], None)]
 
-        pairs = texts.mapInArrow(lambda rows: combine_counts(unit_pairs(rows)), _PAIRS)
-        bigrams = pairs.groupBy("pair").agg(F.sum("count").alias("count"))
+        pairs = texts.mapInArrow(lambda rows: count_codes(unit_pairs(rows), "pair"), _PAIRS)
+        # Tasks have summed their pairs, so a hash table before the shuffle would only take room.
+        bigrams = pairs.repartition("pair").groupBy("pair").agg(F.sum("count").alias("count"))
         first, second = F.call_function("div", "pair", F.lit(n_units)), F.col("pair") % n_units
         bigrams = bigrams.withColumns({"first": first, "second": second})
         classes, class_pairs = cluster_units(bigrams, n_units, n_classes, settings.tolerance)
@@ -220,11 +221,24 @@ class _Tokens(NamedTuple):
 
 def _tokenized(batches: Batches) -> Iterator[_Tokens]:
     for piece in in_pieces(batches, 6 * MEGABYTE):
-        words = split_words(pc.ascii_lower(piece["text"]))
-        numbers, distinct = factorize(words.values)
-        numbers = np.insert(numbers, np.cumsum(words.counts), len(distinct))
-        distinct = pa.concat_arrays([distinct, pa.array([_END], distinct.type)])
-        yield _Tokens(piece, distinct, numbers, words.counts + 1)
+        tokens = _tokens(piece)
+        # Arrow would keep what it has freed, where the NumPy work that follows cannot use it.
+        pa.default_memory_pool().release_unused()
+        yield tokens
+
+
+def _tokens(piece: pa.RecordBatch) -> _Tokens:
+    """Split words take many times the room of their text, so each part's are numbered at once."""
+    numbered, counts = [], []
+    for part in in_pieces([piece], MEGABYTE // 2):
+        words = split_words(pc.ascii_lower(part["text"]))
+        numbered.append(pc.dictionary_encode(words.values))
+        counts.append(words.counts)
+    numbered, counts = pa.concat_arrays(numbered), np.concatenate(counts)
+    distinct = numbered.dictionary
+    numbers = np.insert(numbered.indices.to_numpy(), np.cumsum(counts), len(distinct))
+    distinct = pa.concat_arrays([distinct, pa.array([_END], distinct.type)])
+    return _Tokens(piece, distinct, numbers.astype(np.int64), counts + 1)
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -348,11 +362,13 @@ def _unless_placed(classes: np.ndarray, placed: pa.Array) -> np.ndarray:
 
 def _class_grams(tokens: _Tokens, classes: np.ndarray, settings: ClassSettings) -> np.ndarray:
     """Each token's cell in the array of class n-grams. Before a text, the history is all ends."""
-    sequence, positions = classes[tokens.numbers], positions_in(tokens.counts)
-    return sum(
-        np.where(positions < back, BOUNDARY, np.roll(sequence, back)) * settings.classes**back
-        for back in range(settings.order)
-    )
+    sequence, starts = classes.astype(np.int32)[tokens.numbers], offsets_of(tokens.counts)[:-1]
+    cells = sequence.copy()
+    for back in range(1, settings.order):
+        sequence = np.roll(sequence, 1)
+        sequence[starts] = BOUNDARY
+        cells += sequence * settings.classes**back
+    return cells
 
 
 def _smoothed(counts: np.ndarray, prior_count: float) -> np.ndarray:

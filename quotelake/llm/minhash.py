@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from quotelake.llm.batches import Words, factorize, offsets_of, positions_in
+from quotelake.operators.joins import lookup, screen
+from quotelake.workspace import materialize
 
 _KEYS, _MINIMA, _SHINGLE_WORDS = 32, 4, 3
 _MIXER = np.uint64(0x9E3779B185EBCA87)
@@ -36,15 +38,24 @@ def sketches(words: Words) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * _KEYS, keys.view(np.int64).ravel())
 
 
-def leading_texts(texts: DataFrame, within: str) -> DataFrame:
-    """Each ``content`` hash that shares no key of its ``sketch`` with a smaller one, once.
+def shared_keys(texts: DataFrame, within: str) -> DataFrame:
+    """Each ``key`` in the ``sketch`` of different texts, once with the ``content`` hash of each.
 
     Only texts that agree in the column ``within`` are compared, and ``content`` must cover it. No
-    pairs are formed, and each task reduces a group of copies before the shuffle.
+    pairs are formed. The texts are read twice, so materialize them.
     """
     keyed = texts.select(within, "content", F.explode("sketch").alias("key"))
-    firsts = keyed.groupBy(F.xxhash64(within, "key")).agg(F.min("content").alias("content"))
-    return firsts.groupBy("content").count().where(F.col("count") == _KEYS).select("content")
+    keyed = keyed.select(F.xxhash64(within, "key").alias("key"), "content")
+    keys = keyed.groupBy("key").agg((F.min("content") < F.max("content")).alias("is_shared"))
+    shared = materialize(keys.where("is_shared").select("key"))
+    candidates, _ = screen(keyed, shared, "key")
+    return lookup(candidates, shared, ["key"], "left_semi").distinct()
+
+
+def following_texts(shared: DataFrame) -> DataFrame:
+    """Each ``content`` that shares a key with a smaller one, among some :func:`shared_keys`."""
+    firsts = shared.groupBy("key").agg(F.min("content").alias("content"))
+    return shared.select("content").exceptAll(firsts.select("content")).distinct()
 
 
 def _shingle_hashes(words: Words) -> np.ndarray:

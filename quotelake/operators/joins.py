@@ -41,6 +41,24 @@ def lookup(
     return facts.join(dimension, [same_hash, *same_keys, *narrowing], how).drop(*theirs)
 
 
+def screen(
+    rows: DataFrame, wanted: DataFrame, key: str, filter_words: int = 1 << 19
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose ``key`` may be ``wanted`` and the others.
+
+    A Bloom filter of at most ``filter_words`` longs is broadcast. It never misses a wanted key. The
+    fuller it is, the more other rows come along, so an exact join of the first part has to follow.
+    """
+    code, one = F.xxhash64(key), F.lit(1).cast("long")
+    word = F.pmod(F.shiftright(code, 18), F.lit(filter_words))
+    places = [F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return tuple(rows.join(F.broadcast(words), matches, how) for how in ("left_semi", "left_anti"))
+
+
 def lookup_as_of(
     facts: DataFrame,
     versions: DataFrame,

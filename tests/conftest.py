@@ -22,6 +22,7 @@ hypothesis.settings.load_profile("patient")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.local.dir": str(tmp_path_factory.mktemp("local")),
         # Makes any job fail whose join the optimizer reduces to a product.
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",

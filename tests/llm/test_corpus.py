@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from quotelake.llm.batches import combine_counts, runs_of
+from quotelake.llm.batches import combine_counts, count_codes, runs_of
 from quotelake.llm.corpus import identity, take_copies
 from quotelake.workspace import materialize
 from tests.llm.corpora import documents
@@ -31,3 +31,11 @@ def test_counts_handed_on_early_still_add_up():
     sums = pa.Table.from_batches(combine_counts(tables, held_rows=12))
     assert 24 < len(sums) < 100
     assert np.bincount(sums["key"], sums["count"]).tolist() == [1, 2, 3, 4, *[5] * 16, 4, 3, 2, 1]
+
+
+def test_codes_counted_in_a_small_buffer_still_add_up():
+    arrays = [np.arange(size, dtype=np.uint8) % 3 for size in (5, 0, 3, 30, 1)]
+    sums = pa.Table.from_batches(count_codes(arrays, "code", held_codes=8))
+    assert len(sums) == 15
+    assert np.bincount(sums["code"], sums["count"]).tolist() == [14, 13, 12]
+    assert list(count_codes([], "code")) == []

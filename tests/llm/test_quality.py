@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter, defaultdict
+from contextlib import suppress
 from functools import cache
+from pathlib import Path
 from random import Random
 from statistics import quantiles
 
@@ -12,6 +15,8 @@ from quotelake.llm.corpus import read_corpus_table
 from quotelake.llm.kneser_ney import KneserNeyModel
 from quotelake.llm.quality import fit_quality_model, judge_quality
 from quotelake.llm.queries import perplexity_quality
+from quotelake.operators.joins import screen
+from quotelake.sources.files import write_parquet
 from tests.llm.corpora import ODD_ROWS, documents, prose, tally, words_of
 
 COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -136,6 +141,38 @@ def test_counting_copies_once_loses_no_n_gram(spark, odd_docs, no_docs):
     assert keys(fit_quality_model(no_docs, 2)) == set()
 
 
+def test_only_copied_texts_are_shuffled(spark, configure, monkeypatch):
+    # The texts are random digits, made up for the test so that they hardly compress.
+    texts = [Random(seed).randbytes(10_000).hex(" ", 8) for seed in range(200)]
+    docs = documents(spark, [*texts, texts[0], f"{texts[1]} edited"])
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    local, sizes = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir"), {}
+
+    def note_shuffle_files():
+        for file in Path(local).glob("blockmgr-*/*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+        return sum(sizes.values())
+
+    def write_and_note(rows, path):
+        count = write_parquet(rows, path)
+        note_shuffle_files()
+        return count
+
+    before = note_shuffle_files()
+    monkeypatch.setattr("quotelake.workspace.write_parquet", write_and_note)
+    fit_quality_model(docs, 1)
+    assert 0 < note_shuffle_files() - before < sum(map(len, texts)) / 4
+
+
+@pytest.mark.parametrize(("filter_words", "most_candidates"), [(1, 1000), (1024, 110)])
+def test_screening_loses_no_row_however_full_the_filter(spark, filter_words, most_candidates):
+    parts = screen(spark.range(1000), spark.range(100), "id", filter_words)
+    candidates, others = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(candidates + others) == list(range(1000))
+    assert set(range(100)) <= set(candidates) and len(candidates) <= most_candidates
+
+
 def test_the_sample_keeps_what_is_labelled_good(spark, sample, sample_texts):
     judged = perplexity_quality(spark, sample)
     assert tally(judged, *COUNTS) == Counter(plain_counts(*doc) for doc in sample_texts.items())
