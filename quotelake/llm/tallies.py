@@ -2,26 +2,48 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelake.llm.batches import Batches
 
+# Each cell of a block has a sum of its own, and Spark compiles no stage of over 100 columns.
+_BLOCK_CELLS = 64
+
 
 def summed_over_tasks(
     rows: DataFrame, count: Callable[[Batches, np.ndarray], None], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Let each task ``count`` its batches into an array of zeros, and add those up in Spark."""
+    """Let each task ``count`` its batches into an array of zeros, and add those up in Spark.
+
+    A few rows can fill much of the array in every task. So it is shuffled and added in blocks of
+    adjacent cells, of which a task hands on only those that it counted into.
+    """
+
+    def filled_blocks(batches: Batches) -> Batches:
+        counts, blocks = _zeros_in_blocks(shape)
+        count(batches, counts)
+        filled = np.flatnonzero(blocks.any(axis=1))
+        bounds = np.arange(len(filled) + 1) * _BLOCK_CELLS
+        cells = pa.ListArray.from_arrays(bounds, blocks[filled].astype(np.int64).ravel())
+        yield pa.record_batch({"block": filled, "cells": cells})
+
+    parts = rows.mapInArrow(filled_blocks, "block long, cells array<long>")
+    each_cell = ", ".join(f"sum(cells[{at}])" for at in range(_BLOCK_CELLS))
+    sums = parts.groupBy("block").agg(F.expr(f"array({each_cell})")).toArrow()
+    total, blocks = _zeros_in_blocks(shape)
+    cells = sums[1].combine_chunks().flatten().to_numpy()
+    blocks[sums[0].to_numpy()] = cells.reshape(-1, _BLOCK_CELLS)
+    return total
 
-    def cells(batches: Batches) -> Batches:
-        count(batches, counts := np.zeros(shape))
-        filled = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": filled, "count": counts.flat[filled].astype(np.int64)})
 
-    sums = rows.mapInArrow(cells, "cell long, count long").groupBy("cell").sum("count").toArrow()
-    total = np.zeros(shape)
-    total.flat[sums[0].to_numpy()] = sums[1].to_numpy()
-    return total
+def _zeros_in_blocks(shape: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Two views of the same zeros: in this shape, and as blocks, of which the last is padded."""
+    size = math.prod(shape)
+    blocks = np.zeros((math.ceil(size / _BLOCK_CELLS), _BLOCK_CELLS))
+    return blocks.reshape(-1)[:size].reshape(shape), blocks
