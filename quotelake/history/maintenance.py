compact_raw_markets: shuffle the rows once instead of twice

Symptom: Compacting 60 MB of market history wrote and read 509 MB of shuffle.
Evidence: Whole rows crossed two exchanges, 253 MB to find repeats and 255 MB to gather each day for writing.
Fix: Count the days first, then send each row to a task of its day by its hash, so one shuffle does both. The number of tasks follows the size of the input.
Effect: at 1 GB of input CPU 602 -> 481 s, shuffle 5.31 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 604 -> 243 MB; at 6 GB of input CPU 2106 -> 1891 s, shuffle 31.84 -> 15.31 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.62 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 839 -> 738 MB; with hot keys, at 1 GB of input CPU 545 -> 447 s, shuffle 5.26 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 604 -> 243 MB.

@@ -8,6 +8,7 @@ older versions until an operator removes the folders that ``describe_dataset`` l
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ from quotelake.sources.schemas import RAW_MARKETS, RAW_TABLES, text_columns
 from quotelake.sources.tables import Dataset, Staged, Table, TableSpec
 from quotelake.workspace import concurrently
 
+# A compacting task groups its rows and then sorts them for writing, so it gets only a part of what
+# one task reads. A small table gets fewer tasks than that, to avoid tiny files.
+_TASKS_PER_SPLIT = 8
+_FEWEST_ROWS_PER_TASK = 50_000
+
 
 def compact_raw_markets(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Rewrite ``raw_markets`` without the exact repeats that retried appends left behind.
@@ -33,15 +39,10 @@ def compact_raw_markets(spark: SparkSession, source: str, location: str | None =
     """
     table = Dataset(spark, location).table(RAW_MARKETS)
     before, seen = _starting_rows(table, source), Observation()
-    distinct = (
-        before.groupBy(*before.columns)
-        .count()
-        .withColumn(INGEST_DATE, utc_day("batch_ts"))
-        .hint("rebalance", INGEST_DATE)
-        .observe(seen, F.sum("count").alias("copies"))
-    )
+    day_sizes = dict(before.groupBy(utc_day("batch_ts")).count().collect())
+    distinct = _count_copies(before, day_sizes).observe(seen, F.sum("count").alias("copies"))
     staged = table.stage(distinct, shuffle=False)
-    require_all_rows(RAW_MARKETS.name, before.count(), seen.get["copies"] or 0)
+    require_all_rows(RAW_MARKETS.name, sum(day_sizes.values()), seen.get["copies"] or 0)
     require_all_rows(RAW_MARKETS.name, staged.row_count, table.read_staged(staged).count())
     table.replace(staged)
 
@@ -108,6 +109,25 @@ def _starting_rows(table: Table, source: str) -> DataFrame:
     return rows.select(*table.spec.schema.names)
 
 
+def _count_copies(rows: DataFrame, day_sizes: dict[date, int]) -> DataFrame:
+    """Each distinct row with its ``count``, in tasks that each hold as few days as they can.
+
+    The days are laid end to end and cut into tasks of equal size, and a row's hash picks its place
+    within its day. So one shuffle both unites a row's copies and gathers the days for writing, and
+    a busy day, run, coin or venue is spread over many tasks.
+    """
+    total, sizes = sum(day_sizes.values()), list(day_sizes.values())
+    tasks = min(_TASKS_PER_SPLIT * rows.rdd.getNumPartitions(), total // _FEWEST_ROWS_PER_TASK)
+    if tasks <= 1:
+        return rows.repartition(1).groupBy(*rows.columns).count()
+    day = (F.array_position(F.lit(list(day_sizes)), utc_day("batch_ts")) - 1).cast("int")
+    day_start = F.get(F.lit(list(accumulate(sizes, initial=0))), day)
+    place = day_start + F.pmod(F.xxhash64(*rows.columns), F.get(F.lit(sizes), day))
+    task = F.floor(place / total * tasks).cast("int")
+    # Grouping by the task as well tells Spark that the rows need no second shuffle.
+    return rows.repartitionById(tasks, task).groupBy(task.alias("task"), *rows.columns).count()
+
+
 def _repair_markers(table: Table, before: DataFrame) -> DataFrame:
     """Replace one table's markers, counting them during the same pass."""
     names, seen = text_columns(table.spec), Observation()

@@ -185,6 +185,36 @@ def test_compaction_removes_exact_repeats_only_and_only_once(spark, source, loca
     assert values(compact_raw_markets(spark, location, location)) == [(at(0).date(), 3, 3, 0)]
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr("quotelake.history.maintenance._FEWEST_ROWS_PER_TASK", 1)
+
+
+def test_compaction_over_many_tasks_keeps_each_odd_row_once(spark, source, location, small_tasks):
+    # A hash skips nulls, so the first two pairs hash alike without being repeats.
+    ids = [("a", None), (None, "a"), (None, None), ("", "a"), ("A ", "a")]
+    runs = [at(-20_000), at(0), at(0, 1e-6), at(0.5), None]
+    rows = [market(*pair, None, run=run) for pair in ids for run in runs]
+    folder = source(markets=rows * 2)
+    land(folder, markets=rows[::-1])
+    assert values(compact_raw_markets(spark, folder, location)) == [
+        (None, 15, 5, 10),
+        (at(-20_000).date(), 15, 5, 10),
+        (at(0).date(), 30, 10, 20),
+        (at(1).date(), 15, 5, 10),
+    ]
+    stored = Dataset(spark, location).table(RAW_MARKETS).read()
+    assert values(stored) == values(read_markets(spark, source(markets=rows)))
+
+
+def test_compaction_splits_a_busy_day_and_no_quiet_ones(spark, source, location, small_tasks):
+    busy = [market("a", "x", price) for price in range(2000)]
+    quiet = [market("a", "x", price, run=at(day)) for price in range(20) for day in range(1, 11)]
+    compact_raw_markets(spark, source(markets=busy + quiet), location)
+    sizes = [pq.read_metadata(file).num_rows for file in Path(location).rglob("*.parquet")]
+    assert sum(sizes) == 2200 and max(sizes) < 400 and len(sizes) < 20
+
+
 def test_repair_replaces_exact_markers_only_and_only_once(spark, source, location):
     def name_counts(folder):
         report = repair_null_markers(spark, folder, location).where("column_name = 'venue_name'")

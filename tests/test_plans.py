@@ -11,13 +11,14 @@ from quotelake.analytics.prices import cross_quote_prices
 from quotelake.analytics.rankings import top_assets_by_market_cap
 from quotelake.analytics.spreads import spread_episodes
 from quotelake.analytics.summaries import approx_spread_quantiles
+from quotelake.history.maintenance import compact_raw_markets
 from quotelake.operators.joins import lookup
 from quotelake.operators.robust import with_group_median
 from quotelake.plans.creation import create_tables
 from quotelake.plans.routes import best_routes, past_routes
 from quotelake.sources.raw import read_history, read_snapshot
 from quotelake.sources.schemas import RAW_ASSETS
-from quotelake.sources.tables import Dataset
+from quotelake.sources.tables import Dataset, Table
 from quotelake.streaming.runner import Inflow, Pace, follow
 
 
@@ -102,6 +103,19 @@ def test_a_lookup_splits_a_hot_key_between_two_groupings(spark, configure, plan_
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("folder", ["sample", "large_sample"])
+def test_compaction_shuffles_its_rows_once(request, spark, location, monkeypatch, plan_of, folder):
+    stage, plans = Table.stage, []
+
+    def explain_and_stage(table, rows, shuffle=True):
+        plans.append((plan_of(rows).count("Exchange"), shuffle))
+        return stage(table, rows, shuffle)
+
+    monkeypatch.setattr(Table, "stage", explain_and_stage)
+    compact_raw_markets(spark, request.getfixturevalue(folder), location)
+    assert plans == [(1, False)]
+
+
 def test_micro_batches_are_planned_adaptively(spark, awkward, location):
     seen = []
 
