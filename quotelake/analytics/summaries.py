volume_rollup: hold fewer groups in each task

Symptom: The rollup's tasks hold several entries per market, so a large history spills to disk.
Evidence: To count distinct coins, 2.5 million markets were copied to all four levels and made 8.1 million groups in one aggregation, 159 MB in a task on 60 MB of input.
Fix: Deal rows by coin, venue and batch to as many tasks as the input needs. The venue levels then count a coin at its first quote and keep no ids, and the quote and total levels start from one row per pair.
Effect: at 1 GB of input CPU 880 -> 636 s, shuffle 4.72 -> 3.48 GB, spill 2.07 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 1074 -> 403 MB; at 6 GB of input CPU 3882 -> 2468 s, shuffle 29.55 -> 22.18 GB, spill 14.53 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 1107 -> 604 MB; with hot keys, at 1 GB of input CPU 672 -> 576 s, shuffle 4.16 -> 3.06 GB, spill 1.53 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 1040 -> 369 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics.spreads import asset_spreads
 from quotelake.functions.clock import utc_day
+from quotelake.operators.shaping import stack
 from quotelake.operators.snapshots import INGEST_DATE
 from quotelake.sources.raw import read_markets
 from quotelake.sources.schemas import BYTES, COUNT, DAY, RAW_MARKETS
@@ -18,6 +19,10 @@ from quotelake.sources.updates import append_once, read_arrival
 _SKETCH_BITS = 14
 # A quantile's position is off by at most one part in this many of the values.
 _QUANTILE_ACCURACY = 1000
+# Such a group has one market per quote, however busy its coin, venue or batch is.
+_ASSET_AT_VENUE = ["base_id", "venue_id", "batch"]
+# A task of the rollup groups its markets more than once, so it gets a part of what one task reads.
+_TASKS_PER_SPLIT = 4
 
 DAILY_MARKET_SKETCHES = TableSpec(
     name="daily_market_sketches",
@@ -37,25 +42,16 @@ def volume_rollup(spark: SparkSession, source: str) -> DataFrame:
 
     An id that a level sums over is shown as empty text.
     """
+    traded = identified_markets(read_markets(spark, source), F.col("volume") > 0)
+    tasks = max(1, _TASKS_PER_SPLIT * traded.rdd.getNumPartitions())
     markets = (
-        identified_markets(read_markets(spark, source), F.col("volume") > 0)
+        traded.repartition(tasks, *_ASSET_AT_VENUE)
         .groupBy("batch", *MARKET_KEY)
         .agg(F.max("volume").alias("volume"))
     )
     ids = ["venue_id", "quote_id"]
-    levels = [["batch", *ids], ["batch", "venue_id"], ["batch", "quote_id"], ["batch"]]
-    level = F.get(F.lit(["venue_quote", "venue", "quote", "total"]), F.grouping_id().cast("int"))
-    # Within one venue and quote each market is another asset, so that level need not shuffle ids.
-    is_finest = F.grouping_id() == 0
-    distinct_assets = F.count_distinct(F.when(~is_finest, F.col("base_id")))
     return (
-        markets.groupingSets(levels, "batch", *ids)
-        .agg(
-            level.alias("level"),
-            F.count("*").alias("market_count"),
-            F.when(is_finest, F.count("*")).otherwise(distinct_assets).alias("asset_count"),
-            F.sum("volume").alias("volume_usd"),
-        )
+        stack([_levels_within_venues(markets), _levels_across_venues(markets)])
         .fillna("", ids)
         .select("batch", "level", *ids, "market_count", "asset_count", "volume_usd")
     )
@@ -99,6 +95,41 @@ def approx_distinct_markets(
     )
 
 
+def _levels_within_venues(markets: DataFrame) -> DataFrame:
+    """The ``venue_quote`` and ``venue`` levels, which count their assets without keeping any ids.
+
+    Within one quote each market is another asset. Over all quotes, an asset counts at its first.
+    """
+    is_first = F.row_number().over(Window.partitionBy(*_ASSET_AT_VENUE).orderBy("quote_id")) == 1
+    keys, by_quote = ["batch", "venue_id", "quote_id"], F.grouping("quote_id") == 0
+    return (
+        markets.withColumn("is_first", is_first)
+        .groupingSets([keys, ["batch", "venue_id"]], *keys)
+        .agg(
+            F.when(by_quote, "venue_quote").otherwise("venue").alias("level"),
+            F.count("*").alias("market_count"),
+            F.count_if(by_quote | F.col("is_first")).alias("asset_count"),
+            F.sum("volume").alias("volume_usd"),
+        )
+    )
+
+
+def _levels_across_venues(markets: DataFrame) -> DataFrame:
+    """The ``quote`` and ``total`` levels, from one row per traded pair."""
+    keys, by_quote = ["batch", "quote_id"], F.grouping("quote_id") == 0
+    pairs = markets.groupBy(*keys, "base_id").agg(
+        F.count("*").alias("market_count"), F.sum("volume").alias("volume")
+    )
+    # Within one quote each pair is another asset, so that level need not shuffle ids.
+    distinct_assets = F.count_distinct(F.when(~by_quote, F.col("base_id")))
+    return pairs.groupingSets([keys, ["batch"]], *keys).agg(
+        F.when(by_quote, "quote").otherwise("total").alias("level"),
+        F.sum("market_count").alias("market_count"),
+        F.when(by_quote, F.count("*")).otherwise(distinct_assets).alias("asset_count"),
+        F.sum("volume").alias("volume_usd"),
+    )
+
+
 def _sketch_days(raw_markets: DataFrame) -> DataFrame:
     return (
         identified_markets(raw_markets)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotelake.analytics.prices import cross_quote_prices
 from quotelake.analytics.rankings import top_assets_by_market_cap
 from quotelake.analytics.spreads import spread_episodes
-from quotelake.analytics.summaries import approx_spread_quantiles
+from quotelake.analytics.summaries import approx_spread_quantiles, volume_rollup
 from quotelake.history.maintenance import compact_raw_markets
 from quotelake.operators.joins import lookup
 from quotelake.operators.robust import with_group_median
@@ -20,6 +20,7 @@ from quotelake.sources.raw import read_history, read_snapshot
 from quotelake.sources.schemas import RAW_ASSETS
 from quotelake.sources.tables import Dataset, Table
 from quotelake.streaming.runner import Inflow, Pace, follow
+from tests.rows import land, market
 
 
 @pytest.fixture
@@ -116,6 +117,27 @@ def test_compaction_shuffles_its_rows_once(request, spark, location, monkeypatch
     assert plans == [(1, False)]
 
 
+def test_the_rollup_scans_once_and_copies_no_market_per_level(spark, sample, plan_of):
+    rollup = volume_rollup(spark, sample)
+    rollup.collect()
+    plan = plan_of(rollup).partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+    for copied in re.findall(r"Expand .*", plan):
+        assert not ("venue_id" in copied and "base_id" in copied)
+
+
+def test_the_rollup_takes_more_tasks_for_more_input(spark, configure, source, plan_of):
+    def tasks():
+        plan = plan_of(volume_rollup(spark, folder))
+        return max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\),", plan)))
+
+    configure({"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.shuffle.partitions": "2"})
+    folder = source(markets=[market("a", "x", 1)])
+    for_one_file = tasks()
+    land(folder, markets=[market("b", "x", 1)])
+    assert tasks() == 2 * for_one_file
+
+
 def test_micro_batches_are_planned_adaptively(spark, awkward, location):
     seen = []
 

@@ -120,6 +120,20 @@ def test_every_level_of_the_rollup_adds_up(spark, traded):
     ]
 
 
+def test_the_rollup_skips_null_ids_and_tells_empty_ones_from_subtotals(spark, source):
+    markets = [market("", "", 1, 2, ""), market(" ", "", 1, 3, ""), market("", "", 1, 4, "dai")] * 2
+    markets += [market(None, "x", 1), market("a", None, 1), market("a", "x", 1, quote_id=None)]
+    markets += [market("a", "x", 1, volume) for volume in (None, "N/A", 0, -1)]
+    assert values(volume_rollup(spark, source(markets=markets)).drop("batch")) == [
+        ("quote", "", "", 1, 1, 3),
+        ("quote", "", "dai", 1, 1, 4),
+        ("total", "", "", 2, 1, 7),
+        ("venue", "", "", 2, 1, 7),
+        ("venue_quote", "", "", 1, 1, 3),
+        ("venue_quote", "", "dai", 1, 1, 4),
+    ]
+
+
 def test_alternative_routes_never_pair_a_venue_with_itself(spark, source):
     markets = quotes("x", a=1, b=2, c=4, d=4) * 2 + quotes("x", a=8, e="N/A")
     markets += quotes("y", a=1, b=1) + quotes("unlisted", a=1, b=2)
