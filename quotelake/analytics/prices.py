@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import SECONDS_PER_DAY
@@ -10,6 +10,7 @@ from quotelake.functions.columns import all_present
 from quotelake.functions.market import DOLLAR, currency, is_dollar
 from quotelake.operators.joins import lookup, lookup_as_of
 from quotelake.operators.robust import aggregate_with_median, sigma_clip
+from quotelake.operators.shaping import stack
 from quotelake.operators.snapshots import batches, in_batches, newest_pair, side_by_side
 from quotelake.sources.raw import read_history, read_markets, read_recent, read_snapshot
 from quotelake.sources.typed import (
@@ -19,10 +20,17 @@ from quotelake.sources.typed import (
     identified_markets,
     listed_prices,
     priced_markets,
+    typed_assets,
     typed_markets,
 )
 from quotelake.workspace import materialize
 
+# A slice of a coin's history has up to about this many batches, and this many markets in each.
+_SLICE_BATCHES = 64
+_SLICE_MARKETS = 16
+# Coins are sized in 2^12 buckets, so the table of sizes stays small however many coins there are.
+_BUCKET_BITS = 12
+
 
 def market_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
     """Markets that were ``added``, ``removed`` or ``repriced`` between the two newest snapshots."""
@@ -105,7 +113,8 @@ def triangular_routes(spark: SparkSession, source: str, min_payout: float = 1.00
 def venue_premium(spark: SparkSession, source: str) -> DataFrame:
     """How each venue's dollar prices compare with the listed ones, over the whole history."""
     assets, _, markets = read_history(spark, source)
-    compared = lookup(dollar_quotes(markets), listed_prices(assets, "listed"), ASSET_IN_BATCH)
+    quotes, listed = dollar_quotes(markets), listed_prices(assets, "listed")
+    compared = _lookup_in_slices(quotes, listed, _plan_slices(assets, markets))
     ratios = compared.select(
         "venue_id",
         "asset_id",
@@ -157,3 +166,58 @@ def clipped_consensus_price(spark: SparkSession, source: str, deviations: float
         F.col("low").alias("low_price"),
         F.col("high").alias("high_price"),
     )
+
+
+def _lookup_in_slices(quotes: DataFrame, listed: DataFrame, slices: DataFrame) -> DataFrame:
+    """Join quotes to their coin's listed price in the batch, keeping a market's history together.
+
+    A join by coin and batch scatters each market over all tasks. The more tasks there are, the less
+    a later grouping by venue can combine before its shuffle. Here the key is a slice of a coin's
+    history: a group of its batches at a group of its venues. Each venue group gets the prices.
+    """
+
+    def with_groups(rows: DataFrame) -> DataFrame:
+        return rows.join(slices, _bucket_of("asset_id") == F.col("bucket"))
+
+    first = F.pmod(F.xxhash64("batch"), "batch_groups") * F.col("venue_groups")
+    venue_group = F.pmod(F.xxhash64("venue_id"), "venue_groups")
+    quotes = with_groups(quotes).withColumn("slice", first + venue_group)
+    listed = with_groups(listed).select(
+        "asset_id",
+        F.explode(F.sequence(first, first + F.col("venue_groups") - 1)).alias("slice"),
+        F.col("batch").alias("listed_batch"),
+        "listed",
+    )
+    # An equality would make the batch a part of the shuffle's key.
+    same_batch = F.col("batch").between(F.col("listed_batch"), F.col("listed_batch"))
+    return lookup(quotes, listed, ["asset_id", "slice"], condition=same_batch)
+
+
+def _plan_slices(raw_assets: DataFrame, raw_markets: DataFrame) -> DataFrame:
+    """The ``venue_groups`` and ``batch_groups`` of each ``bucket`` of listed and traded coins.
+
+    A coin with many markets gets more venue groups. Those cannot split the rows of one venue, so a
+    coin that is crowded on one venue also gets more batch groups.
+    """
+
+    def groups_for(market_rows: Column) -> Column:
+        return F.floor(F.try_divide(market_rows, F.count("asset_id")) / _SLICE_MARKETS) + 1
+
+    # Half of the venues count negatively, so their rows cancel out unless one venue stands out.
+    sign = F.when(F.hash("raw_venue_id") < 0, -1).otherwise(1).alias("sign")
+    listings = typed_assets(raw_assets).select(_bucket_of("asset_id").alias("bucket"), "asset_id")
+    markets = typed_markets(raw_markets).select(_bucket_of("base_id").alias("bucket"), sign)
+    fewest_batch_groups = batches(raw_assets).count() // _SLICE_BATCHES + 1
+    return materialize(
+        stack([listings, markets])
+        .groupBy("bucket")
+        .agg(
+            groups_for(F.count("sign")).alias("venue_groups"),
+            (groups_for(F.abs(F.sum("sign"))) * fewest_batch_groups).alias("batch_groups"),
+        )
+        .dropna()
+    )
+
+
+def _bucket_of(coin: str) -> Column:
+    return F.hash(coin).bitwiseAND((1 << _BUCKET_BITS) - 1)

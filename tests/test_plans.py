@@ -7,20 +7,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.analytics.prices import cross_quote_prices
+from quotelake.analytics.prices import cross_quote_prices, venue_premium
 from quotelake.analytics.rankings import top_assets_by_market_cap
 from quotelake.analytics.spreads import spread_episodes
 from quotelake.analytics.summaries import approx_spread_quantiles, volume_rollup
 from quotelake.history.maintenance import compact_raw_markets
 from quotelake.operators.joins import lookup
-from quotelake.operators.robust import with_group_median
+from quotelake.operators.robust import aggregate_with_median, with_group_median
 from quotelake.plans.creation import create_tables
 from quotelake.plans.routes import best_routes, past_routes
 from quotelake.sources.raw import read_history, read_snapshot
 from quotelake.sources.schemas import RAW_ASSETS
 from quotelake.sources.tables import Dataset, Table
 from quotelake.streaming.runner import Inflow, Pace, follow
-from tests.rows import land, market
+from tests.rows import asset, at, land, market
 
 
 @pytest.fixture
@@ -138,6 +138,40 @@ def test_the_rollup_takes_more_tasks_for_more_input(spark, configure, source, pl
     assert tasks() == 2 * for_one_file
 
 
+@pytest.fixture
+def files_of_ratios(spark, configure, source, monkeypatch):
+    """A function that quotes a coin for 20 days and lists the files of each venue's ratios."""
+    found, runs = [], [at(day) for day in range(20)]
+
+    def note_and_aggregate(rows, *arguments):
+        found.extend(rows.select("venue_id", F.input_file_name()).distinct().collect())
+        return aggregate_with_median(rows, *arguments)
+
+    def quote_at(places):
+        assets = [asset("x", price_usd=1, run=run) for run in runs]
+        markets = [market(place, "x", 2, run=run) for place in places for run in runs]
+        venue_premium(spark, source(assets=assets, markets=markets))
+        return [file for _, file in found]
+
+    monkeypatch.setattr("quotelake.analytics.prices.aggregate_with_median", note_and_aggregate)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    return quote_at
+
+
+def test_premiums_split_a_busy_coin_and_keep_each_market_whole(files_of_ratios):
+    files = files_of_ratios(range(200))
+    assert len(files) == 200 and len(set(files)) > 3
+
+
+def test_premiums_split_a_market_full_of_repeats(files_of_ratios):
+    assert len(files_of_ratios(["a"] * 400)) > 3
+
+
 def test_micro_batches_are_planned_adaptively(spark, awkward, location):
     seen = []
 

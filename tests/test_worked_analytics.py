@@ -75,6 +75,17 @@ def test_a_premium_is_measured_against_the_highest_listed_price(spark, source):
     assert values(premiums) == [("a", 4, 2, 1.5, 0.5), ("b", 1, 1, 1, 0)]
 
 
+def test_premiums_count_each_quote_once_in_a_long_history_of_a_busy_coin(spark, source):
+    days, places = range(1, 151), [f"v{number:02d}" for number in range(40)]
+    assets = [asset(coin, price_usd=day, run=at(day)) for day in days for coin in ("x", "X ", None)]
+    markets = [market(place, "x", 2 * day, run=at(day)) for day in days for place in places] * 2
+    odd = [(None, "x", 1), ("a", None, 1), ("a", "x", None), ("a", "unlisted", 1), ("", "", 1)]
+    markets += [market(*row, run=at(1)) for row in odd] + [market("a", "x", 1, run=at(1, 1))]
+    assets += [asset("", price_usd=4, run=at(1, 0.5)), asset("untraded", price_usd=1)]
+    premiums = venue_premium(spark, source(assets=assets, markets=markets))
+    assert values(premiums) == [("", 1, 1, 0.25, 0), *[(place, 300, 1, 2, 1) for place in places]]
+
+
 def test_breadth_takes_each_measure_of_a_repeated_coin_on_its_own(spark, source):
     rows = [("x", -1, 30, 1), ("X", 2, 10, 5), ("y", -1, 10, -5), ("z", 0, 0, 2), (None, 1, 9, 9)]
     names = "change_percent_24h", "market_cap_usd", "volume_usd_24h"
