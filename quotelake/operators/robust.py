@@ -57,7 +57,7 @@ def aggregate_with_median(
 ) -> DataFrame:
     """One row per group with ``measures`` and the exact median of ``value`` as ``name``."""
     small, large = _split_by_size(rows.select(*keys, value), keys, group_limit)
-    medians = small.groupBy(*keys).agg(F.median(value).alias(name))
+    medians = _gathered_medians(small, keys, value, name)
     if large is not None:
         medians = medians.unionByName(_sorted_medians(large, keys, value, name).drop("group_size"))
     return rows.groupBy(*keys).agg(*measures).join(medians, list(keys))
@@ -105,6 +105,15 @@ def _split_by_size(
     return lookup(rows, large_keys, keys, "left_anti"), large
 
 
+def _gathered_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Sort each small group's values. Spark's ``median`` first counts them in a map, far slower."""
+    in_order = F.sort_array(F.collect_list(F.col(value).cast("double")))
+    middle = (F.size("_values") - 1) / 2
+    low, high = (F.get("_values", rounded(middle).cast("int")) for rounded in (F.floor, F.ceil))
+    gathered = rows.groupBy(*keys).agg(in_order.alias("_values"))
+    return gathered.select(*keys, mean_of_two(low, high).alias(name))
+
+
 def _sorted_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Cut the groups' distinct values into ranges, and sort only those that hold a middle."""
     order, piece = [*keys, value], [*keys, "_range"]

@@ -134,6 +134,23 @@ def test_medians_are_exact_whichever_groups_count_as_large(spark, configure, gro
     assert Counter(values(per_row, "key", "group_size", "mid")) == {row: row[1] for row in expected}
 
 
+def test_medians_of_odd_values_are_those_of_the_built_in(spark):
+    infinite = float("inf")
+    groups = {
+        "huge": [1.7e308, 1.6e308],
+        "infinite": [infinite, infinite],
+        "half infinite": [1.0, infinite],
+        "tiny": [5e-324, 5e-324],
+        "rounded": [0.1, 0.2, 0.7, 0.7],
+        "some null": [None, 3.0, 1.0],
+        "all null": [None],
+    }
+    pairs = [(key, value) for key, group in groups.items() for value in group]
+    rows = frame(spark, pairs, "key string, value double")
+    found = aggregate_with_median(rows, ["key"], "value", "mid", [F.count("*")])
+    assert values(found, "key", "mid") == values(rows.groupBy("key").agg(F.median("value")))
+
+
 @pytest.mark.parametrize("group_limit", [GROUP_LIMIT, 20])
 def test_clipping_agrees_with_a_plain_loop_whichever_groups_count_as_large(spark, group_limit):
     def clipped(group):

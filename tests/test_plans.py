@@ -172,6 +172,10 @@ def test_premiums_split_a_market_full_of_repeats(files_of_ratios):
     assert len(files_of_ratios(["a"] * 400)) > 3
 
 
+def test_premiums_take_medians_without_a_map_of_counts(spark, sample, plan_of):
+    assert not re.search("partial_(percentile|median)", plan_of(venue_premium(spark, sample)))
+
+
 def test_micro_batches_are_planned_adaptively(spark, awkward, location):
     seen = []
 
